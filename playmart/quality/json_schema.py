@@ -1,0 +1,59 @@
+"""What raw JSON lines really hold: inferred schemas and their drift over time.
+
+Fields are counted as rows rather than merged into one schema object, so input whose keys are
+data, such as ids, is reported like any other instead of exhausting one machine's memory.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from playmart.functions import json
+
+# The type of a column whose values all have one JSON type. Other mixtures are read as text.
+_COLUMN_TYPES = {"integer": "bigint", "boolean": "boolean", "object": "struct", "array": "array"}
+_NUMBERS = ("integer", "big_integer", "float")
+
+
+def field_occurrences(lines: DataFrame) -> DataFrame:
+    """One (file_path, field_name, json_type) per top-level field of each line that is an object."""
+    parsed = lines.withColumn("envelope", json.parse_untyped("raw_line"))
+    return parsed.select("file_path", F.inline(json.field_types("raw_line", "envelope")))
+
+
+def infer_schema(lines: DataFrame) -> DataFrame:
+    """The narrowest column type that holds all values of each field, with fields in name order."""
+    kind = F.col("json_type")
+    fields = (
+        field_occurrences(lines)
+        .select("field_name", "json_type")
+        .distinct()
+        .groupBy("field_name")
+        .agg(F.collect_set(F.when(kind != "null", kind)).alias("kinds"))
+    )
+    uniform = [
+        F.when(F.col("kinds") == F.array(F.lit(json_type)), column_type)
+        for json_type, column_type in _COLUMN_TYPES.items()
+    ]
+    numeric = (F.size("kinds") > 0) & F.forall("kinds", lambda found: found.isin(*_NUMBERS))
+    return fields.select(
+        "field_name",
+        F.coalesce(*uniform, F.when(numeric, "double"), F.lit("string")).alias("inferred_type"),
+        F.row_number().over(Window.orderBy("field_name")).alias("position"),
+    )
+
+
+def schema_drift(lines: DataFrame, declared: Collection[str]) -> DataFrame:
+    """Per folder, field and JSON type: the lines that have it and the first file among them."""
+    kind = F.col("json_type")
+    per_file = field_occurrences(lines).groupBy("file_path", "field_name", "json_type").count()
+    return (
+        per_file.groupBy(
+            F.regexp_replace("file_path", r"/?[^/]*\z", "").alias("folder"),
+            "field_name",
+            F.when(kind == "big_integer", "integer").otherwise(kind).alias("json_type"),
+        )
+        .agg(F.sum("count").alias("line_count"), F.min("file_path").alias("first_file"))
+        .withColumn("declared", F.col("field_name").isin(list(declared)))
+    )
