@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.bags import row_differences
 from playmart.plans import star
-from playmart.quality.reconcile import row_differences
 from playmart.sources.tables import StoredTable
 
 SONGS_BY_YEAR = replace(star.SONGS, name="songs_by_year", partition_by=("year",), spread_by=())

@@ -1,8 +1,8 @@
 """Grow the stored songplay fact one delivery at a time.
 
-Within each month's partition, a delivery's rows get a folder of their own. Late plays thus land
-in the month they belong to without a rewrite of that month, and a delivery that was stopped
-halfway is repaired by writing its folders again. A ledger row, written last, marks it as loaded.
+A delivery's rows are appended to the months they belong to, however late they are, and carry
+the delivery's name. A ledger row, written last, marks the delivery as loaded. If a run stops
+before that, the next one finds the rows that got through by that name and adds only the rest.
 """
 
 from dataclasses import replace
@@ -11,38 +11,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
+from playmart.operators.bags import missing_rows
 from playmart.plans import facts, star
 from playmart.plans.events import to_events, to_plays
 from playmart.schemas import BIGINT, STRING, struct_of
 from playmart.sources.tables import Layout
 
-DELIVERED_SONGPLAY = replace(
-    star.SONGPLAY,
-    schema=struct_of(star.SONGPLAY.schema, delivery=STRING),
-    partition_by=(*star.SONGPLAY.partition_by, "delivery"),
+# The star's fact with one more column, which is null in rows written by a refresh or backfill.
+DELIVERED_SONGPLAY = replace(star.SONGPLAY, schema=struct_of(star.SONGPLAY.schema, delivery=STRING))
+
+# Hidden inside the fact's folder, so that replacing the fact also resets its ledger.
+LEDGER = Layout(
+    f"{star.SONGPLAY.name}/_ledger/deliveries", struct_of(delivery=STRING, ids_after=BIGINT)
 )
-LEDGER = Layout("songplay_ledger", struct_of(delivery=STRING, row_count=BIGINT, last_id=BIGINT))
 
 
 def load_delivery(plays: DataFrame, catalog: DataFrame, root: str, delivery: str) -> bool:
     """Add one delivery's plays to the fact. Returns False if it was loaded before.
 
-    Its ids start above those in the ledger, which keeps them unique without reading old rows.
+    The new ids start above all stored ones. The search for the highest starts where the latest
+    delivery did, so Parquet's statistics spare it the data of all earlier ones.
     """
     spark = plays.sparkSession
     fact, ledger = DELIVERED_SONGPLAY.at(spark, root), LEDGER.at(spark, root)
     is_this = F.col("delivery") == delivery
-    loaded, last_id = ledger.read_or_empty().agg(F.bool_or(is_this), F.max("last_id")).first()
+    loaded, floor = ledger.read_or_empty().agg(F.bool_or(is_this), F.max("ids_after")).first()
     if loaded:
         return False
+
+    stored, floor = fact.read_or_empty(), floor or 0
+    recent = stored.where(F.col("songplay_id") > floor).union(stored.where(is_this))
+    begun, highest = recent.agg(F.bool_or(is_this), F.max("songplay_id")).first()
+    ids_after = max(floor, highest or 0)
     rows = facts.songplay_rows(plays, catalog).withColumn("delivery", F.lit(delivery))
-    fact.overwrite_partitions(fact.arranged(rows, ids_after=last_id or 0))
-    receipt = (
-        fact.read_or_empty()
-        .where(is_this)
-        .agg(F.count("*").alias("row_count"), F.max("songplay_id").alias("last_id"))
-    )
-    ledger.append(receipt.withColumn("delivery", F.lit(delivery)))
+    if begun:
+        rows = missing_rows(rows, stored.where(is_this).drop("songplay_id"))
+    fact.append(rows, ids_after)
+    entry = {"delivery": F.lit(delivery), "ids_after": F.lit(ids_after)}
+    ledger.append(spark.range(1, numPartitions=1).withColumns(entry))
     return True
 
 
@@ -50,12 +56,10 @@ def load_monthly_deliveries(
     activity_log: DataFrame, catalog: DataFrame, root: str, source_zone: str = clock.SOURCE_ZONE
 ) -> list[str]:
     """Load each calendar month of ``file_date`` in order, and name those that were new."""
-    months = activity_log.select(F.trunc("file_date", "month")).distinct().collect()
+    months = activity_log.select(F.trunc("file_date", "month"), F.last_day("file_date")).distinct()
     loaded = []
-    for (first_day,) in sorted(months):
-        records = activity_log.where(
-            F.col("file_date").between(first_day, F.last_day(F.lit(first_day)))
-        )
+    for first_day, last_day in sorted(months.collect()):
+        records = activity_log.where(F.col("file_date").between(first_day, last_day))
         delivery = f"{first_day.year:04d}-{first_day.month:02d}"
         if load_delivery(to_plays(to_events(records, source_zone)), catalog, root, delivery):
             loaded.append(delivery)

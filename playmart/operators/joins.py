@@ -55,13 +55,6 @@ def with_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) ->
     return balanced_join(rows, rows.groupBy(*keys).agg(F.sum(amount).alias(name)), keys)
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-    """The rows that equal no row of ``seen`` in ``on``, or in all columns. Nulls equal nulls."""
-    names = on or rows.columns
-    same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in names]
-    return rows.alias("arrived").join(seen.alias("seen"), same, "left_anti")
-
-
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     """The hashes of the hot keys with the number of tasks each one deserves, or None.
 

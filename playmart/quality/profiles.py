@@ -17,8 +17,9 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: rows, nulls, empty texts, distinct values and the commonest value's rows."""
-    cells = F.array(*(_cell(index, field) for index, field in enumerate(table.schema)))
-    values = table.select(F.inline(cells)).groupBy("index", "text", "whole", "real").count()
+    renamed = _by_position(table)
+    cells = F.array(*(_cell(index, field) for index, field in enumerate(renamed.schema)))
+    values = renamed.select(F.inline(cells)).groupBy("index", "text", "whole", "real").count()
     # A null that no row holds keeps the columns of an empty table in the result.
     placeholders = table.sparkSession.range(0, len(table.columns), 1, 1).select(
         F.col("id").cast("int").alias("index"), F.lit(0).cast("long").alias("count")
@@ -49,7 +50,7 @@ def approx_distinct_profile(table: DataFrame) -> DataFrame:
         sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
         return {"non_null_rows": F.count(values), "distinct_estimate": F.hll_sketch_estimate(sketch)}
 
-    return _per_column(table, table.columns, "column_name", measures)
+    return _per_column(table, "column_name", measures)
 
 
 def heavy_keys(table: DataFrame, fields: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -67,7 +68,7 @@ def heavy_keys(table: DataFrame, fields: Sequence[str], share: float = 0.01) ->
         )
         return {"field_rows": F.count(values), "frequent": frequent}
 
-    sketched = _per_column(table, fields, "field_name", measures)
+    sketched = _per_column(table.select(*fields), "field_name", measures)
     reported = sketched.select("*", F.inline("frequent").alias("key_value", "count_estimate"))
     heavy = F.col("count_estimate") >= 0.75 * share * F.col("field_rows")
     return reported.where(F.isnotnull("key_value") & heavy).select(
@@ -77,7 +78,7 @@ def heavy_keys(table: DataFrame, fields: Sequence[str], share: float = 0.01) ->
 
 def field_fill(table: DataFrame) -> DataFrame:
     """Per column, the number of rows in which it isn't null."""
-    return _per_column(table, table.columns, "field_name", lambda c: {"filled_rows": F.count(c)})
+    return _per_column(table, "field_name", lambda values: {"filled_rows": F.count(values)})
 
 
 def preview(tables: dict[str, DataFrame], rows: int = 1) -> DataFrame:
@@ -91,25 +92,28 @@ def preview(tables: dict[str, DataFrame], rows: int = 1) -> DataFrame:
 
 
 def _per_column(
-    table: DataFrame,
-    names: Sequence[str],
-    label: str,
-    measures: Callable[[Column], dict[str, Column]],
+    table: DataFrame, label: str, measures: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
-    """Aggregate all named columns at once, and return one row for each."""
+    """Aggregate all columns at once, and return one row for each."""
+    renamed = _by_position(table)
     results = [
         F.struct(
             F.lit(name).alias(label),
-            *(value.alias(measure) for measure, value in measures(_quoted(name)).items()),
+            *(value.alias(measure) for measure, value in measures(renamed[index]).items()),
         )
-        for name in names
+        for index, name in enumerate(table.columns)
     ]
-    return table.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return renamed.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def _by_position(table: DataFrame) -> DataFrame:
+    """The table under plain column names; its own may hold dots or differ only in case."""
+    return table.toDF(*(f"column{index}" for index in range(len(table.columns))))
 
 
 def _cell(index: int, field: StructField) -> Column:
     """A column's value in the slot for its kind, which spares formatting numbers as text."""
-    value = _quoted(field.name)
+    value = F.col(field.name)
     slots = {"text": "string", "whole": "long", "real": "double"}
     if isinstance(field.dataType, DateType):
         used, value = "whole", F.unix_date(value)
@@ -124,7 +128,3 @@ def _cell(index: int, field: StructField) -> Column:
         for slot, kind in slots.items()
     ]
     return F.struct(F.lit(index).alias("index"), *filled)
-
-
-def _quoted(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -8,7 +8,8 @@ from playmart import schemas
 from playmart.dataset import ACTIVITY_TREE, CATALOG_TREE, Dataset
 from playmart.operators.frames import labelled
 from playmart.plans.star import Star
-from playmart.quality import audits, json_schema, matching, profiles, skew
+from playmart.quality import audits, drift, matching, profiles, skew
+from playmart.sources.inference import infer_schema
 from playmart.sources.line_archive import json_lines
 
 # The log's fields that jobs join or group on.
@@ -19,14 +20,14 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema that each tree of JSON files implies."""
     data = Dataset(spark, data_dir)
     archives = {ACTIVITY_TREE: data.activity_lines, CATALOG_TREE: data.catalog_lines}
-    inferred = {tree: json_schema.infer_schema(json_lines(rows)) for tree, rows in archives.items()}
+    inferred = {tree: infer_schema(json_lines(rows)) for tree, rows in archives.items()}
     return labelled("dataset", inferred)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in each folder of log files."""
     lines = json_lines(Dataset(spark, data_dir).activity_lines)
-    return json_schema.schema_drift(lines, declared=schemas.ACTIVITY.names)
+    return drift.schema_drift(lines, declared=schemas.ACTIVITY.names)
 
 
 def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,13 @@
-"""Compare tables as bags of rows."""
+"""Check a stored star against the one that its inputs imply."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.bags import row_differences
 from playmart.operators.frames import labelled
 from playmart.plans.star import Star
 
 
-def row_differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """The rows whose number of copies differs, with that difference as ``surplus``.
-
-    A negative surplus means that ``actual`` lacks copies. One shuffle covers both directions.
-    """
-    signed = actual.withColumn("surplus", F.lit(1)).unionByName(
-        expected.withColumn("surplus", F.lit(-1))
-    )
-    balance = signed.groupBy(*expected.columns).agg(F.sum("surplus").alias("surplus"))
-    return balance.where(F.col("surplus") != 0)
-
-
 def reconcile_star(expected: Star, stored: Star) -> DataFrame:
     """Per table, the rows that the stored star lacks and those it shouldn't have.
 

@@ -49,17 +49,6 @@ def stream_activity(
     return parse_records(lines.select(F.col("value").alias("raw_line")), schemas.ACTIVITY)
 
 
-def read_inferred(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """Records with a schema inferred from all selected files, for a look at unknown input.
-
-    Inference costs an extra pass, and a single stray value turns a column into text, which is
-    why the jobs declare their schemas. Malformed lines appear in ``_corrupt_record``.
-    """
-    _require_match(spark, root, pattern)
-    folders, options = _selection(root, pattern)
-    return spark.read.options(**options, **json.STRICT_JSON).json(folders)
-
-
 def read_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """The ``file_path`` and ``raw_line`` of every line of the selected files."""
     _require_match(spark, root, pattern)

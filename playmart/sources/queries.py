@@ -6,6 +6,7 @@ from playmart.dataset import ACTIVITY_TREE, CATALOG_TREE, Dataset
 from playmart.plans import dimensions, star
 from playmart.quality.profiles import field_fill
 from playmart.sources import json_files, paths
+from playmart.sources.inference import read_inferred
 from playmart.sources.line_archive import archived_path
 from playmart.sources.scratch import scratch_folder
 
@@ -32,7 +33,7 @@ def scan_catalog_by_glob(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's files read without a schema: each field found, and the records that fill it."""
     root = _landed(spark, data_dir, CATALOG_TREE)
-    return field_fill(json_files.read_inferred(spark, root, _WHOLE_TREE).drop("_corrupt_record"))
+    return field_fill(read_inferred(spark, root, _WHOLE_TREE))
 
 
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

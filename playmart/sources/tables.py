@@ -78,8 +78,9 @@ class StoredTable:
         writer = self._writer(self.arranged(rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(self.arranged(rows)).mode("append").save(self.path)
+    def append(self, rows: DataFrame, ids_after: int = 0) -> None:
+        """Add rows as new files. A surrogate key gets ids above ``ids_after``."""
+        self._writer(self.arranged(rows, ids_after)).mode("append").save(self.path)
 
     def overwrite_partitions(self, arranged_rows: DataFrame) -> None:
         """Replace the partitions that occur in the rows and leave all other files untouched."""

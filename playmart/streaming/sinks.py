@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from playmart.operators.bags import unseen_rows
 from playmart.operators.frames import cached
-from playmart.operators.joins import unseen_rows
 from playmart.sources import paths
 from playmart.sources.tables import StoredTable
 from playmart.sources.updates import Change, update_partitions
