@@ -1,13 +1,16 @@
 """A folder of raw input tables, which is what the named queries run on."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playmart import schemas
+from playmart.concurrency import run_together
 from playmart.plans.events import to_events, to_plays
-from playmart.sources import line_archive, paths
+from playmart.sources import paths
+from playmart.sources.line_archive import unpack
 from playmart.sources.scratch import scratch_folder
 
 # The names of the two trees of JSON files that a dataset holds as line archives.
@@ -61,8 +64,8 @@ class Dataset:
         """Unpack line archives into a new input root, each under its name, and return the root."""
         archives = {ACTIVITY_TREE: self.activity_lines, CATALOG_TREE: self.catalog_lines}
         root = scratch_folder(self.spark, "input")
-        for tree in trees:
-            line_archive.unpack(archives[tree], paths.join(root, tree))
+        unpackings = [partial(unpack, archives[tree], paths.join(root, tree)) for tree in trees]
+        run_together(self.spark, *unpackings)
         return root
 
     def _read(self, table: str, schema: StructType) -> DataFrame:

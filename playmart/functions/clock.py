@@ -82,8 +82,8 @@ def format_second(second: ColumnOrName) -> Column:
     """Seconds since midnight as 24-hour HH:mm:ss."""
     second = column(second)
     parts = (second / HOUR, second % HOUR / MINUTE, second % MINUTE)
-    hh, mm, ss = (_two_digits(part.cast("int")) for part in parts)
-    return F.concat(hh, F.lit(":"), mm, F.lit(":"), ss)
+    text = F.concat_ws(":", *(_two_digits(part.cast("int")) for part in parts))
+    return F.when(second.isNotNull(), text)
 
 
 def time_of_day(time: ColumnOrName) -> Column:
@@ -135,4 +135,5 @@ def near_month(millis: ColumnOrName, year: int, month: int) -> Column:
 
 
 def _two_digits(number: Column) -> Column:
-    return F.lpad(number.cast("string"), 2, "0")
+    """0 to 59 as text. The list folds to a constant, and a lookup is cheaper than formatting."""
+    return F.get(F.split(F.lit(" ".join(f"{n:02d}" for n in range(60))), " "), number)

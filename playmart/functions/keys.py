@@ -1,4 +1,4 @@
-"""Generated keys: fast surrogate ids, content digests and hash-based placement."""
+"""Generated keys: fast surrogate ids, content fingerprints and hash-based placement."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,18 +15,21 @@ def surrogate_id(after: int = 0) -> Column:
     return F.monotonically_increasing_id() + (after + 1)
 
 
-def digest(*values: ColumnOrName) -> Column:
-    """SHA-256, as 64 hex digits, of a tuple of atomic values.
+def fingerprint(*values: ColumnOrName) -> Column:
+    """A 128-bit hash of a tuple, as a struct of two numbers.
 
-    Each value is prefixed with its length and null has a mark of its own, so different tuples
-    never share an encoding.
+    Among a trillion different tuples, the chance that any two collide is about one in 10**15.
+    ``xxhash64`` skips nulls, so the pattern of nulls is hashed along with the values.
     """
-    texts = [column(value).cast("string") for value in values]
-    parts = [
-        F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("~"))
-        for text in texts
-    ]
-    return F.sha2(F.concat(*parts), 256)
+    nulls = sum(column(value).isNull().cast("long") * 2**bit for bit, value in enumerate(values))
+    halves = enumerate(("high", "low"))
+    return F.struct(*(F.xxhash64(F.lit(seed), nulls, *values).alias(half) for seed, half in halves))
+
+
+def fingerprint_text(*values: ColumnOrName) -> Column:
+    """The ``fingerprint`` as 32 hex digits."""
+    halves = fingerprint(*values)
+    return F.concat(*(F.lpad(F.hex(halves[half]), 16, "0") for half in ("high", "low")))
 
 
 def hash_bucket(key: ColumnOrName, buckets: int) -> Column:

@@ -1,15 +1,13 @@
 """Rewrite a stored table into a coarser layout with few, large files."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.bags import row_differences
 from playmart.plans import star
-from playmart.sources.tables import StoredTable
+from playmart.sources.tables import Layout, StoredTable
 
-SONGS_BY_YEAR = replace(star.SONGS, name="songs_by_year", partition_by=("year",), spread_by=())
+SONGS_BY_YEAR = Layout("songs_by_year", star.SONGS.schema, partition_by=("year",))
 
 
 class CompactionError(RuntimeError):

@@ -15,14 +15,16 @@ from playmart.operators.bags import missing_rows
 from playmart.plans import facts, star
 from playmart.plans.events import to_events, to_plays
 from playmart.schemas import BIGINT, STRING, struct_of
-from playmart.sources.tables import Layout
+from playmart.sources.tables import Layout, Placement
 
 # The star's fact with one more column, which is null in rows written by a refresh or backfill.
 DELIVERED_SONGPLAY = replace(star.SONGPLAY, schema=struct_of(star.SONGPLAY.schema, delivery=STRING))
 
 # Hidden inside the fact's folder, so that replacing the fact also resets its ledger.
 LEDGER = Layout(
-    f"{star.SONGPLAY.name}/_ledger/deliveries", struct_of(delivery=STRING, ids_after=BIGINT)
+    f"{star.SONGPLAY.name}/_ledger/deliveries",
+    struct_of(delivery=STRING, ids_after=BIGINT),
+    placement=Placement.IN_PLACE,
 )
 
 

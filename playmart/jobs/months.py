@@ -17,11 +17,11 @@ def backfill_month(plays: DataFrame, catalog: DataFrame, root: str, year: int, m
     wanted = clock.near_month("ts", year, month) & (play_year == year) & (play_month == month)
     rows = facts.songplay_rows(plays.where(wanted), catalog)
     if rows.isEmpty():
-        fact.clear_partition(_partition(year, month))
+        fact.clear_partition(f"year={year}/month={month}")
         return
     elsewhere = ~(F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month))
     (last_id,) = fact.read().where(elsewhere).agg(F.max("songplay_id")).first()
-    fact.overwrite_partitions(fact.arranged(rows, ids_after=last_id or 0))
+    fact.overwrite_partitions(rows, ids_after=last_id or 0)
 
 
 def month_report(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
@@ -36,7 +36,3 @@ def month_report(spark: SparkSession, root: str, year: int, month: int) -> DataF
             F.count_distinct("user_id").alias("user_count"),
         )
     )
-
-
-def _partition(year: int, month: int) -> str:
-    return f"year={year}/month={month}"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.plans import facts, star
 from playmart.plans.tracks import match_tracks
 from playmart.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, struct_of
-from playmart.sources.tables import Layout
+from playmart.sources.tables import Layout, Placement
 from playmart.sources.updates import Change, update_partitions
 
 TRACK_PLAYS = Layout(
@@ -15,6 +15,7 @@ TRACK_PLAYS = Layout(
         star.FACT_FIELDS, ts=BIGINT, artist=STRING, song=STRING, length=DOUBLE, repaired=BOOLEAN
     ),
     partition_by=("year", "month"),
+    placement=Placement.IN_PLACE,
 )
 
 

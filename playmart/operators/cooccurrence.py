@@ -15,6 +15,7 @@ One group that holds nearly every item thus adds no pairs at all.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.keys import fingerprint
 from playmart.operators.joins import balanced_join
 from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import materialize
@@ -66,12 +67,10 @@ def _add_large_groups(
     pairs: DataFrame, members: DataFrame, frequencies: DataFrame, size: int
 ) -> DataFrame:
     """Add the partners found through large groups alone, and count those groups as shared."""
-    # Two independent 64-bit sums of hashes name the set of an item's groups without listing it.
-    fingerprint = F.struct(
-        *(F.bit_xor(F.xxhash64(F.lit(seed), "group")).alias(f"hash{seed}") for seed in (1, 2))
-    )
+    # Combining the fingerprints of an item's groups names their set without listing it.
+    kind = F.struct(*(F.bit_xor(fingerprint("group")[half]) for half in ("high", "low")))
     profiles = members.groupBy("item").agg(
-        fingerprint.alias("kind"), F.max(F.struct("items", "group")).alias("largest")
+        kind.alias("kind"), F.max(F.struct("items", "group")).alias("largest")
     )
     profiles = materialize(profiles, "kinds")
     kind_pairs = materialize(_kind_pairs(members, profiles), "kind-pairs")

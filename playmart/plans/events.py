@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions import clock
-from playmart.functions.keys import digest
+from playmart.functions.keys import fingerprint
 from playmart.functions.numbers import narrow_int, parse_int
 
 # The pages that the app logs when a track starts and when the paid plan is offered.
@@ -64,14 +64,9 @@ def to_plays(events: DataFrame) -> DataFrame:
 
 
 def record_key() -> Column:
-    """32 bytes that identify an activity record by all of its values.
+    """A fingerprint of all values of an activity record.
 
     The log has no event id, so a re-sent record can only be known by its content. Comparing
-    digests moves a fraction of the bytes that comparing whole records would.
+    fingerprints moves a fraction of the bytes that comparing whole records would.
     """
-    # Adding zero turns -0.0 into 0.0, which it equals but isn't spelled like.
-    values = [
-        F.col(field.name) + 0.0 if field.dataType == schemas.DOUBLE else F.col(field.name)
-        for field in schemas.ACTIVITY
-    ]
-    return F.unhex(digest(*values))
+    return fingerprint(*schemas.ACTIVITY.names)

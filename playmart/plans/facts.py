@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.functions.keys import digest, surrogate_id
+from playmart.functions.keys import fingerprint_text, surrogate_id
 from playmart.functions.numbers import narrow_int
 from playmart.operators.frames import not_null
 from playmart.operators.joins import balanced_join
@@ -66,23 +66,24 @@ def plays_by_track(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 def stable_keys(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The songplay rows under a ``play_key`` that reruns and added data never change.
 
-    The key is a digest of the natural key and ``copy_no``, which numbers identical rows. As
+    The key is a hash of the natural key and ``copy_no``, which numbers identical rows. As
     copies are interchangeable, they are counted and unrolled again rather than sorted.
     """
     copies = join_by_artist(plays, catalog).groupBy(*NATURAL_KEY).count()
     rows = numbered_copies(copies, "count", "copy_no")
-    return rows.select(digest(*NATURAL_KEY, "copy_no").alias("play_key"), *NATURAL_KEY, "copy_no")
+    return rows.select(fingerprint_text(*NATURAL_KEY, "copy_no").alias("play_key"), "*")
 
 
 def _fact_fields(plays: DataFrame, *kept: str) -> DataFrame:
-    """The play's own fact columns, derived before a join can multiply the work."""
-    return plays.select(
-        *kept,
+    """The play's own fact columns.
+
+    Generated code evaluates a plain projection lazily, which behind a join means once per match.
+    Passing the derived columns through a one-row generator computes them once per play.
+    """
+    derived = F.struct(
         clock.time_of_day("event_time").alias("start_time"),
         "user_id",
-        "level",
         narrow_int("session_id").alias("session_id"),
-        "location",
-        "user_agent",
         *clock.year_month("event_time"),
     )
+    return plays.select(*kept, "level", "location", "user_agent", F.inline(F.array(derived)))

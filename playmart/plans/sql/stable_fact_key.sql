@@ -1,12 +1,6 @@
-SELECT sha256(array_to_string(list_transform(
-           [ts::VARCHAR, user_id::VARCHAR, session_id::VARCHAR, item_in_session::VARCHAR,
-            song_id, artist_id, copy_no::VARCHAR],
-           lambda part: coalesce(strlen(part) || ':' || part, '~')
-       ), '')) AS play_key, *
-FROM (
-    SELECT ts, user_id, session_id, item_in_session, song_id, artist_id,
-           row_number() OVER (
-               PARTITION BY ts, user_id, session_id, item_in_session, song_id, artist_id
-           ) AS copy_no
-    FROM artist_pairs
-)
+-- Without play_key, which is a hash of these columns.
+SELECT ts, user_id, session_id, item_in_session, song_id, artist_id,
+       row_number() OVER (
+           PARTITION BY ts, user_id, session_id, item_in_session, song_id, artist_id
+       ) AS copy_no
+FROM artist_pairs

@@ -8,13 +8,13 @@ from pyspark.sql.types import StructType
 from playmart.plans import dimensions, facts
 from playmart.plans.events import to_plays
 from playmart.schemas import BIGINT, CATALOG, INT, STRING, struct_of
-from playmart.sources.tables import Layout
+from playmart.sources.tables import Layout, Placement
 
 SONGS = Layout(
     "songs",
     StructType([CATALOG[name] for name in dimensions.SONG_COLUMNS]),
     partition_by=("year", "artist_id"),
-    spread_by=("song_id", "title"),
+    placement=Placement.BY_RANGE,
 )
 ARTISTS = Layout("artists", StructType([CATALOG[name] for name in dimensions.ARTIST_COLUMNS]))
 USERS = Layout(
@@ -40,10 +40,13 @@ FACT_FIELDS = struct_of(
     year=INT,
     month=INT,
 )
+# The join leaves the fact evenly spread and several times the size of the log, so shuffling it
+# again would cost more than everything else in a refresh.
 SONGPLAY = Layout(
     "songplay",
     struct_of(struct_of(songplay_id=BIGINT), FACT_FIELDS),
     partition_by=("year", "month"),
+    placement=Placement.IN_PLACE,
     surrogate_key="songplay_id",
 )
 LAYOUTS = (SONGS, ARTISTS, USERS, TIME, SONGPLAY)

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,18 @@ from playmart.sources import paths
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Placement(Enum):
+    """How rows are distributed over the tasks that write them."""
+
+    # Few, evenly sized files: a shuffle merges small partitions and splits large ones.
+    BY_SIZE = auto()
+    # For very many small folders, where the cost lies in creating files rather than in bytes:
+    # a fixed number of tasks take a range of the sorted rows each.
+    BY_RANGE = auto()
+    # No shuffle: each task writes the rows it has. For large tables with few partitions.
+    IN_PLACE = auto()
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is kept below an output root.
@@ -23,15 +36,14 @@ class Layout:
         name: the table's folder.
         schema: its columns in order, partition columns included.
         partition_by: the columns that become folders.
-        spread_by: for layouts with very many small folders, the columns by which the rows of a
-            folder may be divided among tasks.
+        placement: how rows are distributed over files.
         surrogate_key: a column that is filled with unique positive ids while writing.
     """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
-    spread_by: tuple[str, ...] = ()
+    placement: Placement = Placement.BY_SIZE
     surrogate_key: str | None = None
 
     def at(self, spark: SparkSession, root: str) -> "StoredTable":
@@ -75,17 +87,16 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, leaving no partition of an earlier run."""
-        writer = self._writer(self.arranged(rows))
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame, ids_after: int = 0) -> None:
         """Add rows as new files. A surrogate key gets ids above ``ids_after``."""
-        self._writer(self.arranged(rows, ids_after)).mode("append").save(self.path)
+        self._writer(rows, ids_after).save(self.path, mode="append")
 
-    def overwrite_partitions(self, arranged_rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, ids_after: int = 0) -> None:
         """Replace the partitions that occur in the rows and leave all other files untouched."""
-        writer = self._writer(arranged_rows)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        writer = self._writer(rows, ids_after)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def clear_partition(self, partition: str) -> None:
         """Replace a partition by no rows, which ``overwrite_partitions`` can't express."""
@@ -93,26 +104,18 @@ class StoredTable:
             nothing = empty_frame(self.spark, self.layout.schema).drop(*self.layout.partition_by)
             nothing.write.mode("overwrite").parquet(paths.join(self.path, partition))
 
-    def arranged(self, rows: DataFrame, ids_after: int = 0) -> DataFrame:
-        """Distribute rows over tasks so that each partition gets few, evenly sized files.
-
-        A rebalance merges small partitions and splits large ones by their measured size. With
-        very many small folders the cost lies in creating files rather than in bytes, so those
-        layouts are range-partitioned over a fixed number of tasks instead.
-        """
+    def _writer(self, rows: DataFrame, ids_after: int = 0) -> DataFrameWriter:
         layout = self.layout
         rows = rows.select(*(name for name in layout.schema.names if name != layout.surrogate_key))
-        if layout.spread_by:
-            order = (*layout.partition_by, *layout.spread_by)
-            rows = rows.repartitionByRange(shuffle_tasks(self.spark), *order)
-        else:
+        if layout.placement is Placement.BY_SIZE:
             rows = rows.hint("rebalance", *layout.partition_by)
+        elif layout.placement is Placement.BY_RANGE:
+            order = dict.fromkeys([*layout.partition_by, *rows.columns])
+            rows = rows.repartitionByRange(shuffle_tasks(self.spark), *order)
         if layout.surrogate_key:
             rows = rows.withColumn(layout.surrogate_key, surrogate_id(ids_after))
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in layout.schema))
-
-    def _writer(self, arranged_rows: DataFrame) -> DataFrameWriter:
-        return arranged_rows.write.format("parquet").partitionBy(*self.layout.partition_by)
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in layout.schema))
+        return typed.write.format("parquet").partitionBy(*layout.partition_by)
 
     def _partition_name(self) -> Column:
         folders = []

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from playmart.sources import paths
-from playmart.sources.tables import StoredTable
+from playmart.sources.tables import Placement, StoredTable
 
 
 class Change(NamedTuple):
@@ -53,7 +53,8 @@ class _Stage:
     """The staging folder. Its note is named ``_pending`` until the rows are in the table."""
 
     def __init__(self, table: StoredTable):
-        self._table = table
+        # The staged files already have the right sizes, so copying them needs no shuffle.
+        self._table = replace(table, layout=replace(table.layout, placement=Placement.IN_PLACE))
         self._copy = replace(table, path=paths.join(table.path, "_update", "rows"))
         self._draft, self._pending, self._published = (
             paths.HadoopPath(table.spark, paths.join(self._copy.path, name))

@@ -93,8 +93,7 @@ def _redraw_charts(charts: StoredTable, slots: StoredTable, changed: DataFrame,
         .groupBy("week", "window_start", "song_id")
         .agg(F.sum("plays").alias("plays"))
     )
-    top = top_per_group(counts, ["window_start"], chart_order(), size)
-    charts.overwrite_partitions(charts.arranged(top))
+    charts.overwrite_partitions(top_per_group(counts, ["window_start"], chart_order(), size))
 
 
 def _by_window(slots: DataFrame) -> DataFrame:

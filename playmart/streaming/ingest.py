@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from playmart.concurrency import run_together
 from playmart.functions import clock
 from playmart.jobs.deliveries import load_delivery
 from playmart.jobs.refresh import STAR_EVENT_COLUMNS
 from playmart.plans import dimensions, star
 from playmart.plans.events import record_key, to_plays
-from playmart.schemas import ACTIVITY, BINARY, DATE, struct_of
+from playmart.schemas import ACTIVITY, BIGINT, DATE, struct_of
 from playmart.sources.scratch import staged
 from playmart.sources.tables import Layout
 from playmart.streaming.sinks import append_unseen, batch_token, for_each_batch
@@ -16,7 +17,7 @@ from playmart.streaming.sinks import append_unseen, batch_token, for_each_batch
 # All copies of a record have the same time, so a batch is compared with its own weeks only.
 UNIQUE_EVENTS = Layout(
     "unique_events",
-    struct_of(ACTIVITY, record_key=BINARY, event_date=DATE, week=DATE),
+    struct_of(ACTIVITY, record_key=struct_of(high=BIGINT, low=BIGINT), event_date=DATE, week=DATE),
     partition_by=("week",),
 )
 
@@ -31,9 +32,12 @@ def load_activity(events: DataFrame, catalog: DataFrame, root: str) -> DataStrea
         spark = batch.sparkSession
         with staged(batch, "batch") as parsed:
             plays = to_plays(parsed)
-            append_unseen(star.USERS.at(spark, root), dimensions.users(parsed))
-            append_unseen(star.TIME.at(spark, root), dimensions.time(plays))
-            load_delivery(plays, catalog, root, batch_token(batch_id))
+            run_together(
+                spark,
+                lambda: append_unseen(star.USERS.at(spark, root), dimensions.users(parsed)),
+                lambda: append_unseen(star.TIME.at(spark, root), dimensions.time(plays)),
+                lambda: load_delivery(plays, catalog, root, batch_token(batch_id)),
+            )
 
     return for_each_batch(events.select(*STAR_EVENT_COLUMNS), root, "load_activity", store)
 

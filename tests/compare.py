@@ -1,8 +1,10 @@
 """Compare results as bags of rows, with each other or with their SQL definitions."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
+from itertools import zip_longest
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -12,8 +14,9 @@ from playmart.registry import Query
 
 TABLES = ("activity_log", "song_catalog", "catalog_updates", "activity_lines", "catalog_lines")
 
-# Columns whose values are up to the run; they only have to be unique and positive.
+# Generated first columns, which the definitions leave out.
 GENERATED_IDS = ("songplay_id", "play_id")
+GENERATED_KEY = "play_key"
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -22,6 +25,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows as tuples, with timestamps as naive UTC whatever the machine's zone."""
 
     def plain(value):
+        if isinstance(value, dict):
+            return tuple(value.values())
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
     return list(zip(*(map(plain, values.to_pylist()) for values in frame.toArrow().columns)))
@@ -30,13 +35,14 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]):
     """Both hold the same rows equally often. Floats may differ by summation order."""
     found, wanted = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_order)
+        Counter(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows))
         for rows in (actual, expected)
     )
-    for got, want in zip(found, wanted):
-        same = got == want or (len(got) == len(want) and all(map(_close, got, want)))
-        assert same, f"got {got}, expected {want} ({len(found)} and {len(wanted)} rows)"
-    assert len(found) == len(wanted)
+    extra = sorted((found - wanted).elements(), key=_order)
+    missing = sorted((wanted - found).elements(), key=_order)
+    for got, want in zip_longest(extra, missing, fillvalue=()):
+        same = len(got) == len(want) and all(map(_close, got, want))
+        assert same, f"got {got}, expected {want} ({found.total()} and {wanted.total()} rows)"
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -54,8 +60,12 @@ def assert_meets_definition(query: Query, result: DataFrame, data_dir: str):
     """A query's result has the columns, types and rows of its SQL definition."""
     columns, expected = run_sql(data_dir, definition_of(query))
     found, found_columns = rows_of(result), result.dtypes
-    if result.columns[0] in GENERATED_IDS:
-        assert_unique_positive([row[0] for row in found])
+    if result.columns[0] in (*GENERATED_IDS, GENERATED_KEY):
+        generated = [row[0] for row in found]
+        if result.columns[0] == GENERATED_KEY:
+            assert all(len(key) == 32 for key in generated)
+            generated = [int(key, 16) for key in generated]
+        assert_unique_positive(generated)
         found, found_columns = [row[1:] for row in found], found_columns[1:]
     assert found_columns == columns
     assert_same_rows(found, expected)

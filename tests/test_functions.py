@@ -72,12 +72,12 @@ def test_platform(spark):
     assert evaluate(spark, "string", expected, text.platform("x")) == list(expected.values())
 
 
-def test_digest_tells_similar_tuples_apart(spark):
-    parts = [None, "", "~", "a", "ab", "b", "1:a", "0:"]
+def test_fingerprints_tell_similar_tuples_apart(spark):
+    parts = [None, "", " ", "a", "ab", "b", "null"]
     pairs = frame(spark, [(a, b) for a in parts for b in parts], "a string, b string")
-    digests = [value for (value,) in rows_of(pairs.select(keys.digest("a", "b")))]
-    assert len(set(digests)) == len(parts) ** 2
-    assert {len(value) for value in digests} == {64}
+    found = [value for (value,) in rows_of(pairs.select(keys.fingerprint_text("a", "b")))]
+    assert len(set(found)) == len(parts) ** 2
+    assert {len(value) for value in found} == {32}
 
 
 def test_hash_fraction_is_even_and_follows_the_seed(spark):
