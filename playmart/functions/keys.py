@@ -40,3 +40,18 @@ def hash_bucket(key: ColumnOrName, buckets: int) -> Column:
 def hash_fraction(seed: int, *keys: ColumnOrName) -> Column:
     """A number in [0, 1) that is spread evenly and depends on the seed and the keys alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), *keys), 11) / float(2**53)
+
+
+def shard_count(rows_per_shard: int) -> Column:
+    """Aggregate: into how many shards a group has to be cut."""
+    return F.ceil(F.count("*") / rows_per_shard).cast("int")
+
+
+def shard_of(member: ColumnOrName, shards: ColumnOrName) -> Column:
+    """The shard of its group, from 0, to which a member belongs."""
+    return F.pmod(F.xxhash64(member), shards).cast("int")
+
+
+def every_shard(shards: ColumnOrName) -> Column:
+    """Generator: one row for each shard, for the side of a join that must meet them all."""
+    return F.explode(F.sequence(F.lit(0), column(shards) - 1))

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from playmart.functions import json
 from playmart.schemas import BIGINT, STRING, struct_of
+from playmart.sources.json_files import non_blank
 from playmart.sources.scratch import staged
 from playmart.sources.tables import Layout
 
@@ -34,7 +35,7 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     as_text = struct_of(**dict.fromkeys(schema.names, STRING))
     parsed = (
-        lines.where(~json.is_blank("raw_line"))
+        non_blank(lines)
         .withColumn("typed", json.parse_line("raw_line", schema))
         .withColumn("text", json.parse_line("raw_line", as_text))
     )

@@ -66,8 +66,8 @@ def refresh_selected_files(
     activity_files = f"{ACTIVITY_TREE}/{activity_pattern}"
     refresh.full_refresh(spark, input_root, root, catalog_files, activity_files)
     items = {
-        "catalog_records": json_files.read_catalog(spark, input_root, catalog_files),
-        "activity_records": json_files.read_activity(spark, input_root, activity_files),
+        "catalog_records": json_files.read_lines(spark, input_root, catalog_files),
+        "activity_records": json_files.read_lines(spark, input_root, activity_files),
         **star.Star.read(spark, root).tables(),
     }
     row_count = F.count("*").alias("row_count")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.models.tastes import learn_tastes
-from playmart.operators.frames import labelled, not_null
+from playmart.operators.frames import not_null
 from playmart.operators.joins import balanced_join
 from playmart.operators.ranking import numbered, numbered_copies, top_per_group
 from playmart.plans.tracks import match_tracks
@@ -18,6 +18,9 @@ MIN_USERS_PER_TASTE = 20
 # A taste's chart is smoothed as if this many average listeners belonged to it as well.
 _PRIOR_USERS = 5
 
+# The baseline's one taste, to which all users belong.
+_EVERYONE = -1
+
 
 class Recommendations(NamedTuple):
     """``songs`` has (user_id, position, song_id, score); ``quality`` has each method's hits."""
@@ -44,24 +47,24 @@ def recommend_songs(
     users = heard.select("user_id").distinct()
     tastes = min(max(users.count() // MIN_USERS_PER_TASTE, 1), MAX_TASTES)
     by_taste = learn_tastes(training.select("user_id", "artist").distinct(), tastes)
-    lists = {
-        "model": best_unheard(heard, by_taste, size),
-        "popularity": best_unheard(heard, users.withColumn("taste", F.lit(0)), size),
-    }
+    lists = best_unheard(heard, by_taste.union(users.withColumn("taste", F.lit(_EVERYONE))), size)
+
+    is_model = F.col("taste") != _EVERYONE
     later = listens.where(~F.col("is_training")).select("user_id", "song_id").distinct()
-    judged = labelled("method", lists).join(
-        later.withColumn("hit", F.lit(True)), ["user_id", "song_id"], "left"
-    )
-    quality = judged.groupBy("method").agg(
-        F.count_if(F.col("position") == 1).alias("users"),
-        F.count("*").alias("recommendations"),
-        F.count("hit").alias("hits"),
+    quality = (
+        lists.join(later.withColumn("hit", F.lit(True)), ["user_id", "song_id"], "left")
+        .groupBy(F.when(is_model, "model").otherwise("popularity").alias("method"))
+        .agg(
+            F.count_if(F.col("position") == 1).alias("users"),
+            F.count("*").alias("recommendations"),
+            F.count("hit").alias("hits"),
+        )
     )
-    return Recommendations(lists["model"], quality)
+    return Recommendations(lists.where(is_model).drop("taste"), quality)
 
 
 def best_unheard(heard: DataFrame, users: DataFrame, size: int) -> DataFrame:
-    """Each user's ``size`` best unheard songs from the chart of their taste.
+    """For each (user_id, taste), the ``size`` best songs of that taste that the user hasn't heard.
 
     A user who has heard n songs finds them within the chart's first n + ``size`` places, so the
     candidates grow with the history rather than with users times songs.
@@ -73,8 +76,8 @@ def best_unheard(heard: DataFrame, users: DataFrame, size: int) -> DataFrame:
     unheard = balanced_join(places, charts, ["taste", "place"]).join(
         heard, ["user_id", "song_id"], "left_anti"
     )
-    best = top_per_group(unheard, ["user_id"], ["place"], size)
-    return materialize(best.select("user_id", "position", "song_id", "score"), "recommendations")
+    best = top_per_group(unheard, ["user_id", "taste"], ["place"], size)
+    return materialize(best.select("user_id", "taste", "position", "song_id", "score"), "lists")
 
 
 def _charts(heard_by_taste: DataFrame, members: dict[int, int]) -> DataFrame:
@@ -93,4 +96,4 @@ def _charts(heard_by_taste: DataFrame, members: dict[int, int]) -> DataFrame:
     # All charts are equally long, so one numbering serves them all.
     in_order = numbered(entries, ["taste", F.desc("score"), "song_id"], "number")
     place = (F.col("number") - 1) % max(songs.count(), 1) + 1
-    return materialize(in_order.select(*entries.columns, place.alias("place")), "charts")
+    return in_order.select(*entries.columns, place.alias("place"))

@@ -1,7 +1,7 @@
 """Community detection by a parallel form of the Louvain method (Blondel et al., 2008).
 
 Nodes move to the neighbouring community that raises modularity most; communities are then
-contracted into nodes and the process repeats on the smaller graph. The number of communities
+collapsed into nodes and the process repeats on the smaller graph. The number of communities
 isn't given in advance. Every step is a join and an aggregation, written to scratch space.
 """
 
@@ -39,14 +39,14 @@ def louvain(edges: DataFrame, sweeps: int = SWEEPS_PER_LEVEL, seed: int = 0) ->
     coarse, modularity = graph, _modularity(graph, total)
     while True:
         moved = _move(coarse, _singletons(coarse), total, sweeps, seeds)
-        coarse = _contract(coarse, moved)
+        coarse = _collapse(coarse, moved)
         gain = _modularity(coarse, total) - modularity
         if gain > 0:
             nodes = materialize(_relabel(nodes, "community", moved), "communities")
             modularity += gain
         if gain < MIN_MODULARITY_GAIN:
             break
-    # Contraction freezes early mistakes, so single nodes get a last chance to move.
+    # Collapsing freezes early mistakes, so single nodes get a last chance to move.
     return _move(graph, nodes, total, sweeps, seeds).select("node", "community")
 
 
@@ -89,7 +89,7 @@ def _relabel(rows: DataFrame, name: str, nodes: DataFrame) -> DataFrame:
     return balanced_join(rows, labels, name).withColumn(name, F.col("_label")).select(*rows.columns)
 
 
-def _contract(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+def _collapse(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return _summed(_relabel(_relabel(graph, "src", nodes), "dst", nodes))
 
 

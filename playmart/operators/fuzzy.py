@@ -17,11 +17,9 @@ def within_one_edit(texts: DataFrame, others: DataFrame) -> DataFrame:
     the answer itself, and a pattern has at most one text per letter of the alphabet.
     """
     (text,), (other,) = texts.columns, others.columns
-    pairs = balanced_join(
-        texts.withColumn("_pattern", F.explode(_patterns(text))),
-        others.withColumn("_pattern", F.explode(_patterns(other))),
-        "_pattern",
-    )
+    # Size estimates don't see that a text has many patterns, and would broadcast too readily.
+    indexed = others.withColumn("_pattern", F.explode(_patterns(other))).hint("merge")
+    pairs = texts.withColumn("_pattern", F.explode(_patterns(text))).join(indexed, "_pattern")
     # Patterns travel as hashes; the distance also removes pairs that met by a collision.
     measured = pairs.select(text, other).distinct()
     return measured.withColumn("distance", F.levenshtein(text, other, 1)).where("distance >= 0")

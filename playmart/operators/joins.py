@@ -11,6 +11,7 @@ import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.keys import every_shard
 from playmart.operators.frames import fits_broadcast, shuffle_tasks
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -86,5 +87,5 @@ def _salted(
     ways = F.coalesce("_ways", F.lit(1)).cast("int")
     return (
         with_salt(dealt, F.spark_partition_id() % ways),
-        with_salt(copied, F.explode(F.sequence(F.lit(0), ways - 1))),
+        with_salt(copied, every_shard(ways)),
     )

@@ -1,9 +1,10 @@
 """Weighted PageRank."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import cached, not_null, shuffle_tasks, union_all
+from playmart.functions.keys import every_shard, shard_count, shard_of
+from playmart.operators.frames import not_null, shuffle_tasks, union_all
 from playmart.operators.joins import balanced_join
 from playmart.sources.scratch import materialize
 
@@ -26,38 +27,53 @@ def page_rank(
     keeps the plan short and makes a lost executor cost one iteration at most.
     """
     outgoing = edges.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_shard).alias("shards")
+        F.count("*").alias("edges"),
+        F.sum("weight").alias("total"),
+        shard_count(edges_per_shard).alias("shards"),
     )
     vertices = materialize(nodes.toDF("node").join(outgoing, "node", "left"), "vertices")
-    even = 1 / max(vertices.count(), 1)
-    links = (
-        balanced_join(edges.withColumnRenamed("src", "node"), vertices, "node")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("dst"), "shards").alias("shard"),
-            "dst",
-            (F.col("weight") / F.col("total")).alias("share"),
-        )
-        .repartition(shuffle_tasks(edges.sparkSession), "node", "shard")
-        .sortWithinPartitions("node", "shard")
-    )
-    scores = vertices.select("node", "shards", F.lit(even).alias("score"))
-    with cached(links):
+    is_dead_end = F.isnull("shards")
+    sizes = vertices.agg(F.count("*"), F.count_if(is_dead_end), F.zeroifnull(F.sum("edges")))
+    node_count, dead_ends, edge_count = sizes.first()
+    even = 1 / max(node_count, 1)
+    scores, stranded = vertices.withColumn("score", F.lit(even)), dead_ends * even
+    if not edge_count:
+        return scores.select("node", "score")
+
+    tasks = min(edge_count // edges_per_shard + 1, shuffle_tasks(edges.sparkSession))
+    links = _links(edges, vertices, tasks).persist()
+    try:
         for _ in range(iterations):
-            scores = materialize(_iterate(scores, links, damping, even), "scores")
+            score = (1 - damping) * even + damping * (F.col("received") + stranded * even)
+            at_dead_ends = F.sum(F.when(is_dead_end, F.col("score")).otherwise(0.0)).alias("score")
+            observed = Observation()
+            updated = _received(scores, links).select("node", "shards", score.alias("score"))
+            scores = materialize(updated.observe(observed, at_dead_ends), "scores")
+            stranded = observed.get["score"]
+    finally:
+        links.unpersist()
     return scores.select("node", "score")
 
 
-def _iterate(scores: DataFrame, links: DataFrame, damping: float, even: float) -> DataFrame:
-    shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard")
-    passed = links.join(
-        not_null(scores, "shards").select("node", shard, "score"), ["node", "shard"]
-    ).select(F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("received"))
-    stranded = scores.agg(F.sum(F.when(F.isnull("shards"), F.col("score")).otherwise(0.0))).scalar()
-    totals = (
+def _links(edges: DataFrame, vertices: DataFrame, tasks: int) -> DataFrame:
+    """Each edge's ``share`` of its source's score, laid out for a merge join with the scores."""
+    links = balanced_join(edges.withColumnRenamed("src", "node"), vertices, "node").select(
+        "node",
+        shard_of("dst", "shards").alias("shard"),
+        "dst",
+        (F.col("weight") / F.col("total")).alias("share"),
+    )
+    return links.repartition(tasks, "node", "shard").sortWithinPartitions("node", "shard")
+
+
+def _received(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """What every node receives along its incoming edges."""
+    senders = not_null(scores, "shards").select("node", every_shard("shards").alias("shard"), "score")
+    passed = links.join(senders, ["node", "shard"]).select(
+        F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("received")
+    )
+    return (
         union_all([scores.select("node", "shards", F.lit(0.0).alias("received")), passed])
         .groupBy("node")
         .agg(F.max("shards").alias("shards"), F.sum("received").alias("received"))
     )
-    score = (1 - damping) * even + damping * (F.col("received") + stranded * even)
-    return totals.select("node", "shards", score.alias("score"))

@@ -1,6 +1,7 @@
 """Top-k lists and consecutive numbers without sorting a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,15 +38,15 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataF
     """Number all rows 1, 2, 3, ... in a total ``order``.
 
     The rows are range-sorted and written with their position in each range. Adding the sizes of
-    the earlier ranges gives the number; those offsets are one row per shuffle partition.
+    the earlier ranges gives the number; there is one size per shuffle partition.
     """
-    placed = materialize(
-        rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "numbering"
-    ).withColumn("_range", F.shiftright("_place", _POSITION_BITS))
-    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = placed.groupBy("_range").count().select("_range", before.alias("_offset"))
-    number = F.col("_offset") + F.col("_place") % 2**_POSITION_BITS + 1
-    return placed.join(F.broadcast(offsets), "_range").select(*rows.columns, number.alias(name))
+    in_order = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(in_order, "numbering")
+    own_range = F.shiftright("_place", _POSITION_BITS).cast("int")
+    sizes = dict(placed.groupBy(own_range).count().collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    first = F.get(F.split(F.lit(" ".join(map(str, firsts))), " ").cast("array<bigint>"), own_range)
+    return placed.select(*rows.columns, (first + F.col("_place") % 2**_POSITION_BITS).alias(name))
 
 
 def numbered_copies(

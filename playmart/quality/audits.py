@@ -19,7 +19,7 @@ def star_integrity(star: Star, plays: DataFrame) -> DataFrame:
     """
     dimensions = {"song_id": star.songs, "artist_id": star.artists, "user_id": star.users}
     # One pass over the fact counts its rows under each of its three keys.
-    references = (
+    usage = (
         star.songplay.select(*(F.col(key).cast("string") for key in dimensions))
         .unpivot([], list(dimensions), "key", "id")
         .groupBy("key", "id")
@@ -38,7 +38,7 @@ def star_integrity(star: Star, plays: DataFrame) -> DataFrame:
             F.count_if(is_key & (F.col("dimension_rows") > 1)).alias(f"repeated_{key}"),
             F.sum(orphans).alias(f"orphan_{key}"),
         ]
-    by_key = references.join(listed, ["key", "id"], "full").agg(*key_checks)
+    by_key = usage.join(listed, ["key", "id"], "full").agg(*key_checks)
 
     names = (
         not_null(star.artists, "artist_name")

@@ -5,19 +5,19 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.inference import field_occurrences
+from playmart.sources.inference import field_counts
 
 
 def schema_drift(lines: DataFrame, declared: Collection[str]) -> DataFrame:
     """Per folder, field and JSON type: the lines that have it and the first file among them."""
     kind = F.col("json_type")
-    per_file = field_occurrences(lines).groupBy("file_path", "field_name", "json_type").count()
     return (
-        per_file.groupBy(
+        field_counts(lines)
+        .groupBy(
             F.regexp_replace("file_path", r"/?[^/]*\z", "").alias("folder"),
             "field_name",
             F.when(kind == "big_integer", "integer").otherwise(kind).alias("json_type"),
         )
-        .agg(F.sum("count").alias("line_count"), F.min("file_path").alias("first_file"))
+        .agg(F.sum("line_count").alias("line_count"), F.min("file_path").alias("first_file"))
         .withColumn("declared", F.col("field_name").isin(list(declared)))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, StructField
 
-from playmart.operators.frames import labelled
+from playmart.operators.frames import labelled, not_null, union_all
 
 # 2**14 registers: a standard error of 0.8 percent in at most 16 KB per column.
 DISTINCT_SKETCH_BITS = 14
@@ -14,6 +14,10 @@ DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch of m counters is off by at most 3.5 / m of the rows, in any row order.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+_MERGE_GROUPS = 256
+
+Aggregate = Callable[[Column], Column]
+
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: rows, nulls, empty texts, distinct values and the commonest value's rows."""
@@ -21,13 +25,11 @@ def column_profile(table: DataFrame) -> DataFrame:
     cells = F.array(*(_cell(index, field) for index, field in enumerate(renamed.schema)))
     values = renamed.select(F.inline(cells)).groupBy("index", "text", "whole", "real").count()
     # A null that no row holds keeps the columns of an empty table in the result.
-    placeholders = table.sparkSession.range(0, len(table.columns), 1, 1).select(
-        F.col("id").cast("int").alias("index"), F.lit(0).cast("long").alias("count")
-    )
+    placeholders = _column_indexes(table).withColumn("count", F.lit(0))
     present = F.isnotnull("text") | F.isnotnull("whole") | F.isnotnull("real")
     rows = F.col("count")
     profile = (
-        values.unionByName(placeholders, allowMissingColumns=True)
+        union_all([values, placeholders])
         .groupBy("index")
         .agg(
             F.sum(rows).alias("row_count"),
@@ -37,20 +39,27 @@ def column_profile(table: DataFrame) -> DataFrame:
             F.max(F.when(present, rows).otherwise(0)).alias("top_count"),
         )
     )
-    name = F.get(F.lit(table.columns), "index").alias("column_name")
-    return profile.select(name, *profile.columns[1:])
+    return _named(profile, table, "column_name")
 
 
 def approx_distinct_profile(table: DataFrame) -> DataFrame:
     """Per column: the exact number of values and a HyperLogLog estimate of the distinct ones."""
 
-    def measures(values: Column) -> dict[str, Column]:
+    def summarize(values: Column) -> Column:
         # Hashing first admits every type, and empty text, which the sketch would skip.
         hashed = F.when(values.isNotNull(), F.xxhash64(values))
-        sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
-        return {"non_null_rows": F.count(values), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+        return F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
 
-    return _per_column(table, "column_name", measures)
+    profile = (
+        _partial_sketches(table, summarize)
+        .groupBy("index")
+        .agg(
+            F.sum("filled").alias("non_null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
+    every_column = _column_indexes(table).join(profile, "index", "left").fillna(0)
+    return _named(every_column, table, "column_name")
 
 
 def heavy_keys(table: DataFrame, fields: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -59,26 +68,36 @@ def heavy_keys(table: DataFrame, fields: Sequence[str], share: float = 0.01) ->
     A frequent-items sketch replaces the exact count of every value. It reports all such values
     and none with less than half that share, and its counts are within a quarter of the share.
     """
-    counters = int(4 * _FREQUENT_ITEMS_ERROR / share) + 1
-    most_reported = int(2 / share) + 2
+    counters = F.lit(int(4 * _FREQUENT_ITEMS_ERROR / share) + 1)
+    most_reported = F.lit(int(2 / share) + 2)
 
-    def measures(values: Column) -> dict[str, Column]:
-        frequent = F.call_function(
-            "approx_top_k", values.cast("string"), F.lit(most_reported), F.lit(counters)
-        )
-        return {"field_rows": F.count(values), "frequent": frequent}
+    def summarize(values: Column) -> Column:
+        return F.call_function("approx_top_k_accumulate", values.cast("string"), counters)
 
-    sketched = _per_column(table.select(*fields), "field_name", measures)
-    reported = sketched.select("*", F.inline("frequent").alias("key_value", "count_estimate"))
-    heavy = F.col("count_estimate") >= 0.75 * share * F.col("field_rows")
-    return reported.where(F.isnotnull("key_value") & heavy).select(
-        "field_name", "key_value", "field_rows", "count_estimate"
+    keys = table.select(*fields)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = (
+        _partial_sketches(keys, summarize)
+        .groupBy("index")
+        .agg(
+            F.sum("filled").alias("field_rows"),
+            F.call_function("approx_top_k_estimate", merged, most_reported).alias("items"),
+        )
+        .select("index", "field_rows", F.inline("items").alias("key_value", "count_estimate"))
+    )
+    heavy = not_null(frequent, "key_value").where(
+        F.col("count_estimate") >= 0.75 * share * F.col("field_rows")
     )
+    in_order = heavy.select("index", "key_value", "field_rows", "count_estimate")
+    return _named(in_order, keys, "field_name")
 
 
 def field_fill(table: DataFrame) -> DataFrame:
     """Per column, the number of rows in which it isn't null."""
-    return _per_column(table, "field_name", lambda values: {"filled_rows": F.count(values)})
+    renamed = _by_position(table)
+    counts = F.map_from_arrays(F.lit(table.columns), F.array(*map(F.count, renamed.columns)))
+    filled = renamed.agg(counts.cast("map<string, bigint>").alias("counts"))
+    return filled.select(F.explode("counts").alias("field_name", "filled_rows"))
 
 
 def preview(tables: dict[str, DataFrame], rows: int = 1) -> DataFrame:
@@ -91,19 +110,32 @@ def preview(tables: dict[str, DataFrame], rows: int = 1) -> DataFrame:
     return labelled("table_name", samples)
 
 
-def _per_column(
-    table: DataFrame, label: str, measures: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
-    """Aggregate all columns at once, and return one row for each."""
+def _partial_sketches(table: DataFrame, summarize: Callable[[Column], Column]) -> DataFrame:
+    """A bounded number of (index, filled, sketch) rows per column, all from the same pass.
+
+    Merging in two steps matters with a million tasks, whose sketches add up to gigabytes.
+    """
     renamed = _by_position(table)
-    results = [
+    sketches = [
         F.struct(
-            F.lit(name).alias(label),
-            *(value.alias(measure) for measure, value in measures(renamed[index]).items()),
+            F.lit(index).alias("index"),
+            F.count(name).alias("filled"),
+            summarize(F.col(name)).alias("sketch"),
         )
-        for index, name in enumerate(table.columns)
+        for index, name in enumerate(renamed.columns)
     ]
-    return renamed.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    groups = renamed.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+    return groups.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
+
+
+def _column_indexes(table: DataFrame) -> DataFrame:
+    numbers = table.sparkSession.range(len(table.columns), numPartitions=1)
+    return numbers.select(F.col("id").cast("int").alias("index"))
+
+
+def _named(profile: DataFrame, table: DataFrame, label: str) -> DataFrame:
+    """Replace a profile's first column, ``index``, by the name of the table's column."""
+    return profile.select(F.get(F.lit(table.columns), "index").alias(label), *profile.columns[1:])
 
 
 def _by_position(table: DataFrame) -> DataFrame:

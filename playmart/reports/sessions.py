@@ -18,7 +18,7 @@ from playmart.sources.scratch import materialize
 QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 # The rank of an estimated quantile is off by at most the number of rows divided by this.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
 
 
 def session_summary(events: DataFrame) -> DataFrame:

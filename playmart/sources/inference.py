@@ -28,19 +28,29 @@ _COLUMN_TYPES = {
 }
 
 
-def field_occurrences(lines: DataFrame) -> DataFrame:
-    """One (file_path, field_name, json_type) per top-level field of each line that is an object."""
+def field_counts(lines: DataFrame) -> DataFrame:
+    """Per file, top-level field and JSON type: the ``line_count`` of objects that have it.
+
+    A field that a line repeats counts with its first value.
+    """
     parsed = lines.withColumn("envelope", json.parse_untyped("raw_line"))
-    return parsed.select("file_path", F.inline(json.field_types("raw_line", "envelope")))
+    record = json.record_of("envelope")
+    fields = parsed.select("*", F.posexplode(record).alias("index", "field_name", "value"))
+    kind = json.variant_type("raw_line", "field_name", "value").alias("kind")
+    return (
+        fields.where(F.array_position(F.map_keys(record), F.col("field_name")) > F.col("index"))
+        .groupBy("file_path", "field_name", kind)
+        .count()
+        .groupBy("file_path", "field_name", json.json_type("kind").alias("json_type"))
+        .agg(F.sum("count").alias("line_count"))
+    )
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each field, with fields numbered by name."""
     kind = F.col("json_type")
     fields = (
-        field_occurrences(lines)
-        .select("field_name", "json_type")
-        .distinct()
+        field_counts(lines)
         .groupBy("field_name")
         .agg(F.collect_set(F.when(kind != "null", kind)).alias("kinds"))
     )
@@ -67,5 +77,5 @@ def read_inferred(spark: SparkSession, root: str, pattern: str) -> DataFrame:
         raise ValueError(f"the files have more than {MAX_COLUMNS} fields; declare a schema")
     schema = struct_of(**{name: _COLUMN_TYPES[kind] for name, kind, _ in fields})
     envelope = json.parse_line("raw_line", schema).alias("envelope")
-    parsed = lines.where(~json.is_blank("raw_line")).select(envelope)
+    parsed = lines.select(envelope)
     return parsed.select(json.record_of("envelope").alias("record")).select("record.*")

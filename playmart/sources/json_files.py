@@ -46,29 +46,32 @@ def stream_activity(
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     lines = spark.readStream.options(**options).text(folders)
-    return parse_records(lines.select(F.col("value").alias("raw_line")), schemas.ACTIVITY)
+    return parse_records(non_blank(lines.select("value").toDF("raw_line")), schemas.ACTIVITY)
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The ``file_path`` and ``raw_line`` of every line of the selected files."""
+    """The ``file_path`` and ``raw_line`` of every non-blank line of the selected files."""
     _require_match(spark, root, pattern)
     folders, options = _selection(root, pattern)
     lines = spark.read.options(**options).text(folders)
     file_path = _below_root(F.col("_metadata.file_path"), paths.HadoopPath(spark, root).depth)
-    return lines.select(file_path.alias("file_path"), F.col("value").alias("raw_line"))
+    return non_blank(lines.select(file_path.alias("file_path"), F.col("value").alias("raw_line")))
+
+
+def non_blank(lines: DataFrame) -> DataFrame:
+    """The lines whose ``raw_line`` holds anything but white space."""
+    return lines.where(F.col("raw_line").rlike(r"(?U)\S"))
 
 
 def parse_records(lines: DataFrame, schema: StructType, fail_fast: bool = False) -> DataFrame:
-    """Replace ``raw_line`` by the declared fields: exactly one record per non-blank line.
+    """Replace ``raw_line`` by the declared fields: exactly one record per line.
 
     A missing or wrongly typed field is null and the rest of its line is kept. A line that isn't
     one JSON object gives an all-null record, or stops the job if ``fail_fast`` is set. Spark's
     JSON source can't promise this count, as it unrolls a line that holds an array.
     """
     carried = [name for name in lines.columns if name != "raw_line"]
-    parsed = lines.where(~json.is_blank("raw_line")).withColumn(
-        "envelope", json.parse_line("raw_line", schema)
-    )
+    parsed = lines.withColumn("envelope", json.parse_line("raw_line", schema))
     if fail_fast:
         complaint = F.concat(F.lit("not a JSON object: "), "raw_line")
         check = F.assert_true(json.record_of("envelope").isNotNull(), complaint)

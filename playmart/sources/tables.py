@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.keys import surrogate_id
-from playmart.operators.frames import empty_frame, shuffle_tasks
+from playmart.operators.frames import empty_frame
 from playmart.sources import paths
 
 # The folder name that Spark gives to a null partition value.
@@ -22,7 +22,7 @@ class Placement(Enum):
     # Few, evenly sized files: a shuffle merges small partitions and splits large ones.
     BY_SIZE = auto()
     # For very many small folders, where the cost lies in creating files rather than in bytes:
-    # a fixed number of tasks take a range of the sorted rows each.
+    # every core takes a range of the sorted rows.
     BY_RANGE = auto()
     # No shuffle: each task writes the rows it has. For large tables with few partitions.
     IN_PLACE = auto()
@@ -111,7 +111,7 @@ class StoredTable:
             rows = rows.hint("rebalance", *layout.partition_by)
         elif layout.placement is Placement.BY_RANGE:
             order = dict.fromkeys([*layout.partition_by, *rows.columns])
-            rows = rows.repartitionByRange(shuffle_tasks(self.spark), *order)
+            rows = rows.repartitionByRange(self.spark.sparkContext.defaultParallelism, *order)
         if layout.surrogate_key:
             rows = rows.withColumn(layout.surrogate_key, surrogate_id(ids_after))
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in layout.schema))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions import clock
-from playmart.operators.frames import cached, not_null
+from playmart.operators.frames import not_null
 from playmart.operators.ranking import top_per_group
 from playmart.plans.tracks import TRACK, match_tracks
 from playmart.reports.charts import chart_order
 from playmart.reports.measures import play_count, track_seconds
 from playmart.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, struct_of
+from playmart.sources.scratch import staged
 from playmart.sources.tables import Layout, StoredTable
 from playmart.streaming.sinks import for_each_batch, merge_batch
 
@@ -43,7 +44,7 @@ def count_hourly_plays(plays: DataFrame, root: str) -> DataStreamWriter:
         return counts.groupBy(*group).agg(*(F.sum(n).alias(n) for n in ("plays", "track_seconds")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*group).agg(play_count(), track_seconds())) as counts:
+        with staged(batch.groupBy(*group).agg(play_count(), track_seconds()), "batch") as counts:
             merge_batch(HOURLY_PLAYS.at(batch.sparkSession, root), counts, add_up, batch_id)
 
     timed = not_null(plays, "ts").select(
@@ -70,7 +71,8 @@ def chart_trending_songs(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         slots = SLOT_PLAYS.at(batch.sparkSession, root)
-        with cached(match_tracks(batch, catalog).groupBy(*group).agg(play_count())) as counts:
+        matched = match_tracks(batch, catalog)
+        with staged(matched.groupBy(*group).agg(play_count()), "batch") as counts:
             merge_batch(slots, counts, add_up, batch_id)
             _redraw_charts(TRENDING_SONGS.at(batch.sparkSession, root), slots, counts, size)
 

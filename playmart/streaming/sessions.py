@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions import clock
 from playmart.functions.numbers import floor_div
-from playmart.operators.frames import cached, not_null
+from playmart.operators.frames import not_null
 from playmart.operators.intervals import merge_runs, short_runs
 from playmart.schemas import BIGINT, INT, struct_of
+from playmart.sources.scratch import staged
 from playmart.sources.tables import Layout, StoredTable
 from playmart.sources.updates import Change, update_partitions
 from playmart.streaming.sinks import batch_token, for_each_batch
@@ -38,7 +39,7 @@ def track_sessions(plays: DataFrame, root: str, idle_millis: int = IDLE_MILLIS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table = LISTENING_SESSIONS.at(batch.sparkSession, root)
-        with cached(short_runs(batch, "user_id", "ts", idle_millis)) as runs:
+        with staged(short_runs(batch, "user_id", "ts", idle_millis), "batch") as runs:
             update_partitions(
                 table, lambda: _take_in(table, runs, idle_millis), batch_token(batch_id)
             )

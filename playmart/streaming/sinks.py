@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.operators.bags import unseen_rows
-from playmart.operators.frames import cached
 from playmart.sources import paths
+from playmart.sources.scratch import staged
 from playmart.sources.tables import StoredTable
 from playmart.sources.updates import Change, update_partitions
 
@@ -25,12 +25,12 @@ def append_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str] | None
 
     Only the partitions of ``rows`` are searched. A replay appends just what is still missing.
     """
-    with cached(rows):
-        if table.layout.partition_by:
-            stored = table.read_partitions(table.partitions_of(rows))
-        else:
-            stored = table.read_or_empty()
-        table.append(unseen_rows(rows, stored, key))
+    if not table.layout.partition_by:
+        table.append(unseen_rows(rows, table.read_or_empty(), key))
+        return
+    with staged(rows, "batch") as arrived:
+        stored = table.read_partitions(table.partitions_of(arrived))
+        table.append(unseen_rows(arrived, stored, key))
 
 
 def merge_batch(
@@ -38,7 +38,7 @@ def merge_batch(
 ) -> None:
     """Replace the partitions of ``rows`` by ``combine`` of their stored and new rows, once.
 
-    ``combine`` must leave every row in its partition.
+    ``rows`` is read twice, and ``combine`` must leave every row in its partition.
     """
 
     def merge() -> Change:

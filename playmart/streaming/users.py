@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions.keys import hash_bucket
-from playmart.operators.frames import cached
 from playmart.plans import dimensions, star
 from playmart.schemas import BIGINT, INT, struct_of
+from playmart.sources.scratch import staged
 from playmart.sources.tables import Layout
 from playmart.streaming.sinks import for_each_batch, merge_batch
 
@@ -29,7 +29,7 @@ def upsert_users(events: DataFrame, root: str) -> DataStreamWriter:
         return merged.withColumn("bucket", hash_bucket("user_id", BUCKETS))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(combine(batch)) as users:
+        with staged(combine(batch), "batch") as users:
             merge_batch(CURRENT_USERS.at(batch.sparkSession, root), users, combine, batch_id)
 
     return for_each_batch(dimensions.user_states(events), root, CURRENT_USERS.name, store)

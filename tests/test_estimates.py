@@ -17,7 +17,7 @@ KNOWN_EVENTS = """(
 )"""
 
 
-@pytest.fixture(params=["awkward_data", "medium_data"])
+@pytest.fixture(params=["empty_data", "awkward_data", "medium_data"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 

@@ -127,3 +127,17 @@ def test_radio_stations_keep_to_planted_genres(genre_plays):
     stations = rows_of(embeddings.radio_stations(vectors, size=5))
     assert len(stations) == 150
     assert all(row[0] != row[3] and row[0][0] == row[3][0] for row in stations)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.recommend_songs,
+        queries.predict_lapse,
+        queries.listener_segments,
+        queries.artist_communities,
+        queries.song_embeddings,
+    ],
+)
+def test_no_plays_give_no_predictions(spark, empty_data, query):
+    assert query(spark, empty_data).count() == 0

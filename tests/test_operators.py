@@ -160,7 +160,7 @@ def test_nearest_neighbours_are_exact(spark, count):
     vectors[: count // 3] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
-    found = rows_of(nearest_neighbours(rows, size=4, tile=32))
+    found = rows_of(nearest_neighbours(rows, size=4, tile_size=32))
 
     cosines = vectors @ vectors.T
     best = [np.sort(np.delete(row, index))[::-1][:4].tolist() for index, row in enumerate(cosines)]
