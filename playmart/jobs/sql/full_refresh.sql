@@ -1,7 +1,8 @@
 SELECT 'songs' AS table_name, NULL::INT AS year, NULL::INT AS month, count(*) AS row_count
 FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM catalog_records)
 UNION ALL
-SELECT 'artists', NULL, NULL, count(*) FROM (SELECT DISTINCT COLUMNS('^artist_') FROM catalog_records)
+SELECT 'artists', NULL, NULL, count(*)
+FROM (SELECT DISTINCT COLUMNS('^artist_') FROM catalog_records)
 UNION ALL
 SELECT 'users', NULL, NULL, count(*)
 FROM (SELECT DISTINCT user_id, firstName, lastName, gender, level FROM file_events)

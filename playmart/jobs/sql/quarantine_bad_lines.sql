@@ -9,9 +9,11 @@ WITH declared (dataset, kind, names) AS (
         ('catalog', 'string', ['song_id', 'title', 'artist_id', 'artist_name', 'artist_location'])
 ),
 faults AS (
-    SELECT dataset, file_path, line_no, string_agg(field_name, ',' ORDER BY field_name) AS bad_fields
+    SELECT dataset, file_path, line_no,
+           string_agg(field_name, ',' ORDER BY field_name) AS bad_fields
     FROM json_fields
-    JOIN (SELECT dataset, kind, unnest(names) AS field_name FROM declared) USING (dataset, field_name)
+    JOIN (SELECT dataset, kind, unnest(names) AS field_name FROM declared)
+        USING (dataset, field_name)
     WHERE json_type <> 'null' AND CASE kind
         WHEN 'bigint' THEN NOT fits_bigint
         WHEN 'double' THEN json_type NOT IN ('integer', 'float')

@@ -66,7 +66,8 @@ def area_under_roc(rows: DataFrame, score: Column, outcome: str) -> DataFrame:
 
     It is the rank-sum statistic, with tied scores given the mean of their ranks.
     """
-    ranked = numbered(rows.select(score.alias("score"), outcome, "user_id"), ["score", "user_id"], "rank")
+    scored = rows.select(score.alias("score"), outcome, "user_id")
+    ranked = numbered(scored, ["score", "user_id"], "rank")
     ties = ranked.groupBy("score").agg(
         F.count("*").alias("users"),
         F.count_if(outcome).alias("positives"),

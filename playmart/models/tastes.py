@@ -1,6 +1,6 @@
 """Group listeners by taste: a mixture model over the artists that each has heard."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import hash_bucket
@@ -20,28 +20,49 @@ def learn_tastes(fans: DataFrame, tastes: int, iterations: int = ITERATIONS) ->
     estimates those distributions and moves every user to the one that explains them best.
     """
     fans = materialize(fans, "fans")
-    users = fans.select("user_id").distinct().withColumn("taste", hash_bucket("user_id", tastes))
+    users = fans.groupBy("user_id").agg(F.count("*").alias("artists"))
+    users = users.withColumn("taste", hash_bucket("user_id", tastes))
     for _ in range(iterations if tastes > 1 else 0):
-        users = materialize(_reassign(balanced_join(fans, users, "user_id"), tastes), "tastes")
-    return users
+        users = materialize(_reassign(users, _evidence(fans, users, tastes), tastes), "tastes")
+    return users.select("user_id", "taste")
 
 
-def _reassign(fans: DataFrame, tastes: int) -> DataFrame:
+def _evidence(fans: DataFrame, users: DataFrame, tastes: int) -> DataFrame:
+    """Per user, two arrays over the tastes: the summed log weights of the user's artists.
+
+    ``as_member`` leaves the user's own listening out of the weights. Without that, the rare
+    artists that only they have heard would keep every user in the taste they started in.
+    """
     per_taste = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(tastes)))
-    artists = fans.groupBy("artist").agg(per_taste.alias("fans"), F.count("*").alias("all_fans"))
-    artists = materialize(artists, "artist-fans")
-    sizes = artists.agg(*(F.sum(F.col("fans")[taste]) for taste in range(tastes))).first()
-    pull = _SMOOTHING / tastes
-
-    likelihoods = []
-    for taste, size in enumerate(sizes):
-        # A user is left out of their own taste's counts, or rare artists would keep them there.
-        own = (F.col("taste") == taste).cast("int")
-        evidence = F.sum(F.log(F.col("fans")[taste] - own + pull * F.col("all_fans")))
-        mass = size - own * F.count("*") + pull * sum(sizes)
-        likelihoods.append(evidence - F.count("*") * F.log(mass))
-    scored = balanced_join(fans, artists, "artist").groupBy("user_id", "taste")
-    # Rounding keeps the order of summation from deciding between equally good tastes.
-    scored = scored.agg(F.array(*(F.round(value, 6) for value in likelihoods)).alias("likelihoods"))
-    best = F.array_position("likelihoods", F.array_max("likelihoods")) - 1
-    return scored.select("user_id", best.cast("int").alias("taste"))
+    weights = (
+        balanced_join(fans, users, "user_id")
+        .groupBy("artist")
+        .agg(per_taste.alias("fans"), (F.count("*") * _SMOOTHING / tastes).alias("prior"))
+        .select(
+            "artist",
+            F.transform("fans", lambda n: F.log(n + F.col("prior"))).alias("as_guest"),
+            F.transform("fans", lambda n: F.log(n - 1 + F.col("prior"))).alias("as_member"),
+        )
+    )
+    sums = [
+        F.array(*(F.sum(F.col(role)[taste]) for taste in range(tastes))).alias(role)
+        for role in ("as_guest", "as_member")
+    ]
+    return balanced_join(fans, weights, "artist").groupBy("user_id").agg(*sums)
+
+
+def _reassign(users: DataFrame, evidence: DataFrame, tastes: int) -> DataFrame:
+    sizes = dict(users.groupBy("taste").sum("artists").collect())
+    prior = sum(sizes.values()) * _SMOOTHING / tastes
+    masses = F.lit([sizes.get(taste, 0) + prior for taste in range(tastes)])
+    heard = F.col("artists")
+
+    def likelihood(mass: Column, taste: Column) -> Column:
+        as_member = F.col("as_member")[taste] - heard * F.log(mass - heard)
+        as_guest = F.col("as_guest")[taste] - heard * F.log(mass)
+        # Dropping digits keeps the order of summation from deciding between equally good tastes.
+        return F.round(F.when(taste == F.col("taste"), as_member).otherwise(as_guest), 6)
+
+    scored = users.join(evidence, "user_id").withColumn("fits", F.transform(masses, likelihood))
+    best = F.array_position("fits", F.array_max("fits")) - 1
+    return scored.select("user_id", "artists", best.cast("int").alias("taste"))

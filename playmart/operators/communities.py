@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import hash_fraction
-from playmart.operators.joins import balanced_join
+from playmart.operators.joins import balanced_join, with_total
 from playmart.sources.scratch import materialize
 
 SWEEPS_PER_LEVEL = 3
@@ -63,26 +63,33 @@ def _move(
     graph: DataFrame, nodes: DataFrame, total: float, sweeps: int, seeds: Iterator[int]
 ) -> DataFrame:
     """In each sweep, a changing share of the nodes joins the community that suits it best."""
-    at_home = F.col("community") == F.col("home")
-    others_volume = F.col("volume") - F.when(at_home, F.col("degree")).otherwise(0)
+    degrees = nodes.select(F.col("node").alias("src"), "degree")
+    links = materialize(balanced_join(graph.where("src != dst"), degrees, "src"), "links")
+    others_volume = F.col("volume") - F.when(F.col("at_home"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - others_volume * (F.col("degree") / total)
-    best = F.max(F.struct(gain, at_home, "community"))["community"].alias("community")
+    best = F.max(F.struct(gain, "at_home", "community"))["community"].alias("community")
     for _ in range(sweeps):
-        may_move = hash_fraction(next(seeds), "src") < _MOVING_SHARE
-        pulls = _relabel(graph.where(may_move & (F.col("src") != F.col("dst"))), "dst", nodes)
-        options = (
-            nodes.select("node", "community", F.lit(0).alias("weight"))
-            .union(pulls)
-            .groupBy("node", "community")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-        options = balanced_join(options, nodes.withColumnRenamed("community", "home"), "node")
-        options = balanced_join(options, volumes, "community")
-        nodes = materialize(options.groupBy("node", "degree").agg(best), "communities")
+        movers = links.where(hash_fraction(next(seeds), "src") < _MOVING_SHARE)
+        nodes = materialize(_options(movers, nodes).groupBy("node", "degree").agg(best), "nodes")
     return nodes
 
 
+def _options(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's own and neighbouring communities, with its link ``weight`` to each.
+
+    A community's ``volume`` is the sum of its members' degrees.
+    """
+    placed = with_total(nodes, ["community"], "degree", "volume")
+    targets = placed.select(F.col("node").alias("dst"), "community", "volume")
+    pulls = balanced_join(links, targets, "dst").withColumnRenamed("src", "node").drop("dst")
+    stays = placed.withColumns({"weight": F.lit(0), "at_home": F.lit(True)})
+    return (
+        stays.unionByName(pulls.withColumn("at_home", F.lit(False)))
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("at_home").alias("at_home"))
+    )
+
+
 def _relabel(rows: DataFrame, name: str, nodes: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their communities."""
     labels = nodes.select(F.col("node").alias(name), F.col("community").alias("_label"))

@@ -42,7 +42,8 @@ def most_similar_items(members: DataFrame, size: int, small_group: int = SMALL_G
         in_large = balanced_join(recurring, large_groups, "group")
         pairs = _add_large_groups(pairs, materialize(in_large, "large-members"), frequencies, size)
 
-    scored = _with_both_ends(pairs.where(F.col("shared") >= MIN_SHARED), frequencies)
+    qualified = materialize(pairs.where(F.col("shared") >= MIN_SHARED), "pairs")
+    scored = _with_both_ends(qualified, frequencies)
     either = F.col("groups") + F.col("other_groups") - F.col("shared")
     scored = scored.withColumn("similarity", F.col("shared") / either)
     best = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("shared"), "other"], size)
@@ -82,7 +83,7 @@ def _add_large_groups(
         kind_pairs, rarest.select("kind", "item").toDF("other_kind", "other"), "other_kind"
     )
     candidates = (
-        balanced_join(profiles, partners, "kind")
+        balanced_join(profiles, materialize(partners, "partners"), "kind", many_to_many=True)
         .where(F.col("item") != F.col("other"))
         .select("item", "other", F.lit(0).alias("shared"))
     )
@@ -112,7 +113,7 @@ def _kind_pairs(members: DataFrame, profiles: DataFrame) -> DataFrame:
         .distinct()
     )
     kinds = materialize(kinds, "kind-groups")
-    pairs = balanced_join(kinds, kinds.toDF("group", "other_kind"), "group")
+    pairs = balanced_join(kinds, kinds.toDF("group", "other_kind"), "group", many_to_many=True)
     return pairs.groupBy("kind", "other_kind").agg(F.count("*").alias("in_others"))
 
 

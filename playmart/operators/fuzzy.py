@@ -44,6 +44,7 @@ def within_tolerance(
         rows.where(is_finite(value)).withColumn("_band", F.explode(near)),
         others.where(is_finite(other_value)).withColumn("_band", band(other_value)),
         [*on, "_band"],
+        many_to_many=True,
     )
     gap = F.abs(F.col(value) - F.col(other_value))
     return pairs.drop("_band").withColumn("gap", gap).where(F.col("gap") <= tolerance)

@@ -16,19 +16,33 @@ from playmart.operators.frames import fits_broadcast, shuffle_tasks
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
+# Hot keys are cut finer than a task's fair share, since several pieces may land on one task.
+_PIECES_PER_TASK = 4
+
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] | None = None,
+    many_to_many: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` with the work of hot keys divided among tasks.
 
     A lookup whose estimated size is within the session's broadcast threshold is broadcast, and
-    ``rows`` isn't shuffled at all. Otherwise one pass over the key columns finds the keys with
-    more than a task's fair share of the rows. Their rows are dealt out to several tasks, and
-    only their partners are copied to each. An inner join gets this treatment on both sides.
+    ``rows`` isn't shuffled at all. Otherwise a pass over the key columns of ``rows`` finds the
+    hot keys. Their rows are dealt out to several tasks, and only their partners are copied to
+    each. That pass runs right away, so ``rows`` should be cheap to compute twice.
+
+    Args:
+        spread_by: the columns that tell the rows of a key apart. The default is all of them,
+            which keeps unused ones from being pruned; name some for a wide frame.
+        many_to_many: the lookup repeats keys, so its hot keys are split too. Inner joins only.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
+    if how not in _JOIN_TYPES or (many_to_many and how != "inner"):
+        raise ValueError(f"can't balance this {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
@@ -37,14 +51,16 @@ def balanced_join(
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot_in_rows = _hot_keys(rows, key_hash)
-    hot_in_lookup = _hot_keys(lookup, key_hash) if how == "inner" else None
-    salts = []
+    hot_in_lookup = _hot_keys(lookup, key_hash) if many_to_many else None
+    lookup_columns, salts = lookup.columns, []
     if hot_in_rows is not None:
+        rows = hot_in_rows.deal(rows, spread_by or rows.columns, "_row_salt")
+        lookup = hot_in_rows.copy(lookup, "_row_salt")
         salts.append("_row_salt")
-        rows, lookup = _salted(rows, lookup, hot_in_rows, key_hash, "_row_salt")
     if hot_in_lookup is not None:
+        lookup = hot_in_lookup.deal(lookup, lookup_columns, "_lookup_salt")
+        rows = hot_in_lookup.copy(rows, "_lookup_salt")
         salts.append("_lookup_salt")
-        lookup, rows = _salted(lookup, rows, hot_in_lookup, key_hash, "_lookup_salt")
     return rows.join(lookup, keys + salts, how).drop(*salts)
 
 
@@ -56,36 +72,40 @@ def with_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) ->
     return balanced_join(rows, rows.groupBy(*keys).agg(F.sum(amount).alias(name)), keys)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
-    """The hashes of the hot keys with the number of tasks each one deserves, or None.
+class _HotKeys:
+    """The hashes of the hot keys, each with the number of salts among which it is divided."""
 
-    Fewer keys than there are tasks can exceed one task's share, which bounds the result.
-    """
-    spark = rows.sparkSession
-    counts = rows.groupBy(key_hash.alias("_hot_key")).count()
-    fair_share = F.greatest(counts.agg(F.sum("count")).scalar() / shuffle_tasks(spark), F.lit(1.0))
-    ways = F.ceil(F.col("count") / fair_share).alias("_ways")
-    hot = counts.select("_hot_key", ways).where(F.col("_ways") > 1).collect()
-    if not hot:
-        return None
-    return spark.createDataFrame(pyarrow.Table.from_pylist([row.asDict() for row in hot]))
+    def __init__(self, table: DataFrame, key_hash: Column):
+        self._table = table
+        self._key_hash = key_hash
+        self._salts = F.coalesce("_salts", F.lit(1)).cast("int")
 
+    def deal(self, rows: DataFrame, spread_by: Sequence[str], salt: str) -> DataFrame:
+        """Give each row one of its key's salts.
 
-def _salted(
-    dealt: DataFrame, copied: DataFrame, hot: DataFrame, key_hash: Column, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of ``dealt`` one salt, and each row of ``copied`` all salts of its key.
+        Hashing the input partition along with the row also spreads exact copies. Unlike a random
+        number, the salt is the same when a task is retried.
+        """
+        row_hash = F.xxhash64(F.spark_partition_id(), *spread_by)
+        return self._salted(rows, salt, F.pmod(row_hash, self._salts).cast("int"))
 
-    The salt is taken from the input partition. Unlike a hash of the row it also spreads exact
-    copies, and unlike a random number it is the same when a task is retried.
-    """
+    def copy(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row under every salt of its key."""
+        return self._salted(rows, salt, every_shard(self._salts))
+
+    def _salted(self, rows: DataFrame, salt: str, value: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(self._table), self._key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn(salt, value).drop(*self._table.columns)
 
-    def with_salt(rows: DataFrame, value: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
-        return marked.withColumn(salt, value).drop(*hot.columns)
 
-    ways = F.coalesce("_ways", F.lit(1)).cast("int")
-    return (
-        with_salt(dealt, F.spark_partition_id() % ways),
-        with_salt(copied, every_shard(ways)),
-    )
+def _hot_keys(rows: DataFrame, key_hash: Column) -> _HotKeys | None:
+    """The keys with more rows than one piece holds. There are fewer of them than pieces."""
+    spark = rows.sparkSession
+    counts = rows.groupBy(key_hash.alias("_hot_key")).count()
+    pieces = _PIECES_PER_TASK * shuffle_tasks(spark)
+    rows_per_piece = F.greatest(counts.agg(F.sum("count")).scalar() / pieces, F.lit(1.0))
+    salts = F.ceil(F.col("count") / rows_per_piece).alias("_salts")
+    hot = [row.asDict() for row in counts.select("_hot_key", salts).where("_salts > 1").collect()]
+    if not hot:
+        return None
+    return _HotKeys(spark.createDataFrame(pyarrow.Table.from_pylist(hot)), key_hash)

@@ -1,10 +1,10 @@
 """Weighted PageRank."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import every_shard, shard_count, shard_of
-from playmart.operators.frames import not_null, shuffle_tasks, union_all
+from playmart.operators.frames import shuffle_tasks, union_all
 from playmart.operators.joins import balanced_join
 from playmart.sources.scratch import materialize
 
@@ -32,26 +32,17 @@ def page_rank(
         shard_count(edges_per_shard).alias("shards"),
     )
     vertices = materialize(nodes.toDF("node").join(outgoing, "node", "left"), "vertices")
-    is_dead_end = F.isnull("shards")
-    sizes = vertices.agg(F.count("*"), F.count_if(is_dead_end), F.zeroifnull(F.sum("edges")))
-    node_count, dead_ends, edge_count = sizes.first()
+    node_count, edge_count = vertices.agg(F.count("*"), F.sum("edges")).first()
     even = 1 / max(node_count, 1)
-    scores, stranded = vertices.withColumn("score", F.lit(even)), dead_ends * even
-    if not edge_count:
-        return scores.select("node", "score")
-
-    tasks = min(edge_count // edges_per_shard + 1, shuffle_tasks(edges.sparkSession))
-    links = _links(edges, vertices, tasks).persist()
-    try:
-        for _ in range(iterations):
-            score = (1 - damping) * even + damping * (F.col("received") + stranded * even)
-            at_dead_ends = F.sum(F.when(is_dead_end, F.col("score")).otherwise(0.0)).alias("score")
-            observed = Observation()
-            updated = _received(scores, links).select("node", "shards", score.alias("score"))
-            scores = materialize(updated.observe(observed, at_dead_ends), "scores")
-            stranded = observed.get["score"]
-    finally:
-        links.unpersist()
+    scores = vertices.withColumn("score", F.lit(even))
+    if edge_count:
+        tasks = min(edge_count // edges_per_shard + 1, shuffle_tasks(edges.sparkSession))
+        links = _links(edges, vertices, tasks).persist()
+        try:
+            for _ in range(iterations):
+                scores = materialize(_iterate(scores, links, damping, even), "scores")
+        finally:
+            links.unpersist()
     return scores.select("node", "score")
 
 
@@ -66,14 +57,16 @@ def _links(edges: DataFrame, vertices: DataFrame, tasks: int) -> DataFrame:
     return links.repartition(tasks, "node", "shard").sortWithinPartitions("node", "shard")
 
 
-def _received(scores: DataFrame, links: DataFrame) -> DataFrame:
-    """What every node receives along its incoming edges."""
-    senders = not_null(scores, "shards").select("node", every_shard("shards").alias("shard"), "score")
+def _iterate(scores: DataFrame, links: DataFrame, damping: float, even: float) -> DataFrame:
+    senders = scores.select("node", every_shard("shards").alias("shard"), "score")
     passed = links.join(senders, ["node", "shard"]).select(
         F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("received")
     )
-    return (
+    totals = (
         union_all([scores.select("node", "shards", F.lit(0.0).alias("received")), passed])
         .groupBy("node")
         .agg(F.max("shards").alias("shards"), F.sum("received").alias("received"))
     )
+    at_dead_ends = scores.where(F.isnull("shards")).agg(F.zeroifnull(F.sum("score"))).scalar()
+    score = (1 - damping) * even + damping * (F.col("received") + at_dead_ends * even)
+    return totals.select("node", "shards", score.alias("score"))

@@ -1 +1 @@
-"""The star schema as lazy DataFrame plans: events, dimensions and facts. Nothing here writes."""
+"""The star schema as functions from DataFrames to DataFrames: events, dimensions and facts."""

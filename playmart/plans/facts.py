@@ -14,7 +14,10 @@ from playmart.functions.numbers import narrow_int
 from playmart.operators.frames import not_null
 from playmart.operators.joins import balanced_join
 from playmart.operators.ranking import numbered_copies
+from playmart.plans.events import SESSION
+from playmart.plans.history import with_level_version
 from playmart.plans.tracks import TRACK, match_tracks
+from playmart.sources.scratch import materialize
 
 FACT_COLUMNS = (
     "start_time",
@@ -41,7 +44,8 @@ def artist_credits(catalog: DataFrame) -> DataFrame:
 
 def join_by_artist(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair each play with the ``song_id`` and ``artist_id`` of every record of its artist."""
-    return balanced_join(not_null(plays, "artist"), artist_credits(catalog), "artist")
+    named, credits = not_null(plays, "artist"), artist_credits(catalog)
+    return balanced_join(named, credits, "artist", spread_by=["ts"], many_to_many=True)
 
 
 def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -59,10 +63,23 @@ def plays_by_track(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The track's own columns are kept at the end, so that a later catalog can still match it.
     """
-    matched = match_tracks(_fact_fields(plays, "ts", *TRACK), catalog, "left")
+    matched = match_tracks(_fact_fields(plays, *TRACK), catalog, "left")
     return matched.select("ts", *FACT_COLUMNS, *TRACK)
 
 
+def keyed_plays(plays: DataFrame, catalog: DataFrame, level_periods: DataFrame) -> DataFrame:
+    """One row per play with keys that each find at most one dimension row.
+
+    ``event_time`` joins to the keyed time dimension, ``user_id`` with ``level_version`` to the
+    level history, and the two ids to the current songs and the resolved artists.
+    """
+    narrow = plays.select("ts", "event_time", *SESSION, *TRACK)
+    matched = match_tracks(narrow, catalog, "left").drop("artist", "song")
+    return with_level_version(materialize(matched, "plays"), level_periods).select(
+        "event_time", "user_id", "level_version", "song_id", "artist_id", "session_id", "length"
+    )
+
+
 def stable_keys(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The songplay rows under a ``play_key`` that reruns and added data never change.
 
@@ -86,4 +103,4 @@ def _fact_fields(plays: DataFrame, *kept: str) -> DataFrame:
         narrow_int("session_id").alias("session_id"),
         *clock.year_month("event_time"),
     )
-    return plays.select(*kept, "level", "location", "user_agent", F.inline(F.array(derived)))
+    return plays.select(*kept, "ts", "level", "location", "user_agent", F.inline(F.array(derived)))

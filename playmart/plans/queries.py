@@ -67,6 +67,12 @@ def fact_plays_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.plays_by_track(data.plays, data.catalog).drop(*TRACK)
 
 
+def fact_plays_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with one row per play, whose keys join to no more than one row of a dimension."""
+    data = Dataset(spark, data_dir)
+    return facts.keyed_plays(data.plays, data.catalog, history.level_history(data.events))
+
+
 def stable_fact_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songplay rows under keys that survive reruns and added data."""
     data = Dataset(spark, data_dir)

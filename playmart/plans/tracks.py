@@ -29,7 +29,7 @@ def match_tracks(plays: DataFrame, catalog: DataFrame, how: str = "inner") -> Da
 
     An inner match leaves out the plays of unlisted tracks; a left one keeps them with nulls.
     """
-    return balanced_join(plays, track_index(catalog), TRACK, how)
+    return balanced_join(plays, track_index(catalog), TRACK, how, spread_by=["ts"])
 
 
 def has_valid_coordinates() -> Column:

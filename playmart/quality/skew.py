@@ -46,7 +46,7 @@ def star_partition_skew(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     def fact_rows(play_keys: Sequence[str], catalog_keys: Sequence[str]) -> DataFrame:
         played = named.groupBy("artist", *play_keys).agg(F.count("*").alias("plays"))
         listed = credits.groupBy("artist", *catalog_keys).agg(F.count("*").alias("records"))
-        pairs = balanced_join(played, listed, "artist")
+        pairs = balanced_join(played, listed, "artist", many_to_many=bool(catalog_keys))
         return pairs.withColumn("fact_rows", F.col("plays") * F.col("records"))
 
     by_month = ("year", "month")

@@ -7,7 +7,8 @@ SELECT field_name, raw_value,
        count(*) AS row_count, count(*) FILTER (page = 'NextSong') AS play_count
 FROM (
     SELECT page, unnest(['userId', 'sessionId', 'itemInSession', 'status']) AS field_name,
-           unnest([userId, sessionId::VARCHAR, itemInSession::VARCHAR, status::VARCHAR]) AS raw_value
+           unnest([userId, sessionId::VARCHAR, itemInSession::VARCHAR, status::VARCHAR])
+               AS raw_value
     FROM activity_log
 )
 WHERE raw_value IS NOT NULL AND reason IS NOT NULL

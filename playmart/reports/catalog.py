@@ -25,7 +25,7 @@ def audience_by_release_decade(plays: DataFrame, catalog: DataFrame) -> DataFram
     )
     tracks = balanced_join(track_index(catalog).drop("artist_id"), decades, "song_id", "left")
     return (
-        balanced_join(plays, materialize(tracks, "track-decades"), TRACK)
+        balanced_join(plays, materialize(tracks, "track-decades"), TRACK, spread_by=["ts"])
         .groupBy("decade", "gender", "level")
         .agg(play_count(), F.count_distinct("song_id").alias("songs"), listener_count())
     )

@@ -1,5 +1,6 @@
 WITH RECURSIVE steps AS (
-    SELECT artist, lead(artist) OVER (PARTITION BY user_id, session_id ORDER BY ts, artist) AS target
+    SELECT artist,
+           lead(artist) OVER (PARTITION BY user_id, session_id ORDER BY ts, artist) AS target
     FROM (SELECT DISTINCT user_id, session_id, ts, artist FROM log_plays)
     WHERE COLUMNS(*) IS NOT NULL
 ),

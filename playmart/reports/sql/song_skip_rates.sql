@@ -1,5 +1,7 @@
 WITH once AS (
-    SELECT DISTINCT user_id, session_id, ts, artist, song, length FROM log_plays WHERE ts IS NOT NULL
+    SELECT DISTINCT user_id, session_id, ts, artist, song, length
+    FROM log_plays
+    WHERE ts IS NOT NULL
 )
 SELECT p.artist, p.song, count(*) AS judged_plays,
        count(*) FILTER ((n.ts - p.ts) / 1000 < p.length / 2) AS skips,

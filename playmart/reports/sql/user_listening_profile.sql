@@ -4,7 +4,8 @@ WITH known AS (
 streaks AS (
     SELECT user_id, count(DISTINCT day) AS days
     FROM (
-        SELECT user_id, day, day - (dense_rank() OVER (PARTITION BY user_id ORDER BY day))::INT AS run
+        SELECT user_id, day,
+               day - (dense_rank() OVER (PARTITION BY user_id ORDER BY day))::INT AS run
         FROM known
     )
     GROUP BY user_id, run

@@ -9,7 +9,8 @@ SELECT dataset, file_path, line_no, field_name,
        json_type = 'integer' AND TRY_CAST(spelling AS BIGINT) IS NOT NULL AS fits_bigint,
        CASE WHEN json_type NOT IN ('array', 'object') THEN spelling END AS as_text,
        CASE WHEN fits_bigint THEN TRY_CAST(spelling AS BIGINT) END AS as_bigint,
-       CASE WHEN json_type IN ('integer', 'float') THEN TRY_CAST(spelling AS DOUBLE) END AS as_double
+       CASE WHEN json_type IN ('integer', 'float') THEN TRY_CAST(spelling AS DOUBLE) END
+           AS as_double
 FROM (
     SELECT *,
            json_type(doc, '/' || field_name) AS kind,

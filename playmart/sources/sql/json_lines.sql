@@ -1,6 +1,7 @@
 -- The non-blank lines of all .json files. doc is null unless the line is a JSON object.
 SELECT *,
-       CASE WHEN json_valid(raw_line) AND regexp_matches(raw_line, '^\s*\{') THEN raw_line END AS doc
+       CASE WHEN json_valid(raw_line) AND regexp_matches(raw_line, '^\s*\{') THEN raw_line END
+           AS doc
 FROM (
     SELECT 'activity' AS dataset, * FROM activity_lines
     UNION ALL

@@ -79,6 +79,7 @@ def chart_trending_songs(
     timed = not_null(plays, "ts").select(
         clock.week_start("event_time").alias("week"),
         clock.truncate("event_time", SLOT).alias("slot_start"),
+        "ts",
         *TRACK,
     )
     return for_each_batch(timed, root, TRENDING_SONGS.name, store)

@@ -27,7 +27,8 @@ def is_near(estimate: int, exact: int, share: float = 0.05, slack: int = 2) -> b
 
 
 def test_distinct_estimates(spark, data_dir):
-    estimates = {row[:2]: row[2:] for row in rows_of(quality.approx_distinct_profile(spark, data_dir))}
+    profile = quality.approx_distinct_profile(spark, data_dir)
+    estimates = {row[:2]: row[2:] for row in rows_of(profile)}
     exact = rows_of(quality.column_profile(spark, data_dir))
     assert len(estimates) == len(exact) == 25
     for table, column, rows, nulls, _, distinct, _ in exact:

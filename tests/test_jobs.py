@@ -149,7 +149,8 @@ def test_a_backfill_replaces_one_month_only(spark, root, catalog):
 
 
 def test_a_month_report_opens_no_other_month(spark, root, catalog):
-    star.SONGPLAY.at(spark, root).overwrite(facts.songplay_rows(play_frame(spark, NOVEMBER), catalog))
+    fact = star.SONGPLAY.at(spark, root)
+    fact.overwrite(facts.songplay_rows(play_frame(spark, NOVEMBER), catalog))
     write_files(Path(root), {"songplay/year=2018/month=10/unreadable.parquet": ["not Parquet"]})
     assert_same_rows(
         months.month_report(spark, root, 2018, 11),
@@ -203,7 +204,7 @@ def test_compaction_keeps_its_source_and_notices_lost_rows(spark, input_root, ro
     assert folders(compaction.compact_songs(spark, root).path) == {"year=1999", f"year={NULL}"}
 
     overwrite = StoredTable.overwrite
-    monkeypatch.setattr(StoredTable, "overwrite", lambda table, rows: overwrite(table, rows.limit(1)))
+    monkeypatch.setattr(StoredTable, "overwrite", lambda self, rows: overwrite(self, rows.limit(1)))
     with pytest.raises(compaction.CompactionError):
         compaction.compact_songs(spark, root)
     assert data_files(f"{root}/songs") == before

@@ -68,7 +68,8 @@ def test_recommendations(spark, request, fixture):
     if len(heard) >= 100:
         assert hits["model"] > 1.2 * hits["popularity"]
         past = data.plays.where(F.col("ts") < NEW_YEAR).repartition(5)
-        assert_same_rows(recommend.recommend_songs(past, data.catalog, NEW_YEAR).songs, result.songs)
+        blind = recommend.recommend_songs(past, data.catalog, NEW_YEAR)
+        assert_same_rows(blind.songs, result.songs)
 
 
 def test_lapse_risk_beats_the_baseline_without_seeing_january(spark, medium_data):

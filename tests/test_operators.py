@@ -49,9 +49,15 @@ def test_balanced_join_equals_a_join_and_spreads_hot_keys(spark, many_tasks, how
     assert largest_task_share(balanced) < largest_task_share(plain) / 2.5
 
 
+def test_a_hot_key_is_spread_even_from_a_single_input_partition(spark, many_tasks):
+    rows = spark.range(0, 3000, 1, 1).withColumn("key", F.col("id") % 2)
+    assert largest_task_share(balanced_join(rows, spark.range(2).toDF("key"), "key")) < 0.1
+
+
 def test_an_inner_join_also_spreads_the_lookups_hot_keys(spark, many_tasks):
     rows, lookup = spark.range(500).toDF("key"), skewed_rows(spark)
-    balanced, plain = balanced_join(rows, lookup, "key"), rows.join(lookup, "key")
+    balanced = balanced_join(rows, lookup, "key", many_to_many=True)
+    plain = rows.join(lookup, "key")
     assert_same_rows(balanced, plain)
     assert largest_task_share(balanced) < largest_task_share(plain) / 2.5
 

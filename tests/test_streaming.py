@@ -105,8 +105,9 @@ def test_late_plays_lift_a_song_into_charts_on_both_sides_of_a_monday(spark, inb
     inbox.deliver(job, monday, monday, monday | {"song": "Beta"})
     sunday = record(ts=at("2018-11-04 23:00"), song="Beta")
     inbox.deliver(job, sunday, sunday, stop_after="overwrite_partitions")
+    charts = counts.TRENDING_SONGS.at(spark, inbox.root).read()
     assert_same_rows(
-        counts.TRENDING_SONGS.at(spark, inbox.root).read().select("window_start", "song_id", "plays"),
+        charts.select("window_start", "song_id", "plays"),
         [
             (datetime(2018, 11, 4, 0), "SO2", 2),
             *((datetime(2018, 11, 4, hour), "SO2", 3) for hour in (6, 12, 18)),
