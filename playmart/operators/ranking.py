@@ -22,7 +22,8 @@ def top_per_group(
     """The first ``size`` rows of each group, with their ``position`` from 1.
 
     Spark turns a filtered ``row_number`` into a group limit that runs before the shuffle, so
-    every task passes on at most ``size`` rows of a group, however large the group is.
+    every task passes on at most ``size`` rows of a group, however large the group is. By default
+    it does so for sizes up to 1000.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= size)

@@ -17,7 +17,6 @@ from playmart.operators.ranking import numbered_copies
 from playmart.plans.events import SESSION
 from playmart.plans.history import with_level_version
 from playmart.plans.tracks import TRACK, match_tracks
-from playmart.sources.scratch import materialize
 
 FACT_COLUMNS = (
     "start_time",
@@ -45,12 +44,13 @@ def artist_credits(catalog: DataFrame) -> DataFrame:
 def join_by_artist(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair each play with the ``song_id`` and ``artist_id`` of every record of its artist."""
     named, credits = not_null(plays, "artist"), artist_credits(catalog)
-    return balanced_join(named, credits, "artist", spread_by=["ts"], many_to_many=True)
+    return balanced_join(named, credits, "artist", spread_by=["event_time"], many_to_many=True)
 
 
 def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The songplay fact without its id, which a stored table assigns while writing."""
-    return join_by_artist(_fact_fields(plays, "artist"), catalog).select(*FACT_COLUMNS)
+    fields = _fact_fields(plays, "artist", "event_time")
+    return join_by_artist(fields, catalog).select(*FACT_COLUMNS)
 
 
 def songplay(plays: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def plays_by_track(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The track's own columns are kept at the end, so that a later catalog can still match it.
     """
-    matched = match_tracks(_fact_fields(plays, *TRACK), catalog, "left")
+    matched = match_tracks(_fact_fields(plays, "ts", *TRACK), catalog, "left")
     return matched.select("ts", *FACT_COLUMNS, *TRACK)
 
 
@@ -74,8 +74,7 @@ def keyed_plays(plays: DataFrame, catalog: DataFrame, level_periods: DataFrame)
     level history, and the two ids to the current songs and the resolved artists.
     """
     narrow = plays.select("ts", "event_time", *SESSION, *TRACK)
-    matched = match_tracks(narrow, catalog, "left").drop("artist", "song")
-    return with_level_version(materialize(matched, "plays"), level_periods).select(
+    return match_tracks(with_level_version(narrow, level_periods), catalog, "left").select(
         "event_time", "user_id", "level_version", "song_id", "artist_id", "session_id", "length"
     )
 
@@ -103,4 +102,4 @@ def _fact_fields(plays: DataFrame, *kept: str) -> DataFrame:
         narrow_int("session_id").alias("session_id"),
         *clock.year_month("event_time"),
     )
-    return plays.select(*kept, "ts", "level", "location", "user_agent", F.inline(F.array(derived)))
+    return plays.select(*kept, "level", "location", "user_agent", F.inline(F.array(derived)))

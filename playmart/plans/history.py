@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import not_null, union_all
+from playmart.operators.frames import not_null
+from playmart.operators.joins import balanced_join
 from playmart.operators.timeline import Timeline
 from playmart.sources.scratch import materialize
 
@@ -41,10 +42,13 @@ def with_level_version(events: DataFrame, periods: DataFrame) -> DataFrame:
     A range join would compare every event of a user with every period. The version is also the
     number of periods begun so far, which a running total over both finds in one pass.
     """
-    is_placed = F.isnotnull("user_id") & F.isnotnull("ts")
-    starts = periods.select("user_id", F.col("valid_from_ts").alias("ts"), F.lit(1).alias("begins"))
-    merged = union_all([events.where(is_placed).withColumn("begins", F.lit(0)), starts])
+    moment = ["user_id", "ts"]
+    moments = not_null(events, *moment).select(*moment, F.lit(0).alias("begins"))
+    merged = (
+        moments.union(periods.select("user_id", "valid_from_ts", F.lit(1)))
+        .groupBy(*moment)
+        .agg(F.sum("begins").alias("begins"))
+    )
     counted = Timeline(keys=["user_id"]).with_running_total(merged, "begun", F.col("begins"))
-    version = F.nullifzero("begun").cast("int").alias("level_version")
-    placed = counted.where(F.col("begins") == 0).select(*events.columns, version)
-    return union_all([placed, events.where(~is_placed)])
+    versions = counted.select(*moment, F.nullifzero("begun").cast("int").alias("level_version"))
+    return balanced_join(events, versions, moment, "left")

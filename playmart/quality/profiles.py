@@ -16,8 +16,6 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 _MERGE_GROUPS = 256
 
-Aggregate = Callable[[Column], Column]
-
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: rows, nulls, empty texts, distinct values and the commonest value's rows."""

@@ -43,6 +43,8 @@ def stream_activity(
 ) -> DataFrame:
     """Activity records from JSON files as they land, parsed as by ``read_activity``."""
     folders, options = _selection(root, pattern)
+    # By default a stream skips files that were last changed over a week before the newest.
+    options["maxFileAge"] = "36500d"
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     lines = spark.readStream.options(**options).text(folders)

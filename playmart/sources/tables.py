@@ -1,5 +1,6 @@
 """Stored tables: plain Parquet folders with a declared schema and partition layout."""
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -15,6 +16,8 @@ from playmart.sources import paths
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 class Placement(Enum):
     """How rows are distributed over the tasks that write them."""
@@ -91,7 +94,10 @@ class StoredTable:
 
     def append(self, rows: DataFrame, ids_after: int = 0) -> None:
         """Add rows as new files. A surrogate key gets ids above ``ids_after``."""
-        self._writer(rows, ids_after).save(self.path, mode="append")
+        # Hadoop commits all finished tasks in the job attempt's folder, which by default is the
+        # same for every job. This append would then publish those of a killed one as well.
+        writer = self._writer(rows, ids_after).option(_JOB_ATTEMPT, secrets.randbits(31))
+        writer.save(self.path, mode="append")
 
     def overwrite_partitions(self, rows: DataFrame, ids_after: int = 0) -> None:
         """Replace the partitions that occur in the rows and leave all other files untouched."""

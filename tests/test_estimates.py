@@ -1,7 +1,9 @@
 """Sketch-based queries stay within their stated bounds of the exact answers."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from playmart.operators.frames import union_all
 from playmart.quality import profiles
 from playmart.quality import queries as quality
 from playmart.reports import queries as reports
@@ -72,9 +74,14 @@ def test_artist_listeners(spark, data_dir):
 
 
 def test_sketches_stay_small_and_count_a_returning_listener_once(spark):
-    months = {"2018-10-05": range(20_000), "2018-11-05": range(10_000, 30_000)}
-    records = [record(ts=at(day), userId=str(user)) for day in months for user in months[day]]
-    sketches = reach.monthly_sketches(play_frame(spark, records))
+    months = {"2018-10-05": (0, 20_000), "2018-11-05": (10_000, 30_000)}
+    plays = [
+        play_frame(spark, [record(ts=at(day))]).withColumn(
+            "user_id", F.explode(F.sequence(F.lit(first), F.lit(end - 1)))
+        )
+        for day, (first, end) in months.items()
+    ]
+    sketches = reach.monthly_sketches(union_all(plays))
     assert all(len(sketch) < 9000 for (sketch,) in rows_of(sketches.select("sketch")))
     listeners = {row[1]: row[3] for row in rows_of(reach.artist_listeners(sketches))}
     assert is_near(listeners["2018-10"], 20_000) and is_near(listeners["all"], 30_000)

@@ -1,5 +1,6 @@
 """Streaming jobs under late records, and under stops that make them repeat a batch."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -53,6 +54,8 @@ def test_streamed_files_give_the_star_of_a_batch_run(spark, tmp_path, appends_be
 
     later = {"log-data/2018/12/1.json": second, "log-data/2018/12/1.json.tmp": second}
     write_files(tmp_path / "input", later)
+    # A file that is moved into place keeps its old modification time.
+    os.utime(tmp_path / "input/log-data/2018/12/1.json", (1_543_622_400, 1_543_622_400))
     with stopped_after(StoredTable, "append", appends_before_stop):
         catch_up(job)
     catch_up(job)

@@ -49,6 +49,13 @@ def test_overwrite_leaves_no_stale_partition(spark, configure, table, kept):
     assert_same_rows(table.read(), kept)
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, table):
+    leftover = f"{table.path}/_temporary/0/task_201811150000_0001_m_000000/year=1999"
+    frame(spark, ROWS[:1], COUNTS.schema).drop("year").write.parquet(leftover)
+    table.append(frame(spark, ROWS[:1], COUNTS.schema))
+    assert_same_rows(table.read(), ROWS + ROWS[:1])
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, configure, table):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     year = F.when(F.col("id") % 1000 == 0, 2000).otherwise(1999)
