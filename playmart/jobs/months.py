@@ -14,14 +14,15 @@ def backfill_month(plays: DataFrame, catalog: DataFrame, root: str, year: int, m
     """
     fact = star.SONGPLAY.at(plays.sparkSession, root)
     play_year, play_month = clock.year_month("event_time")
-    wanted = clock.near_month("ts", year, month) & (play_year == year) & (play_month == month)
-    rows = facts.songplay_rows(plays.where(wanted), catalog)
-    if rows.isEmpty():
+    plays = plays.where(
+        clock.near_month("ts", year, month) & (play_year == year) & (play_month == month)
+    )
+    if facts.matched_artists(plays, catalog).isEmpty():
         fact.clear_partition(f"year={year}/month={month}")
         return
     elsewhere = ~(F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month))
     (last_id,) = fact.read().where(elsewhere).agg(F.max("songplay_id")).first()
-    fact.overwrite_partitions(rows, ids_after=last_id or 0)
+    fact.overwrite_partitions(facts.songplay_rows(plays, catalog), ids_after=last_id or 0)
 
 
 def month_report(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:

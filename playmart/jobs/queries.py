@@ -27,12 +27,14 @@ from playmart.sources.scratch import materialize, scratch_folder
 TRIAL_CATALOG_FILES = "song-data/A/A/A/*.json"
 TRIAL_ACTIVITY_FILES = "log-data/2018/11/*.json"
 
+_BOTH_TREES = refresh.LoadOptions(CATALOG_TREE, ACTIVITY_TREE)
+
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ``songs`` and ``artists`` after the catalog job, stacked under ``table_name``."""
     input_root = Dataset(spark, data_dir).land_files(CATALOG_TREE)
     root = scratch_folder(spark, "star")
-    refresh.load_catalog(spark, input_root, root, CATALOG_TREE)
+    refresh.load_catalog(spark, input_root, root, _BOTH_TREES)
     layouts = (star.SONGS, star.ARTISTS)
     return labelled("table_name", {table.name: table.at(spark, root).read() for table in layouts})
 
@@ -41,7 +43,7 @@ def load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ``songplay`` after the log job."""
     input_root = Dataset(spark, data_dir).land_files(CATALOG_TREE, ACTIVITY_TREE)
     root = scratch_folder(spark, "star")
-    refresh.load_activity(spark, input_root, root, CATALOG_TREE, ACTIVITY_TREE)
+    refresh.load_activity(spark, input_root, root, _BOTH_TREES)
     return star.SONGPLAY.at(spark, root).read()
 
 
@@ -49,7 +51,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the stored star after a full refresh."""
     input_root = Dataset(spark, data_dir).land_files(CATALOG_TREE, ACTIVITY_TREE)
     root = scratch_folder(spark, "star")
-    refresh.full_refresh(spark, input_root, root, CATALOG_TREE, ACTIVITY_TREE)
+    refresh.full_refresh(spark, input_root, root, _BOTH_TREES)
     return refresh.stored_row_counts(spark, root)
 
 
@@ -64,7 +66,8 @@ def refresh_selected_files(
     root = scratch_folder(spark, "star")
     catalog_files = f"{CATALOG_TREE}/{catalog_pattern}"
     activity_files = f"{ACTIVITY_TREE}/{activity_pattern}"
-    refresh.full_refresh(spark, input_root, root, catalog_files, activity_files)
+    selection = refresh.LoadOptions(catalog_files, activity_files)
+    refresh.full_refresh(spark, input_root, root, selection)
     items = {
         "catalog_records": json_files.read_lines(spark, input_root, catalog_files),
         "activity_records": json_files.read_lines(spark, input_root, activity_files),
@@ -143,7 +146,7 @@ def compact_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folders before and files after the compaction of the stored songs, per year."""
     input_root = Dataset(spark, data_dir).land_files(CATALOG_TREE)
     root = scratch_folder(spark, "star")
-    refresh.load_catalog(spark, input_root, root, CATALOG_TREE)
+    refresh.load_catalog(spark, input_root, root, _BOTH_TREES)
     return compaction.compaction_summary(compaction.compact_songs(spark, root))
 
 

@@ -53,14 +53,14 @@ def normalize(events: DataFrame) -> DataFrame:
     return events.withColumns({name: narrow_int(name) for name in NARROWED}).drop("ts")
 
 
-def is_play() -> Column:
+def is_play(page: str = PLAY_PAGE) -> Column:
     """Whether a record or event is a play. The page must match exactly, in case and spacing."""
-    return F.col("page") == PLAY_PAGE
+    return F.col("page") == page
 
 
-def to_plays(events: DataFrame) -> DataFrame:
+def to_plays(events: DataFrame, page: str = PLAY_PAGE) -> DataFrame:
     """The events that are plays."""
-    return events.where(is_play())
+    return events.where(is_play(page))
 
 
 def record_key() -> Column:

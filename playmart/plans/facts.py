@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.functions.keys import fingerprint_text, surrogate_id
 from playmart.functions.numbers import narrow_int
-from playmart.operators.frames import not_null
+from playmart.operators.frames import fits_broadcast, not_null
 from playmart.operators.joins import balanced_join
 from playmart.operators.ranking import numbered_copies
 from playmart.plans.events import SESSION
@@ -41,21 +41,35 @@ def artist_credits(catalog: DataFrame) -> DataFrame:
     return named.select(F.col("artist_name").alias("artist"), "song_id", "artist_id")
 
 
+def matched_artists(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The distinct ``artist`` names that give fact rows: those both played and listed."""
+    listed = artist_credits(catalog).select("artist").distinct()
+    return plays.select("artist").distinct().join(listed, "artist")
+
+
 def join_by_artist(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair each play with the ``song_id`` and ``artist_id`` of every record of its artist."""
     named, credits = not_null(plays, "artist"), artist_credits(catalog)
     return balanced_join(named, credits, "artist", spread_by=["event_time"], many_to_many=True)
 
 
-def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The songplay fact without its id, which a stored table assigns while writing."""
-    fields = _fact_fields(plays, "artist", "event_time")
-    return join_by_artist(fields, catalog).select(*FACT_COLUMNS)
-
-
 def songplay(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The songplay fact. ``songplay_id`` is unique and positive, but differs between runs."""
-    return songplay_rows(plays, catalog).select(surrogate_id().alias("songplay_id"), "*")
+    pairs = join_by_artist(_fact_fields(plays, "artist", "event_time"), catalog)
+    return pairs.select(surrogate_id().alias("songplay_id"), *FACT_COLUMNS)
+
+
+def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The songplay fact, ready for a stored table to write in place and give ids to.
+
+    The plays are shuffled exactly once, before the join multiplies them. With a large catalog
+    the join does that itself. With a small one they are regrouped by hour, which gathers late
+    plays into their month's files and spreads even a single delivery over many tasks.
+    """
+    if fits_broadcast(artist_credits(catalog)):
+        hours = plays.withColumn("hour", clock.truncate("event_time", clock.HOUR))
+        plays = hours.hint("rebalance", "hour")
+    return songplay(plays, catalog).drop("songplay_id")
 
 
 def plays_by_track(plays: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.plans import dimensions, facts
 from playmart.plans.events import to_plays
 from playmart.schemas import BIGINT, CATALOG, INT, STRING, struct_of
-from playmart.sources.tables import Layout, Placement
+from playmart.sources.tables import Layout, Placement, StoredTable
 
 SONGS = Layout(
     "songs",
@@ -51,6 +52,18 @@ SONGPLAY = Layout(
 )
 LAYOUTS = (SONGS, ARTISTS, USERS, TIME, SONGPLAY)
 
+# The columns of an event that loading the star needs.
+EVENT_COLUMNS = (
+    *dimensions.USER_COLUMNS,
+    "ts",
+    "event_time",
+    "page",
+    "session_id",
+    "artist",
+    "location",
+    "user_agent",
+)
+
 
 class Star(NamedTuple):
     """Four dimensions around the songplay fact."""
@@ -74,9 +87,21 @@ class Star(NamedTuple):
         )
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> "Star":
-        """The star that is stored below an output root."""
-        return cls(**{layout.name: layout.at(spark, root).read() for layout in LAYOUTS})
+    def glimpse(cls, events: DataFrame, catalog: DataFrame) -> "Star":
+        """One row of each table of ``build``, found without de-duplicating or joining in full."""
+        plays = to_plays(events)
+        name = facts.matched_artists(plays, catalog).agg(F.min("artist")).first()[0]
+        one_play = plays.where(F.col("artist") == name).limit(1)
+        one_record = catalog.where(F.col("artist_name") == name).limit(1)
+        return cls.build(events.limit(1), catalog.limit(1))._replace(
+            time=dimensions.time(plays.limit(1)), songplay=facts.songplay(one_play, one_record)
+        )
+
+    @classmethod
+    def read(cls, spark: SparkSession, root: str, missing_ok: bool = False) -> "Star":
+        """The star stored below an output root. With ``missing_ok``, absent tables are empty."""
+        read = StoredTable.read_or_empty if missing_ok else StoredTable.read
+        return cls(**{layout.name: read(layout.at(spark, root)) for layout in LAYOUTS})
 
     def tables(self) -> dict[str, DataFrame]:
         return self._asdict()

@@ -32,6 +32,15 @@ def match_tracks(plays: DataFrame, catalog: DataFrame, how: str = "inner") -> Da
     return balanced_join(plays, track_index(catalog), TRACK, how, spread_by=["ts"])
 
 
+def count_by_track(plays: DataFrame, catalog: DataFrame, *periods: Column) -> DataFrame:
+    """The ``plays`` of each listed track, with its ids; per calendar period if any is given.
+
+    Counting first leaves one row per track and period for the join, so no key is hot.
+    """
+    counts = plays.groupBy(*TRACK, *periods).agg(F.count("*").alias("plays"))
+    return counts.join(track_index(catalog), list(TRACK))
+
+
 def has_valid_coordinates() -> Column:
     """Whether a catalog record places its artist on the globe."""
     return F.col("artist_longitude").between(-180, 180) & F.col("artist_latitude").between(-90, 90)

@@ -33,7 +33,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of each table of the star."""
     data = Dataset(spark, data_dir)
-    return profiles.preview(Star.build(data.events, data.catalog).tables())
+    return profiles.preview(Star.glimpse(data.events, data.catalog).tables())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

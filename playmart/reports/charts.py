@@ -7,7 +7,7 @@ from playmart.functions import clock
 from playmart.operators.frames import not_null
 from playmart.operators.joins import balanced_join
 from playmart.operators.ranking import top_overall, top_per_group
-from playmart.plans.tracks import match_tracks
+from playmart.plans.tracks import TRACK, count_by_track, match_tracks
 from playmart.reports.measures import listener_count, play_count
 from playmart.sources.scratch import materialize
 
@@ -18,16 +18,21 @@ def chart_order(name: str = "song_id") -> list[Column]:
 
 
 def top_songs(plays: DataFrame, catalog: DataFrame, size: int = 100) -> DataFrame:
-    """The most played songs, with the title and artist under which they were played."""
-    # Counting before taking minima of text keeps the large aggregation in a hash table.
-    heard = match_tracks(plays, catalog).groupBy("song_id", "song", "artist", "user_id").count()
-    songs = heard.groupBy("song_id").agg(
+    """The most played songs, with the title and artist under which they were played.
+
+    The ranking needs only a count per track. Listeners, which are costly to count, are then
+    counted for the winners alone.
+    """
+    tracks = materialize(count_by_track(plays, catalog), "track-counts")
+    songs = tracks.groupBy("song_id").agg(
         F.min("song").alias("title"),
         F.min("artist").alias("artist_name"),
-        F.sum("count").alias("plays"),
-        listener_count(),
+        F.sum("plays").alias("plays"),
     )
-    return top_overall(songs, chart_order(), size).select("position", *songs.columns)
+    chart = top_overall(songs, chart_order(), size)
+    winning_tracks = materialize(balanced_join(tracks.drop("plays"), chart, "song_id"), "winners")
+    heard = balanced_join(plays.select(*TRACK, "user_id"), winning_tracks, TRACK)
+    return heard.groupBy("position", *songs.columns).agg(listener_count())
 
 
 def top_artists_by_month(plays: DataFrame, size: int = 10) -> DataFrame:
@@ -46,7 +51,8 @@ def top_artists_by_month(plays: DataFrame, size: int = 10) -> DataFrame:
 def weekly_song_chart(plays: DataFrame, catalog: DataFrame, size: int = 40) -> DataFrame:
     """Each ISO week's top songs, with last week's position and the weeks on the chart so far."""
     week = clock.week_start("event_time").alias("week_start")
-    counts = match_tracks(not_null(plays, "ts"), catalog).groupBy(week, "song_id").agg(play_count())
+    tracks = count_by_track(not_null(plays, "ts"), catalog, week)
+    counts = tracks.groupBy("week_start", "song_id").agg(F.sum("plays").alias("plays"))
     chart = top_per_group(counts, ["week_start"], chart_order(), size)
     run = Window.partitionBy("song_id").orderBy("week_start")
     charted_last_week = F.datediff("week_start", F.lag("week_start").over(run)) == 7

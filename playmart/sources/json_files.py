@@ -20,6 +20,9 @@ JSON_SUFFIX = ".json"
 CATALOG_FOLDER = "song-data"
 ACTIVITY_FOLDER = "log-data"
 
+# By default a stream skips files that were last changed over a week before the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_catalog(
     spark: SparkSession, root: str, pattern: str = CATALOG_FOLDER, fail_fast: bool = False
@@ -39,16 +42,16 @@ def stream_activity(
     spark: SparkSession,
     root: str,
     pattern: str = ACTIVITY_FOLDER,
+    fail_fast: bool = False,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Activity records from JSON files as they land, parsed as by ``read_activity``."""
     folders, options = _selection(root, pattern)
-    # By default a stream skips files that were last changed over a week before the newest.
-    options["maxFileAge"] = "36500d"
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
-    lines = spark.readStream.options(**options).text(folders)
-    return parse_records(non_blank(lines.select("value").toDF("raw_line")), schemas.ACTIVITY)
+    lines = spark.readStream.options(**options, **FILES_OF_ANY_AGE).text(folders)
+    raw_lines = non_blank(lines.select(F.col("value").alias("raw_line")))
+    return parse_records(raw_lines, schemas.ACTIVITY, fail_fast)
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from playmart.concurrency import run_together
 from playmart.functions import clock
 from playmart.jobs.deliveries import load_delivery
-from playmart.jobs.refresh import STAR_EVENT_COLUMNS
 from playmart.plans import dimensions, star
 from playmart.plans.events import record_key, to_plays
 from playmart.schemas import ACTIVITY, BIGINT, DATE, struct_of
@@ -39,7 +38,7 @@ def load_activity(events: DataFrame, catalog: DataFrame, root: str) -> DataStrea
                 lambda: load_delivery(plays, catalog, root, batch_token(batch_id)),
             )
 
-    return for_each_batch(events.select(*STAR_EVENT_COLUMNS), root, "load_activity", store)
+    return for_each_batch(events.select(*star.EVENT_COLUMNS), root, "load_activity", store)
 
 
 def deduplicate(

@@ -1,6 +1,6 @@
 """Feed a stored activity log through a streaming job, to fill its tables or to try it out."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart import schemas
+from playmart.sources import paths
+from playmart.sources.json_files import FILES_OF_ANY_AGE
 from playmart.sources.scratch import scratch_folder
 
 DELIVERIES = 3
 
 
 def activity_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The activity records of Parquet files as they land in a folder."""
-    return spark.readStream.schema(schemas.DELIVERED_ACTIVITY).parquet(inbox)
+    """The activity records of Parquet files as they land anywhere below a folder."""
+    reader = spark.readStream.schema(schemas.DELIVERED_ACTIVITY).options(**FILES_OF_ANY_AGE)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def catch_up(job: DataStreamWriter) -> None:
@@ -23,24 +26,23 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def split_by_file_date(activity_log: DataFrame, deliveries: int) -> Iterator[DataFrame]:
-    """The log as at most ``deliveries`` consecutive spans of ``file_date``, oldest first."""
-    days = sorted(day for (day,) in activity_log.select("file_date").distinct().collect())
-    span = max(ceil(len(days) / deliveries), 1)
-    for start in range(0, len(days), span):
-        chosen = days[start : start + span]
-        yield activity_log.where(F.col("file_date").between(chosen[0], chosen[-1]))
-
-
 def replay(
     activity_log: DataFrame,
     job: Callable[[DataFrame], DataStreamWriter],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Land the log span by span in an inbox, and have ``job`` catch up after each."""
+    """Land the log in an inbox in consecutive spans of ``file_date``, catching up after each."""
     spark = activity_log.sparkSession
-    inbox = scratch_folder(spark, "inbox")
+    days = sorted(day for (day,) in activity_log.select("file_date").distinct().collect())
+    if not days:
+        return
+    first_days = days[:: ceil(len(days) / deliveries)]
+    span = F.coalesce(*(F.when(F.col("file_date") >= day, day) for day in reversed(first_days)))
+    waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
+    activity_log.withColumn("span", span).write.mode("append").partitionBy("span").parquet(waiting)
+
     writer = job(activity_stream(spark, inbox))
-    for delivery in split_by_file_date(activity_log, deliveries):
-        delivery.write.mode("append").parquet(inbox)
+    for first_day in first_days:
+        delivery = paths.HadoopPath(spark, paths.join(waiting, f"span={first_day}"))
+        delivery.rename(paths.HadoopPath(spark, paths.join(inbox, str(first_day))))
         catch_up(writer)

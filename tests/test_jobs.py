@@ -1,5 +1,6 @@
 """Batch jobs: their layouts on disk, and what a rerun or a stop leaves behind."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -96,10 +97,12 @@ def test_a_narrower_refresh_leaves_nothing_of_a_wider_one(spark, input_root, roo
     refresh.full_refresh(spark, input_root, root)
     before = data_files(root)
     with pytest.raises(FileNotFoundError):
-        refresh.full_refresh(spark, input_root, root, activity_pattern="log-data/2019/*/*.json")
+        no_files = refresh.LoadOptions(activity_pattern="log-data/2019/*/*.json")
+        refresh.full_refresh(spark, input_root, root, no_files)
     assert data_files(root) == before
 
-    refresh.full_refresh(spark, input_root, root, "song-data/A/*/*/*.json", "log-data/2018/11")
+    narrower = refresh.LoadOptions("song-data/A/*/*/*.json", "log-data/2018/11")
+    refresh.full_refresh(spark, input_root, root, narrower)
     assert folders(root) == {
         "songs/year=1999/artist_id=AR1",
         "artists",
@@ -109,6 +112,19 @@ def test_a_narrower_refresh_leaves_nothing_of_a_wider_one(spark, input_root, roo
     }
 
 
+def test_a_refresh_without_the_shift_and_with_songs_by_year(spark, input_root, root):
+    by_year = replace(compaction.SONGS_BY_YEAR, name="songs")
+    options = refresh.LoadOptions(source_zone="UTC", songs_layout=by_year)
+    refresh.full_refresh(spark, input_root, root, options)
+    assert folders(f"{root}/songs") == {"year=1999", f"year={NULL}"}
+    stored = star.Star.read(spark, root)
+    assert_same_rows(stored.songs.select("artist_id"), [("AR1",), ("AR2",)])
+    assert_same_rows(
+        stored.time.select("start_time", "month"),
+        [("18:59:59", 10), ("19:00:00", 10), ("18:59:59", 11), (None, None)],
+    )
+
+
 def test_deliveries_extend_a_refreshed_fact_once_each(spark, root, catalog):
     fact = star.SONGPLAY.at(spark, root)
     fact.overwrite(facts.songplay_rows(play_frame(spark, OCTOBER), catalog))

@@ -98,10 +98,12 @@ def test_stable_keys_survive_reordering_and_added_rows(spark, events, catalog):
     assert len({row[0] for row in after}) == len(after) == len(before) + 6
 
 
-def test_preview_shows_a_whole_row_of_each_table_that_has_one(star):
-    tables = star._replace(time=star.time.limit(0)).tables()
-    shown = rows_of(profiles.preview(tables))
-    assert sorted(name for name, _, _ in shown) == ["artists", "songplay", "songs", "users"]
+@pytest.mark.parametrize(("log", "tables_with_rows"), [(LOG[::-1], 5), (LOG[2:4], 4), ([], 2)])
+def test_preview_shows_a_row_of_each_table_that_has_one(spark, catalog, log, tables_with_rows):
+    events = to_events(log_frame(spark, log))
+    tables = Star.build(events, catalog).tables()
+    shown = rows_of(profiles.preview(Star.glimpse(events, catalog).tables()))
+    assert sorted(name for name, _, _ in shown) == sorted(Star._fields[:tables_with_rows])
     for name, column_count, row_json in shown:
         row = json.loads(row_json)
         assert list(row) == tables[name].columns and column_count == len(row)
