@@ -28,22 +28,30 @@ _SHARED = (
 
 def has_definition(query: Callable) -> bool:
     """Whether SQL can state the query's result. Estimates and models have no definition."""
-    return _file_of(query).is_file()
+    return _sql_file(*_place_of(query)).is_file()
 
 
 def definition_of(query: Callable) -> str:
-    """One self-contained SQL statement for a named query."""
-    body = _file_of(query).read_text(encoding="utf-8")
+    """The SQL statement that defines a named query."""
+    return load_sql(*_place_of(query))
+
+
+def load_sql(package: str, name: str) -> str:
+    """A file of a package's ``sql`` folder as one statement, with the shared relations it uses."""
+    body = _sql_file(package, name).read_text(encoding="utf-8")
     relations: list[str] = []
-    for package, name in reversed(_SHARED):
-        if re.search(rf"\b{name}\b", "".join([body, *relations])):
-            shared = files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-            relations.insert(0, f"{name} AS (\n{shared})")
+    for owner, relation in reversed(_SHARED):
+        if re.search(rf"\b{relation}\b", "".join([body, *relations])):
+            shared = _sql_file(owner, relation).read_text(encoding="utf-8")
+            relations.insert(0, f"{relation} AS (\n{shared})")
     if not relations:
         return body
     return "WITH " + ",\n".join(relations) + f"\nSELECT * FROM (\n{body})"
 
 
-def _file_of(query: Callable) -> Traversable:
-    package = query.__module__.rpartition(".")[0]
-    return files(package).joinpath("sql", f"{query.__name__}.sql")
+def _place_of(query: Callable) -> tuple[str, str]:
+    return query.__module__.rpartition(".")[0], query.__name__
+
+
+def _sql_file(package: str, name: str) -> Traversable:
+    return files(package).joinpath("sql", f"{name}.sql")

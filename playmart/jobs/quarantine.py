@@ -27,7 +27,7 @@ def accepted_layout(dataset: str, schema: StructType) -> Layout:
     return Layout(f"accepted/{dataset}", struct_of(_ORIGIN, schema))
 
 
-def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def validate_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Each non-blank line with its typed fields, and a ``reason`` unless it is valid.
 
     A field is wrongly typed exactly when loading would lose it: it has a value when read as
@@ -57,7 +57,7 @@ def quarantine(lines: DataFrame, schema: StructType, root: str, dataset: str) ->
     """Replace a dataset's accepted and quarantined tables. Every line goes to exactly one."""
     spark = lines.sparkSession
     is_bad = F.col("reason").isNotNull()
-    verdicts = judge_lines(lines, schema).withColumn("raw_line", F.when(is_bad, F.col("raw_line")))
-    with staged(verdicts, "verdicts") as judged:
-        quarantine_layout(dataset).at(spark, root).overwrite(judged.where(is_bad))
-        accepted_layout(dataset, schema).at(spark, root).overwrite(judged.where(~is_bad))
+    bad_line = F.when(is_bad, F.col("raw_line"))
+    with staged(validate_lines(lines, schema).withColumn("raw_line", bad_line), "lines") as checked:
+        quarantine_layout(dataset).at(spark, root).overwrite(checked.where(is_bad))
+        accepted_layout(dataset, schema).at(spark, root).overwrite(checked.where(~is_bad))

@@ -72,7 +72,7 @@ def best_unheard(heard: DataFrame, users: DataFrame, size: int) -> DataFrame:
     heard_by_taste = balanced_join(heard, users, "user_id")
     charts = _charts(heard_by_taste, dict(users.groupBy("taste").count().collect()))
     depths = heard_by_taste.groupBy("user_id", "taste").agg((F.count("*") + size).alias("depth"))
-    places = numbered_copies(materialize(depths, "depths"), "depth", "place")
+    places = materialize(numbered_copies(depths, "depth", "place"), "places")
     unheard = balanced_join(places, charts, ["taste", "place"]).join(
         heard, ["user_id", "song_id"], "left_anti"
     )

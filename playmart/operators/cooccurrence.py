@@ -1,6 +1,6 @@
 """Each item's most similar items, by the Jaccard similarity of the groups they occur in.
 
-The result is exact, yet the items of a large group are never paired with each other:
+The result is exact, without listing all pairs of a large group:
 
 * A small group pairs its items directly, which costs a bounded number of rows per item.
 * Items that are in exactly the same large groups form a *kind*. Seen through large groups
@@ -9,7 +9,8 @@ The result is exact, yet the items of a large group are never paired with each o
 * A pair must share two groups, so it shares one besides its largest. Each kind's largest group
   is therefore left out when kinds are paired, and is looked up afterwards.
 
-One group that holds nearly every item thus adds no pairs at all.
+One group that holds nearly every item thus adds no pairs at all, and a few such groups add only
+a few kinds. The cost does grow where many large groups overlap in many different ways.
 """
 
 from pyspark.sql import DataFrame

@@ -31,6 +31,16 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def rebalanced(rows: DataFrame, *names: str) -> DataFrame:
+    """Gather rows with equal values, in tasks of even size.
+
+    Only adaptive execution can merge and split tasks. Without it the rows are just gathered.
+    """
+    if names and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return rows.repartition(*names)
+    return rows.hint("rebalance", *names)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()

@@ -7,11 +7,10 @@ key, as most here are, rules that out. ``balanced_join`` doesn't depend on it.
 
 from collections.abc import Sequence
 
-import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.keys import every_shard
+from playmart.functions.keys import every_shard, shard_of
 from playmart.operators.frames import fits_broadcast, shuffle_tasks
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -19,6 +18,9 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Hot keys are cut finer than a task's fair share, since several pieces may land on one task.
 _PIECES_PER_TASK = 4
 
+_ROW_SALT = "_row_salt"
+_LOOKUP_SALT = "_lookup_salt"
+
 
 def balanced_join(
     rows: DataFrame,
@@ -39,7 +41,8 @@ def balanced_join(
     Args:
         spread_by: the columns that tell the rows of a key apart. The default is all of them,
             which keeps unused ones from being pruned; name some for a wide frame.
-        many_to_many: the lookup repeats keys, so its hot keys are split too. Inner joins only.
+        many_to_many: the lookup repeats keys. A key is then hot by the pairs it gives, and both
+            of its sides may be split. Inner joins only.
     """
     if how not in _JOIN_TYPES or (many_to_many and how != "inner"):
         raise ValueError(f"can't balance this {how} join")
@@ -50,18 +53,24 @@ def balanced_join(
         return rows.join(lookup, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot_in_rows = _hot_keys(rows, key_hash)
-    hot_in_lookup = _hot_keys(lookup, key_hash) if many_to_many else None
-    lookup_columns, salts = lookup.columns, []
-    if hot_in_rows is not None:
-        rows = hot_in_rows.deal(rows, spread_by or rows.columns, "_row_salt")
-        lookup = hot_in_rows.copy(lookup, "_row_salt")
-        salts.append("_row_salt")
-    if hot_in_lookup is not None:
-        lookup = hot_in_lookup.deal(lookup, lookup_columns, "_lookup_salt")
-        rows = hot_in_lookup.copy(rows, "_lookup_salt")
-        salts.append("_lookup_salt")
-    return rows.join(lookup, keys + salts, how).drop(*salts)
+    hot = _hot_keys(_key_counts(rows, lookup if many_to_many else None, key_hash))
+    if hot is None:
+        return rows.join(lookup, keys, how)
+
+    def salted(side: DataFrame, dealt: str, copied: str, columns: Sequence[str]) -> DataFrame:
+        # Hashing the input partition along with the row also spreads exact copies. Unlike a
+        # random number, the salt is the same when a task is retried.
+        row_hash = F.xxhash64(F.spark_partition_id(), *columns)
+        return (
+            side.join(F.broadcast(hot), key_hash == F.col("_key"), "left")
+            .withColumn(dealt, shard_of(row_hash, F.coalesce(dealt, F.lit(1))))
+            .withColumn(copied, every_shard(F.coalesce(copied, F.lit(1))))
+            .drop("_key")
+        )
+
+    left = salted(rows, _ROW_SALT, _LOOKUP_SALT, spread_by or rows.columns)
+    right = salted(lookup, _LOOKUP_SALT, _ROW_SALT, lookup.columns if many_to_many else [])
+    return left.join(right, [*keys, _ROW_SALT, _LOOKUP_SALT], how).drop(_ROW_SALT, _LOOKUP_SALT)
 
 
 def with_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
@@ -72,40 +81,37 @@ def with_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) ->
     return balanced_join(rows, rows.groupBy(*keys).agg(F.sum(amount).alias(name)), keys)
 
 
-class _HotKeys:
-    """The hashes of the hot keys, each with the number of salts among which it is divided."""
-
-    def __init__(self, table: DataFrame, key_hash: Column):
-        self._table = table
-        self._key_hash = key_hash
-        self._salts = F.coalesce("_salts", F.lit(1)).cast("int")
+def _key_counts(rows: DataFrame, lookup: DataFrame | None, key_hash: Column) -> DataFrame:
+    """Per hashed ``_key``: its ``rows``, and its ``partners``, taken as one without a lookup."""
+    keys = rows.select(key_hash.alias("_key"), F.lit(True).alias("is_row"))
+    if lookup is not None:
+        keys = keys.union(lookup.select(key_hash, F.lit(False)))
+    # A key without a match still has to be shuffled, so neither side counts as less than one.
+    return keys.groupBy("_key").agg(
+        F.greatest(F.count_if("is_row"), F.lit(1.0)).alias("rows"),
+        F.greatest(F.count_if(~F.col("is_row")), F.lit(1.0)).alias("partners"),
+    )
 
-    def deal(self, rows: DataFrame, spread_by: Sequence[str], salt: str) -> DataFrame:
-        """Give each row one of its key's salts.
 
-        Hashing the input partition along with the row also spreads exact copies. Unlike a random
-        number, the salt is the same when a task is retried.
-        """
-        row_hash = F.xxhash64(F.spark_partition_id(), *spread_by)
-        return self._salted(rows, salt, F.pmod(row_hash, self._salts).cast("int"))
+def _hot_keys(counts: DataFrame) -> DataFrame | None:
+    """The keys that give more pairs than one piece holds, with each side's number of salts.
 
-    def copy(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Repeat each row under every salt of its key."""
-        return self._salted(rows, salt, every_shard(self._salts))
-
-    def _salted(self, rows: DataFrame, salt: str, value: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(self._table), self._key_hash == F.col("_hot_key"), "left")
-        return marked.withColumn(salt, value).drop(*self._table.columns)
-
-
-def _hot_keys(rows: DataFrame, key_hash: Column) -> _HotKeys | None:
-    """The keys with more rows than one piece holds. There are fewer of them than pieces."""
-    spark = rows.sparkSession
-    counts = rows.groupBy(key_hash.alias("_hot_key")).count()
-    pieces = _PIECES_PER_TASK * shuffle_tasks(spark)
-    rows_per_piece = F.greatest(counts.agg(F.sum("count")).scalar() / pieces, F.lit(1.0))
-    salts = F.ceil(F.col("count") / rows_per_piece).alias("_salts")
-    hot = [row.asDict() for row in counts.select("_hot_key", salts).where("_salts > 1").collect()]
-    if not hot:
-        return None
-    return _HotKeys(spark.createDataFrame(pyarrow.Table.from_pylist(hot)), key_hash)
+    There are fewer such keys than pieces, which bounds what is collected and broadcast. A key's
+    pieces form a grid with the proportions of its two sides, as that copies the fewest rows.
+    """
+    spark = counts.sparkSession
+    pairs = F.col("rows") * F.col("partners")
+    piece = counts.agg(F.sum(pairs)).scalar() / (_PIECES_PER_TASK * shuffle_tasks(spark))
+    pieces = F.col("pieces")
+    across = F.least(F.greatest(F.floor(F.sqrt(pieces * pairs) / F.col("rows")), F.lit(1)), pieces)
+    hot = (
+        counts.withColumn("pieces", F.ceil(pairs / F.greatest(piece, F.lit(1.0))))
+        .where(pieces > 1)
+        .select(
+            "_key",
+            F.ceil(pieces / across).cast("int").alias(_ROW_SALT),
+            across.cast("int").alias(_LOOKUP_SALT),
+        )
+        .toArrow()
+    )
+    return spark.createDataFrame(hot) if hot.num_rows else None

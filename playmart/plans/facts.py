@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.functions.keys import fingerprint_text, surrogate_id
 from playmart.functions.numbers import narrow_int
-from playmart.operators.frames import fits_broadcast, not_null
+from playmart.operators.frames import fits_broadcast, not_null, rebalanced
 from playmart.operators.joins import balanced_join
 from playmart.operators.ranking import numbered_copies
 from playmart.plans.events import SESSION
@@ -68,7 +68,7 @@ def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     if fits_broadcast(artist_credits(catalog)):
         hours = plays.withColumn("hour", clock.truncate("event_time", clock.HOUR))
-        plays = hours.hint("rebalance", "hour")
+        plays = rebalanced(hours, "hour")
     return songplay(plays, catalog).drop("songplay_id")
 
 

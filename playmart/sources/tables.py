@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.keys import surrogate_id
-from playmart.operators.frames import empty_frame
+from playmart.operators.frames import empty_frame, rebalanced
 from playmart.sources import paths
 
 # The folder name that Spark gives to a null partition value.
@@ -114,7 +114,7 @@ class StoredTable:
         layout = self.layout
         rows = rows.select(*(name for name in layout.schema.names if name != layout.surrogate_key))
         if layout.placement is Placement.BY_SIZE:
-            rows = rows.hint("rebalance", *layout.partition_by)
+            rows = rebalanced(rows, *layout.partition_by)
         elif layout.placement is Placement.BY_RANGE:
             order = dict.fromkeys([*layout.partition_by, *rows.columns])
             rows = rows.repartitionByRange(self.spark.sparkContext.defaultParallelism, *order)

@@ -43,9 +43,9 @@ def count_hourly_plays(plays: DataFrame, root: str) -> DataStreamWriter:
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*group).agg(*(F.sum(n).alias(n) for n in ("plays", "track_seconds")))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, token: str) -> None:
         with staged(batch.groupBy(*group).agg(play_count(), track_seconds()), "batch") as counts:
-            merge_batch(HOURLY_PLAYS.at(batch.sparkSession, root), counts, add_up, batch_id)
+            merge_batch(HOURLY_PLAYS.at(batch.sparkSession, root), counts, add_up, token)
 
     timed = not_null(plays, "ts").select(
         clock.month_start("event_time").alias("month"),
@@ -69,11 +69,11 @@ def chart_trending_songs(
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*group).agg(F.sum("plays").alias("plays"))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, token: str) -> None:
         slots = SLOT_PLAYS.at(batch.sparkSession, root)
         matched = match_tracks(batch, catalog)
         with staged(matched.groupBy(*group).agg(play_count()), "batch") as counts:
-            merge_batch(slots, counts, add_up, batch_id)
+            merge_batch(slots, counts, add_up, token)
             _redraw_charts(TRENDING_SONGS.at(batch.sparkSession, root), slots, counts, size)
 
     timed = not_null(plays, "ts").select(

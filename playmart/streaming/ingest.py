@@ -11,7 +11,7 @@ from playmart.plans.events import record_key, to_plays
 from playmart.schemas import ACTIVITY, BIGINT, DATE, struct_of
 from playmart.sources.scratch import staged
 from playmart.sources.tables import Layout
-from playmart.streaming.sinks import append_unseen, batch_token, for_each_batch
+from playmart.streaming.sinks import append_unseen, for_each_batch
 
 # All copies of a record have the same time, so a batch is compared with its own weeks only.
 UNIQUE_EVENTS = Layout(
@@ -27,7 +27,7 @@ def load_activity(events: DataFrame, catalog: DataFrame, root: str) -> DataStrea
     Each micro-batch is a delivery to the fact, and adds its unseen rows to the two dimensions.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, token: str) -> None:
         spark = batch.sparkSession
         with staged(batch, "batch") as parsed:
             plays = to_plays(parsed)
@@ -35,7 +35,7 @@ def load_activity(events: DataFrame, catalog: DataFrame, root: str) -> DataStrea
                 spark,
                 lambda: append_unseen(star.USERS.at(spark, root), dimensions.users(parsed)),
                 lambda: append_unseen(star.TIME.at(spark, root), dimensions.time(plays)),
-                lambda: load_delivery(plays, catalog, root, batch_token(batch_id)),
+                lambda: load_delivery(plays, catalog, root, token),
             )
 
     return for_each_batch(events.select(*star.EVENT_COLUMNS), root, "load_activity", store)
@@ -47,7 +47,7 @@ def deduplicate(
     """Store each distinct record of a stream of raw activity once, however late a copy comes."""
     time = clock.event_time("ts", source_zone)
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
+    def store(batch: DataFrame, _token: str) -> None:
         records = batch.distinct().withColumns(
             {
                 "record_key": record_key(),

@@ -12,7 +12,7 @@ from playmart.schemas import BIGINT, INT, struct_of
 from playmart.sources.scratch import staged
 from playmart.sources.tables import Layout, StoredTable
 from playmart.sources.updates import Change, update_partitions
-from playmart.streaming.sinks import batch_token, for_each_batch
+from playmart.streaming.sinks import for_each_batch
 
 IDLE_MILLIS = 30 * clock.MINUTE * 1000
 
@@ -37,12 +37,10 @@ LISTENING_SESSIONS = Layout(
 def track_sessions(plays: DataFrame, root: str, idle_millis: int = IDLE_MILLIS) -> DataStreamWriter:
     """Keep one row per run of a user's plays without a pause longer than ``idle_millis``."""
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, token: str) -> None:
         table = LISTENING_SESSIONS.at(batch.sparkSession, root)
         with staged(short_runs(batch, "user_id", "ts", idle_millis), "batch") as runs:
-            update_partitions(
-                table, lambda: _take_in(table, runs, idle_millis), batch_token(batch_id)
-            )
+            update_partitions(table, lambda: _take_in(table, runs, idle_millis), token)
 
     known = not_null(plays, "user_id", "ts").select("user_id", "ts")
     return for_each_batch(known, root, LISTENING_SESSIONS.name, store)

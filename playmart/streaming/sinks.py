@@ -13,11 +13,20 @@ from playmart.sources.updates import Change, update_partitions
 
 
 def for_each_batch(
-    stream: DataFrame, root: str, job: str, store: Callable[[DataFrame, int], None]
+    stream: DataFrame, root: str, job: str, store: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """A writer that calls ``store``, with its checkpoint beside the tables it belongs to."""
-    checkpoint = paths.join(root, "checkpoints", job)
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    """A writer that calls ``store``, with its checkpoint beside the tables it belongs to.
+
+    ``store`` gets each micro-batch with a token that is the same when the batch is replayed. It
+    includes the checkpoint's id, since a new checkpoint numbers its batches from 0 again.
+    """
+
+    def store_with_token(batch: DataFrame, batch_id: int) -> None:
+        checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(batch, f"{checkpoint_id}-{batch_id}")
+
+    writer = stream.writeStream.foreachBatch(store_with_token)
+    return writer.option("checkpointLocation", paths.join(root, "checkpoints", job))
 
 
 def append_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str] | None = None) -> None:
@@ -34,7 +43,7 @@ def append_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str] | None
 
 
 def merge_batch(
-    table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
+    table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], token: str
 ) -> None:
     """Replace the partitions of ``rows`` by ``combine`` of their stored and new rows, once.
 
@@ -45,9 +54,4 @@ def merge_batch(
         stored = table.read_partitions(table.partitions_of(rows))
         return Change(combine(stored.unionByName(rows)))
 
-    update_partitions(table, merge, batch_token(batch_id))
-
-
-def batch_token(batch_id: int) -> str:
-    """The name under which a micro-batch is recorded as stored."""
-    return f"batch-{batch_id}"
+    update_partitions(table, merge, token)

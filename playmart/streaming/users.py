@@ -28,8 +28,8 @@ def upsert_users(events: DataFrame, root: str) -> DataStreamWriter:
         merged = dimensions.merge_user_states(states)
         return merged.withColumn("bucket", hash_bucket("user_id", BUCKETS))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, token: str) -> None:
         with staged(combine(batch), "batch") as users:
-            merge_batch(CURRENT_USERS.at(batch.sparkSession, root), users, combine, batch_id)
+            merge_batch(CURRENT_USERS.at(batch.sparkSession, root), users, combine, token)
 
     return for_each_batch(dimensions.user_states(events), root, CURRENT_USERS.name, store)

@@ -55,9 +55,9 @@ BAD_LINES = [
 ]
 
 
-def tables() -> dict[str, list]:
+def tables(seed: int = 7) -> dict[str, list]:
     """The rows of all five input tables."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     catalog = _with_dirt(draw, [_song(draw) for _ in range(70)])
     updates = [
         row | {"file_date": date(2018, 10, draw.choice([1, 8, 15]))}

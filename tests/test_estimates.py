@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.definitions import load_sql
 from playmart.operators.frames import union_all
 from playmart.quality import profiles
 from playmart.quality import queries as quality
@@ -11,13 +12,6 @@ from playmart.reports import reach
 from tests.builders import at, frame, play_frame, record
 from tests.compare import rows_of, run_sql
 
-KNOWN_EVENTS = """(
-    SELECT *, userId::INT AS user_id, make_timestamp(ts * 1000) + INTERVAL 5 HOUR AS clock
-    FROM activity_log
-    WHERE ts IS NOT NULL AND regexp_full_match(userId, ' *[+-]?[0-9]+ *')
-      AND TRY_CAST(userId AS INT) IS NOT NULL
-)"""
-
 
 @pytest.fixture(params=["empty_data", "awkward_data", "medium_data"])
 def data_dir(request) -> str:
@@ -46,27 +40,19 @@ def test_empty_text_is_a_value_and_null_is_not(spark):
 
 def test_heavy_keys(spark, data_dir):
     reported = {row[:2]: row[2:] for row in rows_of(quality.approx_heavy_keys(spark, data_dir))}
-    for field in quality.KEY_FIELDS:
-        sql = f"SELECT {field}, count(*) FROM activity_log WHERE {field} IS NOT NULL GROUP BY 1"
-        counts = dict(run_sql(data_dir, sql)[1])
-        total = sum(counts.values())
-        for value, count in counts.items():
-            if (field, value) in reported:
-                field_rows, estimate = reported.pop((field, value))
-                assert field_rows == total and count >= 0.005 * total
-                assert abs(estimate - count) <= 0.005 * total
-            else:
-                assert count < 0.01 * total
+    _, exact = run_sql(data_dir, load_sql("playmart.quality", "key_value_counts"))
+    for field, value, total, count in exact:
+        if (field, value) in reported:
+            field_rows, estimate = reported.pop((field, value))
+            assert field_rows == total and count >= 0.005 * total
+            assert abs(estimate - count) <= 0.005 * total
+        else:
+            assert count < 0.01 * total
     assert not reported
 
 
 def test_artist_listeners(spark, data_dir):
-    sql = f"""
-        SELECT artist, coalesce(period, 'all'), count(*), count(DISTINCT user_id)
-        FROM (SELECT *, strftime(clock, '%Y-%m') AS period FROM {KNOWN_EVENTS})
-        WHERE page = 'NextSong' AND artist IS NOT NULL
-        GROUP BY artist, ROLLUP (period)
-    """
+    sql = load_sql("playmart.reports", "exact_artist_listeners")
     exact = sorted(run_sql(data_dir, sql)[1])
     found = sorted(rows_of(reports.approx_artist_listeners(spark, data_dir)))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
@@ -88,14 +74,7 @@ def test_sketches_stay_small_and_count_a_returning_listener_once(spark):
 
 
 def test_session_quantiles(spark, data_dir):
-    sql = f"""
-        SELECT year(start), month(start), list(duration ORDER BY duration)
-        FROM (
-            SELECT min(clock) AS start, max(ts) - min(ts) AS duration FROM {KNOWN_EVENTS}
-            WHERE sessionId IS NOT NULL GROUP BY user_id, sessionId
-        )
-        GROUP BY ALL
-    """
+    sql = load_sql("playmart.reports", "session_durations")
     exact = {(year, month): durations for year, month, durations in run_sql(data_dir, sql)[1]}
     found = rows_of(reports.approx_session_quantiles(spark, data_dir))
     assert len(found) == len(exact)

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.definitions import load_sql
 from playmart.jobs import (
     compaction,
     current_songs,
     deliveries,
     months,
     quarantine,
+    queries,
     refresh,
     rematch,
     sampling,
@@ -33,7 +35,7 @@ from tests.builders import (
     song,
     write_files,
 )
-from tests.compare import assert_same_rows, assert_unique_positive, rows_of
+from tests.compare import assert_same_rows, assert_unique_positive, rows_of, run_sql
 from tests.faults import stopped_after
 
 SONGS = [song(), song(), song(song_id="SO2", artist_id="AR2", artist_name="Bo", year=None)]
@@ -251,3 +253,9 @@ def test_a_sample_holds_whole_histories_whatever_else_the_log_holds(spark, root)
     again = sampling.sample_users(fewer, share=0.1, seed=3).select(F.col("userId").cast("int"))
     assert_same_rows(again, [(user,) for user in chosen if user < 500])
     assert sampling.sample_users(log, share=1, seed=3).count() == len(spellings)
+
+
+def test_sampled_users_keep_their_counts(spark, small_data):
+    sampled = rows_of(queries.sample_listeners(spark, small_data))
+    _, everyone = run_sql(small_data, load_sql("playmart.jobs", "user_activity"))
+    assert set() < set(sampled) < set(everyone)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.dataset import Dataset
+from playmart.definitions import load_sql
 from playmart.models import embeddings, lapse, queries, recommend, scenes, segments
 from playmart.plans.tracks import match_tracks
 from tests.builders import at, play_frame, record
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 NEW_YEAR = at("2019-01-01")
 GENRES = "abc"
@@ -97,6 +98,20 @@ def test_lapse_without_earlier_months_is_an_even_guess(spark):
     assert_same_rows(forecast.risks, [(1, 2, False, 0.5), (2, 1, True, 0.5)])
 
 
+@pytest.mark.parametrize(
+    ("query", "exact_part", "highest"),
+    [
+        (queries.predict_lapse, "december_listeners", 1),
+        (queries.listener_segments, "day_part_shares", 3),
+    ],
+)
+def test_all_but_the_learned_column_is_exact(spark, awkward_data, query, exact_part, highest):
+    rows = rows_of(query(spark, awkward_data))
+    _, expected = run_sql(awkward_data, load_sql("playmart.models", exact_part))
+    assert_same_rows([row[:-1] for row in rows], expected)
+    assert all(0 <= row[-1] <= highest for row in rows)
+
+
 def test_shares_of_the_day(spark):
     hours = ["00:00", "05:59:59", "06:00", "23:59:59"]
     records = [record(ts=at(f"2018-11-01 {hour}")) for hour in hours]

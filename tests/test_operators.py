@@ -62,6 +62,14 @@ def test_an_inner_join_also_spreads_the_lookups_hot_keys(spark, many_tasks):
     assert largest_task_share(balanced) < largest_task_share(plain) / 2.5
 
 
+def test_a_key_is_hot_by_the_pairs_it_gives(spark, many_tasks):
+    key = F.when(F.col("id") < 70, 0).otherwise(F.col("id"))
+    rows = spark.range(10_000).withColumn("key", key)
+    pairs = balanced_join(rows, rows.toDF("other", "key"), "key", many_to_many=True)
+    assert pairs.distinct().count() == pairs.count() == 70 * 70 + 9930
+    assert largest_task_share(pairs) < 0.1
+
+
 @pytest.mark.parametrize("block", [1, 7, 1000])
 def test_timeline_equals_plain_windows(spark, block):
     draw = random.Random(block)

@@ -11,6 +11,7 @@ from playmart.sources import json_files
 from playmart.sources.tables import StoredTable
 from playmart.streaming import counts, ingest, sessions, users
 from playmart.streaming.replay import activity_stream, catch_up
+from playmart.streaming.sinks import for_each_batch
 from tests.builders import at, catalog_frame, log_frame, record, song, write_files
 from tests.compare import assert_same_rows, assert_unique_positive, rows_of
 from tests.faults import stopped_after
@@ -67,6 +68,22 @@ def test_streamed_files_give_the_star_of_a_batch_run(spark, tmp_path, appends_be
     assert_unique_positive([row[0] for row in rows_of(star.SONGPLAY.at(spark, root).read())])
 
 
+def test_tokens_repeat_on_a_replay_but_not_under_another_checkpoint(inbox):
+    tokens = []
+
+    def store(batch, token):
+        batch.count()
+        tokens.append(token)
+        assert len(tokens) > 1, "stopped on purpose"
+
+    job = for_each_batch(inbox.activity, inbox.root, "first", store)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        inbox.deliver(job, record())
+    catch_up(job)
+    catch_up(for_each_batch(inbox.activity, inbox.root, "second", store))
+    assert tokens[0] == tokens[1] != tokens[2]
+
+
 def test_each_record_is_stored_once_with_all_its_fields(spark, inbox):
     distinct = [record(), record(ts=None), record(length=0.0), record(song=""), record(song=None)]
     job = ingest.deduplicate(inbox.activity, inbox.root)

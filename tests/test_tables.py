@@ -66,6 +66,13 @@ def test_a_large_partition_is_written_by_several_tasks(spark, configure, table):
     assert folders.count("year=2000") == 1
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_small_partition_becomes_one_file(spark, configure, table, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
+    table.overwrite(frame(spark, ROWS * 8, COUNTS.schema).repartition(4))
+    assert len(data_files(table.path)) == len(ROWS)
+
+
 def test_an_update_applies_once_per_token_and_touches_only_its_partitions(table):
     before = data_files(table.path)
     for token in ("first", "first", "second"):
