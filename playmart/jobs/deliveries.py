@@ -7,19 +7,24 @@ before that, the next one finds the rows that got through by that name and adds
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.operators.bags import missing_rows
 from playmart.plans import facts, star
 from playmart.plans.events import to_events, to_plays
+from playmart.plans.star import month_partition
 from playmart.schemas import BIGINT, STRING, struct_of
 from playmart.sources.tables import Layout, Placement
+from playmart.sources.updates import Change, finish_update, update_partitions
 
 # The star's fact with one more column, which is null in rows written by a refresh or backfill.
 DELIVERED_SONGPLAY = replace(star.SONGPLAY, schema=struct_of(star.SONGPLAY.schema, delivery=STRING))
 
+# The same table for a rewrite that keeps its ids.
+_COMPACT_SONGPLAY = replace(DELIVERED_SONGPLAY, placement=Placement.BY_SIZE, surrogate_key=None)
+
 # Hidden inside the fact's folder, so that replacing the fact also resets its ledger.
 LEDGER = Layout(
     f"{star.SONGPLAY.name}/_ledger/deliveries",
@@ -41,6 +46,7 @@ def load_delivery(plays: DataFrame, catalog: DataFrame, root: str, delivery: str
     if loaded:
         return False
 
+    finish_compaction(spark, root)
     stored, floor = fact.read_or_empty(), floor or 0
     recent = stored.where(F.col("songplay_id") > floor).union(stored.where(is_this))
     begun, highest = recent.agg(F.bool_or(is_this), F.max("songplay_id")).first()
@@ -68,6 +74,17 @@ def load_monthly_deliveries(
     return loaded
 
 
+def compact_month(spark: SparkSession, root: str, year: int, month: int) -> None:
+    """Merge the files that deliveries left in a month into few large ones, keeping all values."""
+    fact = _COMPACT_SONGPLAY.at(spark, root)
+    update_partitions(fact, lambda: Change(fact.read_partitions([month_partition(year, month)])))
+
+
+def finish_compaction(spark: SparkSession, root: str) -> None:
+    """Complete a stopped ``compact_month``. Every other change to the fact starts with this."""
+    finish_update(_COMPACT_SONGPLAY.at(spark, root))
+
+
 def delivery_summary(fact: DataFrame) -> DataFrame:
     """The rows and users that each delivery added to each month."""
     return fact.groupBy("delivery", "year", "month").agg(

@@ -1,24 +1,46 @@
-"""Work on a single month of the stored songplay fact."""
+"""Check, rebuild and report on single months of the stored songplay fact."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
+from playmart.jobs.deliveries import finish_compaction
+from playmart.operators.frames import union_all
 from playmart.plans import facts, star
 
 
+def stale_months(plays: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
+    """The months that need a backfill: their ``stored_rows`` aren't the ``expected_rows``.
+
+    Only counts are compared, so neither the stored nor the expected fact is read row by row.
+    """
+    fact = star.SONGPLAY.at(plays.sparkSession, root).read_or_empty()
+    stored = fact.groupBy("year", "month").agg(F.count("*").alias("stored_rows"))
+    expected = facts.songplay_sizes(plays, catalog, clock.year_month("event_time"))
+    return (
+        union_all([stored, expected])
+        .groupBy("year", "month")
+        .agg(
+            F.zeroifnull(F.sum("stored_rows")).alias("stored_rows"),
+            F.zeroifnull(F.sum("fact_rows")).alias("expected_rows"),
+        )
+        .where(F.col("stored_rows") != F.col("expected_rows"))
+    )
+
+
 def backfill_month(plays: DataFrame, catalog: DataFrame, root: str, year: int, month: int) -> None:
     """Rebuild one month of the fact from ``plays``; the files of other months aren't touched.
 
     The month's new ids start above those of all other months, so they stay unique.
     """
     fact = star.SONGPLAY.at(plays.sparkSession, root)
+    finish_compaction(fact.spark, root)
     play_year, play_month = clock.year_month("event_time")
     plays = plays.where(
         clock.near_month("ts", year, month) & (play_year == year) & (play_month == month)
     )
     if facts.matched_artists(plays, catalog).isEmpty():
-        fact.clear_partition(f"year={year}/month={month}")
+        fact.clear_partition(star.month_partition(year, month))
         return
     elsewhere = ~(F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month))
     (last_id,) = fact.read().where(elsewhere).agg(F.max("songplay_id")).first()

@@ -12,9 +12,6 @@ from playmart.operators.ranking import numbered, numbered_copies, top_per_group
 from playmart.plans.tracks import match_tracks
 from playmart.sources.scratch import materialize
 
-MAX_TASTES = 16
-MIN_USERS_PER_TASTE = 20
-
 # A taste's chart is smoothed as if this many average listeners belonged to it as well.
 _PRIOR_USERS = 5
 
@@ -44,10 +41,9 @@ def recommend_songs(
     training = listens.where("is_training")
     heard = materialize(training.select("user_id", "song_id").distinct(), "heard")
 
-    users = heard.select("user_id").distinct()
-    tastes = min(max(users.count() // MIN_USERS_PER_TASTE, 1), MAX_TASTES)
-    by_taste = learn_tastes(training.select("user_id", "artist").distinct(), tastes)
-    lists = best_unheard(heard, by_taste.union(users.withColumn("taste", F.lit(_EVERYONE))), size)
+    by_taste = learn_tastes(training.select("user_id", "artist").distinct())
+    as_one = by_taste.withColumn("taste", F.lit(_EVERYONE))
+    lists = best_unheard(heard, by_taste.union(as_one), size)
 
     is_model = F.col("taste") != _EVERYONE
     later = listens.where(~F.col("is_training")).select("user_id", "song_id").distinct()

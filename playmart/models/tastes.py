@@ -1,5 +1,7 @@
 """Group listeners by taste: a mixture model over the artists that each has heard."""
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,23 +9,29 @@ from playmart.functions.keys import hash_bucket
 from playmart.operators.joins import balanced_join
 from playmart.sources.scratch import materialize
 
-ITERATIONS = 5
+MAX_TASTES = 16
+MIN_USERS_PER_TASTE = 20
+MIN_ITERATIONS = 5
 
 # The weight, relative to an average taste's own data, with which it is pulled to the mainstream.
 _SMOOTHING = 0.2
 
 
-def learn_tastes(fans: DataFrame, tastes: int, iterations: int = ITERATIONS) -> DataFrame:
-    """A ``taste`` from 0 to ``tastes`` - 1 for each user, from distinct (user_id, artist).
+def learn_tastes(fans: DataFrame, max_tastes: int = MAX_TASTES) -> DataFrame:
+    """A ``taste``, numbered from 0, for each user of the distinct (user_id, artist) rows.
 
     A taste is a distribution over artists. Starting from an arbitrary grouping, each iteration
-    estimates those distributions and moves every user to the one that explains them best.
+    estimates those distributions and moves every user to the one that explains them best. Large
+    arbitrary groups are more alike than small ones, so they get more iterations to part ways.
     """
     fans = materialize(fans, "fans")
     users = fans.groupBy("user_id").agg(F.count("*").alias("artists"))
+    population = users.count()
+    tastes = min(max(population // MIN_USERS_PER_TASTE, 1), max_tastes)
     users = users.withColumn("taste", hash_bucket("user_id", tastes))
-    for _ in range(iterations if tastes > 1 else 0):
-        users = materialize(_reassign(users, _evidence(fans, users, tastes), tastes), "tastes")
+    if tastes > 1:
+        for _ in range(max(int(log(population, 4)), MIN_ITERATIONS)):
+            users = materialize(_reassign(users, _evidence(fans, users, tastes), tastes), "tastes")
     return users.select("user_id", "taste")
 
 

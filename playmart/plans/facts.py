@@ -5,10 +5,12 @@ every catalog record of its artist, and none if the artist is unlisted: its rows
 of plays. ``plays_by_track`` is the fact with exactly one row per play.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import clock
+from playmart.functions import ColumnOrName, clock
 from playmart.functions.keys import fingerprint_text, surrogate_id
 from playmart.functions.numbers import narrow_int
 from playmart.operators.frames import fits_broadcast, not_null, rebalanced
@@ -72,6 +74,19 @@ def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return songplay(plays, catalog).drop("songplay_id")
 
 
+def songplay_sizes(
+    plays: DataFrame,
+    catalog: DataFrame,
+    play_keys: Sequence[ColumnOrName] = (),
+    catalog_keys: Sequence[str] = (),
+) -> DataFrame:
+    """The ``fact_rows`` per artist name and further keys, by multiplying counts, not rows."""
+    played = plays.groupBy("artist", *play_keys).agg(F.count("*").alias("plays"))
+    listed = artist_credits(catalog).groupBy("artist", *catalog_keys).count()
+    pairs = balanced_join(played, listed, "artist", many_to_many=bool(catalog_keys))
+    return pairs.withColumn("fact_rows", F.col("plays") * F.col("count")).drop("plays", "count")
+
+
 def plays_by_track(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play with the song really played, or null ids if the catalog lacks it.
 

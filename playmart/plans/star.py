@@ -65,6 +65,11 @@ EVENT_COLUMNS = (
 )
 
 
+def month_partition(year: int, month: int) -> str:
+    """The name of a month's partition in ``time`` and ``songplay``."""
+    return f"year={year}/month={month}"
+
+
 class Star(NamedTuple):
     """Four dimensions around the songplay fact."""
 

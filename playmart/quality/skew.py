@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.operators.frames import not_null, union_all
-from playmart.operators.joins import balanced_join
 from playmart.plans import dimensions
-from playmart.plans.facts import artist_credits
+from playmart.plans.facts import artist_credits, songplay_sizes
 
 
 def partition_skew(
@@ -38,24 +37,16 @@ def partition_skew(
 
 def star_partition_skew(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The star's layouts beside the obvious alternatives: songs by year, the fact by artist."""
-    songs, credits = dimensions.songs(catalog), artist_credits(catalog)
-    month = clock.year_month("event_time")
+    songs, month = dimensions.songs(catalog), clock.year_month("event_time")
     seconds = plays.select("event_time").distinct().select(*month)
-    named = not_null(plays, "artist").select("artist", *month)
-
-    def fact_rows(play_keys: Sequence[str], catalog_keys: Sequence[str]) -> DataFrame:
-        played = named.groupBy("artist", *play_keys).agg(F.count("*").alias("plays"))
-        listed = credits.groupBy("artist", *catalog_keys).agg(F.count("*").alias("records"))
-        pairs = balanced_join(played, listed, "artist", many_to_many=bool(catalog_keys))
-        return pairs.withColumn("fact_rows", F.col("plays") * F.col("records"))
-
-    by_month = ("year", "month")
+    fact_by_month = songplay_sizes(plays, catalog, play_keys=month)
+    fact_by_artist = songplay_sizes(plays, catalog, catalog_keys=["artist_id"])
     profiles = [
-        ("songs", partition_skew(songs, ("year", "artist_id"))),
-        ("songs", partition_skew(songs, ("year",))),
-        ("time", partition_skew(seconds, by_month)),
-        ("songplay", partition_skew(fact_rows(by_month, ()), by_month, "fact_rows")),
-        ("songplay", partition_skew(fact_rows((), ("artist_id",)), ("artist_id",), "fact_rows")),
+        ("songs", partition_skew(songs, ["year", "artist_id"])),
+        ("songs", partition_skew(songs, ["year"])),
+        ("time", partition_skew(seconds, ["year", "month"])),
+        ("songplay", partition_skew(fact_by_month, ["year", "month"], "fact_rows")),
+        ("songplay", partition_skew(fact_by_artist, ["artist_id"], "fact_rows")),
     ]
     return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles)
 

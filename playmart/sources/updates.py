@@ -49,6 +49,11 @@ def update_partitions(
     stage.publish()
 
 
+def finish_update(table: StoredTable) -> None:
+    """Complete an interrupted update, which would otherwise later undo other changes."""
+    _Stage(table).publish()
+
+
 class _Stage:
     """The staging folder. Its note is named ``_pending`` until the rows are in the table."""
 

@@ -22,6 +22,7 @@ from playmart.jobs import (
 )
 from playmart.plans import facts, star
 from playmart.plans.events import to_events
+from playmart.sources.paths import HadoopPath
 from playmart.sources.tables import StoredTable
 from tests.builders import (
     at,
@@ -153,6 +154,30 @@ def test_a_half_committed_delivery_is_completed(spark, root, catalog):
     assert_fact_holds(spark, root, OCTOBER + NOVEMBER * 2, catalog)
 
 
+def test_a_stopped_compaction_keeps_ids_and_never_undoes_a_later_delivery(spark, root, catalog):
+    fact, plays = deliveries.DELIVERED_SONGPLAY.at(spark, root), play_frame(spark, NOVEMBER)
+    for name in "ab":
+        deliveries.load_delivery(plays, catalog, root, name)
+    before = rows_of(fact.read())
+    with stopped_after(HadoopPath, "rename"):
+        deliveries.compact_month(spark, root, 2018, 11)
+    deliveries.load_delivery(plays, catalog, root, "c")
+    deliveries.compact_month(spark, root, 2018, 11)
+
+    assert len(data_files(fact.path)) == 1
+    assert_same_rows(fact.read().where("delivery != 'c'"), before)
+    assert_fact_holds(spark, root, NOVEMBER * 3, catalog)
+
+
+def test_stale_months_are_those_whose_counts_differ(spark, root, catalog):
+    fact = star.SONGPLAY.at(spark, root)
+    fact.overwrite(facts.songplay_rows(play_frame(spark, OCTOBER), catalog))
+    whole_log = play_frame(spark, [*OCTOBER, *NOVEMBER, record(ts=None), record(artist="Nobody")])
+    assert_same_rows(
+        months.stale_months(whole_log, catalog, root), [(2018, 11, 0, 3), (None, None, 2, 4)]
+    )
+
+
 def test_a_backfill_replaces_one_month_only(spark, root, catalog):
     fact = star.SONGPLAY.at(spark, root)
     fact.overwrite(facts.songplay_rows(play_frame(spark, OCTOBER + NOVEMBER[:1]), catalog))
