@@ -39,11 +39,7 @@ def validate_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("typed", json.parse_line("raw_line", schema))
         .withColumn("text", json.parse_line("raw_line", as_text))
     )
-    fields = parsed.select(
-        *lines.columns,
-        json.record_of("text").alias("text"),
-        *json.typed_fields("raw_line", "typed", schema),
-    )
+    fields = parsed.select(*lines.columns, "text", *json.typed_fields("raw_line", "typed", schema))
     lost = [
         F.when(F.col(name).isNull() & F.col("text")[name].isNotNull(), name)
         for name in sorted(schema.names)

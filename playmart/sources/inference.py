@@ -33,12 +33,11 @@ def field_counts(lines: DataFrame) -> DataFrame:
 
     A field that a line repeats counts with its first value.
     """
-    parsed = lines.withColumn("envelope", json.parse_untyped("raw_line"))
-    record = json.record_of("envelope")
-    fields = parsed.select("*", F.posexplode(record).alias("index", "field_name", "value"))
+    parsed = lines.withColumn("record", json.parse_untyped("raw_line"))
+    fields = parsed.select("*", F.posexplode("record").alias("index", "field_name", "value"))
     kind = json.variant_type("raw_line", "field_name", "value").alias("kind")
     return (
-        fields.where(F.array_position(F.map_keys(record), F.col("field_name")) > F.col("index"))
+        fields.where(F.array_position(F.map_keys("record"), F.col("field_name")) > F.col("index"))
         .groupBy("file_path", "field_name", kind)
         .count()
         .groupBy("file_path", "field_name", json.json_type("kind").alias("json_type"))
@@ -76,6 +75,4 @@ def read_inferred(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     if len(fields) > MAX_COLUMNS:
         raise ValueError(f"the files have more than {MAX_COLUMNS} fields; declare a schema")
     schema = struct_of(**{name: _COLUMN_TYPES[kind] for name, kind, _ in fields})
-    envelope = json.parse_line("raw_line", schema).alias("envelope")
-    parsed = lines.select(envelope)
-    return parsed.select(json.record_of("envelope").alias("record")).select("record.*")
+    return lines.select(json.parse_line("raw_line", schema).alias("record")).select("record.*")

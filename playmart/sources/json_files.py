@@ -3,7 +3,7 @@
 Files are picked by a pattern below an input root. A pattern that ends in ``.json`` is a glob
 over whole file paths, such as ``log-data/2018/11/*.json``. Any other pattern names folders and
 takes every ``.json`` file below them, at any depth. Other files, such as abandoned
-``.json.tmp`` uploads, are never opened.
+``.json.tmp`` uploads, are never opened, and Spark skips names that start with ``_`` or ``.``.
 """
 
 import posixpath
@@ -76,12 +76,12 @@ def parse_records(lines: DataFrame, schema: StructType, fail_fast: bool = False)
     JSON source can't promise this count, as it unrolls a line that holds an array.
     """
     carried = [name for name in lines.columns if name != "raw_line"]
-    parsed = lines.withColumn("envelope", json.parse_line("raw_line", schema))
+    parsed = lines.withColumn("record", json.parse_line("raw_line", schema))
     if fail_fast:
         complaint = F.concat(F.lit("not a JSON object: "), "raw_line")
-        check = F.assert_true(json.record_of("envelope").isNotNull(), complaint)
+        check = F.assert_true(F.isnotnull("record"), complaint)
         parsed = parsed.where(check.isNull())
-    return parsed.select(*carried, *json.typed_fields("raw_line", "envelope", schema))
+    return parsed.select(*carried, *json.typed_fields("raw_line", "record", schema))
 
 
 def _selection(root: str, pattern: str) -> tuple[str, dict[str, str]]:

@@ -51,6 +51,15 @@ def test_heavy_keys(spark, data_dir):
     assert not reported
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_heavy_key_is_not_crowded_out_by_later_rare_ones(spark, partitions):
+    row = F.col("id")
+    key = F.when(row < 1000, "early").when(row > 99_500, "late").otherwise(row.cast("string"))
+    table = spark.range(0, 100_000, 1, partitions).select(key.alias("key"))
+    ((_, value, field_rows, estimate),) = rows_of(profiles.heavy_keys(table, ["key"]))
+    assert (value, field_rows) == ("early", 100_000) and abs(estimate - 1000) <= 250
+
+
 def test_artist_listeners(spark, data_dir):
     sql = load_sql("playmart.reports", "exact_artist_listeners")
     exact = sorted(run_sql(data_dir, sql)[1])

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from playmart.dataset import Dataset
 from playmart.definitions import load_sql
+from playmart.functions.keys import hash_fraction
 from playmart.models import embeddings, lapse, queries, recommend, scenes, segments
+from playmart.plans.sessions import successions
 from playmart.plans.tracks import match_tracks
 from tests.builders import at, play_frame, record
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -145,6 +147,22 @@ def test_radio_stations_keep_to_planted_genres(genre_plays):
     assert all(row[0] != row[3] and row[0][0] == row[3][0] for row in stations)
 
 
+def test_vectors_foresee_the_next_track_of_held_out_sessions(spark, small_data):
+    plays = Dataset(spark, small_data).plays
+    held_out = hash_fraction(0, "session_id") < 0.2
+    learned = rows_of(embeddings.track_vectors(plays.where(~held_out)))
+    index = {(artist, song): number for number, (_, artist, song, _) in enumerate(learned)}
+    vectors = np.array([vector for *_, vector in learned])
+    steps = successions(plays.where(held_out), "artist", "song").where("next.song != song")
+    ranks = []
+    for step in rows_of(steps.select("artist", "song", "next.artist", "next.song").toDF(*"abcd")):
+        if step[:2] in index and step[2:] in index:
+            cosines = vectors @ vectors[index[step[:2]]]
+            ranks.append((cosines > cosines[index[step[2:]]]).mean())
+    # Guessing would rank the real next track behind half of all tracks.
+    assert len(ranks) > 1000 and np.mean(ranks) < 0.2
+
+
 @pytest.mark.parametrize(
     "query",
     [

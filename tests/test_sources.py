@@ -1,5 +1,6 @@
 """JSON files, line archives, schema inference and scratch space."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -32,6 +33,26 @@ def test_each_non_blank_line_is_one_record(spark, tmp_path):
     assert_same_rows(records.select("song_id", "title", "year", "duration"), expected.values())
 
 
+def test_a_damaged_line_gives_values_only_if_it_is_still_json(spark):
+    # Every way to cut or mangle one character of a made-up line.
+    line = '{"year":1,"title":"a\\u00e9\\"b","x":{"y":[1,null]},"song_id":[true],"duration":2.5}'
+    damaged = {line[:end] for end in range(1, len(line))}
+    for index in range(len(line)):
+        for typo in ["", *'{}[]",:\\x0\t']:
+            damaged |= {line[:index] + typo + line[index + skip :] for skip in (0, 1)}
+
+    def is_json(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    lines = frame(spark, [(text, text) for text in damaged], "text string, raw_line string")
+    records = json_files.parse_records(lines, schemas.CATALOG)
+    with_values = records.dropna(how="all", subset=schemas.CATALOG.names).select("text")
+    assert_same_rows(with_values, [(text,) for text in damaged if is_json(text)])
+
+
 def test_fail_fast_names_the_malformed_line(spark, tmp_path):
     root = write_files(tmp_path, {"song-data/1.json": [song(), "upload interrupted"]})
     with pytest.raises(PySparkException, match="upload interrupted"):

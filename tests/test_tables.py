@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.schemas import BIGINT, STRING, struct_of
 from playmart.sources.paths import HadoopPath
-from playmart.sources.tables import Layout, StoredTable
+from playmart.sources.tables import Layout, Placement, StoredTable
 from playmart.sources.updates import Change, update_partitions
 from tests.builders import data_files, frame
 from tests.compare import assert_same_rows
@@ -36,6 +36,15 @@ def test_partition_columns_keep_their_place_and_type(table):
     assert_same_rows(table.read(), ROWS)
 
 
+def test_odd_text_survives_as_a_partition_value(spark, tmp_path):
+    names = ["007", "1.0", "1e3", "2018-11-01", "null", " a ", "a%20b", "a/b=c", "*?[x]", "é", ".."]
+    rows = [(1999, name, 1) for name in names]
+    layout = Layout("names", COUNTS.schema, ("year", "name"), Placement.BY_RANGE)
+    table = layout.at(spark, str(tmp_path))
+    table.overwrite(frame(spark, [*rows, (1999, "", 1)], COUNTS.schema))
+    assert_same_rows(table.read(), [*rows, (1999, None, 1)])
+
+
 def test_partitions_are_named_like_their_folders(table):
     names = table.partitions_of(table.read())
     assert names == sorted(Path(file).parent.name for file in data_files(table.path))
