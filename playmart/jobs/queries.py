@@ -48,7 +48,10 @@ def load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts of the stored star after a full refresh."""
+    """The row counts of the stored star after a full refresh.
+
+    This is the main job, from JSON files to all five tables; the counts are its receipt.
+    """
     input_root = Dataset(spark, data_dir).land_files(CATALOG_TREE, ACTIVITY_TREE)
     root = scratch_folder(spark, "star")
     refresh.full_refresh(spark, input_root, root, _BOTH_TREES)
@@ -61,7 +64,10 @@ def refresh_selected_files(
     catalog_pattern: str = TRIAL_CATALOG_FILES,
     activity_pattern: str = TRIAL_ACTIVITY_FILES,
 ) -> DataFrame:
-    """The records read and the rows stored by a refresh from the files that two patterns pick."""
+    """The records read and the rows stored by a refresh from the files that two patterns pick.
+
+    A run on one folder of each input tries out the whole job at a fraction of its cost.
+    """
     input_root = Dataset(spark, data_dir).land_files(CATALOG_TREE, ACTIVITY_TREE)
     root = scratch_folder(spark, "star")
     catalog_files = f"{CATALOG_TREE}/{catalog_pattern}"
@@ -78,7 +84,10 @@ def refresh_selected_files(
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quarantine of both trees of JSON files."""
+    """The stored quarantine of both trees of JSON files.
+
+    A load turns bad values into nulls silently. This keeps the lines, so they can be traced.
+    """
     data, root = Dataset(spark, data_dir), scratch_folder(spark, "validated")
     trees = {
         ACTIVITY_TREE: (data.activity_lines, schemas.ACTIVITY),
@@ -91,7 +100,10 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each monthly delivery added to each month of the stored fact."""
+    """What each monthly delivery added to each month of the stored fact.
+
+    Loading a delivery costs only its own rows, where a refresh would redo the whole history.
+    """
     data, root = Dataset(spark, data_dir), scratch_folder(spark, "star")
     deliveries.load_monthly_deliveries(data.activity_log, data.catalog, root)
     fact = deliveries.DELIVERED_SONGPLAY.at(spark, root)
@@ -101,7 +113,10 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_month(
     spark: SparkSession, data_dir: str, year: int = 2018, month: int = 11
 ) -> DataFrame:
-    """The rows of each partition as stored at the end of a month, and after its backfill."""
+    """The rows of each partition as stored at the end of a month, and after its backfill.
+
+    Plays arrive weeks late, and a backfill takes them in at the price of one month's rewrite.
+    """
     data, root = Dataset(spark, data_dir), scratch_folder(spark, "star")
     fact = star.SONGPLAY.at(spark, root)
 
@@ -120,14 +135,20 @@ def backfill_month(
 def stored_month_report(
     spark: SparkSession, data_dir: str, year: int = 2018, month: int = 11
 ) -> DataFrame:
-    """One month's fact rows, songs and users per artist and level, from the stored fact."""
+    """One month's fact rows, songs and users per artist and level, from the stored fact.
+
+    The partition layout lets it skip every other month's files.
+    """
     data, root = Dataset(spark, data_dir), scratch_folder(spark, "star")
     star.SONGPLAY.at(spark, root).overwrite(facts.songplay_rows(data.plays, data.catalog))
     return months.month_report(spark, root, year, month)
 
 
 def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored current songs after all later deliveries were merged in."""
+    """The stored current songs after all later deliveries were merged in.
+
+    Each song is marked by whether the deliveries added it, corrected it or left it alone.
+    """
     data, root = Dataset(spark, data_dir), scratch_folder(spark, "star")
     current_songs.store_songs(data.catalog, root)
     current_songs.upsert_songs(data.catalog_updates, root)
@@ -135,7 +156,10 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rematch_late_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored plays that later catalog deliveries gave a song, per month and song."""
+    """The stored plays that later catalog deliveries gave a song, per month and song.
+
+    New releases are played before the catalog lists them, and would otherwise stay unmatched.
+    """
     data, root = Dataset(spark, data_dir), scratch_folder(spark, "star")
     rematch.store_plays(data.plays, data.catalog, root)
     rematch.rematch(data.catalog_updates, root)
@@ -143,7 +167,10 @@ def rematch_late_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Folders before and files after the compaction of the stored songs, per year."""
+    """Folders before and files after the compaction of the stored songs, per year.
+
+    A folder per year and artist holds a song or two, which makes every later read slow.
+    """
     input_root = Dataset(spark, data_dir).land_files(CATALOG_TREE)
     root = scratch_folder(spark, "star")
     refresh.load_catalog(spark, input_root, root, _BOTH_TREES)
@@ -153,7 +180,10 @@ def compact_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_listeners(
     spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """The events and plays of each user in a stored sample of users."""
+    """The events and plays of each user in a stored sample of users.
+
+    Sampling users rather than rows keeps sessions and histories intact for trial runs.
+    """
     log, root = Dataset(spark, data_dir).activity_log, scratch_folder(spark, "sample")
     sample = to_events(sampling.store_sample(log, root, share, seed).read())
     return sample.groupBy("user_id").agg(

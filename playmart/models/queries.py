@@ -44,17 +44,26 @@ def lapse_model_quality(spark: SparkSession, data_dir: str, year: int = 2018) ->
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of listeners by time of day."""
+    """Four segments of listeners by time of day.
+
+    A segment tells when its users can best be reached.
+    """
     return segments.listener_segments(Dataset(spark, data_dir).plays)
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's scene, named after its most played member."""
+    """Each artist's scene, named after its most played member.
+
+    Scenes stand in for genres, which the catalog lacks.
+    """
     return scenes.artist_communities(Dataset(spark, data_dir).plays)
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each track's ten nearest neighbours by learned vector."""
+    """Each track's ten nearest neighbours by learned vector.
+
+    A list serves as the radio station of its track.
+    """
     return embeddings.radio_stations(embeddings.track_vectors(Dataset(spark, data_dir).plays))
 
 

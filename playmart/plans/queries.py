@@ -11,17 +11,26 @@ from playmart.plans.tracks import TRACK
 
 
 def normalize_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole log with the star's names, 32-bit numbers and event time."""
+    """The whole log with the star's names, 32-bit numbers and event time.
+
+    Ids and numbers that don't fit become null instead of wrapping around or failing the job.
+    """
     return events.normalize(Dataset(spark, data_dir).events)
 
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs dimension."""
+    """The songs dimension.
+
+    Exact repeats collapse, while records that disagree about a song all stay visible.
+    """
     return dimensions.songs(Dataset(spark, data_dir).catalog)
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists dimension."""
+    """The artists dimension.
+
+    An id with several names or places keeps a row for each; see ``dim_artists_resolved``.
+    """
     return dimensions.artists(Dataset(spark, data_dir).catalog)
 
 
@@ -31,7 +40,10 @@ def dim_artists_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users dimension."""
+    """The users dimension.
+
+    It is taken from all pages, and a change of name or level gives a user another row.
+    """
     return dimensions.users(Dataset(spark, data_dir).events)
 
 
@@ -41,28 +53,43 @@ def dim_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's free and paid periods."""
+    """Each user's free and paid periods.
+
+    The users dimension shows that a level changed; this shows when.
+    """
     return history.level_history(Dataset(spark, data_dir).events)
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension."""
+    """The time dimension.
+
+    It has every second with a play, also of tracks that the catalog lacks.
+    """
     return dimensions.time(Dataset(spark, data_dir).plays)
 
 
 def dim_time_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension with a timestamp key and numeric fields."""
+    """The time dimension with a timestamp key and numeric fields.
+
+    ``start_time`` alone has no date, so only this form lets a play find exactly one row.
+    """
     return dimensions.keyed_time(Dataset(spark, data_dir).plays)
 
 
 def fact_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songplay fact: each play with every catalog record of its artist."""
+    """The songplay fact: each play with every catalog record of its artist.
+
+    Its ``song_id`` is a song by the artist, not necessarily the one that was played.
+    """
     data = Dataset(spark, data_dir)
     return facts.songplay(data.plays, data.catalog)
 
 
 def fact_plays_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact with one row per play, tied to the track that was played."""
+    """The fact with one row per play, tied to the track that was played.
+
+    Use it wherever rows are counted as plays. Plays of unlisted tracks stay, with null ids.
+    """
     data = Dataset(spark, data_dir)
     return facts.plays_by_track(data.plays, data.catalog).drop(*TRACK)
 
@@ -74,7 +101,10 @@ def fact_plays_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stable_fact_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songplay rows under keys that survive reruns and added data."""
+    """The songplay rows under keys that survive reruns and added data.
+
+    Other systems can store such a key, which they can't do with ``songplay_id``.
+    """
     data = Dataset(spark, data_dir)
     return facts.stable_keys(data.plays, data.catalog)
 

@@ -17,7 +17,10 @@ KEY_FIELDS = ("artist", "userId", "location")
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema that each tree of JSON files implies."""
+    """The schema that each tree of JSON files implies.
+
+    Set beside the declared schemas, it shows unknown fields and fields with mixed types.
+    """
     data = Dataset(spark, data_dir)
     archives = {ACTIVITY_TREE: data.activity_lines, CATALOG_TREE: data.catalog_lines}
     inferred = {tree: infer_schema(json_lines(rows)) for tree, rows in archives.items()}
@@ -25,7 +28,10 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types in each folder of log files."""
+    """The fields and JSON types in each folder of log files.
+
+    It tells from which file on the app began to send a new field or another type.
+    """
     lines = json_lines(Dataset(spark, data_dir).activity_lines)
     return drift.schema_drift(lines, declared=schemas.ACTIVITY.names)
 
@@ -37,12 +43,18 @@ def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and the commonest value's weight for every raw column."""
+    """Nulls, distinct values and the commonest value's weight for every raw column.
+
+    A heavy commonest value warns that a join or grouping on the column will be skewed.
+    """
     return _profile_inputs(Dataset(spark, data_dir), profiles.column_profile)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the distinct values of every raw column."""
+    """An estimate of the distinct values of every raw column.
+
+    It needs no shuffle of the data, which makes it a cheap first test of a partition column.
+    """
     return _profile_inputs(Dataset(spark, data_dir), profiles.approx_distinct_profile)
 
 
@@ -52,7 +64,10 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and evenness of the partitions under each candidate layout."""
+    """The number and evenness of the partitions under each candidate layout.
+
+    Too many partitions make tiny files, and uneven ones make stragglers.
+    """
     data = Dataset(spark, data_dir)
     return skew.star_partition_skew(data.plays, data.catalog)
 
@@ -64,7 +79,10 @@ def join_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated keys, orphaned fact rows and lost plays in the star."""
+    """Repeated keys, orphaned fact rows and lost plays in the star.
+
+    Parquet enforces no keys, so nothing else would show these before a report goes wrong.
+    """
     data = Dataset(spark, data_dir)
     return audits.star_integrity(Star.build(data.events, data.catalog), data.plays)
 
@@ -75,7 +93,10 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late and repeated records per day of log files."""
+    """Late and repeated records per day of log files.
+
+    It tells how far back a backfill has to reach, and how much repeats inflate the counts.
+    """
     return audits.delivery_audit(Dataset(spark, data_dir).activity_log)
 
 
@@ -86,12 +107,18 @@ def unmatched_artist_candidates(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def duplicate_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recordings that the catalog lists under two song ids."""
+    """Recordings that the catalog lists under two song ids.
+
+    Such a recording has its plays divided between the ids, or all credited to one.
+    """
     return matching.duplicate_songs(Dataset(spark, data_dir).catalog)
 
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artist ids grouped by the names that tie them together."""
+    """Artist ids grouped by the names that tie them together.
+
+    Within a group, the join on names credits plays to artists who weren't played.
+    """
     return matching.artist_identity_groups(Dataset(spark, data_dir).catalog)
 
 

@@ -8,7 +8,10 @@ from playmart.sources.scratch import scratch_folder
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most played songs."""
+    """The hundred most played songs.
+
+    Plays are matched by track here, since the artist join would credit all songs of an artist.
+    """
     data = Dataset(spark, data_dir)
     return charts.top_songs(data.plays, data.catalog)
 
@@ -19,13 +22,19 @@ def top_artists_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly top 40."""
+    """The weekly top 40.
+
+    Each entry shows last week's position and its weeks on the chart, to tell risers from stayers.
+    """
     data = Dataset(spark, data_dir)
     return charts.weekly_song_chart(data.plays, data.catalog)
 
 
 def top_songs_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listener location's five most played songs."""
+    """Each listener location's five most played songs.
+
+    ``lift`` tells local favourites from songs that are popular everywhere.
+    """
     data = Dataset(spark, data_dir)
     return charts.top_songs_by_location(data.plays, data.catalog)
 
@@ -43,7 +52,10 @@ def plays_by_artist_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unplayed_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog's songs that nobody played."""
+    """The catalog's songs that nobody played.
+
+    Those whose artist is heard otherwise are the likeliest to gain from promotion.
+    """
     data = Dataset(spark, data_dir)
     return catalog.unplayed_songs(data.plays, data.catalog)
 
@@ -64,7 +76,10 @@ def plays_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's peak number of tracks playing at once."""
+    """Each day's peak number of tracks playing at once.
+
+    The peak, not the daily total, decides how much streaming capacity is needed.
+    """
     return traffic.peak_concurrent_plays(Dataset(spark, data_dir).plays)
 
 
@@ -84,7 +99,10 @@ def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly retention of first-time listeners."""
+    """Weekly retention of first-time listeners.
+
+    Following each cohort alone keeps new arrivals from hiding the loss of earlier ones.
+    """
     return listeners.cohort_retention(Dataset(spark, data_dir).plays)
 
 
@@ -94,14 +112,20 @@ def upgrade_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's estimated listeners per month and overall, from stored monthly sketches."""
+    """Each artist's estimated listeners per month and overall, from stored monthly sketches.
+
+    Distinct counts can't be added up, but sketches can be merged without reading the log again.
+    """
     table = reach.LISTENER_SKETCHES.at(spark, scratch_folder(spark, "reach"))
     table.overwrite(reach.monthly_sketches(Dataset(spark, data_dir).plays))
     return reach.artist_listeners(table.read())
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per app session."""
+    """One row per app session.
+
+    It is the base for questions about visits: how long they last, and where they begin and end.
+    """
     return sessions.session_summary(Dataset(spark, data_dir).events)
 
 
@@ -111,12 +135,18 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three tracks that most often follow each track."""
+    """The three tracks that most often follow each track.
+
+    These are the listeners' own answers to what autoplay should choose.
+    """
     return sessions.song_transitions(Dataset(spark, data_dir).plays)
 
 
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each track is skipped."""
+    """How often each track is skipped.
+
+    The log has no skip event, so a skip is inferred from how soon the next play starts.
+    """
     return sessions.song_skip_rates(Dataset(spark, data_dir).plays)
 
 
@@ -126,5 +156,8 @@ def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists ranked by how listening flows to them."""
+    """Artists ranked by how listening flows to them.
+
+    An artist ranks high when listeners move on to them from others who rank high.
+    """
     return sessions.artist_flow_rank(Dataset(spark, data_dir).plays)

@@ -14,13 +14,19 @@ _WHOLE_TREE = ""
 
 
 def scan_catalog_json(spark: SparkSession, data_dir: str, pattern: str = _WHOLE_TREE) -> DataFrame:
-    """The catalog's JSON files as typed records, each with its source file."""
+    """The catalog's JSON files as typed records, each with its source file.
+
+    The declared schema keeps column types the same from load to load, whatever a file holds.
+    """
     records = json_files.read_catalog(spark, _landed(spark, data_dir, CATALOG_TREE), pattern)
     return records.withColumn("file_path", archived_path("file_path"))
 
 
 def scan_activity_json(spark: SparkSession, data_dir: str, pattern: str = _WHOLE_TREE) -> DataFrame:
-    """The log's JSON files as typed records, each with its source file."""
+    """The log's JSON files as typed records, each with its source file.
+
+    A bad line gives a row of nulls, so that one broken upload never holds up a load.
+    """
     records = json_files.read_activity(spark, _landed(spark, data_dir, ACTIVITY_TREE), pattern)
     return records.withColumn("file_path", archived_path("file_path"))
 
@@ -51,7 +57,10 @@ def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension of the plays, read back after it replaced that of all events."""
+    """The time dimension of the plays, read back after it replaced that of all events.
+
+    A table is replaced whole, so no row or partition of the first write shows through.
+    """
     data, table = Dataset(spark, data_dir), star.TIME.at(spark, scratch_folder(spark, "star"))
     table.overwrite(dimensions.time(data.events))
     table.overwrite(dimensions.time(data.plays))

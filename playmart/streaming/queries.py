@@ -15,7 +15,10 @@ from playmart.streaming.replay import DELIVERIES, catch_up, replay
 
 
 def stream_load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored songplay fact after the log's JSON files were streamed in."""
+    """The stored songplay fact after the log's JSON files were streamed in.
+
+    It holds the rows of a batch load, but is current after every batch of files.
+    """
     data, root = Dataset(spark, data_dir), scratch_folder(spark, "star")
     input_root = data.land_files(CATALOG_TREE)
     files = line_archive.unpack(data.activity_lines, paths.join(input_root, ACTIVITY_TREE))
@@ -28,7 +31,10 @@ def stream_load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct records stored from the stream, counted per day and page."""
+    """The distinct records stored from the stream, counted per day and page.
+
+    The app sends records again, at times weeks later, and each copy would count as an event.
+    """
     log, root = Dataset(spark, data_dir).activity_log, scratch_folder(spark, "live")
     replay(log, lambda activity: ingest.deduplicate(activity, root))
     stored = ingest.UNIQUE_EVENTS.at(spark, root).read_or_empty()
