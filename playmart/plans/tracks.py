@@ -29,7 +29,12 @@ def match_tracks(plays: DataFrame, catalog: DataFrame, how: str = "inner") -> Da
 
     An inner match leaves out the plays of unlisted tracks; a left one keeps them with nulls.
     """
-    return balanced_join(plays, track_index(catalog), TRACK, how, spread_by=["ts"])
+    return look_up_tracks(plays, track_index(catalog), how)
+
+
+def look_up_tracks(plays: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to plays the columns of a prepared table with one row per track."""
+    return balanced_join(plays, index, TRACK, how, spread_by=["ts"])
 
 
 def count_by_track(plays: DataFrame, catalog: DataFrame, *periods: Column) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import floor_div
 from playmart.operators.frames import not_null
 from playmart.operators.joins import balanced_join
-from playmart.plans.tracks import TRACK, has_valid_coordinates, track_index, with_track_names
+from playmart.plans.tracks import (
+    TRACK,
+    has_valid_coordinates,
+    look_up_tracks,
+    track_index,
+    with_track_names,
+)
 from playmart.reports.measures import listener_count, play_count
 from playmart.sources.scratch import materialize
 
@@ -25,7 +31,7 @@ def audience_by_release_decade(plays: DataFrame, catalog: DataFrame) -> DataFram
     )
     tracks = balanced_join(track_index(catalog).drop("artist_id"), decades, "song_id", "left")
     return (
-        balanced_join(plays, materialize(tracks, "track-decades"), TRACK, spread_by=["ts"])
+        look_up_tracks(plays, materialize(tracks, "track-decades"))
         .groupBy("decade", "gender", "level")
         .agg(play_count(), F.count_distinct("song_id").alias("songs"), listener_count())
     )

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from playmart.functions import clock
 from playmart.operators.frames import not_null
 from playmart.operators.ranking import top_per_group
-from playmart.plans.tracks import TRACK, match_tracks
+from playmart.plans.tracks import TRACK, look_up_tracks, track_index
 from playmart.reports.charts import chart_order
 from playmart.reports.measures import play_count, track_seconds
 from playmart.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, struct_of
-from playmart.sources.scratch import staged
+from playmart.sources.scratch import materialize, staged
 from playmart.sources.tables import Layout, StoredTable
 from playmart.streaming.sinks import for_each_batch, merge_batch
 
@@ -65,13 +65,14 @@ def chart_trending_songs(
     per slot, which counts a play once rather than in each of its windows.
     """
     group = ("week", "slot_start", "song_id")
+    index = materialize(track_index(catalog), "track-index")
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*group).agg(F.sum("plays").alias("plays"))
 
     def store(batch: DataFrame, token: str) -> None:
         slots = SLOT_PLAYS.at(batch.sparkSession, root)
-        matched = match_tracks(batch, catalog)
+        matched = look_up_tracks(batch, index)
         with staged(matched.groupBy(*group).agg(play_count()), "batch") as counts:
             merge_batch(slots, counts, add_up, token)
             _redraw_charts(TRENDING_SONGS.at(batch.sparkSession, root), slots, counts, size)

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from playmart.plans import dimensions, facts
+from playmart.plans import dimensions, facts, history
 from playmart.plans.events import to_events, to_plays
 from playmart.plans.star import LAYOUTS, Star
 from playmart.quality import audits, profiles, reconcile
@@ -80,6 +80,29 @@ def test_songplay_pairs_a_play_with_every_record_of_its_artist(star):
     assert_unique_positive([row[0] for row in rows_of(star.songplay)])
 
 
+def test_repeated_input_multiplies_the_fact_but_not_the_dimensions(star, events, catalog):
+    repeated = Star.build(events.union(events).repartition(3), catalog.union(catalog))
+    for name in ("songs", "artists", "users", "time"):
+        assert_same_rows(repeated.tables()[name], star.tables()[name])
+    once = rows_of(star.songplay.drop("songplay_id"))
+    assert_same_rows(repeated.songplay.drop("songplay_id"), once * 4)
+    assert_unique_positive([row[0] for row in rows_of(repeated.songplay)])
+
+
+def test_the_keyed_fact_joins_one_to_one_to_its_dimensions(events, catalog):
+    plays, periods = to_plays(events), history.level_history(events)
+    wide = (
+        facts.keyed_plays(plays, catalog, periods)
+        .join(dimensions.keyed_time(plays), "event_time")
+        .join(periods.withColumnRenamed("version", "level_version"), ["user_id", "level_version"])
+        .join(dimensions.resolved_artists(catalog), "artist_id", "left")
+    )
+    assert_same_rows(
+        wide.select("hour", "level", "artist_name"),
+        [(5, "free", "Ann"), (5, "paid", "Bo"), *((hour, "free", None) for hour in (1, 13, 0))],
+    )
+
+
 def test_the_track_fact_has_one_row_per_play(events, catalog):
     fact = facts.plays_by_track(to_plays(events), catalog)
     assert_same_rows(fact.select("song_id"), [("SO1",), ("SO3",), (None,), (None,), (None,)])
