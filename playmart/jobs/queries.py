@@ -1,11 +1,13 @@
 """Named queries that run a batch job into a scratch output root and return what it stored."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.concurrency import run_together
 from playmart.dataset import ACTIVITY_TREE, CATALOG_TREE, Dataset
 from playmart.jobs import (
     compaction,
@@ -93,8 +95,11 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         ACTIVITY_TREE: (data.activity_lines, schemas.ACTIVITY),
         CATALOG_TREE: (data.catalog_lines, schemas.CATALOG),
     }
-    for tree, (archive, schema) in trees.items():
-        quarantine.quarantine(line_archive.json_lines(archive), schema, root, tree)
+    validations = [
+        partial(quarantine.quarantine, line_archive.json_lines(archive), schema, root, tree)
+        for tree, (archive, schema) in trees.items()
+    ]
+    run_together(spark, *validations)
     stored = {tree: quarantine.quarantine_layout(tree).at(spark, root).read() for tree in trees}
     return labelled("dataset", stored)
 

@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.text import filled
 from playmart.operators.bags import row_differences
 from playmart.operators.frames import labelled
 from playmart.plans.star import Star
 
 
 def reconcile_star(expected: Star, stored: Star) -> DataFrame:
-    """Per table, the rows that the stored star lacks and those it shouldn't have.
-
-    ``songplay_id`` is left out, since every build chooses its own.
-    """
+    """Per table, the rows that the stored star lacks and those it shouldn't have."""
     surplus = F.col("surplus")
     totals = [
         F.coalesce(F.sum(F.when(surplus < 0, -surplus)), F.lit(0)).alias("missing_rows"),
         F.coalesce(F.sum(F.when(surplus > 0, surplus)), F.lit(0)).alias("extra_rows"),
     ]
     per_table = {
-        name: row_differences(wanted.drop("songplay_id"), found.drop("songplay_id")).agg(*totals)
-        for name, wanted, found in zip(Star._fields, expected, stored)
+        name: row_differences(wanted, found).agg(*totals)
+        for name, wanted, found in zip(Star._fields, _comparable(expected), _comparable(stored))
     }
     return labelled("table_name", per_table)
+
+
+def _comparable(star: Star) -> Star:
+    """Without what storing changes: the fact's ids, and an empty ``artist_id`` as a folder name."""
+    return star._replace(
+        songs=star.songs.withColumn("artist_id", filled("artist_id")),
+        songplay=star.songplay.drop("songplay_id"),
+    )

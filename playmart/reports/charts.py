@@ -32,7 +32,8 @@ def top_songs(plays: DataFrame, catalog: DataFrame, size: int = 100) -> DataFram
     chart = top_overall(songs, chart_order(), size)
     winning_tracks = materialize(balanced_join(tracks.drop("plays"), chart, "song_id"), "winners")
     heard = balanced_join(plays.select(*TRACK, "user_id"), winning_tracks, TRACK)
-    return heard.groupBy("position", *songs.columns).agg(listener_count())
+    listened = heard.groupBy("position", *songs.columns).agg(listener_count())
+    return listened.orderBy("position")
 
 
 def top_artists_by_month(plays: DataFrame, size: int = 10) -> DataFrame:

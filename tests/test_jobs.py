@@ -50,6 +50,9 @@ FILES = {
 }
 NULL = "__HIVE_DEFAULT_PARTITION__"
 
+# The content of a damaged data file, made up for these tests.
+NOT_PARQUET = ["not Parquet"]
+
 
 @pytest.fixture
 def input_root(tmp_path) -> str:
@@ -78,7 +81,7 @@ def assert_fact_holds(spark, root, records, catalog):
 
 
 def test_a_refresh_after_a_stop_stores_the_whole_star(spark, input_root, root, catalog):
-    write_files(Path(root), {"songplay/year=1990/month=1/half-written.parquet": ["not Parquet"]})
+    write_files(Path(root), {"songplay/year=1990/month=1/half-written.parquet": NOT_PARQUET})
     with stopped_after(StoredTable, "overwrite", call=3):
         refresh.full_refresh(spark, input_root, root)
     refresh.full_refresh(spark, input_root, root)
@@ -194,7 +197,7 @@ def test_a_backfill_replaces_one_month_only(spark, root, catalog):
 def test_a_month_report_opens_no_other_month(spark, root, catalog):
     fact = star.SONGPLAY.at(spark, root)
     fact.overwrite(facts.songplay_rows(play_frame(spark, NOVEMBER), catalog))
-    write_files(Path(root), {"songplay/year=2018/month=10/unreadable.parquet": ["not Parquet"]})
+    write_files(Path(root), {"songplay/year=2018/month=10/unreadable.parquet": NOT_PARQUET})
     assert_same_rows(
         months.month_report(spark, root, 2018, 11),
         [("AR1", "free", 2, 1, 1), ("AR2", "free", 1, 1, 1)],

@@ -54,6 +54,7 @@ def test_a_damaged_line_gives_values_only_if_it_is_still_json(spark):
 
 
 def test_fail_fast_names_the_malformed_line(spark, tmp_path):
+    # The broken line is made up for this test.
     root = write_files(tmp_path, {"song-data/1.json": [song(), "upload interrupted"]})
     with pytest.raises(PySparkException, match="upload interrupted"):
         json_files.read_catalog(spark, root, fail_fast=True).collect()
