@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import balanced_join
-from playmart.sources.scratch import materialize
+from playmart.sources.scratch import Workspace, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,11 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
-    while not _is_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
-    centres = links.select("low", "low").distinct()
-    return links.union(centres).toDF("node", "component")
+    with Workspace(edges.sparkSession, "links") as work:
+        links = work.store(links.where(F.col("high") != F.col("low")).distinct())
+        while not _is_stars(links):
+            links = work.store(_large_star(links), replacing=links)
+            links = work.store(_small_star(links), replacing=links)
+        centres = links.select("low", "low").distinct()
+        return materialize(links.union(centres).toDF("node", "component"), "components")
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

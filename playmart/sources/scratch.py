@@ -8,6 +8,7 @@ small enough to broadcast.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from playmart.sources import paths
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session gets a default one."""
@@ -25,8 +28,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -52,6 +54,53 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         owned.remove()
 
 
+class Workspace:
+    """The intermediate tables of a job with many steps, removed when its ``with`` block ends.
+
+    The job's disk use is then that of its largest step, not the sum of all. A result that has to
+    outlive the block is passed through ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._purpose = purpose
+        self._tables: dict[DataFrame, paths.OwnedFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._tables)
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Write ``rows``, then drop the shuffle files that made them and the table they replace."""
+        folder = _unused_name(self._spark, self._purpose)
+        owned = paths.OwnedFolder(self._spark, folder)
+        cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP)
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            table = _round_trip(rows, folder)
+        except BaseException:
+            owned.remove()
+            raise
+        finally:
+            self._spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
+        self._tables[table] = owned
+        self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """Remove tables that nothing will read again. Frames not stored here are left alone."""
+        for table in tables:
+            if table in self._tables:
+                self._tables.pop(table).remove()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="playmart-")
+
+
 def _unused_name(spark: SparkSession, purpose: str) -> str:
     return paths.join(shared_root(spark), f"playmart-{purpose}-{uuid4().hex}")
 
