@@ -46,6 +46,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def task_count(spark: SparkSession, amount: int | None, per_task: int) -> int:
+    """Enough parts to keep each within ``per_task``, and to give every shuffle task work."""
+    return max(shuffle_tasks(spark), -(-(amount or 0) // per_task))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
