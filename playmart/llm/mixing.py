@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays
+from playmart.llm.columns import restored, stowed
 from playmart.operators.frames import shuffle_tasks
 
 BLOCK_BYTES = 2048
@@ -29,6 +30,7 @@ MAX_SOURCES = 10_000
 _MIN_PERIOD = 10_000
 _SLOTS_PER_SOURCE = 100
 _STRIPES_PER_TASK = 8
+_READ = ("doc_id", "text", "source")
 
 Source = str | None
 
@@ -86,12 +88,8 @@ def mix_sources(
     sorts first, and repeated rows follow one another. More than ``MAX_SOURCES`` are refused.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    rows = docs.select(
-        *(docs[index].alias(f"_{index}") for index in range(len(docs.columns))),
-        F.col("source").cast("string").alias("source"),
-        size.alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-    )
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    rows = stowed(docs, *_READ).withColumns({"size": size, "draw": draw})
     names, sizes = _source_sizes(rows)
     supply = -(-sizes // block_bytes)
     length = math.ceil(budget * supply.sum())
@@ -111,16 +109,15 @@ def mix_sources(
     }
     sources = F.broadcast(docs.sparkSession.createDataFrame(pa.table(sources)))
     placed = _with_offsets(rows.join(sources, F.col("source").eqNullSafe(F.col("name"))))
-    added = {
-        "target_weight": F.col("tickets") / max(int(tickets.sum()), 1),
-        "byte_offset": F.col("byte_offset"),
-        "slot": F.col("slot"),
-        "selected": F.coalesce(F.col("slot") < length, F.lit(False)),
-    }
-    kept = [(index, name) for index, name in enumerate(docs.columns) if name.lower() not in added]
     return _with_slots(placed, tickets, block_bytes).select(
-        *(F.col(f"_{index}").alias(name) for index, name in kept),
-        *(value.alias(name) for name, value in added.items()),
+        restored(
+            docs,
+            *_READ,
+            target_weight=F.col("tickets") / max(int(tickets.sum()), 1),
+            byte_offset=F.col("byte_offset"),
+            slot=F.col("slot"),
+            selected=F.coalesce(F.col("slot") < length, F.lit(False)),
+        )
     )
 
 
