@@ -13,7 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.keys import every_shard, fingerprint, hash_fraction, shard_count, shard_of
+from playmart.functions.keys import (
+    every_shard,
+    fingerprint_text,
+    hash_fraction,
+    shard_count,
+    shard_of,
+)
 from playmart.llm import arrays
 from playmart.llm.links import SUMMARY, classify, summarize_tile
 from playmart.sources.scratch import Workspace, materialize
@@ -56,7 +62,7 @@ def deduplicate_embeddings(
     usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
     members = vectors.select(
         F.col("vec_id").cast("long").alias("id"),
-        F.when(usable, fingerprint("embedding")).alias("content"),
+        F.when(usable, fingerprint_text("embedding")).alias("content"),
         F.col("embedding").alias("vector"),
     )
     with Workspace(vectors.sparkSession, "embeddings") as work:
