@@ -5,24 +5,15 @@ the cost of a hash or a position. So a task packs all its records for one shard
 ``parcel``, and Spark groups the parcels by ``shard``.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import SparkSession
 
 from playmart.llm import arrays
-from playmart.operators.frames import shuffle_tasks
 
 SCHEMA = "shard long, parcel binary"
 
 
-def shard_total(spark: SparkSession, amount: int | None, per_shard: int) -> int:
-    """Enough shards to keep each within ``per_shard``, and to give every shuffle task work."""
-    return max(shuffle_tasks(spark), math.ceil((amount or 0) / per_shard))
-
-
 def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     """A record array from its fields. The first one gives the length."""
     filled = np.zeros(len(next(iter(fields.values()))), dtype)
