@@ -8,14 +8,17 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import arrays, bpe, secrets
+from playmart.llm import arrays, bpe, secrets, toxicity
 from playmart.llm.embeddings import deduplicate_embeddings
 from playmart.llm.language import fit_language_model, identify_languages
+from playmart.llm.lines import remove_repeated_lines
 from playmart.llm.mixing import mix_sources
+from playmart.llm.near_duplicates import jaccard_join
 from playmart.llm.sampling import held_out
+from playmart.llm.substrings import remove_repeated_substrings
 from playmart.sources import paths
 
 
@@ -41,7 +44,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document, and which of them look live rather than copied."""
     scanned = secrets.scan_secrets(read_table(spark, data_dir))
 
-    def of_kind(*kinds: str):
+    def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
     live = F.filter("findings", lambda finding: finding.live)
@@ -56,6 +59,18 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned without the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded bytes."""
     vocabulary = bpe.Vocabulary.load()
@@ -68,6 +83,28 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to 50-byte repeats of earlier ones, and a digest of the rest."""
+    return remove_repeated_substrings(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links at a Jaccard of 0.8 on five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat earlier ones, and how many those are."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's group of near duplicates, and whether it is the one to keep."""
     return deduplicate_embeddings(read_table(spark, data_dir, "embeddings"))
