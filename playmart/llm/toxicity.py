@@ -34,9 +34,9 @@ _PASSES = 3
 _CUE_ODDS = 10
 _STEM_LETTERS = 5
 
-_EVIDENCE = 4
+_EVIDENCE = 3
 _SUSPECT_MARGIN = -0.5
-_DENSITY_WORDS = 100
+_DENSITY_WORDS = 25
 _TEXT_COST = 0.5
 
 # The amount of text whose words are compared with the landmarks together, each word once.
@@ -56,7 +56,7 @@ class SentenceMachine:
         return self.landmarks.project(sentences.vocabulary, self.weights)
 
     def evidence(self, sentences: Sentences) -> np.ndarray:
-        """Per text: its two highest margins, the amount of suspicion in all, and its density."""
+        """Per text: its second highest margin, its amount of suspicion, and the density of that."""
         margins = sentences.sums(self.word_margins(sentences)) + self.bias
         text_of = arrays.owners(sentences.per_text)
         ranked = np.append(margins[np.lexsort((-margins, text_of))], 0)
@@ -64,8 +64,7 @@ class SentenceMachine:
         second = np.where(sentences.per_text > 1, ranked[firsts + 1], self.bias)
         amount = np.bincount(text_of, np.maximum(margins - _SUSPECT_MARGIN, 0))
         length = np.bincount(text_of, sentences.sizes) / _DENSITY_WORDS + 1
-        worst = np.tanh(np.column_stack([ranked[firsts], second]) / 2)
-        return np.column_stack([worst, np.log1p(amount), np.sqrt(amount / length)])
+        return np.column_stack([np.tanh(second / 2), np.log1p(amount), np.sqrt(amount / length)])
 
 
 @dataclass(frozen=True)
