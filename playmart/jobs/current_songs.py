@@ -1,9 +1,13 @@
 """A stored table with one current row per song, kept up to date by later catalog deliveries.
 
 The table is partitioned by a hash of ``song_id``. A correction of the year or artist therefore
-never moves a song to another partition, where an old copy could stay behind.
+never moves a song to another partition, where an old copy could stay behind. The number of
+buckets is the square root of the size of the first load, and is stored with the table. So a small
+delivery rewrites a part of the table that shrinks as the table grows.
 """
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,11 +17,10 @@ from playmart.operators.frames import not_null, union_all
 from playmart.plans import star
 from playmart.plans.dimensions import SONG_COLUMNS
 from playmart.schemas import CATALOG, DATE, INT, struct_of
-from playmart.sources.tables import Layout
+from playmart.sources import paths
+from playmart.sources.tables import Layout, Placement, StoredTable
 from playmart.sources.updates import Change, update_partitions
 
-BUCKETS = 8
-
 # A song's values, in the order in which they decide between records of the same day.
 _VALUES = ("year", "duration", "title", "artist_id")
 
@@ -31,14 +34,17 @@ CURRENT_SONGS = Layout(
         bucket=INT,
     ),
     partition_by=("bucket",),
+    placement=Placement.BY_FOLDER,
 )
 
 
 def store_songs(catalog: DataFrame, root: str) -> None:
     """Start the table from the catalog, which counts as older than any delivery."""
-    records = _records(catalog.withColumn("updated_on", F.lit(None).cast(DATE)))
+    table, buckets = CURRENT_SONGS.at(catalog.sparkSession, root), isqrt(catalog.count()) + 1
+    records = _records(catalog.withColumn("updated_on", F.lit(None).cast(DATE)), buckets)
     first_load = _latest(records.withColumn("original", F.struct(*_VALUES)))
-    CURRENT_SONGS.at(catalog.sparkSession, root).overwrite(first_load)
+    table.overwrite(first_load)
+    _bucket_note(table).write_text(str(buckets))
 
 
 def upsert_songs(updates: DataFrame, root: str) -> None:
@@ -48,7 +54,8 @@ def upsert_songs(updates: DataFrame, root: str) -> None:
     order and more than once.
     """
     table = CURRENT_SONGS.at(updates.sparkSession, root)
-    records = _records(updates.withColumnRenamed("file_date", "updated_on"))
+    buckets = int(_bucket_note(table).read_text())
+    records = _records(updates.withColumnRenamed("file_date", "updated_on"), buckets)
 
     def merge() -> Change:
         stored = table.read_partitions(table.partitions_of(records))
@@ -68,8 +75,12 @@ def read_songs(spark: SparkSession, root: str) -> DataFrame:
     return songs.select(*SONG_COLUMNS, "updated_on", change_type.alias("change_type"))
 
 
-def _records(dated_catalog: DataFrame) -> DataFrame:
-    bucket = hash_bucket("song_id", BUCKETS).alias("bucket")
+def _bucket_note(table: StoredTable) -> paths.HadoopPath:
+    return paths.HadoopPath(table.spark, paths.join(table.path, "_buckets"))
+
+
+def _records(dated_catalog: DataFrame, buckets: int) -> DataFrame:
+    bucket = hash_bucket("song_id", buckets).alias("bucket")
     return not_null(dated_catalog, "song_id").select(*SONG_COLUMNS, "updated_on", bucket)
 
 

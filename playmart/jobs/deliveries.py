@@ -1,22 +1,25 @@
-"""Grow the stored songplay fact one delivery at a time.
+"""Grow the stored star one delivery at a time.
 
-A delivery's rows are appended to the months they belong to, however late they are, and carry
-the delivery's name. A ledger row, written last, marks the delivery as loaded. If a run stops
-before that, the next one finds the rows that got through by that name and adds only the rest.
+A delivery's fact rows are appended to the months they belong to, however late they are, and carry
+the delivery's name. The fact's journal makes that happen once per name, without reading any
+earlier row. Every load also records which log files it covered, so that none is loaded twice.
 """
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.concurrency import run_together
 from playmart.functions import clock
-from playmart.operators.bags import missing_rows
-from playmart.plans import facts, star
+from playmart.operators.joins import balanced_join
+from playmart.plans import dimensions, facts, star
 from playmart.plans.events import to_events, to_plays
 from playmart.plans.star import month_partition
-from playmart.schemas import BIGINT, STRING, struct_of
-from playmart.sources.tables import Layout, Placement
+from playmart.schemas import DATE, STRING, struct_of
+from playmart.sources.appends import Journal, append_unseen
+from playmart.sources.tables import Layout, Placement, StoredTable
 from playmart.sources.updates import Change, finish_update, update_partitions
 
 # The star's fact with one more column, which is null in rows written by a refresh or backfill.
@@ -25,41 +28,53 @@ DELIVERED_SONGPLAY = replace(star.SONGPLAY, schema=struct_of(star.SONGPLAY.schem
 # The same table for a rewrite that keeps its ids.
 _COMPACT_SONGPLAY = replace(DELIVERED_SONGPLAY, placement=Placement.BY_SIZE, surrogate_key=None)
 
-# Hidden inside the fact's folder, so that replacing the fact also resets its ledger.
-LEDGER = Layout(
-    f"{star.SONGPLAY.name}/_ledger/deliveries",
-    struct_of(delivery=STRING, ids_after=BIGINT),
-    placement=Placement.IN_PLACE,
-)
+# The log files whose plays the fact holds: all of them, or after a backfill those of one month.
+# Hidden inside the fact's folder, so that replacing the fact also resets it.
+COVERED_FILES = Layout("_covered/files", struct_of(source_file=STRING, only_month=DATE))
 
 
-def load_delivery(plays: DataFrame, catalog: DataFrame, root: str, delivery: str) -> bool:
-    """Add one delivery's plays to the fact. Returns False if it was loaded before.
+def load_files(events: DataFrame, catalog: DataFrame, root: str, delivery: str) -> bool:
+    """Add the events of some log files to ``users``, ``time`` and ``songplay``.
 
-    The new ids start above all stored ones. The search for the highest starts where the latest
-    delivery did, so Parquet's statistics spare it the data of all earlier ones.
+    Plays that an earlier load of any kind took from the same ``source_file`` are skipped.
+    Returns False if the delivery was loaded before. ``events`` is read several times.
     """
-    spark = plays.sparkSession
-    fact, ledger = DELIVERED_SONGPLAY.at(spark, root), LEDGER.at(spark, root)
-    is_this = F.col("delivery") == delivery
-    loaded, floor = ledger.read_or_empty().agg(F.bool_or(is_this), F.max("ids_after")).first()
-    if loaded:
+    spark, plays = events.sparkSession, to_plays(events)
+    fact = settled_fact(spark, root)
+    if Journal(fact).has(delivery):
         return False
+    run_together(
+        spark,
+        lambda: append_unseen(star.USERS.at(spark, root), dimensions.users(events)),
+        lambda: append_unseen(star.TIME.at(spark, root), dimensions.time(plays)),
+    )
+    return load_delivery(_uncovered(plays, fact), catalog, root, delivery)
+
 
-    finish_compaction(spark, root)
-    stored, floor = fact.read_or_empty(), floor or 0
-    recent = stored.where(F.col("songplay_id") > floor).union(stored.where(is_this))
-    begun, highest = recent.agg(F.bool_or(is_this), F.max("songplay_id")).first()
-    ids_after = max(floor, highest or 0)
+def load_delivery(plays: DataFrame, catalog: DataFrame, root: str, delivery: str) -> bool:
+    """Add one delivery's plays to the fact alone. Returns False if it was loaded before."""
+    journal = Journal(settled_fact(plays.sparkSession, root))
+    if journal.has(delivery):
+        return False
     rows = facts.songplay_rows(plays, catalog).withColumn("delivery", F.lit(delivery))
-    if begun:
-        rows = missing_rows(rows, stored.where(is_this).drop("songplay_id"))
-    fact.append(rows, ids_after)
-    entry = {"delivery": F.lit(delivery), "ids_after": F.lit(ids_after)}
-    ledger.append(spark.range(1, numPartitions=1).withColumns(entry))
+    journal.append(rows, delivery, attached=_coverage(plays))
     return True
 
 
+def note_coverage(fact: StoredTable, plays: DataFrame, only_month: date | None = None) -> None:
+    """Record the files of ``plays`` after a refresh or a backfill has stored them."""
+    for layout, files in _coverage(plays, only_month).items():
+        layout.at(fact.spark, fact.path).append(files)
+
+
+def settled_fact(spark: SparkSession, root: str) -> StoredTable:
+    """The fact, with any stopped delivery or compaction completed. Every change starts here."""
+    fact = DELIVERED_SONGPLAY.at(spark, root)
+    Journal(fact).finish()
+    finish_update(_COMPACT_SONGPLAY.at(spark, root))
+    return fact
+
+
 def load_monthly_deliveries(
     activity_log: DataFrame, catalog: DataFrame, root: str, source_zone: str = clock.SOURCE_ZONE
 ) -> list[str]:
@@ -76,17 +91,31 @@ def load_monthly_deliveries(
 
 def compact_month(spark: SparkSession, root: str, year: int, month: int) -> None:
     """Merge the files that deliveries left in a month into few large ones, keeping all values."""
-    fact = _COMPACT_SONGPLAY.at(spark, root)
+    fact = replace(settled_fact(spark, root), layout=_COMPACT_SONGPLAY)
     update_partitions(fact, lambda: Change(fact.read_partitions([month_partition(year, month)])))
 
 
-def finish_compaction(spark: SparkSession, root: str) -> None:
-    """Complete a stopped ``compact_month``. Every other change to the fact starts with this."""
-    finish_update(_COMPACT_SONGPLAY.at(spark, root))
-
-
 def delivery_summary(fact: DataFrame) -> DataFrame:
     """The rows and users that each delivery added to each month."""
     return fact.groupBy("delivery", "year", "month").agg(
         F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count")
     )
+
+
+def _coverage(plays: DataFrame, only_month: date | None = None) -> dict[Layout, DataFrame]:
+    """The rows to add to ``COVERED_FILES``; none for plays that didn't come from files."""
+    if "source_file" not in plays.columns:
+        return {}
+    files = plays.select("source_file").distinct()
+    return {COVERED_FILES: files.withColumn("only_month", F.lit(only_month))}
+
+
+def _uncovered(plays: DataFrame, fact: StoredTable) -> DataFrame:
+    covered = COVERED_FILES.at(fact.spark, fact.path).read_or_empty()
+    by_file = covered.groupBy("source_file").agg(
+        F.bool_or(F.isnull("only_month")).alias("is_whole"),
+        F.collect_set("only_month").alias("months"),
+    )
+    is_covered = F.col("is_whole") | F.array_contains("months", clock.month_start("event_time"))
+    marked = balanced_join(plays, by_file, "source_file", "left", spread_by=["ts"])
+    return marked.where(~F.coalesce(is_covered, F.lit(False))).select(*plays.columns)

@@ -1,12 +1,15 @@
 """Check, rebuild and report on single months of the stored songplay fact."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.jobs.deliveries import finish_compaction
+from playmart.jobs.deliveries import note_coverage, settled_fact
 from playmart.operators.frames import union_all
 from playmart.plans import facts, star
+from playmart.sources.appends import Journal
 
 
 def stale_months(plays: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
@@ -31,20 +34,23 @@ def stale_months(plays: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
 def backfill_month(plays: DataFrame, catalog: DataFrame, root: str, year: int, month: int) -> None:
     """Rebuild one month of the fact from ``plays``; the files of other months aren't touched.
 
-    The month's new ids start above those of all other months, so they stay unique.
+    The month's new ids start above all earlier ones, so they stay unique. Later deliveries of
+    the same files will skip this month's plays.
     """
     fact = star.SONGPLAY.at(plays.sparkSession, root)
-    finish_compaction(fact.spark, root)
+    journal, partition = Journal(settled_fact(fact.spark, root)), star.month_partition(year, month)
     play_year, play_month = clock.year_month("event_time")
     plays = plays.where(
         clock.near_month("ts", year, month) & (play_year == year) & (play_month == month)
     )
     if facts.matched_artists(plays, catalog).isEmpty():
-        fact.clear_partition(star.month_partition(year, month))
+        fact.clear_partition(partition)
         return
-    elsewhere = ~(F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month))
-    (last_id,) = fact.read().where(elsewhere).agg(F.max("songplay_id")).first()
-    fact.overwrite_partitions(facts.songplay_rows(plays, catalog), ids_after=last_id or 0)
+    last_id = journal.highest_id()
+    journal.note_highest_id(None)
+    fact.overwrite_partitions(facts.songplay_rows(plays, catalog), ids_after=last_id)
+    journal.note_highest_id(fact.read_partitions([partition]).agg(F.max("songplay_id")).first()[0])
+    note_coverage(fact, plays, only_month=date(year, month, 1))
 
 
 def month_report(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:

@@ -72,8 +72,8 @@ def refresh_selected_files(
     """
     input_root = Dataset(spark, data_dir).land_files(CATALOG_TREE, ACTIVITY_TREE)
     root = scratch_folder(spark, "star")
-    catalog_files = f"{CATALOG_TREE}/{catalog_pattern}"
-    activity_files = f"{ACTIVITY_TREE}/{activity_pattern}"
+    catalog_files = f"{CATALOG_TREE}/{line_archive.landed_pattern(catalog_pattern)}"
+    activity_files = f"{ACTIVITY_TREE}/{line_archive.landed_pattern(activity_pattern)}"
     selection = refresh.LoadOptions(catalog_files, activity_files)
     refresh.full_refresh(spark, input_root, root, selection)
     items = {

@@ -26,7 +26,8 @@ NARROWED = ("item_in_session", "session_id", "status")
 def to_events(activity: DataFrame, source_zone: str = clock.SOURCE_ZONE) -> DataFrame:
     """One event per activity record, with snake_case names, ``event_time`` and ``user_id``.
 
-    ``ts`` and the 64-bit numbers keep their raw values, so nothing is lost for analysis.
+    ``ts`` and the 64-bit numbers keep their raw values, so nothing is lost for analysis. A
+    record that names its ``source_file`` keeps that too.
     """
     return activity.select(
         "ts",
@@ -45,6 +46,7 @@ def to_events(activity: DataFrame, source_zone: str = clock.SOURCE_ZONE) -> Data
         F.col("userAgent").alias("user_agent"),
         "song",
         "length",
+        *{"source_file"}.intersection(activity.columns),
     )
 
 

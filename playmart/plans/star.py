@@ -41,8 +41,7 @@ FACT_FIELDS = struct_of(
     year=INT,
     month=INT,
 )
-# The join leaves the fact evenly spread and several times the size of the log, so shuffling it
-# again would cost more than everything else in a refresh.
+# The fact is several times the size of the log, so ``songplay_rows`` places it as it is built.
 SONGPLAY = Layout(
     "songplay",
     struct_of(struct_of(songplay_id=BIGINT), FACT_FIELDS),
@@ -62,6 +61,7 @@ EVENT_COLUMNS = (
     "artist",
     "location",
     "user_agent",
+    "source_file",
 )
 
 
@@ -95,7 +95,8 @@ class Star(NamedTuple):
     def glimpse(cls, events: DataFrame, catalog: DataFrame) -> "Star":
         """One row of each table of ``build``, found without de-duplicating or joining in full."""
         plays = to_plays(events)
-        name = facts.matched_artists(plays, catalog).agg(F.min("artist")).first()[0]
+        matched = plays.join(facts.artist_credits(catalog), "artist", "left_semi")
+        name = matched.limit(1).agg(F.min("artist")).first()[0]
         one_play = plays.where(F.col("artist") == name).limit(1)
         one_record = catalog.where(F.col("artist_name") == name).limit(1)
         return cls.build(events.limit(1), catalog.limit(1))._replace(

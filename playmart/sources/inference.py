@@ -5,10 +5,11 @@ the jobs declare their schemas. Unlike Spark's own, this inference reads lines b
 as the jobs do, and copes with field names that differ only in case.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import json
+from playmart.operators.ranking import numbered
 from playmart.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, VARIANT, struct_of
 from playmart.sources.json_files import read_lines
 
@@ -58,21 +59,26 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         for json_type, inferred_type in _UNIFORM_TYPES.items()
     ]
     numeric = (F.size("kinds") > 0) & F.forall("kinds", lambda found: found.isin(*_NUMBERS))
-    return fields.select(
+    typed = fields.select(
         "field_name",
         F.coalesce(*uniform, F.when(numeric, "double"), F.lit("string")).alias("inferred_type"),
-        F.row_number().over(Window.orderBy("field_name")).alias("position"),
     )
+    in_order = numbered(typed, ["field_name"], "position")
+    return in_order.withColumn("position", F.col("position").cast("int"))
 
 
-def read_inferred(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+def read_inferred(
+    spark: SparkSession, root: str, pattern: str, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """The selected files' records under their inferred schema, with no value lost.
 
-    Nested fields are variants, and the values of a mixed field are their JSON text.
+    Nested fields are variants, and the values of a mixed field are their JSON text. Files with
+    more than ``max_columns`` fields are refused.
     """
     lines = read_lines(spark, root, pattern)
-    fields = infer_schema(lines).orderBy("position").take(MAX_COLUMNS + 1)
-    if len(fields) > MAX_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_COLUMNS} fields; declare a schema")
+    fields = infer_schema(lines).orderBy("position").take(max_columns + 1)
+    if len(fields) > max_columns:
+        raise ValueError(f"the files have more than {max_columns} fields; declare a schema")
     schema = struct_of(**{name: _COLUMN_TYPES[kind] for name, kind, _ in fields})
-    return lines.select(json.parse_line("raw_line", schema).alias("record")).select("record.*")
+    records = lines.select(json.parse_line("raw_line", schema).alias("record"))
+    return records.select("record.*").drop(json.SEAL)

@@ -3,7 +3,8 @@
 Files are picked by a pattern below an input root. A pattern that ends in ``.json`` is a glob
 over whole file paths, such as ``log-data/2018/11/*.json``. Any other pattern names folders and
 takes every ``.json`` file below them, at any depth. Other files, such as abandoned
-``.json.tmp`` uploads, are never opened, and Spark skips names that start with ``_`` or ``.``.
+``.json.tmp`` uploads, are never opened. Spark can't list names that start with ``_`` or ``.``, so
+a pattern that picks such a file is refused rather than read in part.
 """
 
 import posixpath
@@ -45,22 +46,28 @@ def stream_activity(
     fail_fast: bool = False,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Activity records from JSON files as they land, parsed as by ``read_activity``."""
+    """Activity records from JSON files as they land, each with its ``source_file``."""
+    _checked_matches(spark, root, pattern)
     folders, options = _selection(root, pattern)
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     lines = spark.readStream.options(**options, **FILES_OF_ANY_AGE).text(folders)
-    raw_lines = non_blank(lines.select(F.col("value").alias("raw_line")))
-    return parse_records(raw_lines, schemas.ACTIVITY, fail_fast)
+    records = parse_records(_with_paths(lines, root), schemas.ACTIVITY, fail_fast)
+    return with_source_file(records, root)
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """The ``file_path`` and ``raw_line`` of every non-blank line of the selected files."""
-    _require_match(spark, root, pattern)
+    if not _checked_matches(spark, root, pattern):
+        raise FileNotFoundError(f"nothing under {root} matches {pattern!r}")
     folders, options = _selection(root, pattern)
-    lines = spark.read.options(**options).text(folders)
-    file_path = _below_root(F.col("_metadata.file_path"), paths.HadoopPath(spark, root).depth)
-    return non_blank(lines.select(file_path.alias("file_path"), F.col("value").alias("raw_line")))
+    return _with_paths(spark.read.options(**options).text(folders), root)
+
+
+def with_source_file(records: DataFrame, root: str) -> DataFrame:
+    """Add the full ``source_file`` path, by which loads know the files that they have covered."""
+    folder = str(paths.HadoopPath(records.sparkSession, root)).rstrip("/")
+    return records.withColumn("source_file", F.concat_ws("/", F.lit(folder), "file_path"))
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -99,9 +106,22 @@ def _selection(root: str, pattern: str) -> tuple[str, dict[str, str]]:
     return paths.join(root, folders).rstrip("/"), options
 
 
-def _require_match(spark: SparkSession, root: str, pattern: str) -> None:
-    if not paths.HadoopPath(spark, paths.join(root, pattern)).matches_anything():
-        raise FileNotFoundError(f"nothing under {root} matches {pattern!r}")
+def _checked_matches(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The files or folders that the pattern matches. Raises if Spark would skip a picked file."""
+    glob = paths.HadoopPath(spark, paths.join(root, pattern))
+    matches = glob.matches()
+    names_files = pattern.endswith(JSON_SUFFIX)
+    for file in matches if names_files else glob.files_in(matches, JSON_SUFFIX):
+        listed_names = file.split("/")[-1 if names_files else matches[0].count("/") + 1 :]
+        if any(name.startswith(("_", ".")) for name in listed_names):
+            raise ValueError(f"Spark would skip {file}; rename it, or leave it out of the pattern")
+    return matches
+
+
+def _with_paths(lines: DataFrame, root: str) -> DataFrame:
+    depth = paths.HadoopPath(lines.sparkSession, root).depth
+    file_path = _below_root(F.col("_metadata.file_path"), depth)
+    return non_blank(lines.select(file_path.alias("file_path"), F.col("value").alias("raw_line")))
 
 
 def _below_root(file_uri: Column, root_depth: int) -> Column:

@@ -2,6 +2,10 @@
 
 An archive is cheap to store and to audit. ``unpack`` turns it back into files for the jobs that
 read a landing folder.
+
+The file ``a/b.json`` lands as ``0/a/b.json``, and if it is long, goes on in ``1/a/b.json`` and so
+on. Spark skips names that start with ``_`` or ``.``, so those get a ``~`` in front, as do names
+that already have one. ``landed_pattern`` and ``archived_path`` translate in the two directions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +18,6 @@ from playmart.sources.json_files import JSON_SUFFIX
 
 LINES_PER_PART = 500_000
 
-# Marks the later parts of a long file: NAME.json goes on in NAME~part1.json, NAME~part2.json.
-_PART_MARK = "~part"
-
 
 def json_lines(archive: DataFrame) -> DataFrame:
     """The lines of the archive's ``.json`` files; anything else in it isn't input."""
@@ -26,28 +27,39 @@ def json_lines(archive: DataFrame) -> DataFrame:
 def unpack(archive: DataFrame, root: str, lines_per_part: int = LINES_PER_PART) -> int:
     """Write the archived files below ``root`` and return how many were written.
 
-    Executors write the files. One longer than ``lines_per_part`` is cut into sibling parts, so
-    that a huge file is shared among tasks; ``archived_path`` maps parts back to their file.
+    Executors write the files. One longer than ``lines_per_part`` is cut into parts, so that a
+    huge file is shared among tasks.
     """
     spark = archive.sparkSession
     target = paths.HadoopPath(spark, root)
-    target.make_folder()
-    part = floor_div(F.col("line_no") - 1, lines_per_part)
-    before_suffix = F.concat(F.lit(f"$1{_PART_MARK}"), part.cast("string"))
-    part_path = F.regexp_replace("file_path", F.lit(r"\A((?:.*/)?[^.]*)"), before_suffix)
+    paths.HadoopPath(spark, paths.join(root, "0")).make_folder()
+    part = floor_div(F.col("line_no") - 1, lines_per_part).cast("string")
+    escaped = F.regexp_replace("file_path", r"(\A|/)(?=[_.~])", "$1~")
     written = (
-        archive.withColumn("file_path", F.when(part > 0, part_path).otherwise(F.col("file_path")))
+        archive.withColumn("file_path", F.concat_ws("/", part, escaped))
         .repartition("file_path")
         .sortWithinPartitions("file_path", "line_no")
-        .select("file_path", "raw_line")
+        .select("file_path", F.concat("raw_line", F.lit("\n")).alias("line"))
         .mapInArrow(_file_writer(target.uri), "files bigint")
     )
     return written.agg(F.sum("files")).first()[0] or 0
 
 
+def landed_pattern(pattern: str) -> str:
+    """The pattern for all unpacked parts of the archived files that ``pattern`` picks."""
+
+    def escaped(name: str) -> str:
+        if name.startswith(("?", "[", "{")):
+            return "{~,}" + name
+        return "~" + name if name.startswith(("_", ".", "~")) else name
+
+    return "/".join(["*", *map(escaped, filter(None, pattern.split("/")))])
+
+
 def archived_path(file_path: ColumnOrName) -> Column:
     """The path that the archive has for an unpacked file or part."""
-    return F.regexp_replace(file_path, rf"{_PART_MARK}[0-9]+(?=(?:\.[^/]*)?\z)", "")
+    in_tree = F.regexp_replace(file_path, r"\A[^/]*/", "")
+    return F.regexp_replace(in_tree, r"(\A|/)~", "$1")
 
 
 def _file_writer(root_uri: str):
@@ -60,21 +72,27 @@ def _file_writer(root_uri: str):
         from operator import itemgetter
         from uuid import uuid4
 
+        import pyarrow.compute
         import pyarrow.fs
 
+        def pieces():
+            """Each file's lines in a batch as one buffer."""
+            for batch in batches:
+                runs = pyarrow.compute.run_end_encode(batch["file_path"])
+                lines = pyarrow.ListArray.from_arrays([0, *runs.run_ends.tolist()], batch["line"])
+                texts = pyarrow.compute.binary_join(lines, pyarrow.scalar("", batch["line"].type))
+                yield from zip(runs.values.tolist(), (text.as_buffer() for text in texts))
+
         store, root = pyarrow.fs.FileSystem.from_uri(arrow_uri)
-        lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
         files = 0
-        for file_path, content in groupby(lines, key=itemgetter(0)):
-            if file_path.startswith("/") or ".." in file_path.split("/"):
-                raise ValueError(f"archived path leaves the root: {file_path!r}")
+        for file_path, content in groupby(pieces(), key=itemgetter(0)):
             folder, name = posixpath.split(posixpath.join(root, file_path))
             store.create_dir(folder)
             # Readers skip dot files, so a task that dies halfway leaves no partial input.
             draft = posixpath.join(folder, f".{uuid4().hex}")
-            with store.open_output_stream(draft, compression=None, buffer_size=2**20) as out:
-                for _, raw_line in content:
-                    out.write(f"{raw_line}\n".encode())
+            with store.open_output_stream(draft, compression=None) as out:
+                for _, piece in content:
+                    out.write(piece)
             store.move(draft, posixpath.join(folder, name))
             files += 1
         yield pyarrow.record_batch({"files": pyarrow.array([files], pyarrow.int64())})

@@ -17,6 +17,9 @@ class HadoopPath:
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(location)
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded URI."""
@@ -30,9 +33,24 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def matches_anything(self) -> bool:
-        """Whether the path, read as a glob, matches at least one entry."""
-        return bool(self._fs.globStatus(self._path))
+    def matches(self) -> list[str]:
+        """The entries that the path matches if it is read as a glob."""
+        return self._names(self._fs.globStatus(self._path))
+
+    def files_in(self, folders: list[str], suffix: str) -> list[str]:
+        """The files with a suffix at any depth below some folders of this path's file system.
+
+        Unlike Spark's own listing, this one includes names that start with ``_`` or ``.``.
+        """
+        files = []
+        while folders:
+            names = self._jvm.java.util.regex.Pattern.compile("\0").split("\0".join(folders))
+            listed = self._jvm.org.apache.hadoop.util.StringUtils.stringToPath(names)
+            # Listing a file gives just that file again.
+            entries = set(self._names(self._fs.listStatus(listed))) - set(folders)
+            files += [entry for entry in entries if entry.endswith(suffix)]
+            folders = [entry for entry in entries if not entry.endswith(suffix)]
+        return sorted(files)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -55,6 +73,13 @@ class HadoopPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.uri} to {target.uri}")
 
+    def _names(self, statuses) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one call however many they are."""
+        if not statuses:
+            return []
+        found = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        return self._jvm.scala.Predef.genericWrapArray(found).mkString("\0").split("\0")
+
 
 class OwnedFolder(HadoopPath):
     """A folder that is created here, and is therefore the only kind that may be removed."""

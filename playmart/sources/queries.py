@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.dataset import ACTIVITY_TREE, CATALOG_TREE, Dataset
+from playmart.operators.frames import not_null
 from playmart.plans import dimensions, star
 from playmart.quality.profiles import field_fill
 from playmart.sources import json_files, paths
 from playmart.sources.inference import read_inferred
-from playmart.sources.line_archive import archived_path
+from playmart.sources.line_archive import archived_path, landed_pattern
 from playmart.sources.scratch import scratch_folder
 
 _WHOLE_TREE = ""
@@ -18,7 +19,8 @@ def scan_catalog_json(spark: SparkSession, data_dir: str, pattern: str = _WHOLE_
 
     The declared schema keeps column types the same from load to load, whatever a file holds.
     """
-    records = json_files.read_catalog(spark, _landed(spark, data_dir, CATALOG_TREE), pattern)
+    root = _landed(spark, data_dir, CATALOG_TREE)
+    records = json_files.read_catalog(spark, root, landed_pattern(pattern))
     return records.withColumn("file_path", archived_path("file_path"))
 
 
@@ -27,13 +29,14 @@ def scan_activity_json(spark: SparkSession, data_dir: str, pattern: str = _WHOLE
 
     A bad line gives a row of nulls, so that one broken upload never holds up a load.
     """
-    records = json_files.read_activity(spark, _landed(spark, data_dir, ACTIVITY_TREE), pattern)
+    root = _landed(spark, data_dir, ACTIVITY_TREE)
+    records = json_files.read_activity(spark, root, landed_pattern(pattern))
     return records.withColumn("file_path", archived_path("file_path"))
 
 
 def scan_catalog_by_glob(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog's records from the files that a glob over its three folder levels picks."""
-    return scan_catalog_json(spark, data_dir, f"{json_files.CATALOG_FOLDER}/*/*/*/*.json")
+    """The catalog's records from the files that a glob picks: those under its first letter, A."""
+    return scan_catalog_json(spark, data_dir, f"{json_files.CATALOG_FOLDER}/A/*/*/*.json")
 
 
 def scan_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +60,14 @@ def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension of the plays, read back after it replaced that of all events.
+    """The time dimension of the dated plays, read back after it replaced that of all events.
 
-    A table is replaced whole, so no row or partition of the first write shows through.
+    A table is replaced whole, so no row of the first write shows through, and neither does its
+    partition of undated events, for which the second has no rows.
     """
     data, table = Dataset(spark, data_dir), star.TIME.at(spark, scratch_folder(spark, "star"))
     table.overwrite(dimensions.time(data.events))
-    table.overwrite(dimensions.time(data.plays))
+    table.overwrite(dimensions.time(not_null(data.plays, "ts")))
     return table.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.keys import surrogate_id
-from playmart.operators.frames import empty_frame, rebalanced
+from playmart.operators.frames import empty_frame, rebalanced, shuffle_tasks
 from playmart.sources import paths
 
 # The folder name that Spark gives to a null partition value.
@@ -25,8 +25,10 @@ class Placement(Enum):
     # Few, evenly sized files: a shuffle merges small partitions and splits large ones.
     BY_SIZE = auto()
     # For very many small folders, where the cost lies in creating files rather than in bytes:
-    # every core takes a range of the sorted rows.
+    # every shuffle task takes a range of the sorted rows.
     BY_RANGE = auto()
+    # The same without a sampling pass, where no folder can be large: one file in each.
+    BY_FOLDER = auto()
     # No shuffle: each task writes the rows it has. For large tables with few partitions.
     IN_PLACE = auto()
 
@@ -88,15 +90,19 @@ class StoredTable:
         """The partitions to which ``rows`` belong."""
         return sorted(name for (name,) in rows.select(self._partition_name()).distinct().collect())
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, leaving no partition of an earlier run."""
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+    def overwrite(self, rows: DataFrame, ids_after: int = 0) -> None:
+        """Replace the whole table, leaving no partition of an earlier run.
 
-    def append(self, rows: DataFrame, ids_after: int = 0) -> None:
-        """Add rows as new files. A surrogate key gets ids above ``ids_after``."""
+        A surrogate key gets ids above ``ids_after``.
+        """
+        writer = self._writer(rows, ids_after)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files. A table with a surrogate key grows through its ``Journal``."""
         # Hadoop commits all finished tasks in the job attempt's folder, which by default is the
         # same for every job. This append would then publish those of a killed one as well.
-        writer = self._writer(rows, ids_after).option(_JOB_ATTEMPT, secrets.randbits(31))
+        writer = self._writer(rows).option(_JOB_ATTEMPT, secrets.randbits(31))
         writer.save(self.path, mode="append")
 
     def overwrite_partitions(self, rows: DataFrame, ids_after: int = 0) -> None:
@@ -117,7 +123,9 @@ class StoredTable:
             rows = rebalanced(rows, *layout.partition_by)
         elif layout.placement is Placement.BY_RANGE:
             order = dict.fromkeys([*layout.partition_by, *rows.columns])
-            rows = rows.repartitionByRange(self.spark.sparkContext.defaultParallelism, *order)
+            rows = rows.repartitionByRange(shuffle_tasks(self.spark), *order)
+        elif layout.placement is Placement.BY_FOLDER:
+            rows = rows.repartition(shuffle_tasks(self.spark), *layout.partition_by)
         if layout.surrogate_key:
             rows = rows.withColumn(layout.surrogate_key, surrogate_id(ids_after))
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in layout.schema))

@@ -11,48 +11,52 @@ from playmart.plans.tracks import TRACK, look_up_tracks, track_index
 from playmart.reports.charts import chart_order
 from playmart.reports.measures import play_count, track_seconds
 from playmart.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, struct_of
+from playmart.sources.deltas import DeltaLayout
 from playmart.sources.scratch import materialize, staged
-from playmart.sources.tables import Layout, StoredTable
-from playmart.streaming.sinks import for_each_batch, merge_batch
+from playmart.sources.tables import Layout, Placement, StoredTable
+from playmart.streaming.sinks import for_each_batch
 
 # Trending windows last a day and start every six hours; a slot is one such step.
 SLOT = 6 * clock.HOUR
 SLOTS_PER_WINDOW = 4
 
-HOURLY_PLAYS = Layout(
+_HOUR = ("hour_start", "level")
+_SLOT = ("day", "slot_start", "song_id")
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+HOURLY_PLAYS = DeltaLayout(
     "hourly_plays",
-    struct_of(hour_start=TIMESTAMP, level=STRING, plays=BIGINT, track_seconds=DOUBLE, month=DATE),
-    partition_by=("month",),
+    struct_of(hour_start=TIMESTAMP, level=STRING, plays=BIGINT, track_seconds=DOUBLE),
+    merge=lambda counts: counts.groupBy(*_HOUR).agg(*_sums("plays", "track_seconds")),
+    sort_by="hour_start",
 )
-SLOT_PLAYS = Layout(
+SLOT_PLAYS = DeltaLayout(
     "slot_plays",
-    struct_of(slot_start=TIMESTAMP, song_id=STRING, plays=BIGINT, week=DATE),
-    partition_by=("week",),
+    struct_of(day=DATE, slot_start=TIMESTAMP, song_id=STRING, plays=BIGINT),
+    merge=lambda counts: counts.groupBy(*_SLOT).agg(*_sums("plays")),
+    sort_by="day",
 )
 TRENDING_SONGS = Layout(
     "trending_songs",
-    struct_of(window_start=TIMESTAMP, position=INT, song_id=STRING, plays=BIGINT, week=DATE),
-    partition_by=("week",),
+    struct_of(window_start=TIMESTAMP, position=INT, song_id=STRING, plays=BIGINT, day=DATE),
+    partition_by=("day",),
+    placement=Placement.BY_FOLDER,
 )
 
 
 def count_hourly_plays(plays: DataFrame, root: str) -> DataStreamWriter:
     """Keep the plays and listening time of every hour and level."""
-    group = ("month", "hour_start", "level")
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*group).agg(*(F.sum(n).alias(n) for n in ("plays", "track_seconds")))
 
     def store(batch: DataFrame, token: str) -> None:
-        with staged(batch.groupBy(*group).agg(play_count(), track_seconds()), "batch") as counts:
-            merge_batch(HOURLY_PLAYS.at(batch.sparkSession, root), counts, add_up, token)
+        counts = batch.groupBy(*_HOUR).agg(play_count(), track_seconds())
+        HOURLY_PLAYS.at(batch.sparkSession, root).add(counts, token)
 
-    timed = not_null(plays, "ts").select(
-        clock.month_start("event_time").alias("month"),
-        clock.truncate("event_time", clock.HOUR).alias("hour_start"),
-        "level",
-        "length",
-    )
+    hour_start = clock.truncate("event_time", clock.HOUR).alias("hour_start")
+    timed = not_null(plays, "ts").select(hour_start, "level", "length")
     return for_each_batch(timed, root, HOURLY_PLAYS.name, store)
 
 
@@ -64,21 +68,18 @@ def chart_trending_songs(
     A late play can lift any song into a chart, so all songs' counts are stored. They are kept
     per slot, which counts a play once rather than in each of its windows.
     """
-    group = ("week", "slot_start", "song_id")
     index = materialize(track_index(catalog), "track-index")
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*group).agg(F.sum("plays").alias("plays"))
-
     def store(batch: DataFrame, token: str) -> None:
-        slots = SLOT_PLAYS.at(batch.sparkSession, root)
+        spark = batch.sparkSession
+        slots = SLOT_PLAYS.at(spark, root)
         matched = look_up_tracks(batch, index)
-        with staged(matched.groupBy(*group).agg(play_count()), "batch") as counts:
-            merge_batch(slots, counts, add_up, token)
-            _redraw_charts(TRENDING_SONGS.at(batch.sparkSession, root), slots, counts, size)
+        with staged(matched.groupBy(*_SLOT).agg(play_count()), "batch") as counts:
+            slots.add(counts, token)
+            _redraw_charts(TRENDING_SONGS.at(spark, root), slots.read(), counts, size)
 
     timed = not_null(plays, "ts").select(
-        clock.week_start("event_time").alias("week"),
+        clock.date_of("event_time").alias("day"),
         clock.truncate("event_time", SLOT).alias("slot_start"),
         "ts",
         *TRACK,
@@ -86,26 +87,26 @@ def chart_trending_songs(
     return for_each_batch(timed, root, TRENDING_SONGS.name, store)
 
 
-def _redraw_charts(charts: StoredTable, slots: StoredTable, changed: DataFrame, size: int) -> None:
-    """Rank anew, from the stored counts, the weeks that have a window with a changed slot."""
-    weeks = [week for (week,) in _by_window(changed).select("week").distinct().collect()]
-    # A week's last windows reach into the next week.
-    in_reach = F.col("week").isin(weeks) | F.date_sub("week", 7).isin(weeks)
+def _redraw_charts(charts: StoredTable, slots: DataFrame, changed: DataFrame, size: int) -> None:
+    """Rank anew, from the stored counts, the days on which a window with a changed slot starts."""
+    days = [day for (day,) in _by_window(changed).select("day").distinct().collect()]
+    # A day's windows reach into the next day.
+    in_reach = F.col("day").isin([*days, *(F.date_add(F.lit(day), 1) for day in days)])
     counts = (
-        _by_window(slots.read_or_empty().where(in_reach))
-        .where(F.col("week").isin(weeks))
-        .groupBy("week", "window_start", "song_id")
-        .agg(F.sum("plays").alias("plays"))
+        _by_window(slots.where(in_reach))
+        .where(F.col("day").isin(days))
+        .groupBy("day", "window_start", "song_id")
+        .agg(*_sums("plays"))
     )
     charts.overwrite_partitions(top_per_group(counts, ["window_start"], chart_order(), size))
 
 
 def _by_window(slots: DataFrame) -> DataFrame:
-    """Repeat each slot's row for its windows; ``week`` becomes that of the window's start."""
+    """Repeat each slot's row for its windows; ``day`` becomes that of the window's start."""
 
     def slots_earlier(steps: int) -> Column:
         return F.timestamp_seconds(F.unix_seconds("slot_start") - steps * SLOT)
 
     starts = F.array(*map(slots_earlier, range(SLOTS_PER_WINDOW)))
     windows = slots.withColumn("window_start", F.explode(starts))
-    return windows.withColumn("week", clock.week_start("window_start"))
+    return windows.withColumn("day", clock.date_of("window_start"))

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from playmart.concurrency import run_together
 from playmart.functions import clock
-from playmart.jobs.deliveries import load_delivery
-from playmart.plans import dimensions, star
-from playmart.plans.events import record_key, to_plays
+from playmart.jobs.deliveries import load_files
+from playmart.plans import star
+from playmart.plans.events import record_key
 from playmart.schemas import ACTIVITY, BIGINT, DATE, struct_of
+from playmart.sources.appends import append_unseen
 from playmart.sources.scratch import staged
 from playmart.sources.tables import Layout
-from playmart.streaming.sinks import append_unseen, for_each_batch
+from playmart.streaming.sinks import for_each_batch
 
 # All copies of a record have the same time, so a batch is compared with its own weeks only.
 UNIQUE_EVENTS = Layout(
@@ -24,19 +24,12 @@ UNIQUE_EVENTS = Layout(
 def load_activity(events: DataFrame, catalog: DataFrame, root: str) -> DataStreamWriter:
     """Keep ``users``, ``time`` and ``songplay`` current from a stream of events.
 
-    Each micro-batch is a delivery to the fact, and adds its unseen rows to the two dimensions.
+    Each micro-batch is a delivery, so files that another load has covered add nothing.
     """
 
     def store(batch: DataFrame, token: str) -> None:
-        spark = batch.sparkSession
         with staged(batch, "batch") as parsed:
-            plays = to_plays(parsed)
-            run_together(
-                spark,
-                lambda: append_unseen(star.USERS.at(spark, root), dimensions.users(parsed)),
-                lambda: append_unseen(star.TIME.at(spark, root), dimensions.time(plays)),
-                lambda: load_delivery(plays, catalog, root, token),
-            )
+            load_files(parsed, catalog, root, token)
 
     return for_each_batch(events.select(*star.EVENT_COLUMNS), root, "load_activity", store)
 

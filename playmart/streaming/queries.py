@@ -45,14 +45,14 @@ def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current values as kept from the stream."""
     log, root = Dataset(spark, data_dir).activity_log, scratch_folder(spark, "live")
     replay(log, lambda activity: users.upsert_users(to_events(activity), root))
-    return users.CURRENT_USERS.at(spark, root).read_or_empty().drop("item_in_session", "bucket")
+    return users.CURRENT_USERS.at(spark, root).read().drop("item_in_session")
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly plays and listening time per level as kept from the stream."""
     log, root = Dataset(spark, data_dir).activity_log, scratch_folder(spark, "live")
     replay(log, lambda activity: counts.count_hourly_plays(_plays(activity), root))
-    return counts.HOURLY_PLAYS.at(spark, root).read_or_empty().drop("month")
+    return counts.HOURLY_PLAYS.at(spark, root).read()
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     data, root = Dataset(spark, data_dir), scratch_folder(spark, "live")
     log, catalog = data.activity_log, data.catalog
     replay(log, lambda activity: counts.chart_trending_songs(_plays(activity), catalog, root))
-    return counts.TRENDING_SONGS.at(spark, root).read_or_empty().drop("week")
+    return counts.TRENDING_SONGS.at(spark, root).read_or_empty().drop("day")
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

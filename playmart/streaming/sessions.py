@@ -16,9 +16,9 @@ from playmart.streaming.sinks import for_each_batch
 
 IDLE_MILLIS = 30 * clock.MINUTE * 1000
 
-_WEEK_MILLIS = 7 * clock.DAY * 1000
+_DAY_MILLIS = clock.DAY * 1000
 
-# Sessions are filed under the weeks since the epoch in which they start and end. The folder
+# Sessions are filed under the days since the epoch in which they start and end. The folder
 # names alone then tell which sessions a play can reach, however long a session has become.
 LISTENING_SESSIONS = Layout(
     "listening_sessions",
@@ -27,10 +27,10 @@ LISTENING_SESSIONS = Layout(
         start_ts=BIGINT,
         end_ts=BIGINT,
         plays=BIGINT,
-        first_week=BIGINT,
-        last_week=BIGINT,
+        first_day=BIGINT,
+        last_day=BIGINT,
     ),
-    partition_by=("first_week", "last_week"),
+    partition_by=("first_day", "last_day"),
 )
 
 
@@ -53,22 +53,23 @@ def read_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _take_in(table: StoredTable, runs: DataFrame, idle_millis: int) -> Change:
-    """Merge new runs with the stored sessions of all partitions within their reach."""
-    reach = F.sequence(_week(F.col("start_ts") - idle_millis), _week(F.col("end_ts") + idle_millis))
-    weeks = [week for (week,) in runs.select(F.explode(reach)).distinct().collect()]
+    """Merge new runs with their users' stored sessions in the partitions within their reach."""
+    reach = F.sequence(_day(F.col("start_ts") - idle_millis), _day(F.col("end_ts") + idle_millis))
+    days = [day for (day,) in runs.select(F.explode(reach)).distinct().collect()]
     in_reach = F.exists(
-        F.lit(weeks).cast("array<bigint>"),
-        lambda week: week.between(F.col("first_week"), F.col("last_week")),
+        F.lit(days).cast("array<bigint>"),
+        lambda day: day.between(F.col("first_day"), F.col("last_day")),
     )
     stored = table.read_or_empty().where(in_reach)
-    stored_runs = stored.withColumnRenamed("plays", "count").select(*runs.columns)
+    touched, others = (stored.join(runs, "user_id", how) for how in ("left_semi", "left_anti"))
+    stored_runs = touched.withColumnRenamed("plays", "count").select(*runs.columns)
     sessions = (
         merge_runs(stored_runs.union(runs), "user_id", idle_millis)
         .withColumnRenamed("count", "plays")
-        .withColumns({"first_week": _week(F.col("start_ts")), "last_week": _week(F.col("end_ts"))})
+        .withColumns({"first_day": _day(F.col("start_ts")), "last_day": _day(F.col("end_ts"))})
     )
-    return Change(sessions, may_vacate=table.partitions_of(stored))
+    return Change(sessions.unionByName(others), may_vacate=table.partitions_of(stored))
 
 
-def _week(millis: Column) -> Column:
-    return floor_div(millis, _WEEK_MILLIS)
+def _day(millis: Column) -> Column:
+    return floor_div(millis, _DAY_MILLIS)

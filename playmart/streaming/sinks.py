@@ -1,15 +1,12 @@
 """Ways to store a micro-batch that are safe to repeat."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from playmart.operators.bags import unseen_rows
 from playmart.sources import paths
-from playmart.sources.scratch import staged
-from playmart.sources.tables import StoredTable
-from playmart.sources.updates import Change, update_partitions
+from playmart.sources.deltas import DeltaLayout
 
 
 def for_each_batch(
@@ -29,29 +26,10 @@ def for_each_batch(
     return writer.option("checkpointLocation", paths.join(root, "checkpoints", job))
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str] | None = None) -> None:
-    """Append those of the distinct ``rows`` that the table lacks, by ``key`` or by all columns.
+def add_each_batch(stream: DataFrame, root: str, layout: DeltaLayout) -> DataStreamWriter:
+    """A writer that adds every micro-batch to a table of deltas, exactly once."""
 
-    Only the partitions of ``rows`` are searched. A replay appends just what is still missing.
-    """
-    if not table.layout.partition_by:
-        table.append(unseen_rows(rows, table.read_or_empty(), key))
-        return
-    with staged(rows, "batch") as arrived:
-        stored = table.read_partitions(table.partitions_of(arrived))
-        table.append(unseen_rows(arrived, stored, key))
-
-
-def merge_batch(
-    table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], token: str
-) -> None:
-    """Replace the partitions of ``rows`` by ``combine`` of their stored and new rows, once.
-
-    ``rows`` is read twice, and ``combine`` must leave every row in its partition.
-    """
-
-    def merge() -> Change:
-        stored = table.read_partitions(table.partitions_of(rows))
-        return Change(combine(stored.unionByName(rows)))
+    def store(batch: DataFrame, token: str) -> None:
+        layout.at(batch.sparkSession, root).add(batch, token)
 
-    update_partitions(table, merge, token)
+    return for_each_batch(stream, root, layout.name, store)

@@ -3,33 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from playmart.functions.keys import hash_bucket
 from playmart.plans import dimensions, star
-from playmart.schemas import BIGINT, INT, struct_of
-from playmart.sources.scratch import staged
-from playmart.sources.tables import Layout
-from playmart.streaming.sinks import for_each_batch, merge_batch
+from playmart.schemas import BIGINT, struct_of
+from playmart.sources.deltas import DeltaLayout
+from playmart.streaming.sinks import add_each_batch
 
-BUCKETS = 8
-
-CURRENT_USERS = Layout(
+CURRENT_USERS = DeltaLayout(
     "current_users",
-    struct_of(
-        star.USERS.schema, last_ts=BIGINT, event_count=BIGINT, item_in_session=BIGINT, bucket=INT
-    ),
-    partition_by=("bucket",),
+    struct_of(star.USERS.schema, last_ts=BIGINT, event_count=BIGINT, item_in_session=BIGINT),
+    merge=dimensions.merge_user_states,
+    sort_by="user_id",
 )
 
 
 def upsert_users(events: DataFrame, root: str) -> DataStreamWriter:
     """Keep each user's latest values and number of events. A late, older event only counts."""
-
-    def combine(states: DataFrame) -> DataFrame:
-        merged = dimensions.merge_user_states(states)
-        return merged.withColumn("bucket", hash_bucket("user_id", BUCKETS))
-
-    def store(batch: DataFrame, token: str) -> None:
-        with staged(combine(batch), "batch") as users:
-            merge_batch(CURRENT_USERS.at(batch.sparkSession, root), users, combine, token)
-
-    return for_each_batch(dimensions.user_states(events), root, CURRENT_USERS.name, store)
+    return add_each_batch(dimensions.user_states(events), root, CURRENT_USERS)

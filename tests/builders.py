@@ -1,7 +1,7 @@
 """Build small inputs. All names and values here are made up for the tests."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -111,10 +111,18 @@ def data_files(table_path: str | Path) -> dict[str, int]:
     return {
         str(path.relative_to(table_path)): path.stat().st_mtime_ns
         for path in Path(table_path).rglob("*.parquet")
-        if not str(path.relative_to(table_path)).startswith(("_", "."))
+        if not any(name.startswith(("_", ".")) for name in path.relative_to(table_path).parts)
     }
 
 
+def rows_written_by(action: Callable[[], object], root: str) -> int:
+    """The rows of all Parquet files, hidden ones too, that an action leaves below a root."""
+    before = set(Path(root).rglob("*.parquet"))
+    action()
+    written = set(Path(root).rglob("*.parquet")) - before
+    return sum(pyarrow.parquet.read_metadata(file).num_rows for file in written)
+
+
 def _arrow_table(rows: Iterable[dict | tuple], schema: StructType) -> pyarrow.Table:
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pyarrow.Table.from_pylist(named, to_arrow_schema(schema))

@@ -50,17 +50,17 @@ def no_broadcast(configure) -> None:
 
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +71,9 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -33,6 +33,7 @@ from tests.builders import (
     log_frame,
     play_frame,
     record,
+    rows_written_by,
     song,
     write_files,
 )
@@ -145,18 +146,39 @@ def test_deliveries_extend_a_refreshed_fact_once_each(spark, root, catalog):
     assert_fact_holds(spark, root, OCTOBER + NOVEMBER + OCTOBER, catalog)
 
 
-def test_a_half_committed_delivery_is_completed(spark, root, catalog):
+@pytest.mark.parametrize(
+    "stop", [(StoredTable, "overwrite", 1), (HadoopPath, "rename", 1), (HadoopPath, "rename", 3)]
+)
+def test_a_half_committed_delivery_is_completed(spark, root, catalog, stop):
     def load(name, records):
         deliveries.load_delivery(play_frame(spark, records), catalog, root, name)
 
-    with stopped_after(StoredTable, "append"):
+    with stopped_after(*stop):
         load("a", OCTOBER + NOVEMBER)
-    deliveries.DELIVERED_SONGPLAY.at(spark, root).clear_partition("year=2018/month=10")
     load("b", NOVEMBER)
     load("a", OCTOBER + NOVEMBER)
     assert_fact_holds(spark, root, OCTOBER + NOVEMBER * 2, catalog)
 
 
+def test_a_delivery_opens_no_earlier_fact_file(spark, input_root, root, catalog):
+    refresh.full_refresh(spark, input_root, root)
+    unreadable = Path(root, "songplay/year=2018/month=11/unreadable.parquet")
+    unreadable.write_text(NOT_PARQUET[0])
+    for name in "ab":
+        deliveries.load_delivery(play_frame(spark, NOVEMBER), catalog, root, name)
+    unreadable.write_text("")
+    assert_fact_holds(spark, root, OCTOBER + NOVEMBER * 3, catalog)
+
+
+def test_a_large_catalog_leaves_few_files_in_a_month(spark, no_broadcast, configure, root):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    artists = [str(number) for number in range(100)]
+    plays = play_frame(spark, [one | {"artist": name} for name in artists for one in OCTOBER])
+    catalog = catalog_frame(spark, [song(artist_name=name) for name in artists])
+    star.SONGPLAY.at(spark, root).overwrite(facts.songplay_rows(plays, catalog))
+    assert len(data_files(root)) == len(folders(root)) == 2
+
+
 def test_a_stopped_compaction_keeps_ids_and_never_undoes_a_later_delivery(spark, root, catalog):
     fact, plays = deliveries.DELIVERED_SONGPLAY.at(spark, root), play_frame(spark, NOVEMBER)
     for name in "ab":
@@ -227,6 +249,16 @@ def test_song_updates_commute_and_survive_a_stop(spark, root, catalog):
     )
 
 
+def test_a_few_song_updates_rewrite_a_few_buckets(spark, root):
+    songs = [song(song_id=f"SO{number}") for number in range(2500)]
+    current_songs.store_songs(catalog_frame(spark, songs), root)
+    changes = [one | {"year": 2020, "file_date": date(2018, 10, 1)} for one in songs[:3]]
+    updates = frame(spark, changes, schemas.DELIVERED_CATALOG)
+    assert rows_written_by(lambda: current_songs.upsert_songs(updates, root), root) < 400
+    years = current_songs.CURRENT_SONGS.at(spark, root).read().groupBy("year").count()
+    assert_same_rows(years, [(1999, 2497), (2020, 3)])
+
+
 def test_a_rematch_rewrites_only_months_with_a_repair(spark, root, catalog):
     records = [*OCTOBER, record(), record(song="New"), record(song="Never")]
     rematch.store_plays(play_frame(spark, records), catalog, root)

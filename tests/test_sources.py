@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from playmart import schemas
+from playmart.jobs.quarantine import validate_lines
 from playmart.sources import inference, json_files, line_archive, paths, scratch
 from tests.builders import frame, song, write_files
 from tests.compare import assert_same_rows
@@ -96,27 +97,88 @@ def test_inferred_schema_agrees_with_sparks_own(spark, tmp_path):
     assert_same_rows(ours.drop("huge"), sparks.drop("huge"))
 
 
-def test_unpacking_restores_files_and_cuts_long_ones(spark, tmp_path):
+def test_a_line_can_not_pass_for_an_object_or_lose_fields_to_a_repeated_key(spark):
+    # The broken lines are made up for this test.
+    forged = [
+        '{"page":"A"},"x":1',
+        '{"page":"B"},"whole":true} junk',
+        '{"page":"H"},"record":{"page":"I"}',
+        '{"page":"C"},{"page":"D"}',
+        '{"page":"F"}],"x":[0',
+        '{"page":"G"},null]} junk',
+        "null",
+    ]
+    texts = ['{"ts":"x","page":"E","k":1,"k":2}', *forged]
+    lines = frame(spark, [("a.json", n, text) for n, text in enumerate(texts)], schemas.LINES)
+    numbers = range(1, len(texts))
+
+    records = json_files.parse_records(lines, schemas.ACTIVITY).select("line_no", "ts", "page")
+    assert_same_rows(records, [(0, None, "E"), *((n, None, None) for n in numbers)])
+    checked = validate_lines(lines, schemas.ACTIVITY).select("line_no", "reason", "bad_fields")
+    assert_same_rows(checked, [(0, "wrong_type", "ts"), *((n, "malformed", None) for n in numbers)])
+    inferred = [("k", "bigint", 1), ("page", "string", 2), ("ts", "string", 3)]
+    assert_same_rows(inference.infer_schema(lines), inferred)
+
+
+@pytest.mark.parametrize(
+    ("name", "pattern"), [("s/A/_b.json", "s"), ("s/.A/c.json", "s"), ("s/A/.b.json", "s/*/*.json")]
+)
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path, name, pattern):
+    root = write_files(tmp_path / "_root", {name: [song()], "s/B/1.json": [song()]})
+    for read in (json_files.read_activity, json_files.stream_activity):
+        with pytest.raises(ValueError, match=name):
+            read(spark, root, pattern)
+    assert json_files.read_catalog(spark, root, "s/B").count() == 1
+
+
+@pytest.mark.parametrize("pattern", ["s/_", "s/*", "s/*/*.json"])
+def test_a_folder_that_the_pattern_matches_is_read_whatever_its_name(spark, tmp_path, pattern):
+    root = write_files(tmp_path, {"s/_/c.json": [song()]})
+    assert json_files.read_catalog(spark, root, pattern).count() == 1
+
+
+def test_unpacking_restores_files_and_cuts_long_ones(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     lines = [("a.b/long.json", number, f"é{number}") for number in (5, 3, 1, 4, 2)]
     lines += [("short.json.tmp", 2, ""), ("short.json.tmp", 1, "x")]
     assert line_archive.unpack(frame(spark, lines, schemas.LINES), str(tmp_path), 2) == 4
     files = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert {str(path.relative_to(tmp_path)): path.read_text("utf-8") for path in files} == {
-        "a.b/long.json": "é1\né2\n",
-        "a.b/long~part1.json": "é3\né4\n",
-        "a.b/long~part2.json": "é5\n",
-        "short.json.tmp": "x\n\n",
+        "0/a.b/long.json": "é1\né2\n",
+        "1/a.b/long.json": "é3\né4\n",
+        "2/a.b/long.json": "é5\n",
+        "0/short.json.tmp": "x\n\n",
     }
-    read_back = json_files.read_lines(spark, str(tmp_path), "a.b")
-    origins = read_back.select(line_archive.archived_path("file_path"))
-    assert_same_rows(origins, [("a.b/long.json",)] * 5)
 
 
-def test_unpacking_stays_below_the_root(spark, tmp_path):
-    archive = frame(spark, [("../outside.json", 1, "{}")], schemas.LINES)
-    with pytest.raises(PySparkException, match="leaves the root"):
-        line_archive.unpack(archive, str(tmp_path / "root"))
-    assert not (tmp_path / "outside.json").exists()
+def test_unpacked_files_come_back_whole_under_their_own_paths(spark, tmp_path):
+    in_folder = ["s/1-events.json", "s/_b.json", "s/.b.json", "s/~b.json", "s/d~part1.json"]
+    names = [*in_folder, "_/c.json", "../outside.json"]
+    lines = [(name, number, str(number)) for name in names for number in range(1, 6)]
+    root = str(tmp_path / "root")
+    line_archive.unpack(frame(spark, lines, schemas.LINES), root, lines_per_part=2)
+    assert list(tmp_path.iterdir()) == [tmp_path / "root"]
+
+    picks = {"": names, "s/*.json": in_folder, "s/?b.json": in_folder[1:4], "_": ["_/c.json"]}
+    picks |= {"s/*-events.json": in_folder[:1]} | {name: [name] for name in names}
+    for pattern, picked in picks.items():
+        read = json_files.read_lines(spark, root, line_archive.landed_pattern(pattern))
+        assert_same_rows(
+            read.select(line_archive.archived_path("file_path"), "raw_line"),
+            [(name, line) for name, _, line in lines if name in picked],
+        )
+
+
+def test_a_workspace_keeps_only_the_tables_in_use(spark):
+    def folder_of(table) -> Path:
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    with scratch.Workspace(spark, "test") as work:
+        first = work.store(spark.range(3))
+        second = work.store(first.selectExpr("id + 1 AS id"), replacing=first)
+        assert not folder_of(first).exists()
+        assert_same_rows(second, [(1,), (2,), (3,)])
+    assert not folder_of(second).exists()
 
 
 def test_staged_rows_lie_in_the_checkpoint_folder_until_the_block_ends(spark):

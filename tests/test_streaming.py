@@ -8,11 +8,14 @@ import pytest
 from playmart.plans import star
 from playmart.plans.events import to_events, to_plays
 from playmart.sources import json_files
+from playmart.sources.appends import Journal
+from playmart.sources.deltas import DeltaTable
+from playmart.sources.paths import HadoopPath
 from playmart.sources.tables import StoredTable
 from playmart.streaming import counts, ingest, sessions, users
 from playmart.streaming.replay import activity_stream, catch_up
 from playmart.streaming.sinks import for_each_batch
-from tests.builders import at, catalog_frame, log_frame, record, song, write_files
+from tests.builders import at, catalog_frame, log_frame, record, rows_written_by, song, write_files
 from tests.compare import assert_same_rows, assert_unique_positive, rows_of
 from tests.faults import stopped_after
 
@@ -33,7 +36,7 @@ class Inbox:
         """Land records and catch up, first with a stop after a write if one is named."""
         log_frame(self.spark, records).write.mode("append").parquet(self.path)
         if stop_after:
-            with stopped_after(StoredTable, stop_after):
+            with stopped_after(DeltaTable if stop_after == "add" else StoredTable, stop_after):
                 catch_up(job)
         catch_up(job)
 
@@ -43,8 +46,10 @@ def inbox(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path)
 
 
-@pytest.mark.parametrize("appends_before_stop", [2, 3])
-def test_streamed_files_give_the_star_of_a_batch_run(spark, tmp_path, appends_before_stop):
+@pytest.mark.parametrize(
+    "stop", [(StoredTable, "append", 2), (HadoopPath, "rename", 2), (Journal, "append", 1)]
+)
+def test_streamed_files_give_the_star_of_a_batch_run(spark, tmp_path, stop):
     first = [record(), record(ts=None, userId="")]
     second = [*first, record(ts=at("2018-10-01 10:00"), userId="8")]
     catalog, root = catalog_frame(spark, [song(), song()]), str(tmp_path / "output")
@@ -57,7 +62,7 @@ def test_streamed_files_give_the_star_of_a_batch_run(spark, tmp_path, appends_be
     write_files(tmp_path / "input", later)
     # A file that is moved into place keeps its old modification time.
     os.utime(tmp_path / "input/log-data/2018/12/1.json", (1_543_622_400, 1_543_622_400))
-    with stopped_after(StoredTable, "append", appends_before_stop):
+    with stopped_after(*stop):
         catch_up(job)
     catch_up(job)
 
@@ -98,7 +103,7 @@ def test_a_late_older_event_counts_but_does_not_overwrite(spark, inbox):
     job = users.upsert_users(inbox.events, inbox.root)
     inbox.deliver(job, record(ts=20, level="paid"), record(userId="8", ts=20))
     late = [record(ts=10), record(userId="8", ts=30, level=None)]
-    inbox.deliver(job, *late, stop_after="overwrite_partitions")
+    inbox.deliver(job, *late, stop_after="add")
     stored = users.CURRENT_USERS.at(spark, inbox.root).read()
     assert_same_rows(
         stored.select("user_id", "level", "last_ts", "event_count"),
@@ -111,9 +116,9 @@ def test_late_plays_count_in_their_own_hour(spark, inbox):
     inbox.deliver(job, record(page="Home"))
     inbox.deliver(job, record(ts=at("2018-10-01 09:00")), record(ts=at("2019-01-01 00:00")))
     late = record(ts=at("2018-10-01 09:59:59.999"), length=-1.0)
-    inbox.deliver(job, late, stop_after="overwrite_partitions")
+    inbox.deliver(job, late, stop_after="add")
     assert_same_rows(
-        counts.HOURLY_PLAYS.at(spark, inbox.root).read().drop("month", "level"),
+        counts.HOURLY_PLAYS.at(spark, inbox.root).read().drop("level"),
         [(datetime(2018, 10, 1, 9), 2, 200.5), (datetime(2019, 1, 1), 1, 200.5)],
     )
 
@@ -148,3 +153,25 @@ def test_a_late_play_joins_sessions_of_two_weeks(spark, inbox):
         sessions.read_sessions(spark, inbox.root),
         [(7, before, after, 3), (7, after + HALF_HOUR + 1, after + HALF_HOUR + 1, 1)],
     )
+
+
+@pytest.mark.parametrize(
+    ("start", "most_rows"),
+    [
+        (lambda inbox, _: users.upsert_users(inbox.events, inbox.root), 5),
+        (lambda inbox, _: counts.count_hourly_plays(inbox.plays, inbox.root), 1),
+        (lambda inbox, songs: counts.chart_trending_songs(inbox.plays, songs, inbox.root), 85),
+        (lambda inbox, _: sessions.track_sessions(inbox.plays, inbox.root), 200),
+    ],
+    ids=["users", "hourly_plays", "trending_songs", "sessions"],
+)
+def test_a_small_batch_writes_little_to_a_large_table(spark, inbox, start, most_rows):
+    # A hundred plays on each of twenty days, all by other users and of other songs.
+    noon = at("2018-11-01 12:00")
+    times = [noon + n // 100 * 86_400_000 for n in range(2000)]
+    history = [record(ts=ts, userId=f"{n}", song=f"{n}") for n, ts in enumerate(times)]
+    songs = catalog_frame(spark, [song(song_id=f"SO{n}", title=f"{n}") for n in range(2000)])
+    job = start(inbox, songs)
+    inbox.deliver(job, *history)
+    written = rows_written_by(lambda: inbox.deliver(job, *history[1000:1005]), inbox.root)
+    assert 0 < written <= most_rows

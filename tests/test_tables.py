@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.schemas import BIGINT, STRING, struct_of
+from playmart.sources.deltas import DeltaLayout
 from playmart.sources.paths import HadoopPath
 from playmart.sources.tables import Layout, Placement, StoredTable
 from playmart.sources.updates import Change, update_partitions
@@ -122,3 +123,29 @@ def test_an_update_can_vacate_a_partition(table):
 
     update_partitions(table, move_to_2001)
     assert_same_rows(table.read(), [(2001, "a", 1), *ROWS[1:]])
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [
+        (StoredTable, "overwrite"),
+        (HadoopPath, "rename"),
+        (StoredTable, "overwrite_partitions"),
+        (StoredTable, "clear_partition"),
+    ],
+    ids=lambda stop: stop[1],
+)
+def test_deltas_count_once_and_are_merged_by_tiers_despite_a_stop(spark, tmp_path, stop):
+    def add_up(rows):
+        return rows.groupBy("year", "name").agg(F.sum("n").alias("n"))
+
+    table = DeltaLayout("counts", COUNTS.schema, add_up, "year", fan_in=2).at(spark, str(tmp_path))
+    rows = frame(spark, ROWS, COUNTS.schema)
+    for token in "abac":
+        table.add(rows, token)
+    with stopped_after(*stop):
+        table.add(rows, "d")
+    for token in "de":
+        table.add(rows, token)
+    assert_same_rows(table.read(), [(year, name, 5 * n) for year, name, n in ROWS])
+    assert_same_rows(table.stored.read().groupBy("tier").count(), [(0, 3), (2, 3)])
