@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from playmart.functions import ColumnOrName, clock
 from playmart.functions.keys import fingerprint_text, surrogate_id
 from playmart.functions.numbers import narrow_int
-from playmart.operators.frames import fits_broadcast, not_null, rebalanced
-from playmart.operators.joins import balanced_join
+from playmart.operators.frames import fits_broadcast, labelled, not_null, rebalanced
+from playmart.operators.joins import balanced_join, with_total
 from playmart.operators.ranking import numbered_copies
 from playmart.plans.events import SESSION
 from playmart.plans.history import with_level_version
 from playmart.plans.tracks import TRACK, match_tracks
+from playmart.sources.scratch import materialize
 
 FACT_COLUMNS = (
     "start_time",
@@ -64,14 +65,15 @@ def songplay(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The songplay fact, ready for a stored table to write in place and give ids to.
 
-    The plays are shuffled exactly once, before the join multiplies them. With a large catalog
-    the join does that itself. With a small one they are regrouped by hour, which gathers late
-    plays into their month's files and spreads even a single delivery over many tasks.
+    With a small catalog the plays are shuffled once, before the join multiplies them: regrouping
+    them by hour gathers late plays into their month's files, and spreads even a single delivery
+    over many tasks. A large catalog makes the join deal them out by artist, so the fact has to be
+    regrouped afterwards, or every task would write a file into every month.
     """
-    if fits_broadcast(artist_credits(catalog)):
-        hours = plays.withColumn("hour", clock.truncate("event_time", clock.HOUR))
-        plays = rebalanced(hours, "hour")
-    return songplay(plays, catalog).drop("songplay_id")
+    if not fits_broadcast(artist_credits(catalog)):
+        return rebalanced(songplay(plays, catalog).drop("songplay_id"), "year", "month")
+    hours = plays.withColumn("hour", clock.truncate("event_time", clock.HOUR))
+    return songplay(rebalanced(hours, "hour"), catalog).drop("songplay_id")
 
 
 def songplay_sizes(
@@ -87,6 +89,17 @@ def songplay_sizes(
     return pairs.withColumn("fact_rows", F.col("plays") * F.col("count")).drop("plays", "count")
 
 
+def songplay_keys(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ``fact_rows`` under each ``id`` of the three ``key`` columns, in parts that add up."""
+    by_song = songplay_sizes(plays, catalog, catalog_keys=["song_id", "artist_id"])
+    by_user = songplay_sizes(plays, catalog, ["user_id"])
+    parts = {
+        key: sizes.select(F.col(key).cast("string").alias("id"), "fact_rows")
+        for key, sizes in (("song_id", by_song), ("artist_id", by_song), ("user_id", by_user))
+    }
+    return labelled("key", parts)
+
+
 def plays_by_track(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per play with the song really played, or null ids if the catalog lacks it.
 
@@ -112,9 +125,19 @@ def stable_keys(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The songplay rows under a ``play_key`` that reruns and added data never change.
 
     The key is a hash of the natural key and ``copy_no``, which numbers identical rows. As
-    copies are interchangeable, they are counted and unrolled again rather than sorted.
+    copies are interchangeable, they are counted on both sides of the join and unrolled after it.
+    Only songs that are credited to several names can get equal keys from different plays, so only
+    their rows are shuffled once the join has multiplied them.
     """
-    copies = join_by_artist(plays, catalog).groupBy(*NATURAL_KEY).count()
+    play_key, song_key = NATURAL_KEY[:-2], NATURAL_KEY[-2:]
+    played = plays.groupBy("artist", *play_key).agg(F.count("*").alias("plays"))
+    credits = artist_credits(catalog).groupBy("artist", *song_key).count()
+    credits = credits.withColumns({"song": F.xxhash64(*song_key), "one": F.lit(1)})
+    credits = materialize(with_total(credits, ["song"], "one", "names"), "credits")
+    pairs = balanced_join(played, credits, "artist", spread_by=["ts"], many_to_many=True)
+    pairs = pairs.select(*NATURAL_KEY, (F.col("plays") * F.col("count")).alias("count"), "names")
+    shared = pairs.where("names > 1").groupBy(*NATURAL_KEY).agg(F.sum("count"))
+    copies = pairs.where("names = 1").drop("names").union(shared)
     rows = numbered_copies(copies, "count", "copy_no")
     return rows.select(fingerprint_text(*NATURAL_KEY, "copy_no").alias("play_key"), "*")
 

@@ -10,21 +10,20 @@ from playmart.plans.events import is_play, record_key
 from playmart.plans.star import Star
 
 
-def star_integrity(star: Star, plays: DataFrame) -> DataFrame:
+def star_integrity(star: Star, plays: DataFrame, fact_keys: DataFrame | None = None) -> DataFrame:
     """Count the violations of eight checks, on a planned or a stored star.
 
     ``repeated_*`` are ids with several dimension rows, which multiply fact rows in a join.
     ``orphan_*`` are fact rows whose id is null or has no dimension row. ``unmatched_plays`` are
     lost by the artist join, and a ``shared_artist_name`` makes it mix up different artists.
+
+    For a planned star, pass ``facts.songplay_keys`` as ``fact_keys``, and the fact isn't built.
     """
     dimensions = {"song_id": star.songs, "artist_id": star.artists, "user_id": star.users}
-    # One pass over the fact counts its rows under each of its three keys.
-    usage = (
-        star.songplay.select(*(F.col(key).cast("string") for key in dimensions))
-        .unpivot([], list(dimensions), "key", "id")
-        .groupBy("key", "id")
-        .agg(F.count("*").alias("fact_rows"))
-    )
+    if fact_keys is None:
+        keys = star.songplay.select(*(F.col(key).cast("string") for key in dimensions))
+        fact_keys = keys.unpivot([], keys.columns, "key", "id").withColumn("fact_rows", F.lit(1))
+    usage = fact_keys.groupBy("key", "id").agg(F.sum("fact_rows").alias("fact_rows"))
     ids = {
         key: not_null(table, key).select(F.col(key).cast("string").alias("id"))
         for key, table in dimensions.items()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart import schemas
 from playmart.dataset import ACTIVITY_TREE, CATALOG_TREE, Dataset
 from playmart.operators.frames import labelled
+from playmart.plans.facts import songplay_keys
 from playmart.plans.star import Star
 from playmart.quality import audits, drift, matching, profiles, skew
 from playmart.sources.inference import infer_schema
@@ -84,7 +85,8 @@ def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     Parquet enforces no keys, so nothing else would show these before a report goes wrong.
     """
     data = Dataset(spark, data_dir)
-    return audits.star_integrity(Star.build(data.events, data.catalog), data.plays)
+    fact_keys = songplay_keys(data.plays, data.catalog)
+    return audits.star_integrity(Star.build(data.events, data.catalog), data.plays, fact_keys)
 
 
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from playmart.dataset import Dataset
+from playmart.functions import json
 from playmart.plans import facts
 from playmart.plans.events import to_events, to_plays
+from playmart.plans.sessions import successions
 from playmart.registry import named_queries
 from playmart.sources import json_files
 from tests.builders import catalog_frame, play_frame, record, song, write_files
@@ -57,7 +60,29 @@ def test_top_lists_are_cut_before_the_shuffle(spark, tiny_data, plan_of, name):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, tiny_data)))
 
 
+def test_successions_scan_the_log_once(spark, tiny_data, plan_of):
+    steps = successions(Dataset(spark, tiny_data).plays, "artist", "song")
+    steps.collect()
+    final_plan, _ = plan_of(steps).split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1
+
+
+def test_the_integrity_audit_joins_counts_and_never_plays(spark, tiny_data):
+    def joined_scans(node, below_join: bool) -> list[str]:
+        if node.nodeName() == "LogicalRelation":
+            return [node.toString()] if below_join else []
+        below_join = node.nodeName() == "Join" or below_join and node.nodeName() != "Aggregate"
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        return [scan for child in children for scan in joined_scans(child, below_join)]
+
+    def joins_plays(name: str) -> bool:
+        plan = QUERIES[name](spark, tiny_data)._jdf.queryExecution().optimizedPlan()
+        return any("userAgent" in scan for scan in joined_scans(plan, False))
+
+    assert joins_plays("fact_plays") and not joins_plays("star_integrity")
+
+
 def test_a_json_line_is_parsed_once_despite_filters(spark, tmp_path, plan_of):
     root = write_files(tmp_path, {"log-data/1.json": [record()]})
     plays = to_plays(to_events(json_files.read_activity(spark, root))).where("user_id > 0")
-    assert plan_of(plays).count("from_json(StructField(record") == 1
+    assert plan_of(plays).count(f"StructField({json.SEAL},ArrayType") == 1
