@@ -30,13 +30,15 @@ class LapseForecast(NamedTuple):
 def predict_lapse(plays: DataFrame, year: int, month: int) -> LapseForecast:
     """Give the listeners of a month a risk that uses nothing after the month's end.
 
-    A logistic regression learns from the earlier months, whose lapses are known by then. What
+    A logistic regression learns from the earlier months, whose lapses are known by then. A month
+    after which the log has no play at all teaches nothing; stray timestamps make such months. What
     really happened next is used only for ``lapsed`` and to compare the model with a baseline
     that ranks users by fewest plays.
     """
     target = date(year, month, 1)
     history = materialize(user_months(plays), "user-months")
-    risk = _fit(history.where(F.col("month") < target))
+    logged = history.where(F.col("month") <= target).select("month").distinct().collect()
+    risk = _fit(history.where(F.add_months("month", 1).isin([month for (month,) in logged])))
     risks = history.where(F.col("month") == target).select(
         "user_id", "plays", "lapsed", risk.alias("risk")
     )

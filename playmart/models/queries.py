@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.dataset import Dataset
 from playmart.models import embeddings, lapse, recommend, scenes, segments
+from playmart.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -62,9 +63,11 @@ def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's ten nearest neighbours by learned vector.
 
-    A list serves as the radio station of its track.
+    A list serves as the radio station of its track. The vectors are stored as a table first.
     """
-    return embeddings.radio_stations(embeddings.track_vectors(Dataset(spark, data_dir).plays))
+    vectors = embeddings.TRACK_VECTORS.at(spark, scratch_folder(spark, "models"))
+    vectors.overwrite(embeddings.track_vectors(Dataset(spark, data_dir).plays))
+    return embeddings.radio_stations(vectors.read())
 
 
 def _report(model: str, quality: DataFrame) -> None:

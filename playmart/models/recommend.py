@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.models.tastes import learn_tastes
+from playmart.models.tastes import TASTES, learn_tastes
 from playmart.operators.frames import not_null
 from playmart.operators.joins import balanced_join
 from playmart.operators.ranking import numbered, numbered_copies, top_per_group
@@ -27,7 +27,7 @@ class Recommendations(NamedTuple):
 
 
 def recommend_songs(
-    plays: DataFrame, catalog: DataFrame, train_before: int, size: int = 10
+    plays: DataFrame, catalog: DataFrame, train_before: int, size: int = 10, tastes: int = TASTES
 ) -> Recommendations:
     """Learn from the plays with ``ts`` below ``train_before``, and check on the later ones.
 
@@ -41,7 +41,7 @@ def recommend_songs(
     training = listens.where("is_training")
     heard = materialize(training.select("user_id", "song_id").distinct(), "heard")
 
-    by_taste = learn_tastes(training.select("user_id", "artist").distinct())
+    by_taste = learn_tastes(training.select("user_id", "artist").distinct(), tastes)
     as_one = by_taste.withColumn("taste", F.lit(_EVERYONE))
     lists = best_unheard(heard, by_taste.union(as_one), size)
 

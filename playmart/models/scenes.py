@@ -7,11 +7,12 @@ from playmart.operators.communities import louvain
 from playmart.operators.frames import not_null
 from playmart.operators.joins import balanced_join
 from playmart.plans.sessions import artist_flow
+from playmart.reports.measures import play_count
 from playmart.sources.scratch import materialize
 
 
 def artist_communities(plays: DataFrame, seed: int = 0) -> DataFrame:
-    """Each artist of a known session with their plays, their community and its size.
+    """Each played artist with their plays, their community and its size.
 
     Two artists are linked each time one follows the other in a session, so the graph is never
     larger than the log, however long a session is. A community is named after its most played
@@ -20,8 +21,9 @@ def artist_communities(plays: DataFrame, seed: int = 0) -> DataFrame:
     flow = materialize(artist_flow(plays), "artist-flow")
     labels = louvain(not_null(flow, "dst"), seed=seed).toDF("artist", "label")
     artists = (
-        flow.groupBy(F.col("src").alias("artist"))
-        .agg(F.sum("weight").alias("plays"))
+        not_null(plays, "artist")
+        .groupBy("artist")
+        .agg(play_count())
         .join(labels, "artist", "left")
         .withColumn("label", F.coalesce("label", "artist"))
     )

@@ -1,5 +1,7 @@
 """Cluster listeners by the times of day at which they listen."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from playmart.functions import clock
 from playmart.operators.frames import not_null
 from playmart.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The quarters of the day, from midnight on.
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 
@@ -42,6 +46,8 @@ def listener_segments(plays: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
         if moved == centres:
             break
         centres = moved
+    else:
+        logger.warning("the segments had not settled after %d iterations", max_iterations)
     return shares.withColumn("segment", _nearest(centres))
 
 

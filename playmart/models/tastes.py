@@ -1,38 +1,38 @@
 """Group listeners by taste: a mixture model over the artists that each has heard."""
 
-from math import log
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import hash_bucket
 from playmart.operators.joins import balanced_join
-from playmart.sources.scratch import materialize
+from playmart.sources.scratch import Workspace, materialize
+
+TASTES = 16
 
-MAX_TASTES = 16
-MIN_USERS_PER_TASTE = 20
-MIN_ITERATIONS = 5
+# Training has converged when an iteration adds less than this part to all that was gained.
+TOLERANCE = 0.02
 
 # The weight, relative to an average taste's own data, with which it is pulled to the mainstream.
 _SMOOTHING = 0.2
 
 
-def learn_tastes(fans: DataFrame, max_tastes: int = MAX_TASTES) -> DataFrame:
+def learn_tastes(fans: DataFrame, tastes: int = TASTES, tolerance: float = TOLERANCE) -> DataFrame:
     """A ``taste``, numbered from 0, for each user of the distinct (user_id, artist) rows.
 
     A taste is a distribution over artists. Starting from an arbitrary grouping, each iteration
-    estimates those distributions and moves every user to the one that explains them best. Large
-    arbitrary groups are more alike than small ones, so they get more iterations to part ways.
+    estimates those distributions and moves every user to the one that explains them best, until
+    the likelihood has converged. Tastes that the users don't need end up without members.
     """
-    fans = materialize(fans, "fans")
-    users = fans.groupBy("user_id").agg(F.count("*").alias("artists"))
-    population = users.count()
-    tastes = min(max(population // MIN_USERS_PER_TASTE, 1), max_tastes)
-    users = users.withColumn("taste", hash_bucket("user_id", tastes))
-    if tastes > 1:
-        for _ in range(max(int(log(population, 4)), MIN_ITERATIONS)):
-            users = materialize(_reassign(users, _evidence(fans, users, tastes), tastes), "tastes")
-    return users.select("user_id", "taste")
+    with Workspace(fans.sparkSession, "tastes") as work:
+        fans = work.store(fans)
+        users = fans.groupBy("user_id").agg(F.count("*").alias("artists"))
+        users = users.withColumn("taste", hash_bucket("user_id", tastes))
+        fits: list[float] = []
+        while len(fits) < 2 or fits[-1] - fits[-2] > tolerance * (fits[-1] - fits[0]):
+            moved = _reassign(users, _evidence(fans, users, tastes), tastes)
+            users = work.store(moved, replacing=users)
+            fits.append(users.agg(F.sum("fit")).first()[0] or 0.0)
+        return materialize(users.select("user_id", "taste"), "tastes")
 
 
 def _evidence(fans: DataFrame, users: DataFrame, tastes: int) -> DataFrame:
@@ -72,5 +72,6 @@ def _reassign(users: DataFrame, evidence: DataFrame, tastes: int) -> DataFrame:
         return F.round(F.when(taste == F.col("taste"), as_member).otherwise(as_guest), 6)
 
     scored = users.join(evidence, "user_id").withColumn("fits", F.transform(masses, likelihood))
-    best = F.array_position("fits", F.array_max("fits")) - 1
-    return scored.select("user_id", "artists", best.cast("int").alias("taste"))
+    fit = F.array_max("fits")
+    best = F.array_position("fits", fit) - 1
+    return scored.select("user_id", "artists", best.cast("int").alias("taste"), fit.alias("fit"))

@@ -6,72 +6,106 @@ isn't given in advance. Every step is a join and an aggregation, written to scra
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import hash_fraction
 from playmart.operators.joins import balanced_join, with_total
-from playmart.sources.scratch import materialize
+from playmart.sources.scratch import Workspace, materialize
 
-SWEEPS_PER_LEVEL = 3
-MIN_MODULARITY_GAIN = 0.01
+# A rise in modularity below this counts as none.
+TOLERANCE = 1e-4
 
 # If all nodes moved at once, neighbours would trade places for ever.
-_MOVING_SHARE = 0.6
+_MOVING_SHARE = 0.8
 
 
-def louvain(edges: DataFrame, sweeps: int = SWEEPS_PER_LEVEL, seed: int = 0) -> DataFrame:
+def louvain(edges: DataFrame, tolerance: float = TOLERANCE, seed: int = 0) -> DataFrame:
     """The (node, community) of an undirected graph given as (src, dst, weight).
 
-    A community is named after an arbitrary node. With integer weights, the same edges and seed
-    always give the same result.
+    Sweeps and levels go on until they have less than ``tolerance`` to gain. A community is named
+    after an arbitrary node. With integer weights, the same edges and seed give the same result.
     """
-    reverse = edges.select("dst", "src", "weight")
-    graph = _summed(edges.select("src", "dst", "weight").union(reverse))
-    (total,) = graph.agg(F.sum("weight")).first()
-    nodes = _singletons(graph)
-    if not total:
-        return nodes.select("node", "community")
-
-    seeds = count(seed)
-    coarse, modularity = graph, _modularity(graph, total)
-    while True:
-        moved = _move(coarse, _singletons(coarse), total, sweeps, seeds)
-        coarse = _collapse(coarse, moved)
-        gain = _modularity(coarse, total) - modularity
-        if gain > 0:
-            nodes = materialize(_relabel(nodes, "community", moved), "communities")
-            modularity += gain
-        if gain < MIN_MODULARITY_GAIN:
-            break
-    # Collapsing freezes early mistakes, so single nodes get a last chance to move.
-    return _move(graph, nodes, total, sweeps, seeds).select("node", "community")
+    both_ways = edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight"))
+    with Workspace(edges.sparkSession, "communities") as work:
+        graph = work.store(_summed(both_ways))
+        (total,) = graph.agg(F.sum("weight")).first()
+        nodes = _singletons(graph)
+        if total:
+            nodes = _Search(work, total, tolerance, count(seed)).run(graph)
+        return materialize(nodes.select("node", "community"), "communities")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The search in a graph whose weights add up to ``total``."""
+
+    work: Workspace
+    total: float
+    tolerance: float
+    seeds: Iterator[int]
+
+    def run(self, graph: DataFrame) -> DataFrame:
+        nodes, _ = self._settle(graph, _singletons(graph))
+        coarse = self.work.store(_collapse(graph, nodes))
+        while True:
+            moved, gain = self._settle(coarse, _singletons(coarse))
+            if gain < self.tolerance:
+                break
+            nodes = self.work.store(_relabel(nodes, "community", moved), replacing=nodes)
+            coarse = self.work.store(_collapse(coarse, moved), replacing=coarse)
+            self.work.release(moved)
+        # Collapsing freezes early mistakes, so single nodes get a last chance to move.
+        return self._settle(graph, nodes)[0]
+
+    def _settle(self, graph: DataFrame, nodes: DataFrame) -> tuple[DataFrame, float]:
+        """Sweep until moving gains no more. Returns the nodes and their rise in modularity.
+
+        In a sweep every node finds the community that suits it best, and a changing share of
+        them joins it. The share is halved whenever their moves have undone one another.
+        """
+        degrees = nodes.select(F.col("node").alias("src"), "degree")
+        links = self.work.store(balanced_join(graph.where("src != dst"), degrees, "src"))
+        share, choices, scores = _MOVING_SHARE, None, [-inf]
+        while True:
+            choices = self.work.store(self._choices(links, nodes), replacing=choices)
+            score, possible = choices.agg(F.sum("pull"), 2 * F.sum("gain")).first()
+            scores.append(score / self.total)
+            if scores[-1] - scores[-2] < self.tolerance:
+                share /= 2
+            if share * possible / self.total < self.tolerance:
+                settled = self.work.store(choices.select(*nodes.columns), replacing=choices)
+                self.work.release(links)
+                return settled, scores[-1] - scores[1]
+            moves = hash_fraction(next(self.seeds), "node") < share
+            chosen = F.when(moves, F.col("best")).otherwise(F.col("community"))
+            nodes = choices.select("node", "degree", chosen.alias("community"))
+
+    def _choices(self, links: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Each node with the ``pull`` of its community, and the ``gain`` of the ``best`` one."""
+        others_volume = F.col("volume") - F.when(F.col("at_home"), F.col("degree")).otherwise(0)
+        pull = F.col("weight") - others_volume * (F.col("degree") / self.total)
+        option = F.struct(pull.alias("pull"), "at_home", "community")
+        options = _options(links, nodes).groupBy("node", "degree")
+        ranked = options.agg(F.max(option).alias("top"), F.max_by(option, "at_home").alias("home"))
+        return ranked.select(
+            *("node", "degree", "home.community", "home.pull"),
+            F.col("top.community").alias("best"),
+            (F.col("top.pull") - F.col("home.pull")).alias("gain"),
+        )
 
 
 def _summed(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "graph")
+    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def _singletons(graph: DataFrame) -> DataFrame:
     degrees = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    return materialize(degrees.withColumn("community", F.col("node")), "communities")
-
-
-def _move(
-    graph: DataFrame, nodes: DataFrame, total: float, sweeps: int, seeds: Iterator[int]
-) -> DataFrame:
-    """In each sweep, a changing share of the nodes joins the community that suits it best."""
-    degrees = nodes.select(F.col("node").alias("src"), "degree")
-    links = materialize(balanced_join(graph.where("src != dst"), degrees, "src"), "links")
-    others_volume = F.col("volume") - F.when(F.col("at_home"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - others_volume * (F.col("degree") / total)
-    best = F.max(F.struct(gain, "at_home", "community"))["community"].alias("community")
-    for _ in range(sweeps):
-        movers = links.where(hash_fraction(next(seeds), "src") < _MOVING_SHARE)
-        nodes = materialize(_options(movers, nodes).groupBy("node", "degree").agg(best), "nodes")
-    return nodes
+    return degrees.withColumn("community", F.col("node"))
 
 
 def _options(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -98,10 +132,3 @@ def _relabel(rows: DataFrame, name: str, nodes: DataFrame) -> DataFrame:
 
 def _collapse(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return _summed(_relabel(_relabel(graph, "src", nodes), "dst", nodes))
-
-
-def _modularity(graph: DataFrame, total: float) -> float:
-    """The modularity of the grouping in which each node of ``graph`` is one community."""
-    inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)) / total
-    terms = graph.groupBy("src").agg((inside - (F.sum("weight") / total) ** 2).alias("term"))
-    return terms.agg(F.sum("term")).first()[0]

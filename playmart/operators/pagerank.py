@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.keys import every_shard, shard_count, shard_of
 from playmart.operators.frames import shuffle_tasks, union_all
 from playmart.operators.joins import balanced_join
-from playmart.sources.scratch import materialize
+from playmart.sources.scratch import Workspace, materialize
 
 DAMPING = 0.85
 EDGES_PER_SHARD = 100_000
@@ -39,8 +39,10 @@ def page_rank(
         tasks = min(edge_count // edges_per_shard + 1, shuffle_tasks(edges.sparkSession))
         links = _links(edges, vertices, tasks).persist()
         try:
-            for _ in range(iterations):
-                scores = materialize(_iterate(scores, links, damping, even), "scores")
+            with Workspace(edges.sparkSession, "scores") as work:
+                for _ in range(iterations):
+                    scores = work.store(_iterate(scores, links, damping, even), replacing=scores)
+                scores = materialize(scores, "scores")
         finally:
             links.unpersist()
     return scores.select("node", "score")

@@ -13,7 +13,8 @@ from playmart.functions.keys import hash_fraction
 from playmart.models import embeddings, lapse, queries, recommend, scenes, segments
 from playmart.plans.sessions import successions
 from playmart.plans.tracks import match_tracks
-from tests.builders import at, play_frame, record
+from playmart.sources.scratch import materialize
+from tests.builders import at, catalog_frame, play_frame, record, song
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 NEW_YEAR = at("2019-01-01")
@@ -75,6 +76,22 @@ def test_recommendations(spark, request, fixture):
         assert_same_rows(blind.songs, result.songs)
 
 
+@pytest.mark.parametrize("users", [30, 3000])
+def test_few_or_many_users_learn_their_planted_tastes(spark, users):
+    draw = random.Random(8)
+    artists = [[f"{genre}{number}" for number in range(20)] for genre in GENRES]
+    records = [
+        record(userId=str(user), artist=artist, ts=NEW_YEAR + (place >= 12) - 1)
+        for user in range(users)
+        for place, artist in enumerate(draw.sample(artists[user % 3], 15))
+    ]
+    songs = [song(song_id=name, artist_name=name) for genre in artists for name in genre]
+    plays, catalog = play_frame(spark, records), catalog_frame(spark, songs)
+    quality = recommend.recommend_songs(plays, catalog, NEW_YEAR).quality
+    hits = dict(rows_of(quality.select("method", "hits")))
+    assert hits["model"] > 2 * hits["popularity"]
+
+
 def test_lapse_risk_beats_the_baseline_without_seeing_january(spark, medium_data):
     plays = Dataset(spark, medium_data).plays
     forecast = lapse.predict_lapse(plays, 2018, 12)
@@ -93,7 +110,7 @@ def test_lapse_without_earlier_months_is_an_even_guess(spark):
     times = {
         "1": ["2018-12-01 00:00", "2018-12-31 23:59:59", "2019-01-31 23:59:59"],
         "2": ["2018-12-05", "2019-02-01 00:00"],
-        "3": ["2019-01-01 00:00"],
+        "3": ["2019-01-01 00:00", "1970-01-18"],
     }
     records = [record(userId=user, ts=at(time)) for user in times for time in times[user]]
     forecast = lapse.predict_lapse(play_frame(spark, records), 2018, 12)
@@ -131,27 +148,29 @@ def test_segments_are_tighter_than_grouping_by_largest_share(spark, medium_data)
 
 def test_communities_recover_planted_genres(genre_plays):
     rows = rows_of(scenes.artist_communities(genre_plays))
-    assert len(rows) == 31 and ("Loner", "Loner", 1, 1) in rows
+    assert len(rows) == 32 and {("Loner", "Loner", 1, 2), ("Guest", "Guest", 1, 2)} < set(rows)
     for genre in GENRES:
         members = [row for row in rows if row[0].startswith(genre)]
         headliner = min(members, key=lambda row: (-row[3], row[0]))[0]
         assert {row[1:3] for row in members} == {(headliner, 10)}
 
 
-def test_radio_stations_keep_to_planted_genres(genre_plays):
-    vectors = embeddings.track_vectors(genre_plays, dimensions=3)
-    lengths = [np.linalg.norm(vector) for (vector,) in rows_of(vectors.select("vector"))]
-    assert lengths == pytest.approx([1] * 30)
+def test_radio_stations_keep_to_planted_genres_and_every_track_has_one(spark, genre_plays):
+    plays = genre_plays.union(play_frame(spark, [record(artist="a1", song="Rare", userId="")]))
+    vectors = materialize(embeddings.track_vectors(plays, dimensions=3), "test")
+    lengths = [np.linalg.norm(vector) for (vector,) in rows_of(vectors.select("vector").dropna())]
+    assert lengths == pytest.approx([1] * 31)
     stations = rows_of(embeddings.radio_stations(vectors, size=5))
-    assert len(stations) == 150
-    assert all(row[0] != row[3] and row[0][0] == row[3][0] for row in stations)
+    assert Counter(row[-1] for row in stations) == {"track": 150, "artist": 5, None: 2}
+    assert {row[0] for row in stations if row[2] is None} == {"Loner", "Guest"}
+    assert all(row[:2] != row[3:5] and row[0][0] == row[3][0] for row in stations if row[2])
 
 
 def test_vectors_foresee_the_next_track_of_held_out_sessions(spark, small_data):
     plays = Dataset(spark, small_data).plays
     held_out = hash_fraction(0, "session_id") < 0.2
-    learned = rows_of(embeddings.track_vectors(plays.where(~held_out)))
-    index = {(artist, song): number for number, (_, artist, song, _) in enumerate(learned)}
+    learned = rows_of(embeddings.track_vectors(plays.where(~held_out)).where("origin = 'track'"))
+    index = {(artist, song): number for number, (_, artist, song, *_) in enumerate(learned)}
     vectors = np.array([vector for *_, vector in learned])
     steps = successions(plays.where(held_out), "artist", "song").where("next.song != song")
     ranks = []

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.operators import bags, fuzzy, intervals, ranking
 from playmart.operators.cooccurrence import most_similar_items
 from playmart.operators.joins import balanced_join
-from playmart.operators.nearest import nearest_neighbours
+from playmart.operators.nearest import nearest_neighbours, tiles
 from playmart.operators.timeline import Timeline
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
@@ -168,8 +168,27 @@ def test_most_similar_items_is_exact_wherever_large_groups_begin(spark, small_gr
     assert_same_rows(most_similar_items(rows, 3, small_group), expected)
 
 
+def test_nearest_neighbours_keep_their_recall_and_cost_on_ten_times_the_vectors(spark):
+    random = np.random.default_rng(7)
+    centres, comparisons = random.normal(size=(200, 16)), []
+    for count in (2_500, 25_000):
+        vectors = centres[random.integers(200, size=count)] + random.normal(0, 0.3, (count, 16))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+        found = set(rows_of(nearest_neighbours(rows, size=10).select("id", "neighbour")))
+        best = {
+            (index, other)
+            for index in range(0, count, 20)
+            for other in np.argsort(vectors @ -vectors[index])[1:11].tolist()
+        }
+        assert len(found) == 10 * count and len(best & found) >= 0.9 * len(best)
+        sizes = rows_of(tiles(rows).groupBy("order", "tile").count().select("count"))
+        comparisons.append(sum(size * size for (size,) in sizes) / count)
+    assert comparisons[1] < 1.05 * comparisons[0]
+
+
 @pytest.mark.parametrize("count", [1, 3, 300])
-def test_nearest_neighbours_are_exact(spark, count):
+def test_nearest_neighbours_are_exact_in_few_dimensions(spark, count):
     vectors = np.random.default_rng(4).normal(size=(count, 3))
     vectors[: count // 3] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
