@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playmart.llm import parcels
+from playmart.operators.frames import shuffle_tasks
 
-_SHARDS = 32
+_MIN_SLOTS_PER_SHARD = 1024
 _COUNT = np.dtype([("slot", "u4"), ("count", "u4")])
 
 MAX_LEVEL = 63
@@ -23,7 +24,8 @@ def count_levels(
     Every task adds up its own hashes first, so a frequent one costs no more than a rare one.
     """
     size = 1 << bits
-    per_shard = -(-size // _SHARDS)
+    per_shard = max(-(-size // shuffle_tasks(rows.sparkSession)), _MIN_SLOTS_PER_SHARD)
+    route = parcels.Route(-(-size // per_shard))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.uint32)
@@ -32,16 +34,18 @@ def count_levels(
                 np.add.at(counts, slots_of(hashes, counts), np.uint32(1))
         slots = np.flatnonzero(counts > 0)
         records = parcels.records(_COUNT, slot=slots % per_shard, count=counts[slots])
-        yield from parcels.pack(records, slots // per_shard).to_batches()
+        yield from route.pack(records, slots // per_shard).to_batches()
 
-    def add_up(counted: pa.Table) -> pa.Table:
-        counts = parcels.unpack(counted, _COUNT)
-        totals = np.bincount(counts["slot"], counts["count"], per_shard)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(per_shard)
+        for counted in batches:
+            counts = parcels.unpack(counted, _COUNT)
+            totals += np.bincount(counts["slot"], counts["count"], per_shard)
         levels = np.minimum(2 * np.log2(totals + 1), MAX_LEVEL).astype(np.uint8)
-        return pa.table({"shard": counted["shard"][:1], "levels": [levels.tobytes()]})
+        yield pa.record_batch({"shard": counted["shard"][:1], "levels": [levels.tobytes()]})
 
-    shards = rows.mapInArrow(count, parcels.SCHEMA).groupBy("shard")
-    table = np.zeros((_SHARDS, per_shard), np.uint8)
+    shards = route.delivered(rows.mapInArrow(count, parcels.SCHEMA)).groupBy("shard")
+    table = np.zeros((route.shards, per_shard), np.uint8)
     for shard, levels in shards.applyInArrow(add_up, "shard long, levels binary").collect():
         table[shard] = np.frombuffer(levels, np.uint8)
     return table.ravel()[:size]

@@ -5,13 +5,46 @@ the cost of a hash or a position. So a task packs all its records for one shard
 ``parcel``, and Spark groups the parcels by ``shard``.
 """
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from playmart.llm import arrays
 
-SCHEMA = "shard long, parcel binary"
+SCHEMA = "shard long, parcel binary, addresses binary"
+MAX_FAN_OUT = 4096
+
+_RELAY_BYTES = 8 << 20
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way from the tasks that pack records to a number of ``shards``.
+
+    With more shards than ``max_fan_out``, a task would have hardly more than one record for each.
+    It then packs one parcel per range of shards, and a relay repacks those of many tasks.
+    """
+
+    shards: int
+    max_fan_out: int = MAX_FAN_OUT
+
+    def pack(self, rows: np.ndarray, shards: np.ndarray) -> pa.Table:
+        """Parcels in the ``SCHEMA`` for records and the shard of each."""
+        if self.shards <= self.max_fan_out:
+            return _pack(rows, shards)
+        return _pack(rows, shards // math.isqrt(self.shards), shards.astype(np.uint32))
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """The packed parcels, each addressed to its final shard."""
+        if self.shards <= self.max_fan_out:
+            return parcels
+        by_range = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+        return by_range.mapInArrow(_relay, SCHEMA)
 
 
 def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
@@ -22,17 +55,53 @@ def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return filled
 
 
-def pack(rows: np.ndarray, shards: np.ndarray) -> pa.Table:
-    """One parcel for each shard that has records, in which they keep their order."""
+def unpack(parcels: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
+    """The records of all parcels, read-only and in no fixed order."""
+    return np.frombuffer(b"".join(_decompressed(parcels["parcel"])), dtype)
+
+
+def regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join and cut batches to about ``size`` bytes, so that their parcels are few and large."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        step = max(batch.num_rows * size // max(batch.nbytes, 1), 1)
+        for start in range(0, batch.num_rows, step):
+            waiting.append(batch[start : start + step])
+            if sum(one.nbytes for one in waiting) > size // 2:
+                yield pa.concat_batches(waiting)
+                waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _pack(rows: np.ndarray, shards: np.ndarray, addresses: np.ndarray | None = None) -> pa.Table:
     order = arrays.stable_order(shards)
-    rows, shards = rows.take(order), shards[order].astype(np.int64)
+    shards = shards[order].astype(np.int64)
     starts, sizes = arrays.runs(shards)
     compress = zstandard.ZstdCompressor(level=1).compress
-    packed = [compress(rows[start : start + size].tobytes()) for start, size in zip(starts, sizes)]
-    return pa.table({"shard": shards[starts], "parcel": pa.array(packed, pa.binary())})
 
+    def packed(values: np.ndarray | None) -> pa.Array:
+        if values is None:
+            return pa.nulls(len(starts), pa.binary())
+        values = values.take(order)
+        pieces = (values[start : start + size].tobytes() for start, size in zip(starts, sizes))
+        return pa.array(map(compress, pieces), pa.binary())
 
-def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
-    """The records of all parcels, read-only and in no fixed order."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    return np.frombuffer(b"".join(map(decompress, parcels["parcel"].to_pylist())), dtype)
+    columns = [shards[starts], packed(rows), packed(addresses)]
+    return pa.table(columns, ["shard", "parcel", "addresses"])
+
+
+def _relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in regrouped(batches, _RELAY_BYTES):
+        # Shards of one range may have records of different widths.
+        by_width: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for data, addresses in zip(*map(_decompressed, (batch["parcel"], batch["addresses"]))):
+            shards = np.frombuffer(addresses, np.uint32)
+            width = len(data) // len(shards)
+            by_width.setdefault(width, []).append((np.frombuffer(data, f"V{width}"), shards))
+        for pieces in by_width.values():
+            yield from _pack(*map(np.concatenate, zip(*pieces))).to_batches()
+
+
+def _decompressed(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, column.to_pylist())

@@ -39,6 +39,7 @@ _TOKEN_BYTES = TOKEN_BITS // 8
 _GROWTH_PER_PASS = 256
 _MIN_CHOICE = 16
 _FILTER_BITS = 22
+_POSTING_BYTES = 12 << 20
 
 # Pairs are compared in the size class of the larger set. Class c has bitmaps of 2**c words.
 _CLASS_LIMITS = 64 << np.arange(6)
@@ -118,18 +119,19 @@ class _Search:
 
         ``wanted`` counts the probes' prefix tokens. It is None in the first pass.
         """
+        route = parcels.Route(self.shards * _CLASSES)
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _regrouped(batches, 8 << 20):
+            for rows in parcels.regrouped(batches, _POSTING_BYTES):
                 for size_class, entries in self._entries(rows, wanted):
                     shards = entries["token"] % self.shards * _CLASSES + size_class
-                    yield from parcels.pack(entries, shards).to_batches()
+                    yield from route.pack(entries, shards).to_batches()
 
         def meet(posted: pa.Table) -> pa.Table:
             entries = parcels.unpack(posted, _entry_type(posted["shard"][0].as_py() % _CLASSES))
             return _Postings(entries, self.filters).candidates(limit)
 
-        shards = sets.mapInArrow(post, parcels.SCHEMA).groupBy("shard")
+        shards = route.delivered(sets.mapInArrow(post, parcels.SCHEMA)).groupBy("shard")
         found = shards.applyInArrow(meet, _CANDIDATES)
         return found.groupBy(*KEY, *_PARTNER).agg(F.bool_or("more").alias("more"))
 
@@ -325,15 +327,3 @@ def _bitmaps(packed: pa.Array, words: int) -> np.ndarray:
 def _scatter(documents: np.ndarray, places: np.ndarray) -> np.ndarray:
     """A fixed 32-bit hash of each set's key."""
     return (arrays.mix(arrays.mix(documents) + places.astype(np.uint64)) >> 32).view(np.int64)
-
-
-def _regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Join batches until they have ``size`` bytes, so that their parcels are few and large."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(one.nbytes for one in waiting) >= size:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)

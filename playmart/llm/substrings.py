@@ -64,20 +64,23 @@ def remove_repeated_substrings(
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     total = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0]
-    steps = _Steps(length, task_count(docs.sparkSession, total, home_bytes), crowd)
+    route = parcels.Route(task_count(docs.sparkSession, total, home_bytes))
+    steps = _Steps(length, route, crowd)
 
-    home = F.pmod(F.xxhash64("doc_id", "text"), steps.shards)
+    home = F.pmod(F.xxhash64("doc_id", "text"), route.shards)
     homes = texts.withColumn("shard", home)
 
     def on_shards(sent: DataFrame, step: Callable[..., pa.Table]) -> DataFrame:
-        return sent.groupBy("shard").applyInArrow(lambda table: step(table), parcels.SCHEMA)
+        answers = sent.groupBy("shard").applyInArrow(lambda table: step(table), parcels.SCHEMA)
+        return route.delivered(answers)
 
     def on_homes(sent: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
         both = homes.groupBy("shard").cogroup(sent.groupBy("shard"))
         return both.applyInArrow(lambda own, received: step(own, received), schema)
 
     shared = on_shards(on_shards(homes, steps.list_anchors), steps.find_shared)
-    verdicts = on_shards(on_homes(shared, steps.send, parcels.SCHEMA), steps.judge)
+    segments = route.delivered(on_homes(shared, steps.send, parcels.SCHEMA))
+    verdicts = on_shards(segments, steps.judge)
     replies = shared.withColumn("is_verdict", F.lit(False))
     replies = replies.unionByName(verdicts.withColumn("is_verdict", F.lit(True)))
     return on_homes(replies, steps.cut, _RESULT)
@@ -216,7 +219,7 @@ class _Steps:
     """The work of each step on one shard."""
 
     length: int
-    shards: int
+    route: parcels.Route
     crowd: int
 
     @property
@@ -225,11 +228,11 @@ class _Steps:
         return np.dtype([content, ("document", "i8"), ("home", "u4"), ("number", "u4")])
 
     def list_anchors(self, docs: pa.Table) -> pa.Table:
-        anchors = np.sort(_Home(docs, self.length, self.shards).anchors)
+        anchors = np.sort(self._home(docs).anchors)
         firsts, counts = arrays.runs(anchors)
         home = docs["shard"][0].as_py()
         listed = parcels.records(_ANCHOR, anchor=anchors[firsts], segments=counts, home=home)
-        return parcels.pack(listed, listed["anchor"] >> 32)
+        return self.route.pack(listed, listed["anchor"] >> 32)
 
     def find_shared(self, listed: pa.Table) -> pa.Table:
         anchors = parcels.unpack(listed, _ANCHOR)
@@ -238,15 +241,15 @@ class _Steps:
         totals = np.repeat(arrays.row_sums(anchors["segments"].astype(np.int64), homes), homes)
         anchors, totals = anchors.compress(totals > 1), totals[totals > 1]
         shared = parcels.records(_SHARED, anchor=anchors["anchor"], crowded=totals > self.crowd)
-        return parcels.pack(shared, anchors["home"])
+        return self.route.pack(shared, anchors["home"])
 
     def send(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
-        asked = _Questions(_Home(docs, self.length, self.shards), parcels.unpack(shared, _SHARED))
+        asked = _Questions(self._home(docs), parcels.unpack(shared, _SHARED))
         contents = asked.segments.contents()
         shards = asked.anchors >> 32
         factors = arrays.mix(np.arange(1, self.length + 1))
         hashes = np.einsum("ij,j->i", contents[asked.crowded, : self.length], factors)
-        shards[asked.crowded] = arrays.mix(hashes) % self.shards
+        shards[asked.crowded] = arrays.mix(hashes) % self.route.shards
         segments = parcels.records(
             self._segment,
             content=contents,
@@ -254,7 +257,7 @@ class _Steps:
             home=docs["shard"][0].as_py(),
             number=np.arange(len(contents)),
         )
-        return parcels.pack(segments, shards)
+        return self.route.pack(segments, shards)
 
     def judge(self, sent: pa.Table) -> pa.Table:
         rows = parcels.unpack(sent, self._segment)
@@ -275,10 +278,10 @@ class _Steps:
         np.add.at(masks, later // width, 1 << later % width)
         masks = once.for_all(masks[once.chosen])
         verdicts = parcels.records(_VERDICT, number=rows["number"], repeated=masks)
-        return parcels.pack(verdicts.compress(masks > 0), rows["home"][masks > 0])
+        return self.route.pack(verdicts.compress(masks > 0), rows["home"][masks > 0])
 
     def cut(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
-        home = _Home(docs, self.length, self.shards)
+        home = self._home(docs)
         is_verdict = replies["is_verdict"].to_numpy()
         asked = _Questions(home, parcels.unpack(replies.filter(~is_verdict), _SHARED))
         windows = asked.repeated_windows(parcels.unpack(replies.filter(is_verdict), _VERDICT))
@@ -287,6 +290,9 @@ class _Steps:
         firsts, counts = arrays.runs(rows, np.cumsum(np.diff(windows, prepend=0) > self.length))
         return home.without(windows[firsts], windows[firsts + counts - 1] + self.length)
 
+    def _home(self, docs: pa.Table) -> _Home:
+        return _Home(docs, self.length, self.route.shards)
+
 
 def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """For each window, the least hash of its substrings of about half its length."""
