@@ -68,7 +68,7 @@ def deduplicate_embeddings(
     with Workspace(vectors.sparkSession, "embeddings") as work:
         equal = members.where(F.col("content").isNotNull()).groupBy("content", "vector")
         originals = work.store(equal.agg(F.min("id").alias("item"), F.count("*").alias("copies")))
-        centres = fit_centres(*_sample(originals, sample_values))
+        centres = fit_centres(*_sample(originals, sample_values), threshold)
         nearest = F.arrow_udf(lambda rows: _nearest_cells(rows, centres, probes), "array<int>")
         placed = work.store(originals.drop("content").withColumn("cells", nearest("vector")))
 
@@ -86,9 +86,9 @@ def deduplicate_embeddings(
         return materialize(result, "embeddings")
 
 
-def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
+def fit_centres(sample: np.ndarray, cells: int, threshold: float = THRESHOLD) -> np.ndarray:
     """Spherical k-means on unit vectors in random order, until hardly any changes its cell."""
-    centres = sample[:cells].copy()
+    centres = _seeds(sample, cells, 2 * threshold**2 - 1)
     homes = np.full(len(sample), -1)
     for _ in range(_MAX_ITERATIONS if len(sample) else 0):
         before = homes
@@ -102,6 +102,19 @@ def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
     return centres
 
 
+def _seeds(sample: np.ndarray, cells: int, max_cosine: float) -> np.ndarray:
+    """The first vectors that are each at least twice a link's angle away from the others.
+
+    A large group of near copies would otherwise get many centres, and be torn apart among them.
+    """
+    seeds, found = np.zeros((cells, sample.shape[1]), sample.dtype), 0
+    for vector in sample:
+        if found < cells and (seeds[:found] @ vector < max_cosine).all():
+            seeds[found] = vector
+            found += 1
+    return seeds[:found]
+
+
 def _sample(originals: DataFrame, sample_values: int) -> tuple[np.ndarray, int]:
     """Unit vectors to fit the cells on, and the number of cells."""
     total, width = originals.agg(F.count("*"), F.mode(F.size("vector"), True)).first()

@@ -50,13 +50,13 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert links.max() == 1 and links[:1500].mean() > 0.99 and not links[1500:3000].any()
 
 
-def test_a_crowded_cell_is_compared_whole_in_blocks(spark, no_broadcast):
+def test_a_large_group_stays_in_one_cell_and_is_compared_whole_in_blocks(spark, no_broadcast):
     random = np.random.default_rng(1)
     crowd = np.ones(16) + random.normal(0, 0.3, (300, 16))
     vectors = np.vstack([crowd, crowd[:1].repeat(200, axis=0), random.normal(size=(100, 16))])
     ids = random.permutation(len(vectors)).tolist()
     rows = spark.createDataFrame(zip(ids, vectors.tolist()), SCHEMA)
-    result = deduplicate_embeddings(rows, block_size=100, sample_values=16 * 20)
+    result = deduplicate_embeddings(rows, block_size=100)
     assert sorted(found(result)) == sorted(brute_force(ids, vectors))
 
 
