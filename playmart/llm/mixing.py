@@ -24,7 +24,7 @@ from playmart.llm.columns import restored, stowed
 from playmart.operators.frames import shuffle_tasks
 
 BLOCK_BYTES = 2048
-BUDGET = 0.8
+MAX_LOSS = 0.2
 MAX_SOURCES = 10_000
 
 _MIN_PERIOD = 10_000
@@ -64,17 +64,17 @@ def even_weights(supply: np.ndarray, wanted: float) -> np.ndarray:
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[Source, float] | None = None,
-    budget: float = BUDGET,
+    max_loss: float = MAX_LOSS,
     block_bytes: int = BLOCK_BYTES,
     seed: int = 0,
 ) -> DataFrame:
     """Place every document in a mixture of its ``source`` values. No row is dropped or repeated.
 
     Args:
-        weights: the target share of each source's bytes; unlisted sources get none. By default
-            the mixture is as even as it can be without a source running out.
-        budget: the length of the mixture as a part of the corpus. With given ``weights`` it ends
-            earlier if a source runs out, so that the shares hold to its last slot.
+        weights: the target share of each source's bytes; unlisted sources get none. The mixture
+            ends when a source runs out, so that the shares hold to its last slot.
+        max_loss: without ``weights``, the largest sources are trimmed towards the average size,
+            but by no more than this part of the corpus. The others are taken whole.
 
     Adds these columns, replacing any of the same name:
         target_weight: the source's weight, as a whole number of slots per period.
@@ -92,13 +92,14 @@ def mix_sources(
     rows = stowed(docs, *_READ).withColumns({"size": size, "draw": draw})
     names, sizes = _source_sizes(rows)
     supply = -(-sizes // block_bytes)
-    length = math.ceil(budget * supply.sum())
     if weights is None:
+        trimmed = np.minimum(supply, math.ceil(supply.sum() / max(len(supply), 1))).sum()
+        length = max(int(trimmed), math.ceil((1 - max_loss) * supply.sum()))
         tickets = _tickets(even_weights(supply, length))
     else:
         tickets = _tickets(np.array([weights.get(name, 0) for name in names], float))
-        lasting = [int(n) * int(tickets.sum()) // int(t) for n, t in zip(supply, tickets) if t]
-        length = min([length, *lasting])
+        period = int(tickets.sum())
+        length = min((int(n) * period // int(t) for n, t in zip(supply, tickets) if t), default=0)
 
     stripes = _STRIPES_PER_TASK * shuffle_tasks(docs.sparkSession)
     sources = {

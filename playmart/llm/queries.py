@@ -35,7 +35,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in the most even mixture that takes four fifths of the corpus."""
+    """Every document's place in a mixture in which the largest sources are weighted down."""
     mixed = mix_sources(read_table(spark, data_dir))
     return mixed.select("doc_id", "source", "target_weight", "byte_offset", "slot", "selected")
 

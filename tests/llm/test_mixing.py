@@ -35,7 +35,7 @@ def test_documents_follow_the_schedule_until_a_source_runs_out(spark):
     sources = ["big"] * 900 + ["mid"] * 120 + [None] * 200 + ["unlisted"] * 10
     docs = spark.createDataFrame([(at, "x" * 9, name) for at, name in enumerate(sources)], SCHEMA)
     weights = {"big": 5, "mid": 3, None: 2}
-    rows = mix_sources(docs, weights, budget=1, block_bytes=20).collect()
+    rows = mix_sources(docs, weights, block_bytes=20).collect()
     assert sorted(row.doc_id for row in rows) == list(range(len(sources)))
     assert {row.slot for row in rows if row.source == "unlisted"} == {None}
 
@@ -43,10 +43,17 @@ def test_documents_follow_the_schedule_until_a_source_runs_out(spark):
     assert sorted(slot for slot, _ in blocks) == list(range(200))
     assert set(blocks.values()) == {2}
     assert_within_one_block([source for _, source in sorted(blocks)], weights)
-    again = mix_sources(docs.repartition(5), weights, budget=1, block_bytes=20).collect()
+    again = mix_sources(docs.repartition(5), weights, block_bytes=20).collect()
     assert Counter(again) == Counter(rows)
 
 
+def test_a_dominant_source_is_trimmed_within_the_allowed_loss(spark):
+    sources = ["hot"] * 700 + ["a"] * 200 + ["b"] * 100
+    docs = spark.createDataFrame([(at, "x" * 9, name) for at, name in enumerate(sources)], SCHEMA)
+    mixture = mix_sources(docs, block_bytes=10).where("selected")
+    assert dict(mixture.groupBy("source").count().collect()) == {"hot": 500, "a": 200, "b": 100}
+
+
 def test_a_corpus_is_laid_end_to_end_and_meets_its_weights(spark, medium_data):
     size = {at: len(text.encode()) + 1 for at, text in stored_rows(medium_data, "doc_id", "text")}
     rows = source_mixture(spark, medium_data).orderBy("byte_offset").collect()
@@ -56,7 +63,8 @@ def test_a_corpus_is_laid_end_to_end_and_meets_its_weights(spark, medium_data):
         offsets[row.source] += size[row.doc_id]
         taken[row.source] += size[row.doc_id] * row.selected
     assert offsets.total() == sum(size.values())
-    assert taken.total() / offsets.total() == pytest.approx(0.8, abs=0.01)
+    trimmed = sum(min(size, offsets.total() / len(offsets)) for size in offsets.values())
+    assert taken.total() == pytest.approx(trimmed, rel=0.01)
     for source, weight in {(row.source, row.target_weight) for row in rows}:
         assert taken[source] / taken.total() == pytest.approx(weight, abs=0.005)
 
