@@ -47,7 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the most even mixture of sources that takes four fifths of the bytes, in its order."""
+    """Interleave the sources, trimming the largest ones. Null is a source like any other."""
     read = ("doc_id", "text", "source")
     mixture = mix_sources(stowed(docs, *read)).where("selected")
     return mixture.orderBy("slot", "byte_offset").select(restored(docs, *read))
