@@ -18,6 +18,8 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Hot keys are cut finer than a task's fair share, since several pieces may land on one task.
 _PIECES_PER_TASK = 4
 
+_FILTER_SLOTS = 1 << 21
+
 _ROW_SALT = "_row_salt"
 _LOOKUP_SALT = "_lookup_salt"
 
@@ -73,6 +75,17 @@ def balanced_join(
     return left.join(right, [*keys, _ROW_SALT, _LOOKUP_SALT], how).drop(_ROW_SALT, _LOOKUP_SALT)
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows that match one of ``keys``, and a few others, found without shuffling ``rows``.
+
+    What is broadcast is the keys' hashes, of which there are only a fixed number. The key columns
+    must have the same types on both sides.
+    """
+    slot = F.pmod(F.xxhash64(*on), _FILTER_SLOTS)
+    taken = F.broadcast(keys.select(slot.alias("_slot")).distinct())
+    return rows.join(taken, slot == F.col("_slot"), "left_semi")
+
+
 def with_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add the sum of ``amount`` over each group of non-null ``keys`` to the group's rows.
 
