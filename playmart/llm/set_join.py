@@ -24,7 +24,7 @@ from playmart.llm import arrays, parcels
 from playmart.llm.counters import count_levels, slots_of
 from playmart.llm.words import text_portions
 from playmart.operators.frames import task_count, union_all
-from playmart.operators.joins import balanced_join
+from playmart.operators.joins import balanced_join, likely_matches
 from playmart.sources.scratch import Workspace
 
 TOKEN_BITS = 48
@@ -67,9 +67,9 @@ def later_matches(
         unsettled = work.store(unsettled)
         if unsettled.isEmpty():
             return union_all(matched)
-        open_sets = sets.join(unsettled, KEY, "left_semi").select("tokens")
+        open_sets = work.store(_named(sets, unsettled))
         wanted = count_levels(open_sets, lambda rows: [filters.prefix_tokens(rows)], _FILTER_BITS)
-        probes = sets.join(unsettled.withColumn("probe", F.lit(True)), KEY, "left").fillna(False)
+        probes = union_all([open_sets.withColumn("probe", F.lit(True)), sets]).fillna(False)
         limit *= _GROWTH_PER_PASS
 
 
@@ -285,8 +285,7 @@ def _verified(
         return pa.array(np.concatenate(verdicts))
 
     pairs = candidates.dropna(subset=_PARTNER).select(*KEY, *_PARTNER)
-    involved = pairs.select(KEY).union(pairs.select(_PARTNER))
-    involved = work.store(sets.join(involved.hint("shuffle_hash"), KEY, "left_semi"))
+    involved = work.store(_named(sets, pairs.select(KEY).union(pairs.select(_PARTNER))))
     partners = involved.select(*KEY, "tokens").toDF(*_PARTNER, "partner_tokens")
     return (
         balanced_join(pairs, partners, _PARTNER)
@@ -297,6 +296,10 @@ def _verified(
     )
 
 
+def _named(sets: DataFrame, keys: DataFrame) -> DataFrame:
+    return likely_matches(sets, keys, KEY).join(keys.distinct(), KEY, "left_semi")
+
+
 def _entry_type(size_class: int) -> np.dtype:
     numbers = [("token", "u4"), ("size", "u4"), ("reach", "u4"), *((name, "i8") for name in KEY)]
     flags = [("probe", "?"), ("partial", "?")]
