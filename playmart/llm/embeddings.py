@@ -2,7 +2,8 @@
 
 Equal vectors are compared as one. Each vector joins its few nearest cells, so that a pair on a
 cell border still meets, and a pair counts only in the first cell that it shares. A crowded cell
-is cut into blocks, and every two blocks are one matrix product in a task of their own.
+is cut into blocks, and every two blocks are one matrix product in a task of their own. Where
+many vectors lie close to a centre, they are a clique and need no products among themselves.
 """
 
 import math
@@ -10,18 +11,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.keys import (
-    every_shard,
-    fingerprint_text,
-    hash_fraction,
-    shard_count,
-    shard_of,
-)
+from playmart.functions.keys import fingerprint_text, hash_fraction, shard_count
 from playmart.llm import arrays
-from playmart.llm.links import SUMMARY, classify, summarize_tile
+from playmart.llm.links import (
+    SUMMARY,
+    classify,
+    into_tiles,
+    linked_pairs,
+    sides,
+    summarize_cliques,
+    summarize_tile,
+)
+from playmart.operators.joins import balanced_join
 from playmart.sources.scratch import Workspace, materialize
 
 THRESHOLD = 0.9
@@ -29,6 +33,8 @@ PROBES = 5
 BLOCK_SIZE = 1024
 SAMPLE_VALUES = 1 << 23
 
+_NO_CLIQUE = -1
+_PLACE = "cells array<int>, group long"
 _SAMPLE_PER_CELL = 32
 _MIN_SAMPLE_PER_CELL = 4
 _MAX_ITERATIONS = 25
@@ -69,14 +75,13 @@ def deduplicate_embeddings(
         equal = members.where(F.col("content").isNotNull()).groupBy("content", "vector")
         originals = work.store(equal.agg(F.min("id").alias("item"), F.count("*").alias("copies")))
         centres = fit_centres(*_sample(originals, sample_values), threshold)
-        nearest = F.arrow_udf(lambda rows: _nearest_cells(rows, centres, probes), "array<int>")
-        placed = work.store(originals.drop("content").withColumn("cells", nearest("vector")))
-
-        def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-            return _compare(tile, *(part.as_py() for part in key), threshold)
+        place = F.arrow_udf(lambda rows: _places(rows, centres, probes, threshold), _PLACE)
+        placed = originals.select("item", "copies", "vector", place("vector").alias("place"))
+        placed = _with_large_cliques(work.store(placed), block_size)
 
-        tiles = _tiles(placed, block_size).groupBy("cell", "length", "low", "high")
-        summaries = work.store(tiles.applyInArrow(compare, SUMMARY))
+        tiles = _tiles(placed, block_size, work).groupBy("cell", "length", "low", "high")
+        compared = tiles.applyInArrow(lambda tile: _compare(tile, threshold), SUMMARY)
+        summaries = work.store(compared.union(summarize_cliques(placed)))
         result = classify(members, originals, summaries).select(
             F.col("id").alias("vec_id"),
             "n_links",
@@ -130,44 +135,54 @@ def _sample(originals: DataFrame, sample_values: int) -> tuple[np.ndarray, int]:
     return sample, min(cells, math.ceil(len(sample) / _MIN_SAMPLE_PER_CELL))
 
 
-def _nearest_cells(vectors: pa.ListArray, centres: np.ndarray, probes: int) -> pa.ListArray:
-    probes = min(probes, len(centres))
-    nearest = [
-        np.argpartition(-cosines, probes - 1, axis=1)[:, :probes].astype(np.int32)
-        for cosines in _cosines(_matrix(vectors, centres.shape[1]), centres)
-    ]
-    return arrays.to_lists(np.concatenate(nearest).ravel(), np.full(len(vectors), probes))
-
-
-def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once for every tile of its block. The broadcast has one row per cell."""
-    entries = placed.withColumn("cell", F.explode("cells"))
-    blocks = entries.groupBy("cell").agg(shard_count(block_size).alias("blocks"))
-    return (
-        entries.join(F.broadcast(blocks), "cell")
-        .withColumn("block", shard_of("vector", "blocks"))
-        .withColumn("other", every_shard("blocks"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .withColumn("length", F.size("vector"))
-        .drop("blocks", "other")
-    )
-
-
-def _compare(
-    tile: pa.Table, cell: int, length: int, low: int, high: int, threshold: float
-) -> pa.Table:
+def _places(
+    vectors: pa.ListArray, centres: np.ndarray, probes: int, threshold: float
+) -> pa.StructArray:
+    """Each vector's nearest ``cells``, and as ``group`` the one within half a link's angle."""
+    probes, width = min(probes, len(centres)), centres.shape[1]
+    # The margin keeps rounding from putting a pair just below the threshold into a clique.
+    close = math.sqrt((1 + threshold) / 2) + 1e-9
+    cells, groups = [], []
+    for cosines in _cosines(_matrix(vectors, width), _unit(centres.astype(np.float64))):
+        cells.append(np.argpartition(-cosines, probes - 1, axis=1)[:, :probes].astype(np.int32))
+        groups.append(np.where(cosines.max(axis=1) >= close, cosines.argmax(axis=1), _NO_CLIQUE))
+    cells = arrays.to_lists(np.concatenate(cells).ravel(), np.full(len(vectors), probes))
+    has_width = vectors.value_lengths().to_numpy() == width
+    groups = np.where(has_width, np.concatenate(groups), _NO_CLIQUE)
+    return pa.StructArray.from_arrays([cells, groups], ["cells", "group"])
+
+
+def _with_large_cliques(placed: DataFrame, block_size: int) -> DataFrame:
+    """Dissolve the cliques that would only add small blocks. There is at most one per cell."""
+    sizes = placed.where(F.col("place.group") != _NO_CLIQUE).groupBy("place.group").count()
+    large = [group for group, _ in sizes.where(F.col("count") * 2 > block_size).collect()]
+    is_clique = F.col("place.group").isin(large)
+    group = F.when(is_clique, F.col("place.group")).otherwise(_NO_CLIQUE)
+    columns = {"cells": F.col("place.cells"), "group": group, "is_clique": is_clique}
+    return placed.withColumns(columns).drop("place")
+
+
+def _tiles(placed: DataFrame, block_size: int, work: Workspace) -> DataFrame:
+    """Each vector in the tiles with all groups of each of its cells."""
+    entries = placed.withColumn("cell", F.explode("cells")).withColumn("length", F.size("vector"))
+    groups = entries.groupBy("cell", "group").agg(shard_count(block_size).alias("blocks"))
+    met = F.collect_list(F.struct("group", "blocks")).over(Window.partitionBy("cell"))
+    groups = work.store(groups.withColumn("met", met))
+    entries = balanced_join(entries, groups, ["cell", "group"], spread_by=["item"])
+    return into_tiles(entries, spread_by="vector")
+
+
+def _compare(tile: pa.Table, threshold: float) -> pa.Table:
+    cell, length = tile["cell"][0].as_py(), tile["length"][0].as_py()
     vectors = _matrix(tile["vector"].combine_chunks(), length)
-    block = tile["block"].to_numpy()
-    rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    linked = vectors[rows] @ vectors[columns].T >= threshold
-    first, second = np.nonzero(np.triu(linked, 1) if low == high else linked)
-    first, second = rows[first], columns[second]
+    rows, columns = sides(tile)
+    first, second = linked_pairs(tile, vectors[rows] @ vectors[columns].T >= threshold)
 
     cells = arrays.from_lists(tile["cells"].combine_chunks())[0].reshape(tile.num_rows, -1)
     for own in cells.T:
         met_before = (own[first] < cell) & (own[first, None] == cells[second]).any(axis=1)
         first, second = first[~met_before], second[~met_before]
-    return summarize_tile(tile["item"].to_numpy(), tile["copies"].to_numpy(), first, second)
+    return summarize_tile(tile, first, second)
 
 
 def _cosines(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:

@@ -1,8 +1,12 @@
-"""From tiles of compared items to classes, without ever listing the linked pairs.
+"""From groups of similar items to classes, without ever listing the linked pairs.
 
-A similarity join compares its items in tiles of two bounded blocks. A tile reports one row per
-linked item: how many links it found for it, and the smallest item that it reaches in the tile.
-That is enough to count every item's links and to join the tiles' groups into classes.
+A similarity join cuts each ``group`` of items into bounded blocks, and compares two blocks as one
+*tile*. A tile reports one row per linked item: how many links it found for it, and the smallest
+item that it reaches in the tile. That is enough to count links and to join items into classes.
+
+Items that lie within half a link's distance of one point all link with one another, by the
+triangle inequality. Such a *clique* is counted rather than compared, so that a huge group of near
+copies costs no more per item than a small one.
 """
 
 import numpy as np
@@ -10,19 +14,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.keys import every_shard, shard_of
 from playmart.operators.components import connected_components
 from playmart.operators.joins import balanced_join
 
 SUMMARY = "item long, n_links long, root long"
 
 
-def summarize_tile(
-    items: np.ndarray, copies: np.ndarray, first: np.ndarray, second: np.ndarray
-) -> pa.Table:
-    """The ``SUMMARY`` of the links between ``items[first]`` and ``items[second]``.
+def into_tiles(items: DataFrame, spread_by: str) -> DataFrame:
+    """Repeat each item for every tile (``low``, ``high``) of its block and one that it meets.
 
-    Each link is given once. It counts for an item as often as its partner has ``copies``.
+    An item has its ``group``, whether that ``is_clique``, the group's number of ``blocks``, and
+    as ``met`` the (group, blocks) of all groups to be compared with, its own included.
     """
+    own = F.struct("group", shard_of(spread_by, "blocks").alias("block"))
+    other = F.struct("met.group", "block")
+    return (
+        items.withColumn("met", F.explode("met"))
+        .where(~F.col("is_clique") | (F.col("met.group") != F.col("group")))
+        .withColumn("block", every_shard("met.blocks"))
+        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        .withColumns({"is_row": own <= other, "is_column": own >= other})
+        .drop("group", "is_clique", "blocks", "met", "block")
+    )
+
+
+def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of a tile's two blocks. They are equal if it compares a block with itself."""
+    return np.flatnonzero(tile["is_row"].to_numpy()), np.flatnonzero(tile["is_column"].to_numpy())
+
+
+def linked_pairs(tile: pa.Table, is_link: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each link of a matrix over the tile's ``sides`` once, as two positions in the tile."""
+    rows, columns = sides(tile)
+    first, second = np.nonzero(np.triu(is_link, 1) if np.array_equal(rows, columns) else is_link)
+    return rows[first], columns[second]
+
+
+def summarize_tile(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
+    """The ``SUMMARY`` of some links. Each counts as often as the partner has ``copies``."""
+    items, copies = tile["item"].to_numpy(), tile["copies"].to_numpy()
     n_links = np.bincount(first, copies[second], len(items))
     n_links += np.bincount(second, copies[first], len(items))
     by_size = np.argsort(items)
@@ -33,6 +64,14 @@ def summarize_tile(
     return pa.table(list(columns), ["item", "n_links", "root"])
 
 
+def summarize_cliques(items: DataFrame) -> DataFrame:
+    """The ``SUMMARY`` of the links within cliques."""
+    members = items.where("is_clique").select("group", "item", "copies")
+    totals = members.groupBy("group").agg(F.sum("copies").alias("all"), F.min("item").alias("root"))
+    n_links = (F.col("all") - F.col("copies")).alias("n_links")
+    return balanced_join(members, totals, "group").select("item", n_links, "root")
+
+
 def classify(members: DataFrame, originals: DataFrame, summaries: DataFrame) -> DataFrame:
     """Give every member's ``id`` its ``n_links`` and ``class_id``, the smallest id it reaches.
 

@@ -3,12 +3,14 @@
 Texts with equal shingle sets are one *item*. The forest's prefixes are shortened until the target
 recall is reached, and the items that then share a node are candidates.
 
-Candidate pairs are never listed. Every item joins the *block* of its largest node, which puts a
-group of near copies together, and a block that is too heavy is split. Two blocks that meet in a
-node form a *tile*, in which one task gets all exact overlaps from a matrix product.
+Candidate pairs are never listed. Every item joins the *group* of its largest node, which puts near
+copies together. The groups that meet in a node are compared in the bounded tiles of ``links``,
+where one matrix product gives all exact overlaps. In a crowded group, the items close to a
+consensus text become a clique.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -16,9 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.keys import every_shard, shard_of
 from playmart.llm import arrays, words
-from playmart.llm.links import SUMMARY, classify, summarize_tile
+from playmart.llm.links import (
+    SUMMARY,
+    classify,
+    into_tiles,
+    linked_pairs,
+    sides,
+    summarize_cliques,
+    summarize_tile,
+)
 from playmart.llm.lsh_forest import (
     depth_for_recall,
     nodes_at,
@@ -26,7 +35,8 @@ from playmart.llm.lsh_forest import (
     sorted_tries,
     twin_similarities,
 )
-from playmart.operators.joins import balanced_join
+from playmart.operators.joins import balanced_join, likely_matches
+from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import Workspace, materialize
 
 THRESHOLD = 0.8
@@ -35,6 +45,7 @@ BLOCK_ITEMS = 1000
 
 # An item with more shingles than this counts as several when blocks are weighed.
 _SHINGLES_PER_ITEM = 500
+_CONSENSUS_TEXTS = 15
 _MATRIX_CELLS = 1 << 22
 _SKETCH = "id long, version long, content binary, size long, signature binary"
 
@@ -59,6 +70,7 @@ def jaccard_join(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    judge = _Judge(Fraction(threshold).limit_denominator(10**6), width)
     text = F.col("text").cast("string")
     texts = docs.select(
         F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("version"), text
@@ -77,11 +89,12 @@ def jaccard_join(
         leaves = work.store(sorted_tries(items, depth_for_recall({}, threshold, recall)))
         depth = depth_for_recall(twin_similarities(leaves, items, threshold), threshold, recall)
 
-        def verify(tile: pa.Table) -> pa.Table:
-            return _verify(tile, Fraction(threshold).limit_denominator(10**6), width)
-
-        tiles = _tiles(nodes_at(leaves, depth), items, texts, block_items, work)
-        summaries = work.store(tiles.groupBy("low", "high").applyInArrow(verify, SUMMARY))
+        nodes = work.store(_shared_nodes(nodes_at(leaves, depth)), replacing=leaves)
+        candidates = work.store(_grouped(nodes, items, texts, work))
+        candidates = _with_cliques(candidates, block_items, judge, work)
+        tiles = _tiles(nodes, candidates, block_items).groupBy("low", "high")
+        verified = tiles.applyInArrow(lambda tile: judge.verify(tile), SUMMARY)
+        summaries = work.store(verified.union(summarize_cliques(candidates)), replacing=candidates)
         result = classify(members, items, summaries).select(
             F.col("id").alias("doc_id"),
             "class_id",
@@ -117,56 +130,105 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             yield pa.record_batch([rows["id"], rows["version"], *sketch], names)
 
 
-def _tiles(
-    nodes: DataFrame, items: DataFrame, texts: DataFrame, block_items: int, work: Workspace
-) -> DataFrame:
-    """Each candidate's text, once for every tile of its own block and one that it meets."""
+def _shared_nodes(nodes: DataFrame) -> DataFrame:
+    """The items of the nodes with several, with the size of that ``crowd`` and its ``first``."""
     crowds = nodes.groupBy("node").agg(F.count("*").alias("crowd"), F.min("item").alias("first"))
-    nodes = work.store(balanced_join(nodes, crowds.where(F.col("crowd") > 1), "node"))
+    return balanced_join(nodes, crowds.where(F.col("crowd") > 1), "node")
 
-    leader = F.min_by("first", F.struct(-F.col("crowd"), "first")).alias("leader")
-    led = nodes.groupBy("item").agg(leader).join(items.drop("content", "signature"), "item")
-    led = work.store(led)
-    weight = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_ITEM, F.lit(1)))
-    pieces = F.least(F.ceil(weight / block_items), F.count("*")).cast("int")
-    splits = led.groupBy("leader").agg(pieces.alias("pieces"))
-    placed = work.store(balanced_join(led, splits, "leader"))
 
-    present = nodes.join(placed, "item").groupBy("node")
-    present = present.agg(F.collect_set(F.struct("leader", "pieces")).alias("present"))
-    met = F.array_distinct(F.flatten(F.collect_list("present"))).alias("met")
-    meetings = balanced_join(nodes.select("node", "item"), present, "node").groupBy("item").agg(met)
+def _grouped(nodes: DataFrame, items: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """Each candidate with its text, in the ``group`` of the first item of its largest node."""
+    group = F.min_by("first", F.struct(-F.col("crowd"), "first")).alias("group")
+    groups = work.store(nodes.groupBy("item").agg(group))
+    wanted = likely_matches(texts.withColumnRenamed("id", "item"), groups, ["item"])
     return (
-        meetings.join(placed, "item")
-        .join(texts.withColumnRenamed("id", "item"), ["item", "version"])
-        .withColumn("met", F.explode("met"))
-        .withColumn("piece", every_shard("met.pieces"))
-        .withColumn("other", F.struct("met.leader", "piece"))
-        .withColumn("block", F.struct("leader", shard_of("version", "pieces").alias("piece")))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(
-            *("low", "high", "item", "version", "copies", "text"),
-            (F.col("block") == F.col("low")).alias("is_row"),
-            (F.col("block") == F.col("high")).alias("is_column"),
-        )
+        groups.join(items.drop("content", "signature"), "item")
+        .join(wanted, ["item", "version"])
+        .dropDuplicates(["item", "version"])
+        .withColumn("is_clique", F.lit(False))
     )
 
 
-def _verify(tile: pa.Table, threshold: Fraction, width: int) -> pa.Table:
-    """Compare every row of a tile with every column on their whole shingle sets."""
-    tile = tile.take(np.unique(tile["version"].to_numpy(), return_index=True)[1])
-    texts = tile["text"].combine_chunks()
-    parts = words.text_portions(texts)
-    sets = [words.as_sets(*words.shingle_hashes(texts[part], width)) for part in parts]
-    hashes, sizes = map(np.concatenate, zip(*sets))
-    rows, columns = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_row", "is_column"))
-
-    shared = _overlaps(hashes, sizes, rows, columns)
-    union = sizes[rows, None] + sizes[columns] - shared
-    linked = shared * threshold.denominator >= union * threshold.numerator
-    first, second = np.nonzero(np.triu(linked, 1) if np.array_equal(rows, columns) else linked)
-    items, copies = tile["item"].to_numpy(), tile["copies"].to_numpy()
-    return summarize_tile(items, copies, rows[first], columns[second])
+def _block_counts(candidates: DataFrame, block_items: int) -> DataFrame:
+    weight = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_ITEM, F.lit(1)))
+    blocks = F.least(F.ceil(weight / block_items), F.count("*")).cast("int")
+    return candidates.groupBy("group").agg(blocks.alias("blocks"))
+
+
+def _with_cliques(
+    candidates: DataFrame, block_items: int, judge: "_Judge", work: Workspace
+) -> DataFrame:
+    """Move the items that are close to the consensus of a crowded group into its clique.
+
+    Any consensus gives right results, so a few members decide it. A clique is named after its
+    consensus, which reunites near copies that fell into several groups.
+    """
+    crowded = _block_counts(candidates, block_items).where(F.col("blocks") > 1)
+    if crowded.isEmpty():
+        return candidates
+    members = balanced_join(candidates, crowded, "group", "left_semi", spread_by=["item"])
+    voters = top_per_group(members, ["group"], ["version"], _CONSENSUS_TEXTS).groupBy("group")
+    agreed = voters.applyInArrow(lambda texts: judge.consensus(texts), "group long, centre binary")
+    beside = balanced_join(candidates, work.store(agreed), "group", "left", spread_by=["item"])
+    is_close = F.arrow_udf(lambda texts, centres: judge.is_close(texts, centres), "boolean")
+    own_text = F.when(F.isnotnull("centre"), F.col("text"))
+    group = F.when(F.col("is_clique"), F.xxhash64("centre")).otherwise(F.col("group"))
+    moved = beside.withColumn("is_clique", is_close(own_text, "centre")).withColumn("group", group)
+    return work.store(moved.drop("centre"), replacing=candidates)
+
+
+def _tiles(nodes: DataFrame, candidates: DataFrame, block_items: int) -> DataFrame:
+    """Each candidate in the tiles with all groups that are present in any of its nodes."""
+    counts = _block_counts(candidates, block_items)
+    placed = balanced_join(candidates, counts, "group", spread_by=["item"])
+    present = nodes.join(placed, "item").groupBy("node")
+    present = present.agg(F.collect_set(F.struct("group", "blocks")).alias("present"))
+    met = F.array_distinct(F.flatten(F.collect_list("present"))).alias("met")
+    meetings = balanced_join(nodes.select("node", "item"), present, "node").groupBy("item").agg(met)
+    return into_tiles(meetings.join(placed, "item"), spread_by="version")
+
+
+@dataclass(frozen=True)
+class _Judge:
+    """Exact comparisons of whole shingle sets."""
+
+    threshold: Fraction
+    width: int
+
+    def verify(self, tile: pa.Table) -> pa.Table:
+        hashes, sizes = self._sets(tile["text"].combine_chunks())
+        rows, columns = sides(tile)
+        total_sizes = sizes[rows, None] + sizes[columns]
+        differences = total_sizes - 2 * _overlaps(hashes, sizes, rows, columns)
+        return summarize_tile(tile, *linked_pairs(tile, self._allows(differences, total_sizes)))
+
+    def consensus(self, voters: pa.Table) -> pa.Table:
+        """The shingles that most of the texts have."""
+        hashes, _ = self._sets(voters["text"].combine_chunks())
+        shingles, votes = np.unique(hashes, return_counts=True)
+        centre = shingles[2 * votes > voters.num_rows].tobytes()
+        return pa.table({"group": voters["group"][:1], "centre": [centre]})
+
+    def is_close(self, texts: pa.Array, centres: pa.Array) -> pa.Array:
+        """Whether each text differs from its centre by no more than its own part of a link."""
+        hashes, sizes = self._sets(texts)
+        sets = np.split(hashes, arrays.offsets_of(sizes)[1:-1])
+        differences = [
+            len(np.setxor1d(own, np.frombuffer(centre or b"", np.uint64), assume_unique=True))
+            for own, centre in zip(sets, centres.to_pylist())
+        ]
+        return pa.array((sizes > 0) & self._allows(np.array(differences), sizes))
+
+    def _allows(self, differences: np.ndarray, total_sizes: np.ndarray) -> np.ndarray:
+        """Whether two sets link if so many of their shingles are in just one of them."""
+        top, bottom = self.threshold.as_integer_ratio()
+        return differences * (bottom + top) <= total_sizes * (bottom - top)
+
+    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts = words.text_portions(texts)
+        sets = [words.as_sets(*words.shingle_hashes(texts[part], self.width)) for part in parts]
+        hashes, sizes = map(np.concatenate, zip(*sets))
+        return hashes, sizes
 
 
 def _overlaps(

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm import links
+
 ODD_TEXTS = [None, "", " \n\t ", "x", "12345 !!!", "né 日本語 😀\x00 ß", "word " * 40_000]
 
 
@@ -57,3 +59,16 @@ def classes_of(ids: list[int], links: Iterable[tuple[int, int]]) -> list[tuple[i
                 smallest[at] = ids[start]
                 waiting.extend(neighbours[at])
     return [(ids[at], len(neighbours[at]), smallest[at]) for at in range(len(ids))]
+
+
+def count_tile_rows(monkeypatch, module) -> list[int]:
+    """A list that gets the number of rows which the module's join sends to its tiles."""
+    counts = []
+
+    def counting(*args, **kwargs) -> DataFrame:
+        tiles = links.into_tiles(*args, **kwargs)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(module, "into_tiles", counting)
+    return counts

@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 
+from playmart.llm import embeddings
 from playmart.llm.embeddings import deduplicate_embeddings, fit_centres
 from playmart.llm.queries import embedding_duplicates
-from tests.llm.corpus import classes_of, stored_rows, with_clashes
+from tests.llm.corpus import classes_of, count_tile_rows, stored_rows, with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -60,6 +61,16 @@ def test_a_large_group_stays_in_one_cell_and_is_compared_whole_in_blocks(spark,
     assert sorted(found(result)) == sorted(brute_force(ids, vectors))
 
 
+def test_a_tight_group_is_counted_and_only_its_fringe_compared(spark, monkeypatch):
+    tile_rows = count_tile_rows(monkeypatch, embeddings)
+    noise = np.random.default_rng(2).normal(size=(1010, 16))
+    vectors = 1 + noise * np.repeat([0.1, 0.45], [1000, 10])[:, None]
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    result = deduplicate_embeddings(rows, block_size=20)
+    assert sorted(found(result)) == brute_force(list(range(1010)), vectors)
+    assert tile_rows[0] < 5 * len(vectors)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 1.0])]

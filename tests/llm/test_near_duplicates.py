@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playmart.llm import lsh_forest, words
+from playmart.llm import lsh_forest, near_duplicates, words
 from playmart.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from playmart.llm.queries import near_duplicate_classes
 from tests.llm.corpus import (
     ODD_TEXTS,
     classes_of,
+    count_tile_rows,
     documents,
     edited,
     prose,
@@ -70,6 +71,14 @@ def test_large_groups_and_chains_across_blocks(spark, no_broadcast):
     assert found(jaccard_join(documents(spark, rows), block_items=16)) == brute_force(rows)
 
 
+def test_a_tight_group_is_counted_and_not_compared(spark, monkeypatch):
+    tile_rows = count_tile_rows(monkeypatch, near_duplicates)
+    rows = [(seed, edited(prose(0, 200), seed, 1)) for seed in range(3000)]
+    result = jaccard_join(documents(spark, rows), block_items=20)
+    assert found(result) == Counter((seed, 2999, 0) for seed in range(3000))
+    assert tile_rows[0] < 10 * len(rows)
+
+
 def test_odd_rows(spark):
     on_the_threshold = [prose(0, 104), prose(0, 84), prose(1, 104), prose(1, 83)]
     rows = [*enumerate([*ODD_TEXTS, *ODD_TEXTS, *on_the_threshold, "Two  words", "two\nWORDS"])]
