@@ -25,15 +25,20 @@ from playmart.llm.words import text_portions
 
 THRESHOLD = 0.5
 
+# The sentence machine and the sizes of its training passes.
 _COST = 2.0
 _CUE_LANDMARKS = 256
 _CLEAN_LANDMARKS_PER_PASS = 80
 _TOXIC_SENTENCES = 2000
 _CLEAN_SENTENCES_PER_PASS = 1500
 _PASSES = 3
+
+# A cue, or the stem that it begins with, is so many times as common in toxic texts as in clean.
 _CUE_ODDS = 10
 _STEM_LETTERS = 5
 
+# The evidence on a text. Margins above the suspect one add to its amount, whose density is taken
+# per so many words.
 _EVIDENCE = 3
 _SUSPECT_MARGIN = -0.5
 _DENSITY_WORDS = 25
