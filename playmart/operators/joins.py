@@ -18,7 +18,7 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Hot keys are cut finer than a task's fair share, since several pieces may land on one task.
 _PIECES_PER_TASK = 4
 
-_FILTER_SLOTS = 1 << 21
+_FILTER_WORDS = 1 << 18
 
 _ROW_SALT = "_row_salt"
 _LOOKUP_SALT = "_lookup_salt"
@@ -78,12 +78,15 @@ def balanced_join(
 def likely_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows that match one of ``keys``, and a few others, found without shuffling ``rows``.
 
-    What is broadcast is the keys' hashes, of which there are only a fixed number. The key columns
-    must have the same types on both sides.
+    What is broadcast is a bitmap of fixed size over the keys' hashes. The key columns must have the
+    same types on both sides.
     """
-    slot = F.pmod(F.xxhash64(*on), _FILTER_SLOTS)
-    taken = F.broadcast(keys.select(slot.alias("_slot")).distinct())
-    return rows.join(taken, slot == F.col("_slot"), "left_semi")
+    word = F.pmod(F.shiftright(F.xxhash64(*on), 6), _FILTER_WORDS)
+    place = F.pmod(F.xxhash64(*on), 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def with_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators import bags, fuzzy, intervals, ranking
 from playmart.operators.cooccurrence import most_similar_items
-from playmart.operators.joins import balanced_join
+from playmart.operators.joins import balanced_join, likely_matches
 from playmart.operators.nearest import nearest_neighbours, tiles
 from playmart.operators.timeline import Timeline
 from tests.builders import frame
@@ -168,6 +168,12 @@ def test_most_similar_items_is_exact_wherever_large_groups_begin(spark, small_gr
     assert_same_rows(most_similar_items(rows, 3, small_group), expected)
 
 
+def test_likely_matches_lose_no_match_and_keep_few_others(spark):
+    rows = spark.range(-50_000, 50_000)
+    kept = {key for (key,) in rows_of(likely_matches(rows, rows.where("id % 10 = 0"), ["id"]))}
+    assert kept >= set(range(-50_000, 50_000, 10)) and len(kept) < 10_200
+
+
 def test_nearest_neighbours_keep_their_recall_and_cost_on_ten_times_the_vectors(spark):
     random = np.random.default_rng(7)
     centres, comparisons = random.normal(size=(200, 16)), []
