@@ -210,3 +210,14 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     text = F.arrow_udf(lambda ids: vocabulary.decode(ids), "binary")
     return docs.withColumn("decoded", text("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    coded = F.arrow_udf(both, "token_ids array<int>, decoded binary")(F.col("text").cast("string"))
+    return docs.withColumns({name: coded[name] for name in ("token_ids", "decoded")})

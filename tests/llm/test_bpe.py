@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playmart.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from playmart.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, round_trip
 from playmart.llm.queries import bpe_round_trip
 from tests.llm.corpus import ODD_TEXTS, documents, stored_rows, with_clashes
 
@@ -62,6 +62,7 @@ def test_odd_rows(spark, vocabulary):
     rows = decode(encode(docs, vocabulary), vocabulary).collect()
     assert [row.token_ids for row in rows] == expected_ids(vocabulary, texts)
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
+    assert round_trip(docs, vocabulary).collect() == rows
     assert encode(docs.limit(0), vocabulary).count() == 0
 
 
