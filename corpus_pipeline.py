@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mixture, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. Stages that run Python lower the
+session's bound on Arrow batches, so that one executor's memory serves all five.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,16 @@ from playmart.llm.queries import read_table
 from playmart.llm.sampling import held_out
 from playmart.sources.scratch import Workspace, materialize
 
+# Spark's default of 64 MB suits numbers. Whole documents need several times their size to work on.
+BATCH_BYTES = "8m"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's ``labels`` rejects.
 
     Null and empty texts are kept, and so is everything if there are no labels to learn from.
     """
+    _use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     model = toxicity.fit_toxicity_model(docs, labels)
     scored = toxicity.score_toxicity(stowed(docs, "text"), model)
@@ -33,6 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     ``n_chars`` follows the new text. A text that was null or empty before is kept.
     """
+    _use_small_batches(spark)
     cleaned = remove_repeated_lines(stowed(docs, "doc_id", "text"))
     kept = cleaned.where((F.col("n_removed") == 0) | (F.col("n_kept") > 0))
     kept = kept.select(restored(docs, "doc_id", "text"))
@@ -43,6 +49,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group. Texts without a word all stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -55,8 +62,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, and say whether they decode to it (null as empty)."""
-    vocabulary = bpe.Vocabulary.load()
-    coded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    _use_small_batches(spark)
+    coded = bpe.round_trip(docs, bpe.Vocabulary.load())
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"),
@@ -80,3 +87,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = work.store(stage(spark, docs, sf_dir), replacing=docs)
         return materialize(STAGES[-1][1](spark, docs, sf_dir), "pipeline")
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
