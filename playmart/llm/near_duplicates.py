@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays, words
+from playmart.llm.columns import restored, stowed
 from playmart.llm.links import (
     SUMMARY,
     classify,
@@ -110,8 +111,9 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     All columns stay. Of rows that repeat that id one is kept, and rows without an id all are.
     """
     dropped = jaccard_join(docs, threshold).where(~F.col("kept")).select("doc_id")
-    named = docs.where(F.col("doc_id").isNotNull()).join(dropped, "doc_id", "left_anti")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    rows, has_id = stowed(docs, "doc_id"), F.col("doc_id").isNotNull()
+    named = rows.where(has_id).join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.unionByName(rows.where(~has_id)).select(restored(docs, "doc_id"))
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
