@@ -71,7 +71,7 @@ def jaccard_join(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    judge = _Judge(Fraction(threshold).limit_denominator(10**6), width)
+    exact = _Exact(Fraction(threshold).limit_denominator(10**6), width)
     text = F.col("text").cast("string")
     texts = docs.select(
         F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("version"), text
@@ -92,9 +92,9 @@ def jaccard_join(
 
         nodes = work.store(_shared_nodes(nodes_at(leaves, depth)), replacing=leaves)
         candidates = work.store(_grouped(nodes, items, texts, work))
-        candidates = _with_cliques(candidates, block_items, judge, work)
+        candidates = _with_cliques(candidates, block_items, exact, work)
         tiles = _tiles(nodes, candidates, block_items).groupBy("low", "high")
-        verified = tiles.applyInArrow(lambda tile: judge.verify(tile), SUMMARY)
+        verified = tiles.applyInArrow(lambda tile: exact.verify(tile), SUMMARY)
         summaries = work.store(verified.union(summarize_cliques(candidates)), replacing=candidates)
         result = classify(members, items, summaries).select(
             F.col("id").alias("doc_id"),
@@ -158,7 +158,7 @@ def _block_counts(candidates: DataFrame, block_items: int) -> DataFrame:
 
 
 def _with_cliques(
-    candidates: DataFrame, block_items: int, judge: "_Judge", work: Workspace
+    candidates: DataFrame, block_items: int, exact: "_Exact", work: Workspace
 ) -> DataFrame:
     """Move the items that are close to the consensus of a crowded group into its clique.
 
@@ -170,9 +170,9 @@ def _with_cliques(
         return candidates
     members = balanced_join(candidates, crowded, "group", "left_semi", spread_by=["item"])
     voters = top_per_group(members, ["group"], ["version"], _CONSENSUS_TEXTS).groupBy("group")
-    agreed = voters.applyInArrow(lambda texts: judge.consensus(texts), "group long, centre binary")
+    agreed = voters.applyInArrow(lambda texts: exact.consensus(texts), "group long, centre binary")
     beside = balanced_join(candidates, work.store(agreed), "group", "left", spread_by=["item"])
-    is_close = F.arrow_udf(lambda texts, centres: judge.is_close(texts, centres), "boolean")
+    is_close = F.arrow_udf(lambda texts, centres: exact.is_close(texts, centres), "boolean")
     own_text = F.when(F.isnotnull("centre"), F.col("text"))
     group = F.when(F.col("is_clique"), F.xxhash64("centre")).otherwise(F.col("group"))
     moved = beside.withColumn("is_clique", is_close(own_text, "centre")).withColumn("group", group)
@@ -191,7 +191,7 @@ def _tiles(nodes: DataFrame, candidates: DataFrame, block_items: int) -> DataFra
 
 
 @dataclass(frozen=True)
-class _Judge:
+class _Exact:
     """Exact comparisons of whole shingle sets."""
 
     threshold: Fraction

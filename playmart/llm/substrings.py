@@ -42,7 +42,7 @@ _LAST_DOCUMENT = np.iinfo(np.int64).max
 
 _ANCHOR = np.dtype([("anchor", "u8"), ("segments", "u4"), ("home", "u4")])
 _SHARED = np.dtype([("anchor", "u8"), ("crowded", "i1")])
-_VERDICT = np.dtype([("number", "u4"), ("repeated", "u4")])
+_ANSWER = np.dtype([("number", "u4"), ("repeated", "u4")])
 _RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
 
 
@@ -80,9 +80,9 @@ def remove_repeated_substrings(
 
     shared = on_shards(on_shards(homes, steps.list_anchors), steps.find_shared)
     segments = route.delivered(on_homes(shared, steps.send, parcels.SCHEMA))
-    verdicts = on_shards(segments, steps.judge)
-    replies = shared.withColumn("is_verdict", F.lit(False))
-    replies = replies.unionByName(verdicts.withColumn("is_verdict", F.lit(True)))
+    answers = on_shards(segments, steps.sort_part)
+    replies = shared.withColumn("is_answer", F.lit(False))
+    replies = replies.unionByName(answers.withColumn("is_answer", F.lit(True)))
     return on_homes(replies, steps.cut, _RESULT)
 
 
@@ -90,7 +90,7 @@ def remove_repeated_substrings(
 class _Segments:
     """Stretches of ``data``, each with up to 32 windows and the first document that has it.
 
-    A verdict on a segment is a mask whose bit ``i`` says that an earlier document has window ``i``.
+    A segment's answer is a mask whose bit ``i`` says that an earlier document has window ``i``.
     """
 
     data: np.ndarray
@@ -114,7 +114,7 @@ class _Segments:
 
 
 class _Distinct:
-    """The ``distinct`` ones among some segments, and the way back from their verdicts."""
+    """The ``distinct`` ones among some segments, and the way back from their answers."""
 
     def __init__(self, segments: _Segments):
         rows = segments.contents()
@@ -125,9 +125,9 @@ class _Distinct:
         self.distinct = segments[self.chosen]
         np.minimum.at(self.distinct.documents, self._group, segments.documents)
 
-    def for_all(self, verdicts: np.ndarray) -> np.ndarray:
+    def for_all(self, answers: np.ndarray) -> np.ndarray:
         is_copy = self._segments.documents > self.distinct.documents[self._group]
-        return np.where(is_copy, (1 << self._segments.windows) - 1, verdicts[self._group])
+        return np.where(is_copy, (1 << self._segments.windows) - 1, answers[self._group])
 
 
 class _Home:
@@ -204,10 +204,10 @@ class _Questions:
         self.segments = self._pieces.distinct
         self.anchors, self.crowded = home.anchors[origins], crowded[origins] > 0
 
-    def repeated_windows(self, verdicts: np.ndarray) -> np.ndarray:
+    def repeated_windows(self, answers: np.ndarray) -> np.ndarray:
         """The ascending starts of all the home's windows that an earlier document has."""
         masks = np.zeros(len(self.anchors), np.int64)
-        masks[verdicts["number"]] = verdicts["repeated"]
+        masks[answers["number"]] = answers["repeated"]
         masks = arrays.row_sums(self._pieces.for_all(masks) << self._shifts, self._counts)
         masks = self._whole.for_all(masks).astype("<u4")
         bits = np.flatnonzero(np.unpackbits(masks.view(np.uint8), bitorder="little").view(bool))
@@ -259,7 +259,7 @@ class _Steps:
         )
         return self.route.pack(segments, shards)
 
-    def judge(self, sent: pa.Table) -> pa.Table:
+    def sort_part(self, sent: pa.Table) -> pa.Table:
         rows = parcels.unpack(sent, self._segment)
         contents = rows["content"]
         width, windows = contents.shape[1], contents[:, -1].astype(np.int64)
@@ -277,14 +277,14 @@ class _Steps:
         masks = np.zeros(len(rows), np.int64)
         np.add.at(masks, later // width, 1 << later % width)
         masks = once.for_all(masks[once.chosen])
-        verdicts = parcels.records(_VERDICT, number=rows["number"], repeated=masks)
-        return self.route.pack(verdicts.compress(masks > 0), rows["home"][masks > 0])
+        answers = parcels.records(_ANSWER, number=rows["number"], repeated=masks)
+        return self.route.pack(answers.compress(masks > 0), rows["home"][masks > 0])
 
     def cut(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
         home = self._home(docs)
-        is_verdict = replies["is_verdict"].to_numpy()
-        asked = _Questions(home, parcels.unpack(replies.filter(~is_verdict), _SHARED))
-        windows = asked.repeated_windows(parcels.unpack(replies.filter(is_verdict), _VERDICT))
+        is_answer = replies["is_answer"].to_numpy()
+        asked = _Questions(home, parcels.unpack(replies.filter(~is_answer), _SHARED))
+        windows = asked.repeated_windows(parcels.unpack(replies.filter(is_answer), _ANSWER))
 
         rows = arrays.owners(np.diff(windows.searchsorted(home.offsets)))
         firsts, counts = arrays.runs(rows, np.cumsum(np.diff(windows, prepend=0) > self.length))

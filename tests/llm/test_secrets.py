@@ -61,9 +61,9 @@ def test_owners_tell_examples_from_live_credentials(spark, no_broadcast):
     rows += [(at, f"token={HEX} {private} {'plain' * 5}", "one") for at in range(90, 100)]
     found = dict(scan_secrets(spark.createDataFrame(rows, SCHEMA)).collect())
 
-    def verdicts(doc_id: int) -> list[tuple]:
+    def holders(doc_id: int) -> list[tuple]:
         return [(one.kind, one.n_repositories, one.n_owners, one.live) for one in found[doc_id]]
 
-    assert verdicts(0) == [("assign", 90, 30, False)]
-    assert verdicts(99) == [("assign", 10, 1, True), ("hex", 10, 1, True), ("opaque", 10, 1, True)]
+    assert holders(0) == [("assign", 90, 30, False)]
+    assert holders(99) == [("assign", 10, 1, True), ("hex", 10, 1, True), ("opaque", 10, 1, True)]
     assert found[0][0].value_start == len("password=")
