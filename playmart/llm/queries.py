@@ -21,6 +21,14 @@ from playmart.llm.sampling import held_out
 from playmart.llm.substrings import remove_repeated_substrings
 from playmart.sources import paths
 
+# Spark's default of 64 MB suits numbers. Whole documents need several times their size to work on.
+BATCH_BYTES = "8m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's bound on the batches that Python workers get."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """A table of a corpus folder."""
