@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Stages that run Python
 session's bound on Arrow batches, so that one executor's memory serves all five.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +15,17 @@ from playmart.llm.columns import restored, stowed
 from playmart.llm.lines import remove_repeated_lines
 from playmart.llm.mixing import mix_sources
 from playmart.llm.near_duplicates import drop_near_duplicates
-from playmart.llm.queries import read_table
+from playmart.llm.queries import read_table, use_small_batches
 from playmart.llm.sampling import held_out
 from playmart.sources.scratch import Workspace, materialize
 
-# Spark's default of 64 MB suits numbers. Whole documents need several times their size to work on.
-BATCH_BYTES = "8m"
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's ``labels`` rejects.
 
     Null and empty texts are kept, and so is everything if there are no labels to learn from.
     """
-    _use_small_batches(spark)
+    use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     model = toxicity.fit_toxicity_model(docs, labels)
     scored = toxicity.score_toxicity(stowed(docs, "text"), model)
@@ -38,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     ``n_chars`` follows the new text. A text that was null or empty before is kept.
     """
-    _use_small_batches(spark)
+    use_small_batches(spark)
     cleaned = remove_repeated_lines(stowed(docs, "doc_id", "text"))
     kept = cleaned.where((F.col("n_removed") == 0) | (F.col("n_kept") > 0))
     kept = kept.select(restored(docs, "doc_id", "text"))
@@ -49,12 +48,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group. Texts without a word all stay."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, trimming the largest ones. Null is a source like any other."""
+    """Interleave the sources, trimming the largest ones. Null is a source like any other.
+
+    Every file of the result is one stretch of the schedule, and so has the target shares itself.
+    """
     read = ("doc_id", "text", "source")
     mixture = mix_sources(stowed(docs, *read)).where("selected")
     return mixture.orderBy("slot", "byte_offset").select(restored(docs, *read))
@@ -62,7 +64,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, and say whether they decode to it (null as empty)."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     coded = bpe.round_trip(docs, bpe.Vocabulary.load())
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
@@ -89,5 +91,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(STAGES[-1][1](spark, docs, sf_dir), "pipeline")
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+def main() -> None:
+    """Run the pipeline with the session that ``spark-submit`` or the local defaults provide."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder of the corpus tables; any URI")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
