@@ -275,14 +275,14 @@ def _verified(
 
     def matches(first: pa.Array, second: pa.Array) -> pa.Array:
         both = pc.binary_join_element_wise(first, second, pa.scalar(b"", first.type))
-        verdicts = []
+        results = []
         for part in text_portions(both):
             tokens, sizes = _tokens(both[part])
             keys = np.sort(arrays.owners(sizes) << TOKEN_BITS | tokens)
             twice = keys[1:][keys[1:] == keys[:-1]]
             shared = np.bincount(twice >> TOKEN_BITS, minlength=len(sizes))
-            verdicts.append(filters.allows(sizes - 2 * shared, sizes))
-        return pa.array(np.concatenate(verdicts))
+            results.append(filters.allows(sizes - 2 * shared, sizes))
+        return pa.array(np.concatenate(results))
 
     pairs = candidates.dropna(subset=_PARTNER).select(*KEY, *_PARTNER)
     involved = work.store(_named(sets, pairs.select(KEY).union(pairs.select(_PARTNER))))
@@ -318,13 +318,13 @@ def _tokens(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bitmaps(packed: pa.Array, words: int) -> np.ndarray:
-    """A bit per token. Two sets differ in at least as many tokens as their bitmaps do in bits."""
+    """Each token flips a bit. Two sets differ in at least as many tokens as in these bits."""
     tokens, sizes = _token_view(packed)
     width = 64 * words
-    bits = np.zeros(len(sizes) * width, bool)
+    flips = np.zeros(len(sizes) * width, np.uint8)
     own_bit = (tokens >> 32).view(np.int64) & width - 1
-    bits[np.repeat(np.arange(len(sizes)) * width, sizes) + own_bit] = True
-    return np.packbits(bits).view(np.uint64).reshape(-1, words)
+    np.add.at(flips, np.repeat(np.arange(len(sizes)) * width, sizes) + own_bit, np.uint8(1))
+    return np.packbits(flips & 1).view(np.uint64).reshape(-1, words)
 
 
 def _scatter(documents: np.ndarray, places: np.ndarray) -> np.ndarray:
