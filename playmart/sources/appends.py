@@ -38,7 +38,7 @@ class Journal:
     """
 
     def __init__(self, table: StoredTable):
-        self._table = table
+        self._table, self._folder = table, paths.HadoopPath(table.spark, table.path)
         self._incoming = replace(table, path=paths.join(table.path, "_journal", "incoming"))
         self._draft = self._note("incoming/_draft")
         self._pending = self._note("incoming/_pending")
@@ -69,11 +69,13 @@ class Journal:
         """Move the files of a committed append into the table."""
         if not self._pending.exists():
             return
-        spark, incoming = self._table.spark, self._note("incoming")
-        for file in incoming.files_in([str(incoming)], ".parquet"):
-            target = paths.join(self._table.path, file.removeprefix(f"{incoming}/"))
-            paths.HadoopPath(spark, posixpath.dirname(target)).make_folder()
-            paths.HadoopPath(spark, file).rename(paths.HadoopPath(spark, target))
+        incoming = self._note("incoming")
+        folder = str(incoming)
+        names = [file[len(folder) + 1 :] for file in incoming.files_in([folder], ".parquet")]
+        for partition in set(map(posixpath.dirname, names)):
+            self._folder.below(partition).make_folder()
+        for name in names:
+            incoming.below(name).rename(self._folder.below(name))
         note = json.loads(self._pending.read_text())
         self._totals.write_text(json.dumps(note["totals"]))
         self._pending.rename(self._receipt(note["token"]))
@@ -103,4 +105,4 @@ class Journal:
         return self._note(hashlib.sha256(token.encode()).hexdigest())
 
     def _note(self, name: str) -> paths.HadoopPath:
-        return paths.HadoopPath(self._table.spark, paths.join(self._table.path, "_journal", name))
+        return self._folder.below(f"_journal/{name}")

@@ -30,6 +30,12 @@ class HadoopPath:
         """The number of path segments below the root of the file system."""
         return self._path.depth()
 
+    def below(self, relative: str) -> "HadoopPath":
+        """A path inside this folder. It shares the file system, which is slow to look up."""
+        inner = object.__new__(HadoopPath)
+        inner._jvm, inner._fs, inner._path = self._jvm, self._fs, self._path.suffix(f"/{relative}")
+        return inner
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
