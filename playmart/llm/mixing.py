@@ -67,6 +67,7 @@ def mix_sources(
     max_loss: float = MAX_LOSS,
     block_bytes: int = BLOCK_BYTES,
     seed: int = 0,
+    max_sources: int = MAX_SOURCES,
 ) -> DataFrame:
     """Place every document in a mixture of its ``source`` values. No row is dropped or repeated.
 
@@ -80,17 +81,18 @@ def mix_sources(
         target_weight: the source's weight, as a whole number of slots per period.
         byte_offset: where the document starts in its source. It belongs to that byte's block.
         slot: the place of its block in the mixture; null for a source without weight.
+        release, deadline: the first slot that the block may take, and the first that it may not.
         selected: whether that slot is within the mixture's length.
 
     The mixture is the selected rows in the order of ``slot, byte_offset``. A document counts as
     its UTF-8 bytes and one separator, so a null or empty text counts as 1, and a very long one
     fills several blocks. Null is a source like any other. Equal deadlines go to the source that
-    sorts first, and repeated rows follow one another. More than ``MAX_SOURCES`` are refused.
+    sorts first, and repeated rows follow one another. More than ``max_sources`` are refused.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = stowed(docs, *_READ).withColumns({"size": size, "draw": draw})
-    names, sizes = _source_sizes(rows)
+    names, sizes = _source_sizes(rows, max_sources)
     supply = -(-sizes // block_bytes)
     if weights is None:
         trimmed = np.minimum(supply, math.ceil(supply.sum() / max(len(supply), 1))).sum()
@@ -98,8 +100,9 @@ def mix_sources(
         tickets = _tickets(even_weights(supply, length))
     else:
         tickets = _tickets(np.array([weights.get(name, 0) for name in names], float))
-        period = int(tickets.sum())
-        length = min((int(n) * period // int(t) for n, t in zip(supply, tickets) if t), default=0)
+        lasting = supply[tickets > 0] * tickets.sum() // tickets[tickets > 0]
+        length = min(lasting.tolist(), default=0)
+    period = int(tickets.sum())
 
     stripes = _STRIPES_PER_TASK * shuffle_tasks(docs.sparkSession)
     sources = {
@@ -114,19 +117,21 @@ def mix_sources(
         restored(
             docs,
             *_READ,
-            target_weight=F.col("tickets") / max(int(tickets.sum()), 1),
+            target_weight=F.col("tickets") / max(period, 1),
             byte_offset=F.col("byte_offset"),
             slot=F.col("slot"),
+            release=F.expr(f"block * {period} div nullif(tickets, 0)"),
+            deadline=F.expr(f"((block + 1) * {period} - 1) div nullif(tickets, 0) + 1"),
             selected=F.coalesce(F.col("slot") < length, F.lit(False)),
         )
     )
 
 
-def _source_sizes(rows: DataFrame) -> tuple[list[Source], np.ndarray]:
+def _source_sizes(rows: DataFrame, max_sources: int) -> tuple[list[Source], np.ndarray]:
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"))
-    totals = totals.limit(MAX_SOURCES + 1).toArrow().sort_by("source")
-    if totals.num_rows > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
+    totals = totals.limit(max_sources + 1).toArrow().sort_by("source")
+    if totals.num_rows > max_sources:
+        raise ValueError(f"more than {max_sources} sources; group them or raise max_sources")
     return totals["source"].to_pylist(), totals["size"].to_numpy()
 
 

@@ -45,7 +45,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mixture in which the largest sources are weighted down."""
     mixed = mix_sources(read_table(spark, data_dir))
-    return mixed.select("doc_id", "source", "target_weight", "byte_offset", "slot", "selected")
+    schedule = ("byte_offset", "release", "slot", "deadline", "selected")
+    return mixed.select("doc_id", "source", "target_weight", *schedule)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,7 @@ def test_a_corpus_is_laid_end_to_end_and_meets_its_weights(spark, medium_data):
     offsets, taken = Counter(), Counter()
     for row in rows:
         assert row.byte_offset == offsets[row.source]
+        assert row.release <= row.slot < row.deadline
         offsets[row.source] += size[row.doc_id]
         taken[row.source] += size[row.doc_id] * row.selected
     assert offsets.total() == sum(size.values())
