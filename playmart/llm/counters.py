@@ -46,7 +46,7 @@ def count_levels(
 
     shards = route.delivered(rows.mapInArrow(count, parcels.SCHEMA)).groupBy("shard")
     table = np.zeros((route.shards, per_shard), np.uint8)
-    for shard, levels in shards.applyInArrow(add_up, "shard long, levels binary").collect():
+    for shard, levels in shards.applyInArrow(add_up, "shard int, levels binary").collect():
         table[shard] = np.frombuffer(levels, np.uint8)
     return table.ravel()[:size]
 

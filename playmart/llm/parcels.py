@@ -12,11 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from playmart.llm import arrays
 
-SCHEMA = "shard long, parcel binary, addresses binary"
+SCHEMA = "shard int, parcel binary, addresses binary"
 MAX_FAN_OUT = 4096
 
 _RELAY_BYTES = 8 << 20
@@ -47,6 +47,11 @@ class Route:
         return by_range.mapInArrow(_relay, SCHEMA)
 
 
+def by_shard(rows: DataFrame, tasks: int) -> GroupedData:
+    """Group rows by ``shard``, dealing shards to tasks in turn. Hashing would pile some up."""
+    return rows.repartitionById(tasks, "shard").groupBy("shard")
+
+
 def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     """A record array from its fields. The first one gives the length."""
     filled = np.zeros(len(next(iter(fields.values()))), dtype)
@@ -76,7 +81,7 @@ def regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
 def _pack(rows: np.ndarray, shards: np.ndarray, addresses: np.ndarray | None = None) -> pa.Table:
     order = arrays.stable_order(shards)
-    shards = shards[order].astype(np.int64)
+    shards = shards[order].astype(np.int32)
     starts, sizes = arrays.runs(shards)
     compress = zstandard.ZstdCompressor(level=1).compress
 

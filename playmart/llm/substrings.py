@@ -20,6 +20,7 @@ Hashes only route the windows. Whether two are equal is decided on their bytes.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,15 +68,16 @@ def remove_repeated_substrings(
     route = parcels.Route(task_count(docs.sparkSession, total, home_bytes))
     steps = _Steps(length, route, crowd)
 
-    home = F.pmod(F.xxhash64("doc_id", "text"), route.shards)
+    home = F.pmod(F.xxhash64("doc_id", "text"), route.shards).cast("int")
     homes = texts.withColumn("shard", home)
+    by_shard = partial(parcels.by_shard, tasks=route.shards)
 
     def on_shards(sent: DataFrame, step: Callable[..., pa.Table]) -> DataFrame:
-        answers = sent.groupBy("shard").applyInArrow(lambda table: step(table), parcels.SCHEMA)
+        answers = by_shard(sent).applyInArrow(lambda table: step(table), parcels.SCHEMA)
         return route.delivered(answers)
 
     def on_homes(sent: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
-        both = homes.groupBy("shard").cogroup(sent.groupBy("shard"))
+        both = by_shard(homes).cogroup(by_shard(sent))
         return both.applyInArrow(lambda own, received: step(own, received), schema)
 
     shared = on_shards(on_shards(homes, steps.list_anchors), steps.find_shared)

@@ -58,6 +58,13 @@ def test_a_corpus_loses_exactly_its_repeats(spark, tiny_data):
     assert sorted(map(tuple, substring_dedup(spark, tiny_data).collect())) == sorted(expected)
 
 
+def test_the_texts_are_shuffled_once(spark, tiny_data):
+    result = substring_dedup(spark, tiny_data)
+    result.collect()
+    plan, _ = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
+    assert (plan.count("FileScan"), plan.count("- Exchange")) == (1, 5)
+
+
 @pytest.mark.parametrize(("length", "crowd"), [(50, 4096), (50, 3), (9, 20), (120, 20)])
 def test_common_passages_across_many_homes(spark, length, crowd):
     passage = prose(0, 60)
