@@ -124,15 +124,16 @@ class _Search:
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in parcels.regrouped(batches, _POSTING_BYTES):
                 for size_class, entries in self._entries(rows, wanted):
-                    shards = entries["token"] % self.shards * _CLASSES + size_class
+                    shards = entries["token"] % self.shards + size_class * self.shards
                     yield from route.pack(entries, shards).to_batches()
 
         def meet(posted: pa.Table) -> pa.Table:
-            entries = parcels.unpack(posted, _entry_type(posted["shard"][0].as_py() % _CLASSES))
+            size_class = posted["shard"][0].as_py() // self.shards
+            entries = parcels.unpack(posted, _entry_type(size_class))
             return _Postings(entries, self.filters).candidates(limit)
 
-        shards = route.delivered(sets.mapInArrow(post, parcels.SCHEMA)).groupBy("shard")
-        found = shards.applyInArrow(meet, _CANDIDATES)
+        sent = route.delivered(sets.mapInArrow(post, parcels.SCHEMA))
+        found = parcels.by_shard(sent, self.shards).applyInArrow(meet, _CANDIDATES)
         return found.groupBy(*KEY, *_PARTNER).agg(F.bool_or("more").alias("more"))
 
     def _entries(
