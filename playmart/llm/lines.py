@@ -74,25 +74,34 @@ def remove_repeated_lines(
         )
         kept = materialize(kept, "lines")
 
-    n_lines = F.coalesce(F.array_size("lines"), F.lit(0)).cast("long")
-    n_kept = F.coalesce(F.array_size("kept"), F.lit(0)).cast("long")
+    return _rebuilt(keyed.join(kept.hint("shuffle_hash"), list(keys), "left"), docs)
+
+
+def _rebuilt(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Reduce each text to its blank lines and those whose numbers are ``kept``."""
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    counts = {
+        "n_lines": F.coalesce(line_feeds + 1, F.lit(0)).cast("long"),
+        "n_kept": F.coalesce(F.array_size("kept"), F.lit(0)).cast("long"),
+    }
+    n_lines, n_kept = F.col("n_lines"), F.col("n_kept")
+    # Most texts lose nothing and aren't split. As a generator's output, the split of the others
+    # isn't repeated for a caller's filter on the counts.
+    lines = F.explode(F.array(F.when(n_kept < n_lines, F.split("text", "\n"))))
     blank = F.transform("lines", lambda line, at: F.when(F.btrim(line, F.lit(_BLANKS)) == "", at))
     staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), "blank"))
+    shortened = F.array_join(F.transform(staying, lambda at: F.get("lines", at)), "\n")
+    results = {
+        "text": F.coalesce(shortened, "text"),
+        "n_lines": n_lines,
+        "n_kept": n_kept,
+        "n_removed": n_lines - n_kept - F.coalesce(F.array_size("blank"), F.lit(0)),
+    }
     return (
-        keyed.join(kept.hint("shuffle_hash"), list(keys), "left")
-        # As a generator's output, the split isn't repeated for a caller's filter on the counts.
-        .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+        rows.withColumns(counts)
+        .withColumn("lines", lines)
         .withColumn("blank", F.array_compact(blank))
-        .select(
-            restored(
-                docs,
-                *_READ,
-                text=F.array_join(F.transform(staying, lambda at: F.get("lines", at)), "\n"),
-                n_lines=n_lines,
-                n_kept=n_kept,
-                n_removed=n_lines - n_kept - F.coalesce(F.array_size("blank"), F.lit(0)),
-            )
-        )
+        .select(restored(docs, *_READ, **results))
     )
 
 

@@ -55,19 +55,23 @@ def pack_sets(tokens: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
 def later_matches(
     sets: DataFrame, threshold: float, work: Workspace, shard_entries: int = SHARD_ENTRIES
 ) -> DataFrame:
-    """The ``KEY`` of each row whose packed ``tokens`` match those of an earlier row."""
+    """The ``KEY`` of each row whose packed ``tokens`` match those of an earlier row.
+
+    ``sets`` is a stored table without equal sets.
+    """
     filters = _Filters(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     search = _Search(filters, *_shard_plan(sets, filters, shard_entries))
     matched, limit = [], 1
     probes, wanted = sets.withColumn("probe", F.lit(True)), None
     while True:
         candidates = work.store(search.candidates(probes, wanted, limit))
-        matched.append(work.store(_verified(candidates, sets, filters, work)))
+        named = candidates.select(KEY).union(candidates.select(_PARTNER)).distinct()
+        involved = work.store(likely_matches(sets, named, KEY).join(named, KEY, "left_semi"))
+        matched.append(work.store(_verified(candidates, involved, filters)))
         unsettled = candidates.where("more").select(KEY).distinct().join(matched[-1], KEY, "anti")
-        unsettled = work.store(unsettled)
-        if unsettled.isEmpty():
+        open_sets = work.store(involved.join(unsettled, KEY, "left_semi"), replacing=involved)
+        if open_sets.isEmpty():
             return union_all(matched)
-        open_sets = work.store(_named(sets, unsettled))
         wanted = count_levels(open_sets, lambda rows: [filters.prefix_tokens(rows)], _FILTER_BITS)
         probes = union_all([open_sets.withColumn("probe", F.lit(True)), sets]).fillna(False)
         limit *= _GROWTH_PER_PASS
@@ -269,9 +273,7 @@ def _shard_plan(
     return shards, hot["token"].to_numpy().astype(np.uint32), hot["pieces"].to_numpy()
 
 
-def _verified(
-    candidates: DataFrame, sets: DataFrame, filters: _Filters, work: Workspace
-) -> DataFrame:
+def _verified(candidates: DataFrame, sets: DataFrame, filters: _Filters) -> DataFrame:
     """The sets that match one of their candidates, judged on all their tokens."""
 
     def matches(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -286,21 +288,16 @@ def _verified(
         return pa.array(np.concatenate(results))
 
     pairs = candidates.dropna(subset=_PARTNER).select(*KEY, *_PARTNER)
-    involved = work.store(_named(sets, pairs.select(KEY).union(pairs.select(_PARTNER))))
-    partners = involved.select(*KEY, "tokens").toDF(*_PARTNER, "partner_tokens")
+    partners = sets.select(*KEY, "tokens").toDF(*_PARTNER, "partner_tokens")
     return (
         balanced_join(pairs, partners, _PARTNER)
-        .join(involved, KEY)
+        .join(sets, KEY)
         .where(F.arrow_udf(matches, "boolean").asNondeterministic()("tokens", "partner_tokens"))
         .select(KEY)
         .distinct()
     )
 
 
-def _named(sets: DataFrame, keys: DataFrame) -> DataFrame:
-    return likely_matches(sets, keys, KEY).join(keys.distinct(), KEY, "left_semi")
-
-
 def _entry_type(size_class: int) -> np.dtype:
     numbers = [("token", "u4"), ("size", "u4"), ("reach", "u4"), *((name, "i8") for name in KEY)]
     flags = [("probe", "?"), ("partial", "?")]
