@@ -101,7 +101,10 @@ def fit_toxicity_model(
     drawn = balanced_draw(marks, max_documents)
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts, is_toxic = collect_texts(sample, max_bytes)
-    return fit_on_texts(texts, is_toxic.astype(bool))
+    model = fit_on_texts(texts, is_toxic.astype(bool))
+    # Arrow would otherwise keep the memory of the fit for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
