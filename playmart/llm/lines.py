@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from playmart.llm import arrays, words
 from playmart.llm.columns import restored, stowed
 from playmart.llm.counters import MAX_LEVEL, count_levels, slots_of
-from playmart.llm.set_join import KEY, SHARD_ENTRIES, TOKEN_BITS, later_matches, pack_sets
+from playmart.llm.set_join import (
+    KEY,
+    SHARD_ENTRIES,
+    TOKEN_BITS,
+    later_matches,
+    pack_sets,
+    store_sets,
+)
 from playmart.sources.scratch import Workspace, materialize
 
 THRESHOLD = 0.8
@@ -64,7 +71,7 @@ def remove_repeated_lines(
         schema = "document long, place long, tokens binary"
         lines = texts.mapInArrow(lambda batches: _line_sets(batches, levels), schema)
         firsts = lines.groupBy("tokens").agg(F.min(F.struct(*KEY)).alias("first"))
-        firsts = work.store(firsts.select("first.*", "tokens"))
+        firsts = store_sets(firsts.select("first.*", "tokens"), threshold, work)
         matched = later_matches(firsts, threshold, work, shard_entries)
         kept = (
             firsts.select(KEY)

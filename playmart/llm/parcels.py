@@ -47,6 +47,11 @@ class Route:
         return by_range.mapInArrow(_relay, SCHEMA)
 
 
+def pack_for(shard: int, rows: np.ndarray) -> pa.Table:
+    """Records as one parcel that needs no relay; no parcel if there are none."""
+    return _pack(rows, np.full(len(rows), shard))
+
+
 def by_shard(rows: DataFrame, tasks: int) -> GroupedData:
     """Group rows by ``shard``, dealing shards to tasks in turn. Hashing would pile some up."""
     return rows.repartitionById(tasks, "shard").groupBy("shard")

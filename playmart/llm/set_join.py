@@ -7,7 +7,8 @@ al., 2017) rules out most of the remaining pairs where they arise. The rest are
 
 One earlier match settles a set. So the first pass verifies only the most promising candidate per
 token, and just the sets that are neither matched nor out of candidates go on to passes that take
-more. A large group of near copies therefore costs about one comparison per member.
+more. A large group of near copies therefore costs about one comparison per member. Each pass hands
+the next the few entries that it left untried, so the whole index is built only once.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays, parcels
-from playmart.llm.counters import count_levels, slots_of
 from playmart.llm.words import text_portions
 from playmart.operators.frames import task_count, union_all
 from playmart.operators.joins import balanced_join, likely_matches
@@ -38,7 +38,6 @@ _CANDIDATES = "document long, place long, partner_document long, partner_place l
 _TOKEN_BYTES = TOKEN_BITS // 8
 _GROWTH_PER_PASS = 256
 _MIN_CHOICE = 16
-_FILTER_BITS = 22
 _POSTING_BYTES = 12 << 20
 
 # Pairs are compared in the size class of the larger set. Class c has bitmaps of 2**c words.
@@ -52,28 +51,38 @@ def pack_sets(tokens: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     return arrays.to_binary(low.copy().view(np.uint8), sizes * _TOKEN_BYTES)
 
 
+def store_sets(sets: DataFrame, threshold: float, work: Workspace) -> DataFrame:
+    """Store rows with packed ``tokens`` so that their ``prefix`` can be read without the rest."""
+    size = F.octet_length("tokens") / _TOKEN_BYTES
+    cut = ((size - F.ceil(size * threshold) + 1) * _TOKEN_BYTES).cast("int")
+    halves = {"prefix": F.substr("tokens", F.lit(1), cut), "rest": F.substr("tokens", cut + 1)}
+    stored = work.store(sets.withColumns(halves).drop("tokens"))
+    return stored.withColumn("tokens", F.concat(*halves)).drop("rest")
+
+
 def later_matches(
     sets: DataFrame, threshold: float, work: Workspace, shard_entries: int = SHARD_ENTRIES
 ) -> DataFrame:
     """The ``KEY`` of each row whose packed ``tokens`` match those of an earlier row.
 
-    ``sets`` is a stored table without equal sets.
+    ``sets`` comes from ``store_sets`` and has no equal sets.
     """
     filters = _Filters(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    search = _Search(filters, *_shard_plan(sets, filters, shard_entries))
-    matched, limit = [], 1
-    probes, wanted = sets.withColumn("probe", F.lit(True)), None
+    search = _Search(filters, *_shard_plan(sets.select("prefix"), shard_entries))
+    probes = sets = sets.select(*KEY, "tokens")
+    matched, found, limit = [], None, 1
     while True:
-        candidates = work.store(search.candidates(probes, wanted, limit))
+        found = work.store(search.run(probes, found, limit), replacing=found)
+        pairs = found.where(F.isnull("shard")).groupBy(*KEY, *_PARTNER)
+        candidates = work.store(pairs.agg(F.bool_or("more").alias("more")))
         named = candidates.select(KEY).union(candidates.select(_PARTNER)).distinct()
         involved = work.store(likely_matches(sets, named, KEY).join(named, KEY, "left_semi"))
         matched.append(work.store(_verified(candidates, involved, filters)))
         unsettled = candidates.where("more").select(KEY).distinct().join(matched[-1], KEY, "anti")
-        open_sets = work.store(involved.join(unsettled, KEY, "left_semi"), replacing=involved)
-        if open_sets.isEmpty():
+        probes = work.store(involved.join(unsettled, KEY, "left_semi"), replacing=involved)
+        work.release(candidates)
+        if probes.isEmpty():
             return union_all(matched)
-        wanted = count_levels(open_sets, lambda rows: [filters.prefix_tokens(rows)], _FILTER_BITS)
-        probes = union_all([open_sets.withColumn("probe", F.lit(True)), sets]).fillna(False)
         limit *= _GROWTH_PER_PASS
 
 
@@ -100,9 +109,12 @@ class _Filters:
         at = arrays.ranges(arrays.offsets_of(sizes)[:-1], self.prefix_sizes(sizes))
         return tokens[at].astype(np.uint32)
 
+    def max_differences(self, total_sizes: np.ndarray) -> np.ndarray:
+        """How many tokens may be in just one of two sets that match."""
+        return total_sizes * (self.bottom - self.top) // (self.bottom + self.top)
+
     def allows(self, differences: np.ndarray, total_sizes: np.ndarray) -> np.ndarray:
-        """Whether two sets match if so many of their tokens are in just one of them."""
-        return differences * (self.bottom + self.top) <= total_sizes * (self.bottom - self.top)
+        return differences <= self.max_differences(total_sizes)
 
 
 @dataclass(frozen=True)
@@ -118,44 +130,42 @@ class _Search:
     hot_tokens: np.ndarray
     hot_pieces: np.ndarray
 
-    def candidates(self, sets: DataFrame, wanted: np.ndarray | None, limit: int) -> DataFrame:
-        """Up to ``limit`` partners per token of each ``probe``, and whether it may have ``more``.
+    def run(self, probes: DataFrame, before: DataFrame | None, limit: int) -> DataFrame:
+        """One pass: up to ``limit`` partners per token of each probe, and whether it has ``more``.
 
-        ``wanted`` counts the probes' prefix tokens. It is None in the first pass.
+        The rows with a ``shard`` are parcels of the entries left untried. The probes look among
+        those of the pass ``before``, and in the first pass among themselves.
         """
-        route = parcels.Route(self.shards * _CLASSES)
+        route, is_first = parcels.Route(self.shards * _CLASSES), before is None
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in parcels.regrouped(batches, _POSTING_BYTES):
-                for size_class, entries in self._entries(rows, wanted):
+                for size_class, entries in self._entries(rows, all_pieces=not is_first):
                     shards = entries["token"] % self.shards + size_class * self.shards
                     yield from route.pack(entries, shards).to_batches()
 
         def meet(posted: pa.Table) -> pa.Table:
-            size_class = posted["shard"][0].as_py() // self.shards
-            entries = parcels.unpack(posted, _entry_type(size_class))
-            return _Postings(entries, self.filters).candidates(limit)
-
-        sent = route.delivered(sets.mapInArrow(post, parcels.SCHEMA))
-        found = parcels.by_shard(sent, self.shards).applyInArrow(meet, _CANDIDATES)
-        return found.groupBy(*KEY, *_PARTNER).agg(F.bool_or("more").alias("more"))
-
-    def _entries(
-        self, rows: pa.RecordBatch, wanted: np.ndarray | None
-    ) -> Iterator[tuple[int, np.ndarray]]:
+            shard = posted["shard"][0].as_py()
+            entries = parcels.unpack(posted, _entry_type(shard // self.shards))
+            candidates, untried = _Postings(entries, self.filters).candidates(limit)
+            both = [candidates, parcels.pack_for(shard, untried)]
+            return pa.concat_tables(both, promote_options="default")
+
+        sent = route.delivered(probes.mapInArrow(post, parcels.SCHEMA))
+        if not is_first:
+            sent = sent.union(before.where(F.isnotnull("shard")).select(sent.columns))
+        schema = f"{_CANDIDATES}, {parcels.SCHEMA}"
+        return parcels.by_shard(sent, self.shards).applyInArrow(meet, schema)
+
+    def _entries(self, rows: pa.RecordBatch, all_pieces: bool) -> Iterator[tuple[int, np.ndarray]]:
         _, sizes = _token_view(rows["tokens"])
-        documents, places, is_probe = (
-            rows[name].to_numpy(zero_copy_only=False) for name in (*KEY, "probe")
-        )
+        documents, places = (rows[name].to_numpy() for name in KEY)
         prefix_sizes = self.filters.prefix_sizes(sizes)
         row, tokens = arrays.owners(prefix_sizes), self.filters.prefix_tokens(rows)
         positions = arrays.ranges(0, prefix_sizes)
-        if wanted is not None:
-            chosen = np.flatnonzero(wanted[slots_of(tokens, wanted)])
-            row, tokens, positions = row[chosen], tokens[chosen], positions[chosen]
 
         pieces = arrays.look_up(tokens, self.hot_tokens, self.hot_pieces, 1)
-        visits = np.where(is_probe[row] & (wanted is not None), pieces, 1)
+        visits = pieces if all_pieces else np.ones_like(pieces)
         entry = arrays.owners(visits)
         row, pieces = row[entry], pieces[entry]
         piece = (_scatter(documents, places)[row] + arrays.ranges(0, visits)) % pieces
@@ -174,7 +184,7 @@ class _Search:
                 size=sizes[members],
                 document=documents[members],
                 place=places[members],
-                probe=is_probe[members],
+                probe=True,
                 bitmap=_bitmaps(rows["tokens"].take(members), 1 << size_class),
             )
             entries = of_sets.take(arrays.owners(counts))
@@ -194,15 +204,25 @@ class _Postings:
         self.entries, self.filters = entries.take(order), filters
         self.sizes, self.reach = (self.entries[name].astype(np.int64) for name in ("size", "reach"))
         self.bitmaps = np.ascontiguousarray(self.entries["bitmap"].T)
+        self.max_distance = filters.max_differences(self.sizes + self.reach)
+
+    def candidates(self, limit: int) -> tuple[pa.Table, np.ndarray]:
+        """Each probe's ``limit`` closest candidates, and the entries that some have yet to try.
 
-    def candidates(self, limit: int) -> pa.Table:
-        """Each probe's ``limit`` closest candidates. One that is cut short has at least a row."""
-        probes, partners, distances, more = self._scan(max(limit, _MIN_CHOICE))
+        A probe that is cut short has at least a row. Untried are the rest of its range, the
+        candidates beyond the limit, and a piece that the probes of other pieces haven't seen.
+        """
+        probes, partners, distances, cursor, end = self._scan(max(limit, _MIN_CHOICE))
         closest = np.lexsort((distances, probes))
         _, counts = arrays.runs(probes[closest])
         is_taken = arrays.ranges(0, counts) < limit
-        more[probes[closest[~is_taken]]] = True
+        is_cut = self.entries["probe"] & (cursor < end)
+        more = is_cut | self.entries["partial"]
+        is_untried = _covered(cursor[is_cut], end[is_cut], len(more)) | self.entries["partial"]
+        more[probes[closest[~is_taken]]] = is_untried[partners[closest[~is_taken]]] = True
         probes, partners = probes[closest[is_taken]], partners[closest[is_taken]]
+        untried = self.entries[is_untried]
+        untried["probe"] = untried["partial"] = False
 
         without_partner = more.copy()
         without_partner[probes] = False
@@ -211,10 +231,13 @@ class _Postings:
         probes, partners = np.append(probes, alone), np.append(partners, alone)
         own = [self.entries[name][probes] for name in KEY]
         other = [pa.array(self.entries[name][partners], mask=is_alone) for name in KEY]
-        return pa.table([*own, *other, more[probes]], [*KEY, *_PARTNER, "more"])
+        return pa.table([*own, *other, more[probes]], [*KEY, *_PARTNER, "more"]), untried
 
     def _scan(self, enough: int) -> tuple[np.ndarray, ...]:
-        """Walk each probe's range in growing steps until it has ``enough`` candidates."""
+        """Walk each probe's range in growing steps until it has ``enough`` candidates.
+
+        Returns the pairs with their distances, and where the rest of each range starts and ends.
+        """
         tokens = self.entries["token"].astype(np.int64) << 31
         keys = tokens | self.sizes
         cursor = keys.searchsorted(tokens | self.filters.smallest_partner(self.sizes))
@@ -225,49 +248,48 @@ class _Postings:
         while len(active):
             widths = np.minimum(end[active] - cursor[active], step)
             for part in arrays.portions(widths, 1 << 16):
-                probes = np.repeat(active[part], widths[part])
-                found.append(self._pass(probes, arrays.ranges(cursor[active[part]], widths[part])))
+                found.append(self._pass(active[part], cursor[active[part]], widths[part]))
                 np.add.at(counts, found[-1][0], 1)
             cursor[active] += widths
             active = active[(cursor[active] < end[active]) & (counts[active] < enough)]
             step *= 2
-        more = self.entries["probe"] & ((cursor < end) | self.entries["partial"])
-        return *map(np.concatenate, zip(*found)), more
-
-    def _pass(self, probes: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The pairs with an earlier partner that pass the positional and the bitmap filter."""
-        kept = np.flatnonzero((self.sizes[probes] <= self.reach[partners]) & (probes != partners))
-        probes, partners = probes[kept], partners[kept]
-        distances = np.zeros(len(kept), np.int64)
+        return *map(np.concatenate, zip(*found)), cursor, end
+
+    def _pass(self, probes: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
+        """The earlier partners in these ranges that pass the bitmap and the positional filter."""
+        partners = arrays.ranges(starts, widths)
+        distances = np.zeros(len(partners), np.int16)
         for word in self.bitmaps:
-            distances += np.bitwise_count(word[probes] ^ word[partners])
-        total_sizes = self.sizes[probes] + self.sizes[partners]
-        kept = np.flatnonzero(self.filters.allows(distances, total_sizes))
+            distances += np.bitwise_count(np.repeat(word[probes], widths) ^ word.take(partners))
+        # Nearly all pairs are too far apart even for the largest partner in reach.
+        near = np.flatnonzero(distances <= np.repeat(self.max_distance[probes], widths))
+        probes = probes[arrays.offsets_of(widths).searchsorted(near, "right") - 1]
+        partners, distances = partners[near], distances[near].astype(np.int64)
+        is_close = self.filters.allows(distances, self.sizes[probes] + self.sizes[partners])
+        in_reach = self.sizes[probes] <= self.reach[partners]
+        kept = np.flatnonzero(is_close & in_reach & (probes != partners))
         both = np.stack([probes[kept], partners[kept]])
         documents, places = (self.entries[name][both] for name in KEY)
         kept = kept[np.where(np.equal(*documents), np.greater(*places), np.greater(*documents))]
-        return probes[kept], partners[kept], distances[kept]
+        return [values[kept] for values in (probes, partners, distances)]
 
 
-def _shard_plan(
-    sets: DataFrame, filters: _Filters, shard_entries: int
-) -> tuple[int, np.ndarray, np.ndarray]:
+def _shard_plan(prefixes: DataFrame, shard_entries: int) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of shards, and the tokens that would overfill one with their numbers of pieces.
 
     Such a token has more than a shard's share of the entries, so there are fewer than shards.
     """
-    outside = F.octet_length("tokens") / _TOKEN_BYTES * (1 - filters.top / filters.bottom)
-    total = sets.agg(F.sum(F.floor(outside) + 1)).first()[0] or 0
-    shards = task_count(sets.sparkSession, total, shard_entries)
+    total = (prefixes.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // _TOKEN_BYTES
+    shards = task_count(prefixes.sparkSession, total, shard_entries)
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            tokens = np.sort(filters.prefix_tokens(rows)).astype(np.int64)
+            tokens = np.sort(_token_view(rows["prefix"])[0].astype(np.uint32)).astype(np.int64)
             firsts, counts = arrays.runs(tokens)
             stands_out = counts > max(len(tokens) / (4 * shards), 1)
             yield pa.record_batch({"token": tokens[firsts[stands_out]], "n": counts[stands_out]})
 
-    counted = sets.select("tokens").mapInArrow(frequent, "token long, n long").groupBy("token")
+    counted = prefixes.mapInArrow(frequent, "token long, n long").groupBy("token")
     pieces = counted.agg(F.ceil(F.sum("n") * shards / max(total, 1)).alias("pieces"))
     hot = pieces.where(F.col("pieces") > 1).toArrow().sort_by("token")
     return shards, hot["token"].to_numpy().astype(np.uint32), hot["pieces"].to_numpy()
@@ -298,6 +320,12 @@ def _verified(candidates: DataFrame, sets: DataFrame, filters: _Filters) -> Data
     )
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which positions below ``size`` lie in at least one of the ranges."""
+    edges = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(edges[:-1]) > 0
+
+
 def _entry_type(size_class: int) -> np.dtype:
     numbers = [("token", "u4"), ("size", "u4"), ("reach", "u4"), *((name, "i8") for name in KEY)]
     flags = [("probe", "?"), ("partial", "?")]
