@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays, words
@@ -24,6 +24,7 @@ from playmart.llm.set_join import (
     pack_sets,
     store_sets,
 )
+from playmart.operators.frames import union_all
 from playmart.sources.scratch import Workspace, materialize
 
 THRESHOLD = 0.8
@@ -33,6 +34,7 @@ COUNTER_BITS = 22
 _LINE_SHIFT = TOKEN_BITS + MAX_LEVEL.bit_length()
 _LINES_AT_ONCE = 1 << 64 - _LINE_SHIFT
 _LAST_DOCUMENT = 2**63 - 1
+_MASK_LINES = 64
 _READ = ("doc_id", "text")
 _BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 
@@ -68,33 +70,52 @@ def remove_repeated_lines(
     levels = count_levels(texts.select("text"), _word_hashes, counter_bits)
 
     with Workspace(docs.sparkSession, "lines") as work:
-        schema = "document long, place long, tokens binary"
+        schema = "document long, place long, n_lines int, tokens binary"
         lines = texts.mapInArrow(lambda batches: _line_sets(batches, levels), schema)
-        firsts = lines.groupBy("tokens").agg(F.min(F.struct(*KEY)).alias("first"))
+        firsts = lines.groupBy("tokens").agg(F.min(F.struct(*KEY, "n_lines")).alias("first"))
         firsts = store_sets(firsts.select("first.*", "tokens"), threshold, work)
         matched = later_matches(firsts, threshold, work, shard_entries)
-        kept = (
-            firsts.select(KEY)
-            .join(matched, KEY, "left_anti")
-            .groupBy("document", F.shiftright("place", 32).alias("version"))
-            .agg(F.collect_list((F.col("place") % 2**32).cast("int")).alias("kept"))
-        )
-        kept = materialize(kept, "lines")
+        kept = materialize(_kept_lines(firsts, matched), "lines")
 
     return _rebuilt(keyed.join(kept.hint("shuffle_hash"), list(keys), "left"), docs)
 
 
+def _kept_lines(firsts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per text: ``n_lines``, ``n_kept``, and unless those are equal the numbers of the ``kept``.
+
+    Lines are gathered as bit masks, which unlike lists are aggregated in generated code.
+    """
+    start = F.col("place").bitwiseAND(-_MASK_LINES).alias("start")
+    bit = F.expr(f"shiftleft(1L, int(place % {_MASK_LINES}))")
+    gone = F.bit_or(F.when(F.col("is_matched"), bit).otherwise(0))
+    masks = (
+        union_all([firsts.select(*KEY, "n_lines"), matched.withColumn("is_matched", F.lit(True))])
+        .groupBy("document", start)
+        .agg(F.bit_or(bit).bitwiseXOR(gone).alias("bits"), F.max("n_lines").alias("n_lines"))
+    )
+    mask = F.struct((F.col("start") % 2**32).cast("int").alias("start"), "bits")
+    texts = masks.groupBy("document", F.shiftright("start", 32).alias("version")).agg(
+        F.max("n_lines").alias("n_lines"),
+        F.sum(F.bit_count("bits")).alias("n_kept"),
+        F.collect_list(mask).alias("masks"),
+    )
+
+    def numbers(mask: Column) -> Column:
+        covered = F.sequence(mask.start, F.least(mask.start + _MASK_LINES, "n_lines") - 1)
+        return F.filter(covered, lambda at: F.bit_get(mask.bits, at - mask.start) == 1)
+
+    kept = F.when(F.col("n_kept") < F.col("n_lines"), F.flatten(F.transform("masks", numbers)))
+    return texts.withColumn("kept", kept).drop("masks")
+
+
 def _rebuilt(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Reduce each text to its blank lines and those whose numbers are ``kept``."""
-    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    counts = {
-        "n_lines": F.coalesce(line_feeds + 1, F.lit(0)).cast("long"),
-        "n_kept": F.coalesce(F.array_size("kept"), F.lit(0)).cast("long"),
-    }
-    n_lines, n_kept = F.col("n_lines"), F.col("n_kept")
+    n_lines = F.coalesce("n_lines", F.array_size("lines"), F.lit(0)).cast("long")
+    n_kept = F.coalesce("n_kept", F.lit(0))
     # Most texts lose nothing and aren't split. As a generator's output, the split of the others
     # isn't repeated for a caller's filter on the counts.
-    lines = F.explode(F.array(F.when(n_kept < n_lines, F.split("text", "\n"))))
+    is_whole = n_kept.eqNullSafe(F.col("n_lines"))
+    lines = F.explode(F.array(F.when(~is_whole, F.split("text", "\n"))))
     blank = F.transform("lines", lambda line, at: F.when(F.btrim(line, F.lit(_BLANKS)) == "", at))
     staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), "blank"))
     shortened = F.array_join(F.transform(staying, lambda at: F.get("lines", at)), "\n")
@@ -105,8 +126,7 @@ def _rebuilt(rows: DataFrame, docs: DataFrame) -> DataFrame:
         "n_removed": n_lines - n_kept - F.coalesce(F.array_size("blank"), F.lit(0)),
     }
     return (
-        rows.withColumns(counts)
-        .withColumn("lines", lines)
+        rows.withColumn("lines", lines)
         .withColumn("blank", F.array_compact(blank))
         .select(restored(docs, *_READ, **results))
     )
@@ -122,8 +142,11 @@ def _line_sets(batches: Iterator[pa.RecordBatch], levels: np.ndarray) -> Iterato
     for batch in batches:
         split = pc.split_pattern(batch["text"].fill_null(""), "\n")
         lines, per_text = split.flatten(), split.value_lengths().to_numpy()
-        documents = np.repeat(batch["document"].to_numpy(), per_text)
-        places = arrays.ranges(batch["version"].to_numpy() << 32, per_text)
+        origins = (
+            np.repeat(batch["document"].to_numpy(), per_text),
+            arrays.ranges(batch["version"].to_numpy() << 32, per_text),
+            np.repeat(per_text.astype(np.int32), per_text),
+        )
         weights = pc.binary_length(lines).to_numpy() + words.PORTION_BYTES // _LINES_AT_ONCE * 2
         for part in arrays.portions(weights, 2 * words.PORTION_BYTES):
             hashes, counts = words.word_hashes(lines[part])
@@ -134,5 +157,5 @@ def _line_sets(batches: Iterator[pa.RecordBatch], levels: np.ndarray) -> Iterato
             keys = keys[arrays.runs(keys)[0]]
             sizes = np.diff(keys.searchsorted(line_keys), append=len(keys))
             filled = sizes > 0
-            sets = [documents[part][filled], places[part][filled], pack_sets(keys, sizes[filled])]
-            yield pa.record_batch(sets, [*KEY, "tokens"])
+            sets = [*(values[part][filled] for values in origins), pack_sets(keys, sizes[filled])]
+            yield pa.record_batch(sets, [*KEY, "n_lines", "tokens"])

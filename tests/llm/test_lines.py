@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from playmart.llm import set_join
 from playmart.llm.lines import remove_repeated_lines
 from playmart.llm.queries import line_dedup
 from tests.llm.corpus import documents, edited, prose, stored_rows, with_clashes, words_of
@@ -60,6 +61,26 @@ def test_a_hot_token_is_split_and_no_match_is_lost(spark):
     assert cleaned(documents(spark, rows), shard_entries=100) == brute_force(rows)
 
 
+def test_a_match_is_found_behind_hundreds_of_near_misses(spark, monkeypatch):
+    # All lines share their prefix, but two match only if they differ in just one other word.
+    chance, base = random.Random(1), prose(1, 17, 10**6)
+    others = [f"other{at}" for at in range(12)]
+    lines = [" ".join([base, *chance.sample(others, 5)]) for _ in range(500)]
+    rows = list(enumerate([*lines, " ".join(others * 1000)]))
+    limits, run = [], set_join._Search.run
+    monkeypatch.setattr(set_join, "_GROWTH_PER_PASS", 3)
+    monkeypatch.setattr(set_join._Search, "run", lambda *args: limits.append(args[3]) or run(*args))
+    assert cleaned(documents(spark, rows), threshold=0.9) == brute_force(rows, "0.9")
+    assert len(limits) > 1
+
+
+def test_lines_go_on_both_sides_of_a_mask_border(spark):
+    repeats = {1, 62, 63, 64, 127, *range(128, 192), 199}
+    lines = ["line0" if at in repeats else f"line{at}" for at in range(200)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(f"whole{at}" for at in range(128)))]
+    assert cleaned(documents(spark, rows)) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     many = [f"line{at}" for at in range(20_000)]
     cases = [
