@@ -32,6 +32,7 @@ REPLAY_BYTES = 8 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
 _GONE = -1
+_POSITIONS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -83,23 +84,31 @@ class Vocabulary:
         return pa.concat_arrays([self._decode(ids[part], counts[part]) for part in parts])
 
     def _encode(self, texts: pa.Array) -> list[pa.ListArray]:
-        split = regex.compile(self.pattern).findall
-        word_lists = [
-            pa.array([split(text or "") for text in texts[part].to_pylist()], pa.list_(pa.binary()))
-            for part in text_portions(texts)
-        ]
-        words = pa.concat_arrays([lists.flatten() for lists in word_lists]).dictionary_encode()
-        ids, sizes = _Replay(self, words.dictionary).run()
+        words, uses = self._distinct_words(texts)
+        # The word lists are several times the text, and Arrow would hold on to their memory.
+        pa.default_memory_pool().release_unused()
+        ids, sizes = _Replay(self, words).run()
         starts = arrays.offsets_of(sizes)
 
-        encoded, remaining = [], words.indices.to_numpy()
-        for lists in word_lists:
-            counts = lists.value_lengths().to_numpy()
-            used, remaining = np.split(remaining, [counts.sum()])
+        encoded = []
+        for used, counts in uses:
             text_ids = ids[arrays.ranges(starts[used], sizes[used])]
             encoded.append(arrays.to_lists(text_ids, arrays.row_sums(sizes[used], counts)))
         return encoded
 
+    def _distinct_words(self, texts: pa.Array) -> tuple[pa.BinaryArray, list[tuple]]:
+        """The distinct words, and each portion of the texts as a ragged array of their numbers."""
+        split = regex.compile(self.pattern).findall
+        word_lists = [
+            pa.array([split(text or "") for text in texts[part].to_pylist()], pa.list_(pa.binary()))
+            for part in text_portions(texts)
+        ]
+        words = pa.chunked_array([lists.flatten() for lists in word_lists])
+        numbered = words.dictionary_encode().combine_chunks()
+        counts = [lists.value_lengths().to_numpy() for lists in word_lists]
+        used = np.split(numbered.indices.to_numpy(), np.cumsum([part.sum() for part in counts]))
+        return numbered.dictionary, list(zip(used, counts))
+
     def _decode(self, ids: pa.ListArray, counts: np.ndarray) -> pa.BinaryArray:
         flat = ids.flatten()
         is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.tokens)))
@@ -122,7 +131,7 @@ class _Replay:
         self.border = len(data)
         self.token = np.append(vocabulary.byte_ranks[data], np.int32(_GONE))
         self.token[offsets[:-1][whole != _GONE]] = whole[whole != _GONE]
-        self.word = arrays.owners(self.sizes).astype(np.int32)
+        self.word = np.repeat(np.arange(len(words), dtype=np.int32), self.sizes)
         self.before = np.arange(-1, len(data), dtype=np.int32)
         self.after = self.before + 2
         self.before[offsets] = self.after[offsets - 1] = self.border
@@ -130,7 +139,9 @@ class _Replay:
         self.rank = np.full(len(data) + 1, _NO_MERGE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.due: list[int] = []
-        self._register(np.arange(len(data), dtype=np.int32))
+        for start in range(0, len(data), _POSITIONS_AT_ONCE):
+            stop = min(start + _POSITIONS_AT_ONCE, len(data))
+            self._register(np.arange(start, stop, dtype=np.int32))
 
     def run(self) -> tuple[np.ndarray, np.ndarray]:
         """Apply every merge. Returns the ids of all words and their number in each."""

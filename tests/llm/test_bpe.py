@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from playmart.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, round_trip
 from playmart.llm.queries import bpe_round_trip
-from tests.llm.corpus import ODD_TEXTS, documents, stored_rows, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,11 @@ def test_scripts_spaces_and_long_runs(vocabulary):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == expected_ids(vocabulary, texts)
 
 
+def test_words_that_span_the_portions_of_the_index(vocabulary):
+    texts = ["", prose(0, 40_000, 10**9), None, prose(1, 40_000, 10**9), "", prose(0, 9, 10**9)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == expected_ids(vocabulary, texts)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
