@@ -56,13 +56,15 @@ def remove_repeated_lines(
     Too few slots make the join slower but don't change it. Words are compared by 48-bit hashes.
 
     Lines without a word are kept, and a null text stays null and has no lines. A null id comes
-    after all others. Rows with one id are ordered by a hash of their text, and repeated rows are
-    one document, so they get the same result.
+    after all below ``2**63 - 2**33``. Rows with one id are ordered by a hash of their text, and
+    repeated rows are one document, so they get the same result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    # Texts without an id can be too many for the version alone, so they use the rest of the hash.
+    unnamed = _LAST_DOCUMENT - F.pmod(F.xxhash64("text"), F.lit(2**33))
     keys = {
-        "document": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_DOCUMENT)),
+        "document": F.coalesce(F.col("doc_id").cast("long"), unnamed),
         "version": F.shiftrightunsigned(F.xxhash64("text"), 33),
     }
     keyed = stowed(docs, *_READ).withColumns(keys)

@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.llm import set_join
 from playmart.llm.lines import remove_repeated_lines
@@ -81,6 +82,14 @@ def test_lines_go_on_both_sides_of_a_mask_border(spark):
     assert cleaned(documents(spark, rows)) == brute_force(rows)
 
 
+def test_texts_without_an_id_stay_apart_when_their_hashes_begin_alike(spark):
+    texts = spark.range(200_000).select(F.concat("id", F.lit("\nin both")).alias("text"))
+    alike = texts.groupBy(F.shiftright(F.xxhash64("text"), 33))
+    pair = alike.agg(F.collect_list("text").alias("texts")).where("size(texts) = 2").first().texts
+    result = remove_repeated_lines(documents(spark, [(None, text) for text in pair]))
+    assert sorted(row.n_removed for row in result.collect()) == [0, 1]
+
+
 def test_odd_rows(spark):
     many = [f"line{at}" for at in range(20_000)]
     cases = [
