@@ -193,6 +193,20 @@ def test_nearest_neighbours_keep_their_recall_and_cost_on_ten_times_the_vectors(
     assert comparisons[1] < 1.05 * comparisons[0]
 
 
+def test_nearest_neighbours_keep_their_recall_in_a_crowd_of_many_tiles(spark):
+    vectors = 1 + np.random.default_rng(8).normal(0, 0.3, (12_000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+    found = nearest_neighbours(rows, size=10).where("id % 20 = 0").select("id", "neighbour")
+    best = {
+        (index, other)
+        for index in range(0, len(vectors), 20)
+        for other in np.argsort(vectors @ -vectors[index])[1:11].tolist()
+    }
+    recall = len(best & set(rows_of(found))) / len(best)
+    assert recall >= 0.95
+
+
 @pytest.mark.parametrize("count", [1, 3, 300])
 def test_nearest_neighbours_are_exact_in_few_dimensions(spark, count):
     vectors = np.random.default_rng(4).normal(size=(count, 3))
