@@ -30,6 +30,7 @@ from playmart.sources.scratch import Workspace, materialize
 
 THRESHOLD = 0.9
 PROBES = 5
+RECALL = 0.999
 BLOCK_SIZE = 1024
 SAMPLE_VALUES = 1 << 23
 
@@ -40,6 +41,7 @@ _MIN_SAMPLE_PER_CELL = 4
 _MAX_ITERATIONS = 25
 _SETTLED = 0.01
 _PRODUCT_SIZE = 1 << 21
+_TRIAL_PAIRS = 10_000
 
 
 def deduplicate_embeddings(
@@ -48,12 +50,15 @@ def deduplicate_embeddings(
     probes: int = PROBES,
     block_size: int = BLOCK_SIZE,
     sample_values: int = SAMPLE_VALUES,
+    recall: float = RECALL,
 ) -> DataFrame:
     """Group rows whose ``embedding`` have a cosine of ``threshold`` or more, in double precision.
 
     Returns one row per input row: ``vec_id``, its direct ``n_links``, the smallest id that it
     reaches as ``component_id``, and ``kept`` if that is its own. No link is below the threshold.
-    A pair is missed only if the ``probes`` nearest cells of one include none of the other's.
+    A pair is missed only if the nearest cells of one include none of the other's. Each vector
+    takes at least ``probes`` cells, and as many as a share of ``recall`` of trial pairs right at
+    the threshold need to meet.
 
     The cells are fitted on a sample of at most ``sample_values`` numbers, and then take every
     vector. Their number follows the square root of the number of vectors, as far as the sample
@@ -75,6 +80,8 @@ def deduplicate_embeddings(
         equal = members.where(F.col("content").isNotNull()).groupBy("content", "vector")
         originals = work.store(equal.agg(F.min("id").alias("item"), F.count("*").alias("copies")))
         centres = fit_centres(*_sample(originals, sample_values), threshold)
+        trials = _trial_vectors(originals, centres.shape[1], sample_values)
+        probes = max(probes, probes_for_recall(trials, centres, threshold, recall))
         place = F.arrow_udf(lambda rows: _places(rows, centres, probes, threshold), _PLACE)
         placed = originals.select("item", "copies", "vector", place("vector").alias("place"))
         placed = _with_large_cliques(work.store(placed), block_size)
@@ -107,6 +114,27 @@ def fit_centres(sample: np.ndarray, cells: int, threshold: float = THRESHOLD) ->
     return centres
 
 
+def probes_for_recall(
+    vectors: np.ndarray, centres: np.ndarray, threshold: float, recall: float
+) -> int:
+    """The fewest nearest cells with which a share of ``recall`` of the weakest links meet.
+
+    The links are trials: each of the unit ``vectors`` and itself turned by a link's angle.
+    """
+    if not len(vectors):
+        return 1
+    random, needed = np.random.default_rng(0), []
+    step = max(_PRODUCT_SIZE // max(centres.shape), 1)
+    for start in range(0, _TRIAL_PAIRS, step):
+        own = vectors[np.arange(start, min(start + step, _TRIAL_PAIRS)) % len(vectors)]
+        noise = random.normal(size=own.shape)
+        sideways = _unit(noise - own * (noise * own).sum(axis=1, keepdims=True))
+        turned = threshold * own + math.sqrt(max(1 - threshold**2, 0)) * sideways
+        ranks = [np.argsort(-side @ centres.T).argsort() for side in (own, turned)]
+        needed.append(np.maximum(*ranks).min(axis=1) + 1)
+    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
+
 def _seeds(sample: np.ndarray, cells: int, max_cosine: float) -> np.ndarray:
     """The first vectors that are each at least twice a link's angle away from the others.
 
@@ -127,12 +155,23 @@ def _sample(originals: DataFrame, sample_values: int) -> tuple[np.ndarray, int]:
         return np.zeros((0, 1)), 0
     cells = math.ceil(2 * math.sqrt(total))
     size = min(total, cells * _SAMPLE_PER_CELL, max(sample_values // width, 1))
+    sample = _drawn(originals, total, size, width, seed=0)
+    return sample, min(cells, math.ceil(len(sample) / _MIN_SAMPLE_PER_CELL))
+
+
+def _trial_vectors(originals: DataFrame, width: int, sample_values: int) -> np.ndarray:
+    """A draw of its own, since the vectors that the cells were fitted on lie unusually central."""
+    total = originals.count()
+    size = min(total, _TRIAL_PAIRS, max(sample_values // width, 1))
+    return _drawn(originals, total, size, width, seed=1) if total else np.zeros((0, width))
+
+
+def _drawn(originals: DataFrame, total: int, size: int, width: int, seed: int) -> np.ndarray:
     drawn = originals.select(
-        hash_fraction(0, "content").alias("draw"), F.slice("vector", 1, width).alias("vector")
+        hash_fraction(seed, "content").alias("draw"), F.slice("vector", 1, width).alias("vector")
     )
     sample = drawn.where(F.col("draw") * total < 1.1 * size + 20).orderBy("draw").limit(size)
-    sample = _matrix(sample.toArrow()["vector"].combine_chunks(), width).astype(np.float32)
-    return sample, min(cells, math.ceil(len(sample) / _MIN_SAMPLE_PER_CELL))
+    return _matrix(sample.toArrow()["vector"].combine_chunks(), width).astype(np.float32)
 
 
 def _places(

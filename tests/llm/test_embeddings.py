@@ -51,6 +51,16 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert links.max() == 1 and links[:1500].mean() > 0.99 and not links[1500:3000].any()
 
 
+def test_recall_holds_where_five_cells_are_too_few(spark):
+    random = np.random.default_rng(3)
+    bases, noise = unit(random.normal(size=(15_000, 64))), random.normal(size=(15_000, 64))
+    sideways = unit(noise - bases * (noise * bases).sum(axis=1, keepdims=True))
+    vectors = np.vstack([bases, 0.901 * bases + math.sqrt(1 - 0.901**2) * sideways])
+    result = deduplicate_embeddings(spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA))
+    recall = result.where("n_links = 1").count() / len(vectors)
+    assert recall >= 0.998
+
+
 def test_a_large_group_stays_in_one_cell_and_is_compared_whole_in_blocks(spark, no_broadcast):
     random = np.random.default_rng(1)
     crowd = np.ones(16) + random.normal(0, 0.3, (300, 16))
