@@ -75,7 +75,8 @@ def mix_sources(
         weights: the target share of each source's bytes; unlisted sources get none. The mixture
             ends when a source runs out, so that the shares hold to its last slot.
         max_loss: without ``weights``, the largest sources are trimmed towards the average size,
-            but by no more than this part of the corpus. The others are taken whole.
+            but by no more than this part of the corpus. The others are taken whole: their
+            weights are rounded up, and the slots that they no longer need stay empty.
 
     Adds these columns, replacing any of the same name:
         target_weight: the source's weight, as a whole number of slots per period.
@@ -96,8 +97,8 @@ def mix_sources(
     supply = -(-sizes // block_bytes)
     if weights is None:
         trimmed = np.minimum(supply, math.ceil(supply.sum() / max(len(supply), 1))).sum()
-        length = max(int(trimmed), math.ceil((1 - max_loss) * supply.sum()))
-        tickets = _tickets(even_weights(supply, length))
+        wanted = max(int(trimmed), math.ceil((1 - max_loss) * supply.sum()))
+        tickets, length = _covering(np.ceil(even_weights(supply, wanted)).astype(np.int64), supply)
     else:
         tickets = _tickets(np.array([weights.get(name, 0) for name in names], float))
         lasting = supply[tickets > 0] * tickets.sum() // tickets[tickets > 0]
@@ -141,11 +142,29 @@ def _tickets(weights: np.ndarray) -> np.ndarray:
         raise ValueError("weights must be finite and not negative")
     if not weights.any():
         return np.zeros(len(weights), np.int64)
-    period = max(_MIN_PERIOD, _SLOTS_PER_SOURCE * len(weights))
+    period = _period(len(weights))
     tickets = np.maximum(np.rint(weights / weights.sum() * period), weights > 0).astype(np.int64)
     return tickets // np.gcd.reduce(tickets)
 
 
+def _covering(quotas: np.ndarray, supply: np.ndarray) -> tuple[np.ndarray, int]:
+    """Slots per period, and the length within which every source has given its quota of blocks.
+
+    Sources that are taken whole are rounded up, at the expense of the trimmed ones.
+    """
+    if not quotas.any():
+        return np.zeros(len(quotas), np.int64), 0
+    tickets, rest = np.divmod(quotas * _period(len(quotas)), quotas.sum())
+    tickets += (quotas == supply) & (rest > 0)
+    tickets //= np.gcd.reduce(tickets)
+    last_deadlines = -(-quotas * tickets.sum() // tickets)
+    return tickets, int(last_deadlines.max())
+
+
+def _period(sources: int) -> int:
+    return max(_MIN_PERIOD, _SLOTS_PER_SOURCE * sources)
+
+
 def _with_offsets(rows: DataFrame) -> DataFrame:
     """Add each document's ``byte_offset`` in its source.
 

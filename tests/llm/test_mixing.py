@@ -54,6 +54,17 @@ def test_a_dominant_source_is_trimmed_within_the_allowed_loss(spark):
     assert dict(mixture.groupBy("source").count().collect()) == {"hot": 500, "a": 200, "b": 100}
 
 
+@pytest.mark.parametrize("max_loss", [0.2, 0])
+def test_a_long_tail_is_taken_whole_over_many_periods(spark, max_loss):
+    tail = {f"small-{size}": size for size in range(1, 61)}
+    sources = ["hot"] * 100_000 + [name for name, size in tail.items() for _ in range(size)]
+    docs = spark.createDataFrame([(at, "x" * 9, name) for at, name in enumerate(sources)], SCHEMA)
+    mixture = mix_sources(docs, max_loss=max_loss, block_bytes=10).where("selected")
+    taken = Counter(dict(mixture.groupBy("source").count().collect()))
+    assert (Counter(tail) - taken).total() == 0
+    assert 1 - max_loss <= taken.total() / len(sources) < 1 - max_loss + 0.001
+
+
 def test_a_corpus_is_laid_end_to_end_and_meets_its_weights(spark, medium_data):
     size = {at: len(text.encode()) + 1 for at, text in stored_rows(medium_data, "doc_id", "text")}
     rows = source_mixture(spark, medium_data).orderBy("byte_offset").collect()
