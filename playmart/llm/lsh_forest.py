@@ -7,7 +7,7 @@ node at depth ``k`` of a tree with probability ``s ** k``.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,18 +38,14 @@ def match_chance(similarity: float, depth: int) -> float:
     return -math.expm1(TREES * math.log1p(-min(similarity**depth, 1 - 1e-15)))
 
 
-def depth_for_recall(pairs: Mapping[float, int], threshold: float, recall: float) -> int:
-    """Shorten the prefix until the expected share of all links that match reaches ``recall``.
+def depth_for_recall(threshold: float, recall: float) -> int:
+    """Shorten the prefix until links of every similarity match with a chance of ``recall``.
 
-    ``pairs`` counts by similarity the links that matched at full depth. Each stands for the
-    others of its similarity that didn't. One more link is assumed right at the threshold, so
-    without any evidence the depth is that of the worst case.
+    The chance grows with the similarity, so the links right at the threshold decide. An average
+    over all links would let a large group of close copies outweigh them.
     """
-    links = [(alike, count / match_chance(alike, DEPTH)) for alike, count in pairs.items()]
-    links.append((threshold, 1.0))
-    wanted = recall * sum(count for _, count in links)
     depth = DEPTH
-    while depth > 1 and sum(count * match_chance(alike, depth) for alike, count in links) < wanted:
+    while depth > 1 and match_chance(threshold, depth) < recall:
         depth -= 1
     return depth
 
@@ -57,9 +53,8 @@ def depth_for_recall(pairs: Mapping[float, int], threshold: float, recall: float
 def sorted_tries(items: DataFrame, min_depth: int) -> DataFrame:
     """The leaves of all tries, for rows of ``item`` and ``signature``.
 
-    A leaf has its ``label``, the number of digits that it ``shares`` with a neighbour, and its
-    left neighbour as ``twin`` if their labels are equal. Leaves that are alone from ``min_depth``
-    on are left out.
+    A leaf has its ``label`` and the number of digits that it ``shares`` with a neighbour. Leaves
+    that are alone from ``min_depth`` on are left out.
     """
     size = DEPTH * _DIGIT_BYTES
     labels = [
@@ -74,38 +69,13 @@ def sorted_tries(items: DataFrame, min_depth: int) -> DataFrame:
             common = (differs.argmax(axis=1) - 1) // _DIGIT_BYTES
             # The neighbours of the first and the last leaf are in other batches, and may be equal.
             shares = np.maximum(np.append(DEPTH, common), np.append(common, DEPTH))
-            twin = pa.array(np.roll(batch["item"], 1), mask=np.append(0, common) < DEPTH)
-            leaves = batch.append_column("shares", pa.array(shares)).append_column("twin", twin)
-            yield leaves.filter(shares >= min_depth)
+            yield batch.append_column("shares", pa.array(shares)).filter(shares >= min_depth)
 
     leaves = items.select(F.explode(F.array(*labels)).alias("label"), "item")
-    schema = "label binary, item long, shares long, twin long"
+    schema = "label binary, item long, shares long"
     return leaves.orderBy("label", "item").mapInArrow(with_neighbours, schema)
 
 
-def twin_similarities(leaves: DataFrame, items: DataFrame, threshold: float) -> dict[float, int]:
-    """Count the items by their signature's agreement with a twin's, where that may be a link.
-
-    There is at most one count for each digit of a signature.
-    """
-
-    def agreeing_digits(first: pa.Array, second: pa.Array) -> pa.Array:
-        one, other = (arrays.from_binary(side)[0].view("<u2") for side in (first, second))
-        return pa.array((one == other).reshape(-1, _DIGITS).sum(axis=1))
-
-    signed = items.select("item", "signature")
-    twins = leaves.dropna(subset="twin").groupBy("item").agg(F.min("twin").alias("twin"))
-    pairs = twins.join(signed, "item").join(signed.toDF("twin", "other"), "twin")
-    agreement = F.arrow_udf(agreeing_digits, "long")("signature", "other").alias("digits")
-    noise = 2 * math.sqrt(threshold * (1 - threshold) / _DIGITS)
-    counts: dict[float, int] = {}
-    for digits, count in pairs.select(agreement).groupBy("digits").count().collect():
-        if digits / _DIGITS >= threshold - noise:
-            similarity = max(digits / _DIGITS, threshold)
-            counts[similarity] = counts.get(similarity, 0) + count
-    return counts
-
-
 def nodes_at(leaves: DataFrame, depth: int) -> DataFrame:
     """Each ``item`` with every ``node`` of this depth that it may share with another."""
     node = F.xxhash64(F.substring("label", 1, 1 + depth * _DIGIT_BYTES))

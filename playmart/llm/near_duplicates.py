@@ -29,13 +29,7 @@ from playmart.llm.links import (
     summarize_cliques,
     summarize_tile,
 )
-from playmart.llm.lsh_forest import (
-    depth_for_recall,
-    nodes_at,
-    signatures,
-    sorted_tries,
-    twin_similarities,
-)
+from playmart.llm.lsh_forest import depth_for_recall, nodes_at, signatures, sorted_tries
 from playmart.operators.joins import balanced_join, likely_matches
 from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import Workspace, materialize
@@ -62,8 +56,8 @@ def jaccard_join(
 
     Returns one row per input row: ``doc_id``, the smallest id that it reaches by links as
     ``class_id``, the number of other rows that it links with as ``n_links``, and ``kept`` if the
-    class id is its own. Every link is verified, and a share of ``recall`` of them is expected to
-    be found. A similarity equal to the threshold is a link.
+    class id is its own. Every link is verified, and each is found with a chance of at least
+    ``recall``, whatever else the table holds. A similarity equal to the threshold is a link.
 
     A text with fewer words than ``width`` is one shingle. Rows with a null id, a null text or no
     word link with nothing. Repeated rows link with each other; different texts under one id share
@@ -87,8 +81,8 @@ def jaccard_join(
                 F.count("*").alias("copies"),
             )
         )
-        leaves = work.store(sorted_tries(items, depth_for_recall({}, threshold, recall)))
-        depth = depth_for_recall(twin_similarities(leaves, items, threshold), threshold, recall)
+        depth = depth_for_recall(threshold, recall)
+        leaves = work.store(sorted_tries(items, depth))
 
         nodes = work.store(_shared_nodes(nodes_at(leaves, depth)), replacing=leaves)
         candidates = work.store(_grouped(nodes, items, texts, work))

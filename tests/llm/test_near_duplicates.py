@@ -50,14 +50,26 @@ def test_signatures_agree_as_often_as_the_sets():
 
 
 def test_prefixes_are_shortened_as_far_as_the_links_need():
-    depths = [
-        lsh_forest.depth_for_recall(pairs, 0.8, 0.99999)
-        for pairs in ({0.97: 5000}, {0.97: 5000, 0.8: 300}, {})
-    ]
+    depths = [lsh_forest.depth_for_recall(threshold, 0.99999) for threshold in (0.97, 0.83, 0.8)]
     assert depths == [lsh_forest.DEPTH, 6, 5]
     assert lsh_forest.match_chance(0.8, 5) >= 0.99999 > lsh_forest.match_chance(0.8, 6)
 
 
+def test_a_crowd_of_close_copies_costs_borderline_links_no_recall(spark, monkeypatch):
+    depths = []
+
+    def nodes_at(leaves, depth):
+        depths.append(depth)
+        return lsh_forest.nodes_at(leaves, depth)
+
+    monkeypatch.setattr(near_duplicates, "nodes_at", nodes_at)
+    common = " ".join(f"word{at}" for at in range(300))
+    rows = [(at, f"{common} ending{at}") for at in range(400)]
+    result = jaccard_join(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found(result) == Counter((at, len(rows) - 1, 0) for at, _ in rows)
+    assert lsh_forest.match_chance(near_duplicates.THRESHOLD, *depths) >= near_duplicates.RECALL
+
+
 def test_a_corpus_has_exactly_the_links_of_all_pairs(spark, small_data):
     expected = brute_force(stored_rows(small_data, "doc_id", "text"))
     assert found(near_duplicate_classes(spark, small_data)) == expected
