@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import every_shard, shard_of
-from playmart.operators.frames import fits_broadcast, shuffle_tasks
+from playmart.operators.frames import fits_broadcast, fits_broadcast_unpacked, shuffle_tasks
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -51,13 +51,18 @@ def balanced_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if fits_broadcast(rows):
+    looks_small = fits_broadcast(rows)
+    if looks_small and fits_broadcast_unpacked(rows):
         return rows.join(lookup, keys, how)
 
+    def shuffled(side: DataFrame) -> DataFrame:
+        # Spark would go by its estimate, and gather all of ``rows`` on the driver.
+        return side.hint("merge") if looks_small else side
+
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot = _hot_keys(_key_counts(rows, lookup if many_to_many else None, key_hash))
     if hot is None:
-        return rows.join(lookup, keys, how)
+        return shuffled(rows).join(lookup, keys, how)
 
     def salted(side: DataFrame, dealt: str, copied: str, columns: Sequence[str]) -> DataFrame:
         # Hashing the input partition along with the row also spreads exact copies. Unlike a
@@ -70,7 +75,7 @@ def balanced_join(
             .drop("_key")
         )
 
-    left = salted(rows, _ROW_SALT, _LOOKUP_SALT, spread_by or rows.columns)
+    left = shuffled(salted(rows, _ROW_SALT, _LOOKUP_SALT, spread_by or rows.columns))
     right = salted(lookup, _LOOKUP_SALT, _ROW_SALT, lookup.columns if many_to_many else [])
     return left.join(right, [*keys, _ROW_SALT, _LOOKUP_SALT], how).drop(_ROW_SALT, _LOOKUP_SALT)
 
