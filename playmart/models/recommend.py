@@ -63,11 +63,15 @@ def best_unheard(heard: DataFrame, users: DataFrame, size: int) -> DataFrame:
     """For each (user_id, taste), the ``size`` best songs of that taste that the user hasn't heard.
 
     A user who has heard n songs finds them within the chart's first n + ``size`` places, so the
-    candidates grow with the history rather than with users times songs.
+    candidates grow with the history rather than with users times songs. The charts are cut below
+    the last place that any user reaches.
     """
     heard_by_taste = balanced_join(heard, users, "user_id")
     charts = _charts(heard_by_taste, dict(users.groupBy("taste").count().collect()))
     depths = heard_by_taste.groupBy("user_id", "taste").agg((F.count("*") + size).alias("depth"))
+    depths = materialize(depths, "depths")
+    (deepest,) = depths.agg(F.max("depth")).first()
+    charts = materialize(charts.where(F.col("place") <= (deepest or 0)), "charts")
     places = materialize(numbered_copies(depths, "depth", "place"), "places")
     unheard = balanced_join(places, charts, ["taste", "place"]).join(
         heard, ["user_id", "song_id"], "left_anti"

@@ -20,3 +20,19 @@ def test_many_rows_in_small_files_are_not_broadcast(spark, configure, capsys, ke
     joined.explain()
     assert "SortMergeJoin [key" in capsys.readouterr().out
     assert joined.count() == 500_000
+
+
+def test_only_the_reachable_top_of_a_chart_is_joined_to_the_users(spark, monkeypatch):
+    chart_sizes = []
+
+    def watched_join(rows, lookup, on):
+        if "place" in lookup.columns:
+            chart_sizes.append(lookup.count())
+        return balanced_join(rows, lookup, on)
+
+    monkeypatch.setattr(recommend, "balanced_join", watched_join)
+    heard = frame(spark, [(n, f"SO{n:02d}") for n in range(50)], "user_id int, song_id string")
+    lists = recommend.best_unheard(heard, heard.select("user_id", F.lit(0).alias("taste")), size=1)
+    expected = [(0, "SO01"), *((n, "SO00") for n in range(1, 50))]
+    assert_same_rows(lists.select("user_id", "song_id"), expected)
+    assert chart_sizes == [2]
