@@ -22,3 +22,12 @@ def test_a_refresh_that_stops_within_songs_is_not_marked_done_and_can_be_rerun(s
     assert not list((root / "songs").glob("_*"))
     refresh.full_refresh(spark, input_root, str(root))
     assert [table.count() for table in star.Star.read(spark, str(root))] == [2, 1, 1, 1, 2]
+
+
+def test_folders_that_span_arrow_batches_are_compacted_whole(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    records = [song(song_id=f"SO{n}", artist_id=f"AR{n % 3}") for n in range(100)]
+    songs = dimensions.songs(catalog_frame(spark, records))
+    star.SONGS.at(spark, str(tmp_path)).overwrite(songs)
+    assert not list(tmp_path.rglob("*.parquet.crc"))
+    assert_same_rows(compaction.compact_songs(spark, str(tmp_path)).read(), songs)
