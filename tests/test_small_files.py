@@ -14,6 +14,22 @@ def folders(table: Path) -> set[Path]:
     return {file.parent.relative_to(table) for file in table.rglob("*.parquet")}
 
 
+def test_songs_get_the_folders_that_spark_gives_them_at_one_file_each(spark, tmp_path):
+    artists = ["AR1", "007", "..", "", None, "a/b", "50%", "a b=c"]
+    records = [song(artist_id=artist, year=year) for artist in artists for year in (1999, None)]
+    songs = dimensions.songs(catalog_frame(spark, [*records, song(year=-1, title=None)]))
+    songs.write.partitionBy("year", "artist_id").parquet(str(tmp_path / "plain/songs"))
+    table = star.SONGS.at(spark, str(tmp_path / "a root"))
+    table.overwrite(catalog_frame(spark, [song(artist_id="STALE")]))
+    table.overwrite(songs)
+
+    stored = Path(table.path)
+    assert_same_rows(table.read(), star.SONGS.at(spark, str(tmp_path / "plain")).read())
+    assert folders(stored) == folders(tmp_path / "plain/songs")
+    assert [entry.name for entry in stored.glob("_*")] == ["_SUCCESS"]
+    assert len(list((stored / "year=1999/artist_id=AR1").iterdir())) == 1
+
+
 def test_a_refresh_that_stops_within_songs_is_not_marked_done_and_can_be_rerun(spark, tmp_path):
     files = {"song-data/1.json": [song(), song(year=2001)], "log-data/1.json": [record()]}
     input_root, root = write_files(tmp_path / "input", files), tmp_path / "output"
