@@ -49,3 +49,21 @@ def test_vectors_are_not_carried_through_the_sorting_of_their_codes(spark, monke
     tiles = nearest.tiles(vectors, orders=2).selectExpr("id", "vector[0]", "order", "tile")
     assert_same_rows(tiles, [(1, 1.0, 0, 0), (1, 1.0, 1, 0), (2, 0.0, 0, 0), (2, 0.0, 1, 0)])
     assert sorted_columns == {"id", "order", "code"}
+
+
+@pytest.mark.parametrize("write", ["overwrite", "overwrite_partitions", "append"])
+def test_rows_written_in_place_reach_their_files_before_the_last_is_made(spark, tmp_path, write):
+    def months_then_the_number_of_files(_):
+        for _ in range(5):
+            yield pyarrow.record_batch({"month": [2, 1] * 10_000, "files": [0] * 20_000})
+        deadline = time.monotonic() + 20
+        while (files := len(list(tmp_path.rglob("*.parquet")))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        yield pyarrow.record_batch({"month": [3], "files": [files]})
+
+    schema = struct_of(month=BIGINT, files=BIGINT)
+    table = Layout("fact", schema, ("month",), Placement.IN_PLACE).at(spark, str(tmp_path))
+    rows = spark.range(0, 1, 1, 1).mapInArrow(months_then_the_number_of_files, schema)
+    getattr(table, write)(rows)
+    assert_same_rows(table.read().distinct(), [(1, 0), (2, 0), (3, 2)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
