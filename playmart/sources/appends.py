@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.bags import unseen_rows
+from playmart.operators.joins import balanced_join, likely_matches
 from playmart.sources import paths
 from playmart.sources.scratch import staged
 from playmart.sources.tables import Layout, StoredTable
@@ -28,6 +29,22 @@ def append_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str] | None
         table.append(unseen_rows(arrived, stored, key))
 
 
+def append_distinct(table: StoredTable, rows: DataFrame, key: str) -> None:
+    """As ``append_unseen``, for wide rows that may repeat and that a non-null ``key`` identifies.
+
+    Repeats are found among the keys alone, so rows that come only once are never grouped.
+    """
+    with staged(rows, "batch") as arrived:
+        stored = table.read_partitions(table.partitions_of(arrived))
+        keys = arrived.select(key, F.lit(0).alias("stored")).union(stored.select(key, F.lit(1)))
+        tally = keys.groupBy(key).agg(F.count("*").alias("copies"), F.sum("stored").alias("stored"))
+        with staged(tally.where("copies > 1 AND copies > stored"), "repeats") as repeats:
+            single = balanced_join(arrived, repeats.select(key), key, "left_anti", spread_by=[key])
+            new = repeats.where("stored = 0").select(key)
+            repeated = likely_matches(arrived, new, [key]).distinct().join(new, key, "left_semi")
+            table.append(single.unionByName(repeated))
+
+
 class Journal:
     """Named appends, each of which takes effect exactly once.
 

@@ -8,9 +8,9 @@ from playmart.jobs.deliveries import load_files
 from playmart.plans import star
 from playmart.plans.events import record_key
 from playmart.schemas import ACTIVITY, BIGINT, DATE, struct_of
-from playmart.sources.appends import append_unseen
+from playmart.sources.appends import append_distinct
 from playmart.sources.scratch import staged
-from playmart.sources.tables import Layout
+from playmart.sources.tables import Layout, Placement
 from playmart.streaming.sinks import for_each_batch
 
 # All copies of a record have the same time, so a batch is compared with its own weeks only.
@@ -18,6 +18,7 @@ UNIQUE_EVENTS = Layout(
     "unique_events",
     struct_of(ACTIVITY, record_key=struct_of(high=BIGINT, low=BIGINT), event_date=DATE, week=DATE),
     partition_by=("week",),
+    placement=Placement.IN_PLACE,
 )
 
 
@@ -41,13 +42,13 @@ def deduplicate(
     time = clock.event_time("ts", source_zone)
 
     def store(batch: DataFrame, _token: str) -> None:
-        records = batch.distinct().withColumns(
+        records = batch.withColumns(
             {
                 "record_key": record_key(),
                 "event_date": clock.date_of(time),
                 "week": clock.week_start(time),
             }
         )
-        append_unseen(UNIQUE_EVENTS.at(batch.sparkSession, root), records, ["record_key"])
+        append_distinct(UNIQUE_EVENTS.at(batch.sparkSession, root), records, "record_key")
 
     return for_each_batch(activity.select(*ACTIVITY.names), root, UNIQUE_EVENTS.name, store)

@@ -67,3 +67,14 @@ def test_rows_written_in_place_reach_their_files_before_the_last_is_made(spark,
     getattr(table, write)(rows)
     assert_same_rows(table.read().distinct(), [(1, 0), (2, 0), (3, 2)])
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_records_that_come_once_are_stored_without_a_shuffle(spark, tmp_path):
+    records = [record(itemInSession=number) for number in range(200)]
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "output")
+    log_frame(spark, records + records[:1]).coalesce(1).write.parquet(inbox)
+    replay.catch_up(ingest.deduplicate(replay.activity_stream(spark, inbox), root))
+    stored = ingest.UNIQUE_EVENTS.at(spark, root).read().select("itemInSession")
+    numbers = [number for (number,) in stored.collect()]
+    numbers.remove(0)
+    assert numbers == list(range(1, 200))
