@@ -3,6 +3,9 @@
 Nodes move to the neighbouring community that raises modularity most; communities are then
 collapsed into nodes and the process repeats on the smaller graph. The number of communities
 isn't given in advance. Every step is a join and an aggregation, written to scratch space.
+
+A sweep passes over all links, so they are prepared for it: nodes are numbered in their order, and
+each node's links are packed into lists of bounded length, which are joined in place of the links.
 """
 
 from collections.abc import Iterator
@@ -13,16 +16,22 @@ from math import inf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.keys import hash_fraction
+from playmart.functions.keys import every_shard, hash_fraction, shard_count, shard_of
+from playmart.operators.frames import fits_broadcast, shuffle_tasks
 from playmart.operators.joins import balanced_join, with_total
+from playmart.operators.ranking import numbered
 from playmart.sources.scratch import Workspace, materialize
 
 # A rise in modularity below this counts as none.
 TOLERANCE = 1e-4
 
+LINKS_PER_SHARD = 10_000
+
 # If all nodes moved at once, neighbours would trade places for ever.
 _MOVING_SHARE = 0.8
 
+_AT_HOME = ("degree", "community", "pull")
+
 
 def louvain(edges: DataFrame, tolerance: float = TOLERANCE, seed: int = 0) -> DataFrame:
     """The (node, community) of an undirected graph given as (src, dst, weight).
@@ -34,17 +43,24 @@ def louvain(edges: DataFrame, tolerance: float = TOLERANCE, seed: int = 0) -> Da
     with Workspace(edges.sparkSession, "communities") as work:
         graph = work.store(_summed(both_ways))
         (total,) = graph.agg(F.sum("weight")).first()
-        nodes = _singletons(graph)
-        if total:
-            nodes = _Search(work, total, tolerance, count(seed)).run(graph)
-        return materialize(nodes.select("node", "community"), "communities")
+        if not total:
+            return materialize(_singletons(graph).select("node", "community"), "communities")
+        names = numbered(graph.select(F.col("src").alias("name")).distinct(), ["name"], "node")
+        numbers = names.toDF("node", "community")
+        for end in ("src", "dst"):
+            graph = work.store(_relabel(graph, end, numbers), replacing=graph)
+        nodes = _Search(work, names, total, tolerance, count(seed)).run(graph)
+        originals = names.select("node", F.col("name").alias("community"))
+        named = _relabel(nodes, "community", originals).join(names, "node")
+        return materialize(named.select(F.col("name").alias("node"), "community"), "communities")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The search in a graph whose weights add up to ``total``."""
+    """The search in a graph whose weights add up to ``total``, with the ``names`` of its nodes."""
 
     work: Workspace
+    names: DataFrame
     total: float
     tolerance: float
     seeds: Iterator[int]
@@ -68,34 +84,57 @@ class _Search:
         In a sweep every node finds the community that suits it best, and a changing share of
         them joins it. The share is halved whenever their moves have undone one another.
         """
-        degrees = nodes.select(F.col("node").alias("src"), "degree")
-        links = self.work.store(balanced_join(graph.where("src != dst"), degrees, "src"))
+        members, links = self._packed(graph)
+        nodes = start = self.work.store(nodes.join(members.drop("name"), "node"))
         share, choices, scores = _MOVING_SHARE, None, [-inf]
         while True:
-            choices = self.work.store(self._choices(links, nodes), replacing=choices)
+            named = self._choices(links, nodes).join(members.hint("merge"), "node")
+            choices = self.work.store(named, replacing=choices)
             score, possible = choices.agg(F.sum("pull"), 2 * F.sum("gain")).first()
             scores.append(score / self.total)
             if scores[-1] - scores[-2] < self.tolerance:
                 share /= 2
             if share * possible / self.total < self.tolerance:
-                settled = self.work.store(choices.select(*nodes.columns), replacing=choices)
-                self.work.release(links)
+                settled = self.work.store(choices.select("node", "degree", "community"))
+                self.work.release(choices, start, members, links)
                 return settled, scores[-1] - scores[1]
-            moves = hash_fraction(next(self.seeds), "node") < share
+            moves = hash_fraction(next(self.seeds), "name") < share
             chosen = F.when(moves, F.col("best")).otherwise(F.col("community"))
-            nodes = choices.select("node", "degree", chosen.alias("community"))
+            nodes = choices.select("node", "degree", chosen.alias("community"), "shards")
+
+    def _packed(self, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each node's ``name`` and ``shards``, and the lists of links to each (dst, shard)."""
+        sizes = graph.groupBy(F.col("src").alias("node")).agg(
+            F.sum("weight").alias("degree"), shard_count(LINKS_PER_SHARD).alias("shards")
+        )
+        sizes = self.work.store(sizes)
+        degrees = sizes.select(F.col("node").alias("src"), "degree")
+        shards = sizes.select(F.col("node").alias("dst"), "shards")
+        links = balanced_join(graph.where("src != dst"), degrees, "src")
+        lists = (
+            balanced_join(links, shards, "dst")
+            .withColumn("shard", shard_of("src", "shards"))
+            .repartition(shuffle_tasks(graph.sparkSession), "dst", "shard")
+            .groupBy("dst", "shard")
+            .agg(F.collect_list(F.struct("src", "degree", "weight")).alias("links"))
+            .select("dst", "shard", "links.src", "links.degree", "links.weight")
+        )
+        members = sizes.drop("degree").join(self.names, "node")
+        packed = self.work.store(members), self.work.store(lists)
+        self.work.release(sizes)
+        return packed
 
     def _choices(self, links: DataFrame, nodes: DataFrame) -> DataFrame:
         """Each node with the ``pull`` of its community, and the ``gain`` of the ``best`` one."""
         others_volume = F.col("volume") - F.when(F.col("at_home"), F.col("degree")).otherwise(0)
         pull = F.col("weight") - others_volume * (F.col("degree") / self.total)
-        option = F.struct(pull.alias("pull"), "at_home", "community")
-        options = _options(links, nodes).groupBy("node", "degree")
-        ranked = options.agg(F.max(option).alias("top"), F.max_by(option, "at_home").alias("home"))
+        options = _options(links, nodes).withColumn("pull", pull).groupBy("node")
+        own = (F.max(F.when(F.col("at_home"), F.col(name))).alias(name) for name in _AT_HOME)
+        ranked = options.agg(F.max(F.struct("pull", "at_home", "community")).alias("top"), *own)
         return ranked.select(
-            *("node", "degree", "home.community", "home.pull"),
+            *("node", *_AT_HOME),
             F.col("top.community").alias("best"),
-            (F.col("top.pull") - F.col("home.pull")).alias("gain"),
+            (F.col("top.pull") - F.col("pull")).alias("gain"),
         )
 
 
@@ -114,9 +153,12 @@ def _options(links: DataFrame, nodes: DataFrame) -> DataFrame:
     A community's ``volume`` is the sum of its members' degrees.
     """
     placed = with_total(nodes, ["community"], "degree", "volume")
-    targets = placed.select(F.col("node").alias("dst"), "community", "volume")
-    pulls = balanced_join(links, targets, "dst").withColumnRenamed("src", "node").drop("dst")
-    stays = placed.withColumns({"weight": F.lit(0), "at_home": F.lit(True)})
+    shard = every_shard("shards").alias("shard")
+    targets = placed.select(F.col("node").alias("dst"), shard, "community", "volume")
+    targets = targets.hint("broadcast" if fits_broadcast(nodes) else "shuffle_hash")
+    link = F.inline(F.arrays_zip("src", "degree", "weight")).alias("node", "degree", "weight")
+    pulls = links.join(targets, ["dst", "shard"]).select(link, "community", "volume")
+    stays = placed.drop("shards").withColumns({"weight": F.lit(0), "at_home": F.lit(True)})
     return (
         stays.unionByName(pulls.withColumn("at_home", F.lit(False)))
         .groupBy("node", "degree", "community", "volume")

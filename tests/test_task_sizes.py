@@ -78,3 +78,16 @@ def test_records_that_come_once_are_stored_without_a_shuffle(spark, tmp_path):
     numbers = [number for (number,) in stored.collect()]
     numbers.remove(0)
     assert numbers == list(range(1, 200))
+
+
+def test_louvain_sweeps_join_packed_links_whose_size_changes_nothing(
+    spark, monkeypatch, written_plans
+):
+    edges = [(a, b, 1) for clique in ("abcde", "vwxyz") for a, b in combinations(clique, 2)]
+    graph = frame(spark, [*edges, ("a", "z", 1)], "src string, dst string, weight bigint")
+    whole = dict(rows_of(communities.louvain(graph)))
+    assert [len({whole[node] for node in nodes}) for nodes in ("abcde", "vwxyz", "az")] == [1, 1, 2]
+    monkeypatch.setattr(communities, "LINKS_PER_SHARD", 2)
+    assert_same_rows(communities.louvain(graph), whole.items())
+    sweeps = [plan for plan in written_plans.values() if "at_home" in plan]
+    assert sweeps and all(re.search(r"Join \[dst#\d+L, shard", plan) for plan in sweeps)
