@@ -91,3 +91,12 @@ def test_louvain_sweeps_join_packed_links_whose_size_changes_nothing(
     assert_same_rows(communities.louvain(graph), whole.items())
     sweeps = [plan for plan in written_plans.values() if "at_home" in plan]
     assert sweeps and all(re.search(r"Join \[dst#\d+L, shard", plan) for plan in sweeps)
+
+
+def test_the_tasks_that_count_pairs_grow_with_the_pairs(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 45)
+    members = spark.range(200).selectExpr("id div 10 AS group", "id % 10 AS item")
+    similar = cooccurrence.most_similar_items(members, size=1)
+    assert_same_rows(similar, [(item, 1, int(item == 0), 20, 1.0) for item in range(10)])
+    (plan,) = (plan for path, plan in written_plans.items() if "playmart-pairs" in path)
+    assert re.search(r"hashpartitioning\(group#\w+, 20\), REPARTITION_BY_NUM", plan)
