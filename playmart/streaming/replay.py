@@ -1,6 +1,8 @@
 """Feed a stored activity log through a streaming job, to fill its tables or to try it out."""
 
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart import schemas
+from playmart.concurrency import run_together
 from playmart.sources import paths
 from playmart.sources.json_files import FILES_OF_ANY_AGE
 from playmart.sources.scratch import scratch_folder
 
 DELIVERIES = 3
 
+# Records compress so well that millions would share a row group, which only one task can read.
+RECORDS_PER_FILE = 200_000
+
 
 def activity_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The activity records of Parquet files as they land anywhere below a folder."""
@@ -36,13 +42,19 @@ def replay(
     days = sorted(day for (day,) in activity_log.select("file_date").distinct().collect())
     if not days:
         return
-    first_days = days[:: ceil(len(days) / deliveries)]
-    span = F.coalesce(*(F.when(F.col("file_date") >= day, day) for day in reversed(first_days)))
+    length = ceil(len(days) / deliveries)
+    spans = [days[start : start + length] for start in range(0, len(days), length)]
     waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
-    activity_log.withColumn("span", span).write.mode("append").partitionBy("span").parquet(waiting)
 
+    # One write for each span: a write partitioned by span would sort every task's records first.
+    def prepare(span: list[date]) -> None:
+        records = activity_log.where(F.col("file_date").between(span[0], span[-1]))
+        files = records.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+        files.parquet(paths.join(waiting, str(span[0])))
+
+    run_together(spark, *(partial(prepare, span) for span in spans))
     writer = job(activity_stream(spark, inbox))
-    for first_day in first_days:
-        delivery = paths.HadoopPath(spark, paths.join(waiting, f"span={first_day}"))
+    for first_day, *_ in spans:
+        delivery = paths.HadoopPath(spark, paths.join(waiting, str(first_day)))
         delivery.rename(paths.HadoopPath(spark, paths.join(inbox, str(first_day))))
         catch_up(writer)

@@ -100,3 +100,20 @@ def test_the_tasks_that_count_pairs_grow_with_the_pairs(spark, monkeypatch, writ
     assert_same_rows(similar, [(item, 1, int(item == 0), 20, 1.0) for item in range(10)])
     (plan,) = (plan for path, plan in written_plans.items() if "playmart-pairs" in path)
     assert re.search(r"hashpartitioning\(group#\w+, 20\), REPARTITION_BY_NUM", plan)
+
+
+def test_a_replay_delivers_spans_of_days_in_order_and_in_small_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(replay, "RECORDS_PER_FILE", 2)
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    monkeypatch.setattr(replay, "scratch_folder", lambda _, purpose: str(tmp_path / purpose))
+    (tmp_path / "inbox").mkdir()
+    records = [record() | {"file_date": date(2018, 11, day)} for day in (9, 1, 4, 2, 7) * 2]
+    batches = []
+
+    def store(batch, _token):
+        batches.append(sorted(row.file_date.day for row in batch.collect()))
+
+    log = frame(spark, records, schemas.DELIVERED_ACTIVITY).coalesce(1)
+    replay.replay(log, lambda stream: for_each_batch(stream, str(tmp_path), "job", store))
+    assert batches == [[1, 1, 2, 2], [4, 4, 7, 7], [9, 9]]
+    assert len(list((tmp_path / "inbox").rglob("*.parquet"))) == 5
