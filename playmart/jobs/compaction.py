@@ -1,5 +1,6 @@
 """Rewrite a stored table into a coarser layout with few, large files."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +21,14 @@ def compact(source: StoredTable, target: StoredTable) -> None:
     The source is never changed. Once this returns, readers can move over and it can be dropped.
     The target's file size follows ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
-    rows = source.read()
-    target.overwrite(rows)
-    if not row_differences(rows, target.read()).isEmpty():
+    # Opening the source's files is most of the work, so one reading serves the write and the check.
+    rows = source.read().persist(StorageLevel.DISK_ONLY)
+    try:
+        target.overwrite(rows)
+        is_same = row_differences(rows, target.read()).isEmpty()
+    finally:
+        rows.unpersist()
+    if not is_same:
         raise CompactionError(f"{target.path} differs from {source.path}; keep using the latter")
 
 

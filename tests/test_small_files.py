@@ -5,6 +5,7 @@ from pathlib import Path
 from playmart.jobs import compaction, refresh
 from playmart.plans import dimensions, star
 from playmart.sources import small_files
+from playmart.sources.tables import StoredTable
 from tests.builders import catalog_frame, record, song, write_files
 from tests.compare import assert_same_rows
 from tests.faults import stopped_after
@@ -47,3 +48,22 @@ def test_folders_that_span_arrow_batches_are_compacted_whole(spark, configure, t
     star.SONGS.at(spark, str(tmp_path)).overwrite(songs)
     assert not list(tmp_path.rglob("*.parquet.crc"))
     assert_same_rows(compaction.compact_songs(spark, str(tmp_path)).read(), songs)
+
+
+def test_compaction_opens_the_small_files_once_and_in_few_tasks(spark, monkeypatch, tmp_path):
+    records = [song(artist_id=f"AR{n}") for n in range(400)]
+    songs = dimensions.songs(catalog_frame(spark, records))
+    source = star.SONGS.at(spark, str(tmp_path))
+    source.overwrite(songs)
+    overwrite, tasks = StoredTable.overwrite, []
+
+    def write_then_empty_the_source(table, rows):
+        overwrite(table, rows)
+        tasks.append(rows.rdd.getNumPartitions())
+        for file in Path(source.path).rglob("*.parquet"):
+            file.write_bytes(b"")
+
+    monkeypatch.setattr(StoredTable, "overwrite", write_then_empty_the_source)
+    assert_same_rows(compaction.compact_songs(spark, str(tmp_path)).read(), songs)
+    assert tasks == [8]
+    assert not source.read().storageLevel.useDisk
