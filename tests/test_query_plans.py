@@ -86,3 +86,11 @@ def test_a_json_line_is_parsed_once_despite_filters(spark, tmp_path, plan_of):
     root = write_files(tmp_path, {"log-data/1.json": [record()]})
     plays = to_plays(to_events(json_files.read_activity(spark, root))).where("user_id > 0")
     assert plan_of(plays).count(f"StructField({json.SEAL},ArrayType") == 1
+
+
+def test_many_small_json_files_share_few_tasks_and_keep_their_paths(spark, tmp_path):
+    files = {f"song-data/{n}.json": [song(song_id=str(n))] for n in range(400)}
+    catalog = json_files.read_catalog(spark, write_files(tmp_path, files))
+    assert catalog.rdd.getNumPartitions() == 8
+    found = sorted(map(tuple, catalog.select("file_path", "song_id").collect()))
+    assert found == sorted((path, records[0]["song_id"]) for path, records in files.items())
