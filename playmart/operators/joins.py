@@ -7,11 +7,17 @@ key, as most here are, rules that out. ``balanced_join`` doesn't depend on it.
 
 from collections.abc import Sequence
 
+import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import every_shard, shard_of
-from playmart.operators.frames import fits_broadcast, fits_broadcast_unpacked, shuffle_tasks
+from playmart.operators.frames import (
+    fits_broadcast,
+    fits_broadcast_unpacked,
+    shuffle_tasks,
+    sized_tasks,
+)
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -32,6 +38,7 @@ def balanced_join(
     *,
     spread_by: Sequence[str] | None = None,
     many_to_many: bool = False,
+    wide: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` with the work of hot keys divided among tasks.
 
@@ -45,6 +52,8 @@ def balanced_join(
             which keeps unused ones from being pruned; name some for a wide frame.
         many_to_many: the lookup repeats keys. A key is then hot by the pairs it gives, and both
             of its sides may be split. Inner joins only.
+        wide: the rows take far more room in a sort than in a shuffle, as repeated text does. The
+            number of tasks then follows the number of rows.
     """
     if how not in _JOIN_TYPES or (many_to_many and how != "inner"):
         raise ValueError(f"can't balance this {how} join")
@@ -60,9 +69,18 @@ def balanced_join(
         return side.hint("merge") if looks_small else side
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = _hot_keys(_key_counts(rows, lookup if many_to_many else None, key_hash))
-    if hot is None:
-        return shuffled(rows).join(lookup, keys, how)
+    loads = _key_loads(_key_counts(rows, lookup if many_to_many else None, key_hash))
+
+    def joined(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        if wide:
+            tasks = sized_tasks(rows.sparkSession, sum(loads["held"].to_pylist()))
+            left, right = (side.repartition(tasks, *columns) for side in (left, right))
+        return shuffled(left).join(right, columns, how)
+
+    hot_keys = loads.drop_columns("held").drop_null()
+    if not hot_keys.num_rows:
+        return joined(rows, lookup, keys)
+    hot = rows.sparkSession.createDataFrame(hot_keys)
 
     def salted(side: DataFrame, dealt: str, copied: str, columns: Sequence[str]) -> DataFrame:
         # Hashing the input partition along with the row also spreads exact copies. Unlike a
@@ -75,9 +93,9 @@ def balanced_join(
             .drop("_key")
         )
 
-    left = shuffled(salted(rows, _ROW_SALT, _LOOKUP_SALT, spread_by or rows.columns))
+    left = salted(rows, _ROW_SALT, _LOOKUP_SALT, spread_by or rows.columns)
     right = salted(lookup, _LOOKUP_SALT, _ROW_SALT, lookup.columns if many_to_many else [])
-    return left.join(right, [*keys, _ROW_SALT, _LOOKUP_SALT], how).drop(_ROW_SALT, _LOOKUP_SALT)
+    return joined(left, right, [*keys, _ROW_SALT, _LOOKUP_SALT]).drop(_ROW_SALT, _LOOKUP_SALT)
 
 
 def likely_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -114,25 +132,25 @@ def _key_counts(rows: DataFrame, lookup: DataFrame | None, key_hash: Column) ->
     )
 
 
-def _hot_keys(counts: DataFrame) -> DataFrame | None:
+def _key_loads(counts: DataFrame) -> pyarrow.Table:
     """The keys that give more pairs than one piece holds, with each side's number of salts.
 
     There are fewer such keys than pieces, which bounds what is collected and broadcast. A key's
     pieces form a grid with the proportions of its two sides, as that copies the fewest rows.
+    All other keys share one row with a null ``_key``. ``held`` counts the rows of both sides.
     """
     spark = counts.sparkSession
     pairs = F.col("rows") * F.col("partners")
     piece = counts.agg(F.sum(pairs)).scalar() / (_PIECES_PER_TASK * shuffle_tasks(spark))
     pieces = F.col("pieces")
     across = F.least(F.greatest(F.floor(F.sqrt(pieces * pairs) / F.col("rows")), F.lit(1)), pieces)
-    hot = (
+    return (
         counts.withColumn("pieces", F.ceil(pairs / F.greatest(piece, F.lit(1.0))))
-        .where(pieces > 1)
-        .select(
-            "_key",
+        .groupBy(
+            F.when(pieces > 1, F.col("_key")).alias("_key"),
             F.ceil(pieces / across).cast("int").alias(_ROW_SALT),
             across.cast("int").alias(_LOOKUP_SALT),
         )
+        .agg(F.sum(F.col("rows") + F.col("partners")).cast("long").alias("held"))
         .toArrow()
     )
-    return spark.createDataFrame(hot) if hot.num_rows else None

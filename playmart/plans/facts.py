@@ -53,7 +53,9 @@ def matched_artists(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 def join_by_artist(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair each play with the ``song_id`` and ``artist_id`` of every record of its artist."""
     named, credits = not_null(plays, "artist"), artist_credits(catalog)
-    return balanced_join(named, credits, "artist", spread_by=["event_time"], many_to_many=True)
+    return balanced_join(
+        named, credits, "artist", spread_by=["event_time"], many_to_many=True, wide=True
+    )
 
 
 def songplay(plays: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -2,20 +2,23 @@
 
 import re
 import time
+from collections import Counter
 from datetime import date
 from itertools import combinations
 
 import pyarrow
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.operators import communities, cooccurrence, nearest
+from playmart.operators import communities, cooccurrence, frames, nearest
+from playmart.plans import facts
 from playmart.schemas import BIGINT, struct_of
 from playmart.sources.tables import Layout, Placement
 from playmart.streaming import ingest, replay
 from playmart.streaming.sinks import for_each_batch
-from tests.builders import frame, log_frame, record
+from tests.builders import catalog_frame, frame, log_frame, play_frame, record, song
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -117,3 +120,19 @@ def test_a_replay_delivers_spans_of_days_in_order_and_in_small_files(spark, monk
     replay.replay(log, lambda stream: for_each_batch(stream, str(tmp_path), "job", store))
     assert batches == [[1, 1, 2, 2], [4, 4, 7, 7], [9, 9]]
     assert len(list((tmp_path / "inbox").rglob("*.parquet"))) == 5
+
+
+def largest_task(rows: DataFrame) -> int:
+    return max(Counter(rows.select(F.spark_partition_id()).collect()).values())
+
+
+@pytest.mark.parametrize("size", [1_000, 4_000])
+def test_more_plays_make_more_join_tasks_not_larger_ones(spark, monkeypatch, no_broadcast, size):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100, raising=False)
+    names = [str(n) for n in range(size)]
+    hits = [record(artist="0", ts=n * 1000) for n in range(200)]
+    plays = play_frame(spark, [record(artist=name) for name in names] + hits)
+    catalog = catalog_frame(spark, [song(artist_name=name, song_id=name) for name in names])
+    pairs = facts.join_by_artist(plays, catalog)
+    assert largest_task(pairs) <= 200
+    assert Counter(row.song_id for row in pairs.collect()) == Counter(names + ["0"] * 200)
