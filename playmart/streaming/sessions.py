@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions import clock
 from playmart.functions.numbers import floor_div
-from playmart.operators.frames import not_null
+from playmart.operators.frames import not_null, sized_tasks
 from playmart.operators.intervals import merge_runs, short_runs
 from playmart.schemas import BIGINT, INT, struct_of
 from playmart.sources.scratch import staged
@@ -53,7 +53,10 @@ def read_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _take_in(table: StoredTable, runs: DataFrame, idle_millis: int) -> Change:
-    """Merge new runs with their users' stored sessions in the partitions within their reach."""
+    """Merge new runs with the stored sessions in the partitions within their reach.
+
+    Sessions that no new run touches are too far apart to merge, and come through as they are.
+    """
     reach = F.sequence(_day(F.col("start_ts") - idle_millis), _day(F.col("end_ts") + idle_millis))
     days = [day for (day,) in runs.select(F.explode(reach)).distinct().collect()]
     in_reach = F.exists(
@@ -61,14 +64,14 @@ def _take_in(table: StoredTable, runs: DataFrame, idle_millis: int) -> Change:
         lambda day: day.between(F.col("first_day"), F.col("last_day")),
     )
     stored = table.read_or_empty().where(in_reach)
-    touched, others = (stored.join(runs, "user_id", how) for how in ("left_semi", "left_anti"))
-    stored_runs = touched.withColumnRenamed("plays", "count").select(*runs.columns)
+    all_runs = stored.withColumnRenamed("plays", "count").select(*runs.columns).union(runs)
+    by_user = all_runs.repartition(sized_tasks(table.spark, all_runs.count()), "user_id")
     sessions = (
-        merge_runs(stored_runs.union(runs), "user_id", idle_millis)
+        merge_runs(by_user, "user_id", idle_millis)
         .withColumnRenamed("count", "plays")
         .withColumns({"first_day": _day(F.col("start_ts")), "last_day": _day(F.col("end_ts"))})
     )
-    return Change(sessions.unionByName(others), may_vacate=table.partitions_of(stored))
+    return Change(sessions, may_vacate=table.partitions_of(stored))
 
 
 def _day(millis: Column) -> Column:
