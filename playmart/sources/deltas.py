@@ -47,7 +47,11 @@ class DeltaTable:
 
     def read(self) -> DataFrame:
         """The current row of every key; none if nothing was added yet."""
-        return self.layout.merge(self.stored.read_or_empty()).select(*self.layout.schema.names)
+        return self.layout.merge(self.deltas()).select(*self.layout.schema.names)
+
+    def deltas(self) -> DataFrame:
+        """The rows before they are merged, for readers whose own grouping merges them anyway."""
+        return self.stored.read_or_empty().select(*self.layout.schema.names)
 
     def add(self, rows: DataFrame, token: str) -> None:
         """Take in rows, unless that was done under this token before."""

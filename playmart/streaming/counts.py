@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.functions import clock
-from playmart.operators.frames import not_null
+from playmart.operators.frames import not_null, sized_tasks
 from playmart.operators.ranking import top_per_group
 from playmart.plans.tracks import TRACK, look_up_tracks, track_index
 from playmart.reports.charts import chart_order
@@ -76,7 +76,7 @@ def chart_trending_songs(
         matched = look_up_tracks(batch, index)
         with staged(matched.groupBy(*_SLOT).agg(play_count()), "batch") as counts:
             slots.add(counts, token)
-            _redraw_charts(TRENDING_SONGS.at(spark, root), slots.read(), counts, size)
+            _redraw_charts(TRENDING_SONGS.at(spark, root), slots.deltas(), counts, size)
 
     timed = not_null(plays, "ts").select(
         clock.date_of("event_time").alias("day"),
@@ -92,8 +92,12 @@ def _redraw_charts(charts: StoredTable, slots: DataFrame, changed: DataFrame, si
     days = [day for (day,) in _by_window(changed).select("day").distinct().collect()]
     # A day's windows reach into the next day.
     in_reach = F.col("day").isin([*days, *(F.date_add(F.lit(day), 1) for day in days)])
+    reached = slots.where(in_reach)
+    # A song has few rows per slot, however popular it is. With all of them in one task, its
+    # windows are summed there and only the leaders of each are shuffled again.
+    by_song = reached.repartition(sized_tasks(slots.sparkSession, reached.count()), "song_id")
     counts = (
-        _by_window(slots.where(in_reach))
+        _by_window(by_song)
         .where(F.col("day").isin(days))
         .groupBy("day", "window_start", "song_id")
         .agg(*_sums("plays"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from playmart.operators import frames
 from playmart.plans.events import to_events, to_plays
-from playmart.streaming import sessions
+from playmart.streaming import counts, sessions
 from playmart.streaming.replay import activity_stream, catch_up
-from tests.builders import log_frame, log_frame, record
+from tests.builders import catalog_frame, log_frame, record, song
 from tests.compare import assert_same_rows
 
 
@@ -49,3 +49,18 @@ def test_stored_and_new_sessions_are_merged_in_small_tasks(spark, task_sizes, tm
     apart = [(n, ts, ts, 1) for n in range(100, 200) for ts in (0, 2 * idle)]
     assert_same_rows(sessions.read_sessions(spark, root), joined + apart)
     assert max(sizes) <= 100
+
+
+def test_charts_are_counted_and_ranked_in_small_tasks(spark, task_sizes, tmp_path):
+    sizes, root = task_sizes(counts, "top_per_group"), str(tmp_path)
+    names = [f"{n:03d}" for n in range(400)]
+    tracks = [song(song_id=name, artist_name="Ann", title=name, duration=1.0) for name in names]
+    first = [record(artist="Ann", song=name, length=1.0) for name in names]
+
+    def job(log):
+        return counts.chart_trending_songs(to_plays(log), catalog_frame(spark, tracks), root, 2)
+
+    deliver(spark, tmp_path, job, first, first[-1:])
+    charts = counts.TRENDING_SONGS.at(spark, root).read().select("position", "song_id", "plays")
+    assert_same_rows(charts, [(1, "399", 2), (2, "000", 1)] * counts.SLOTS_PER_WINDOW)
+    assert max(sizes) <= 100 * counts.SLOTS_PER_WINDOW
