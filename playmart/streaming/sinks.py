@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.sources import paths
-from playmart.sources.deltas import DeltaLayout
 
 
 def for_each_batch(
@@ -24,12 +23,3 @@ def for_each_batch(
 
     writer = stream.writeStream.foreachBatch(store_with_token)
     return writer.option("checkpointLocation", paths.join(root, "checkpoints", job))
-
-
-def add_each_batch(stream: DataFrame, root: str, layout: DeltaLayout) -> DataStreamWriter:
-    """A writer that adds every micro-batch to a table of deltas, exactly once."""
-
-    def store(batch: DataFrame, token: str) -> None:
-        layout.at(batch.sparkSession, root).add(batch, token)
-
-    return for_each_batch(stream, root, layout.name, store)

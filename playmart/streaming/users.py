@@ -1,12 +1,16 @@
 """A stored table of each user's current name and level, upserted from the stream."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from playmart.operators.frames import union_all
+from playmart.operators.joins import likely_matches
 from playmart.plans import dimensions, star
 from playmart.schemas import BIGINT, struct_of
 from playmart.sources.deltas import DeltaLayout
-from playmart.streaming.sinks import add_each_batch
+from playmart.sources.scratch import staged
+from playmart.streaming.sinks import for_each_batch
 
 CURRENT_USERS = DeltaLayout(
     "current_users",
@@ -18,4 +22,22 @@ CURRENT_USERS = DeltaLayout(
 
 def upsert_users(events: DataFrame, root: str) -> DataStreamWriter:
     """Keep each user's latest values and number of events. A late, older event only counts."""
-    return add_each_batch(dimensions.user_states(events), root, CURRENT_USERS)
+
+    def store(batch: DataFrame, token: str) -> None:
+        totals = batch.groupBy("user_id").agg(
+            F.max("last_ts").alias("last_ts"), F.sum("event_count").alias("event_count")
+        )
+        with staged(totals, "batch") as per_user:
+            CURRENT_USERS.at(batch.sparkSession, root).add(_contenders(batch, per_user), token)
+
+    return for_each_batch(dimensions.user_states(events), root, CURRENT_USERS.name, store)
+
+
+def _contenders(states: DataFrame, totals: DataFrame) -> DataFrame:
+    """Far fewer states with the same merge, since merging has to sort all that it is given.
+
+    Only a state at its user's greatest time can be the latest. The totals carry the counts, and
+    their other values are null, so they never rank above such a state.
+    """
+    latest = likely_matches(states, totals, ["user_id", "last_ts"])
+    return union_all([latest.withColumn("event_count", F.lit(0)), totals])

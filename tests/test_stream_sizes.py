@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from playmart.operators import frames
 from playmart.plans.events import to_events, to_plays
-from playmart.streaming import counts, sessions
+from playmart.sources.deltas import DeltaTable
+from playmart.streaming import counts, sessions, users
 from playmart.streaming.replay import activity_stream, catch_up
 from tests.builders import catalog_frame, log_frame, record, song
 from tests.compare import assert_same_rows
@@ -64,3 +65,18 @@ def test_charts_are_counted_and_ranked_in_small_tasks(spark, task_sizes, tmp_pat
     charts = counts.TRENDING_SONGS.at(spark, root).read().select("position", "song_id", "plays")
     assert_same_rows(charts, [(1, "399", 2), (2, "000", 1)] * counts.SLOTS_PER_WINDOW)
     assert max(sizes) <= 100 * counts.SLOTS_PER_WINDOW
+
+
+def test_only_the_latest_events_of_a_user_are_sorted_but_all_count(spark, task_sizes, tmp_path):
+    sizes, root = task_sizes(DeltaTable, "add"), str(tmp_path)
+    older = [record(userId="1", ts=ts, level="paid") for ts in range(500)]
+    tied = [
+        record(userId="1", ts=500, itemInSession=item, level=level)
+        for item, level in [(None, "paid"), (-1, "free")]
+    ]
+    undated = [record(userId="2", ts=None, level=level) for level in (None, "paid", "paid")]
+    deliver(spark, tmp_path, lambda log: users.upsert_users(log, root), older + tied + undated)
+    current = users.CURRENT_USERS.at(spark, root).read()
+    expected = [(1, "free", 500, 502), (2, "paid", None, 3)]
+    assert_same_rows(current.select("user_id", "level", "last_ts", "event_count"), expected)
+    assert sum(sizes) == 7
