related_artists: shuffle each pair once, as two numbers

Symptom: related_artists shuffled over ten times the bytes of the log that it read.
Evidence: On 2.5 million log rows, counting pairs by artist name wrote 219 MB, and joining and ranking both directions of each pair about 260 MB more, with one join run twice.
Fix: Artists are numbered in name order before they are paired. A pair stands for both directions until it is ranked, its first join runs once, and names return only on the top lists.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 810 -> 578 s, shuffle 5.40 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 336 MB; at 6 GB of input CPU 4316 -> 2784 s, shuffle 51.04 -> 20.66 GB, spill 0.00 -> 0.00 GB, read 15.01 -> 8.08 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 606 -> 573 MB; with hot keys, at 1 GB of input CPU 1983 -> 1068 s, shuffle 12.49 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 3.29 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 570 -> 671 MB.

@@ -11,15 +11,18 @@ The result is exact, without listing all pairs of a large group:
 
 One group that holds nearly every item thus adds no pairs at all, and a few such groups add only
 a few kinds. The cost does grow where many large groups overlap in many different ways.
+
+Pairs far outnumber the members that they come from. They therefore hold numbers in place of the
+items, and stand for both of their directions until they are ranked.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import fingerprint, shard_of
-from playmart.operators.frames import task_count
+from playmart.operators.frames import fits_broadcast, task_count
 from playmart.operators.joins import balanced_join
-from playmart.operators.ranking import top_per_group
+from playmart.operators.ranking import numbered, top_per_group
 from playmart.settings import setting
 from playmart.sources.scratch import materialize
 
@@ -45,28 +48,53 @@ def most_similar_items(members: DataFrame, size: int, small_group: int = SMALL_G
     large_groups = materialize(sizes.where(is_large), "large-groups")
     (listed,) = sizes.where(~is_large).agg(F.expr("sum(items * (items - 1) div 2)")).first()
 
-    recurring = balanced_join(members, frequencies, "item", "left_semi")
+    # The numbers follow the order of the items, so they break ties in the same way.
+    items = numbered(frequencies, ["item"], "number")
+    number = F.col("number").alias("item")
+    names = items.select(number, F.col("item").alias("name"))
+    frequencies = items.select(number, "groups")
+    recurring = balanced_join(members, items.drop("groups"), "item").select("group", number)
     in_small = balanced_join(recurring, large_groups, "group", "left_anti")
     tasks = task_count(spark, listed, PAIRS_PER_TASK)
     pairs = _pairs_in_small_groups(in_small, tasks)
+    partners_in_large = 0
     with setting(spark, _PARTITIONS, tasks):
         if not large_groups.isEmpty():
             in_large = materialize(balanced_join(recurring, large_groups, "group"), "large-members")
             pairs = _add_large_groups(pairs, in_large, frequencies, size)
+            partners_in_large = items.count()
         qualified = materialize(pairs.where(F.col("shared") >= MIN_SHARED), "pairs")
 
-    scored = _with_both_ends(qualified, frequencies)
+    best = materialize(_best_partners(qualified, frequencies, size, partners_in_large), "best")
+    item, other = F.col("name").alias("item"), F.col("other_name").alias("other")
+    return _with_both_ends(best, names).select(item, "position", other, "shared", "similarity")
+
+
+def _best_partners(
+    pairs: DataFrame, frequencies: DataFrame, size: int, partners_in_large: int
+) -> DataFrame:
+    """The top lists, with each pair entered for both of its items.
+
+    ``partners_in_large`` is a bound on the pairs that large groups give to any one item.
+    """
+    forth = ("item", "other", "groups", "other_groups")
+    back = ("other", "item", "other_groups", "groups")
+    both_ways = F.stack(F.lit(2), *forth, *back).alias(*forth)
+    directed = _with_both_ends(pairs, frequencies).select(both_ways, "shared")
+
+    # Ranking sorts all pairs of a task. Those of an item with many are shared among several.
+    most_partners = F.col("groups") * SMALL_GROUP + partners_in_large
+    shard = shard_of("other", F.ceil(most_partners / PAIRS_PER_TASK))
+    tasks = task_count(pairs.sparkSession, 2 * pairs.count(), PAIRS_PER_TASK)
     either = F.col("groups") + F.col("other_groups") - F.col("shared")
-    scored = scored.withColumn("similarity", F.col("shared") / either)
-    # Ranking sorts all pairs of a task. Those of a frequent item are shared among several.
-    shard = shard_of("other", F.ceil(F.col("groups") * SMALL_GROUP / PAIRS_PER_TASK))
-    scored = scored.repartition(task_count(spark, qualified.count(), PAIRS_PER_TASK), "item", shard)
-    best = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("shared"), "other"], size)
-    return best.select("item", "position", "other", "shared", "similarity")
+    scored = directed.repartition(tasks, "item", shard).select(
+        "item", "other", "shared", (F.col("shared") / either).alias("similarity")
+    )
+    return top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("shared"), "other"], size)
 
 
 def _pairs_in_small_groups(members: DataFrame, tasks: int) -> DataFrame:
-    """(item, other, shared) in both directions. Only one direction is shuffled.
+    """(item, other, shared) once for each pair, with the lesser of the two as ``item``.
 
     A task counts the pairs of its groups in memory. Spark would size it by their members, which
     are far fewer, so the number of ``tasks`` is given.
@@ -74,14 +102,12 @@ def _pairs_in_small_groups(members: DataFrame, tasks: int) -> DataFrame:
     dealt = members.repartition(tasks, "group")
     groups = dealt.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    counts = (
-        groups.select("items", F.posexplode("items").alias("index", "low"))
-        .select("low", F.explode(later_items).alias("high"))
-        .groupBy("low", "high")
+    return (
+        groups.select("items", F.posexplode("items").alias("index", "item"))
+        .select("item", F.explode(later_items).alias("other"))
+        .groupBy("item", "other")
         .agg(F.count("*").alias("shared"))
     )
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "other")
-    return counts.select(both_ways, "shared")
 
 
 def _add_large_groups(
@@ -105,7 +131,7 @@ def _add_large_groups(
     candidates = (
         balanced_join(profiles, materialize(partners, "partners"), "kind", many_to_many=True)
         .where(F.col("item") != F.col("other"))
-        .select("item", "other", F.lit(0).alias("shared"))
+        .select(F.least("item", "other"), F.greatest("item", "other"), F.lit(0))
     )
     pairs = pairs.union(candidates).groupBy("item", "other").agg(F.sum("shared").alias("shared"))
     pairs = materialize(_with_both_ends(materialize(pairs, "pairs"), profiles, "left"), "pairs")
@@ -140,4 +166,8 @@ def _kind_pairs(members: DataFrame, profiles: DataFrame) -> DataFrame:
 def _with_both_ends(pairs: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of ``items`` for ``item``, and with the prefix other_ for ``other``."""
     others = items.toDF("other", *(f"other_{name}" for name in items.columns[1:]))
-    return balanced_join(balanced_join(pairs, items, "item", how), others, "other", how)
+    one_end = balanced_join(pairs, items, "item", how, wide=True)
+    if not fits_broadcast(items):
+        # The second join's search for hot keys would otherwise repeat the shuffle of the first.
+        one_end = materialize(one_end, "one-end")
+    return balanced_join(one_end, others, "other", how, wide=True)
