@@ -104,12 +104,21 @@ def likely_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataF
     What is broadcast is a bitmap of fixed size over the keys' hashes. The key columns must have the
     same types on both sides.
     """
+    return _join_to_bitmap(rows, keys, on, "left_semi")
+
+
+def certain_misses(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows that ``likely_matches`` leaves out, found in the same way."""
+    return _join_to_bitmap(rows, keys, on, "left_anti")
+
+
+def _join_to_bitmap(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     word = F.pmod(F.shiftright(F.xxhash64(*on), 6), _FILTER_WORDS)
     place = F.pmod(F.xxhash64(*on), 64).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def with_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:

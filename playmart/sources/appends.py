@@ -4,13 +4,15 @@ import hashlib
 import json
 import posixpath
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.bags import unseen_rows
-from playmart.operators.joins import balanced_join, likely_matches
+from playmart.operators.frames import fits_broadcast
+from playmart.operators.joins import balanced_join, certain_misses, likely_matches
 from playmart.sources import paths
 from playmart.sources.scratch import staged
 from playmart.sources.tables import Layout, StoredTable
@@ -32,17 +34,23 @@ def append_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str] | None
 def append_distinct(table: StoredTable, rows: DataFrame, key: str) -> None:
     """As ``append_unseen``, for wide rows that may repeat and that a non-null ``key`` identifies.
 
-    Repeats are found among the keys alone, so rows that come only once are never grouped.
+    Repeats are found among the keys alone, so few of the rows that come once are ever shuffled.
+    ``rows`` is read several times and must be the same each time. Stage rows that cost more to
+    compute than to write.
     """
-    with staged(rows, "batch") as arrived:
-        stored = table.read_partitions(table.partitions_of(arrived))
-        keys = arrived.select(key, F.lit(0).alias("stored")).union(stored.select(key, F.lit(1)))
-        tally = keys.groupBy(key).agg(F.count("*").alias("copies"), F.sum("stored").alias("stored"))
-        with staged(tally.where("copies > 1 AND copies > stored"), "repeats") as repeats:
-            single = balanced_join(arrived, repeats.select(key), key, "left_anti", spread_by=[key])
-            new = repeats.where("stored = 0").select(key)
-            repeated = likely_matches(arrived, new, [key]).distinct().join(new, key, "left_semi")
-            table.append(single.unionByName(repeated))
+    keys = rows.select(key, F.lit(0).alias("stored"))
+    if table.exists():
+        keys = keys.union(table.read_partitions(table.partitions_of(rows)).select(key, F.lit(1)))
+    tally = keys.groupBy(key).agg(F.count("*").alias("copies"), F.sum("stored").alias("stored"))
+    repeated = tally.where("copies > 1 AND copies > stored")
+    with staged(repeated, "repeats") as repeats, ExitStack() as scratch:
+        suspects = likely_matches(rows, repeats, [key])
+        known = repeats.where("stored > 0").select(key)
+        if not fits_broadcast(known):
+            # The join's search for hot keys would otherwise read all rows once more.
+            suspects = scratch.enter_context(staged(suspects, "suspects"))
+        new = balanced_join(suspects, known, key, "left_anti", spread_by=[key]).distinct()
+        table.append(certain_misses(rows, repeats, [key]).unionByName(new))
 
 
 class Journal:

@@ -1,5 +1,7 @@
 """Continuous loading: the star's log tables, and a copy of the log without re-sent records."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -40,15 +42,18 @@ def deduplicate(
 ) -> DataStreamWriter:
     """Store each distinct record of a stream of raw activity once, however late a copy comes."""
     time = clock.event_time("ts", source_zone)
+    records = activity.select(*ACTIVITY.names).withColumns(
+        {
+            "record_key": record_key(),
+            "event_date": clock.date_of(time),
+            "week": clock.week_start(time),
+        }
+    )
+    # A copy of each batch costs more than reading Parquet again, but less than parsing log files.
+    is_parsed = "source_file" in activity.columns
 
     def store(batch: DataFrame, _token: str) -> None:
-        records = batch.withColumns(
-            {
-                "record_key": record_key(),
-                "event_date": clock.date_of(time),
-                "week": clock.week_start(time),
-            }
-        )
-        append_distinct(UNIQUE_EVENTS.at(batch.sparkSession, root), records, "record_key")
-
-    return for_each_batch(activity.select(*ACTIVITY.names), root, UNIQUE_EVENTS.name, store)
+        with staged(batch, "batch") if is_parsed else nullcontext(batch) as arrived:
+            append_distinct(UNIQUE_EVENTS.at(batch.sparkSession, root), arrived, "record_key")
+
+    return for_each_batch(records, root, UNIQUE_EVENTS.name, store)
