@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.operators.bags import unseen_rows
@@ -23,7 +23,7 @@ def append_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str] | None
 
     Only the partitions of ``rows`` are searched. A replay appends just what is still missing.
     """
-    if not table.layout.partition_by:
+    if not table.layout.partition_by or not table.exists():
         table.append(unseen_rows(rows, table.read_or_empty(), key))
         return
     with staged(rows, "batch") as arrived:
@@ -81,10 +81,12 @@ class Journal:
         if self.has(token):
             return
         highest_id = self.highest_id()
-        self._incoming.overwrite(rows, ids_after=highest_id)
+        ids = Observation() if self._table.layout.surrogate_key else None
+        self._incoming.overwrite(rows, ids_after=highest_id, ids=ids)
         for layout, more in (attached or {}).items():
             layout.at(self._table.spark, self._incoming.path).overwrite(more)
-        highest_id = max(highest_id, self._highest_in(self._incoming))
+        if ids is not None:
+            highest_id = ids.get["highest"] or highest_id
         totals = {"appends": self.appends() + 1, "highest_id": highest_id}
         self._draft.write_text(json.dumps({"token": token, "totals": totals}))
         self._draft.rename(self._pending)

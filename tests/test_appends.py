@@ -2,11 +2,16 @@
 
 import pytest
 
+from playmart.plans import star
+from playmart.plans.events import to_events
+from playmart.schemas import BIGINT, struct_of
 from playmart.sources import json_files
+from playmart.sources.appends import Journal, append_unseen
+from playmart.sources.tables import Layout
 from playmart.streaming import ingest
 from playmart.streaming.replay import activity_stream, catch_up
-from tests.builders import at, log_frame, record, write_files
-from tests.compare import assert_same_rows
+from tests.builders import at, catalog_frame, frame, log_frame, record, song, write_files
+from tests.compare import assert_same_rows, assert_unique_positive
 from tests.counters import Work, counted_work
 
 BATCH = 1_000
@@ -66,3 +71,45 @@ def test_null_records_and_empty_batches_are_deduplicated(
     for records in ([], odd[:2] * 2, [], [*odd, *odd[1:3], record()]):
         deliver(spark, tmp_path, records)
     assert_stored_once(spark, tmp_path, [*odd, record()])
+
+
+def loading_job(spark, folder, songs):
+    """The job that streams ``folder/log-data`` into a star beside it."""
+    (folder / "log-data").mkdir()
+    events = to_events(json_files.stream_activity(spark, str(folder)))
+    return ingest.load_activity(events, catalog_frame(spark, songs), str(folder))
+
+
+def test_a_streamed_batch_does_not_read_its_fact_rows_back(spark, tmp_path):
+    job = loading_job(spark, tmp_path, [song()] * BATCH)
+    write_files(tmp_path, {"log-data/1.json": [record()]})
+    with counted_work(spark) as work:
+        catch_up(job)
+    assert 0 < work.rows_read < BATCH
+    assert star.SONGPLAY.at(spark, str(tmp_path)).read().count() == BATCH
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_highest_id_follows_repeated_null_and_fruitless_batches(
+    spark, tmp_path, configure, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    job, fact = loading_job(spark, tmp_path, [song()] * 2), star.SONGPLAY.at(spark, str(tmp_path))
+    batches = [[""], [record(), record()], [record(artist=None)], [record(ts=None, userId=None)]]
+    for number, lines in enumerate(batches):
+        write_files(tmp_path, {f"log-data/{number}.json": lines})
+        catch_up(job)
+        ids = [row.songplay_id for row in fact.read_or_empty().collect()]
+        assert Journal(fact).highest_id() == max(ids, default=0)
+    assert len(ids) == 6
+    assert_unique_positive(ids)
+
+
+def test_the_first_rows_of_a_table_are_not_staged(spark, tmp_path):
+    table = Layout("days", struct_of(day=BIGINT, month=BIGINT), ("month",)).at(spark, str(tmp_path))
+    days = [(1, 1), (None, None), (2, 1)]
+    with counted_work(spark) as work:
+        append_unseen(table, frame(spark, days[:2], table.layout.schema))
+    assert work.rows_read == 0
+    append_unseen(table, frame(spark, days, table.layout.schema))
+    assert_same_rows(table.read(), days)
